@@ -61,8 +61,9 @@ def at_hour(day: ColumnOrName, hour: ColumnOrName) -> Column:
 def at_time(day: ColumnOrName, time: ColumnOrName) -> Column:
     """A day at a time given as text; null unless the text is exactly a valid HH:mm:ss."""
     time = as_column(time)
-    text = F.concat(as_column(day).cast("string"), F.lit(" "), time)
-    return F.when(time.rlike(_CLOCK_TIME), text.try_cast("timestamp_ntz"))
+    hours, minutes, seconds = (time.substr(start, 2).try_cast("int") for start in (1, 4, 7))
+    since_midnight = F.make_dt_interval(hours=hours, mins=minutes, secs=seconds)
+    return F.when(time.rlike(_CLOCK_TIME), as_column(day).cast("timestamp_ntz") + since_midnight)
 
 
 def period_start(time: ColumnOrName, period: Period) -> Column:

@@ -1,57 +1,75 @@
-"""Exact money arithmetic.
+"""Exact money arithmetic at the speed of plain numbers.
 
-Source tables hold money as doubles that stand for amounts with at most four decimal places. Summed
-as doubles, totals would depend on row order and a sale would not cancel its return, so amounts are
-turned into decimals first.
+On a line, money is a double that stands for an amount with at most four decimal places. Added as
+doubles, totals would depend on row order and a sale would not cancel its return; added as wide
+decimals, they cost more than the scan. So all arithmetic here runs on whole numbers, and only a
+finished sum becomes a decimal. Results are exact for lines below 100 billion. Beyond that a double
+no longer holds four places, and they are good to its 15 digits.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, DoubleType
 
 from tillscope.functions.columns import ColumnOrName, as_column, cast_columns
 
-MONEY = "decimal(28,4)"
-UNITS_PER_WHOLE = 10_000
+TICKS_PER_UNIT = 10_000
 
-# Below this size a double times 10,000 is within a quarter of the whole number it stands for.
-_SCALES_SAFELY_BELOW = 1e11
 
+def to_ticks(amount: ColumnOrName) -> Column:
+    """An amount as a whole number of ten-thousandths, in which doubles add and multiply exactly."""
+    return F.rint(as_column(amount) * TICKS_PER_UNIT)
 
-def exact(amount: ColumnOrName) -> Column:
-    """The decimal amount that a double stands for; NaN becomes null.
 
-    Spark's own cast prints the double and parses the text, which dominates the cost of a scan.
-    Ordinary amounts take a shorter way through a whole number of ten-thousandths.
+def from_ticks(ticks: Column) -> Column:
+    """The double that stands for so many ten-thousandths. Adding 0 turns -0.0 into 0.0."""
+    return ticks / TICKS_PER_UNIT + 0.0
+
+
+def line_amount(quantity: ColumnOrName, unit_price: ColumnOrName) -> Column:
+    """Quantity times price, so that 3 at 0.1 is 0.3; null if either is null."""
+    return from_ticks(as_column(quantity) * to_ticks(unit_price))
+
+
+def money_total(amounts: ColumnOrName) -> Column:
+    """Aggregate: the exact sum of the non-null amounts as a decimal, 0 if there are none.
+
+    Whole units and the ticks left over are summed apart, so neither integer sum can overflow.
     """
-    amount = as_column(amount)
-    units = F.rint(amount * UNITS_PER_WHOLE).cast("bigint").cast("decimal(19,0)")
-    ordinary = F.abs(amount) < _SCALES_SAFELY_BELOW
-    return F.when(ordinary, (units * F.expr("0.0001")).cast(MONEY)).otherwise(amount.cast(MONEY))
+    amounts = as_column(amounts)
+    whole = F.rint(amounts)
+    units, ticks = F.sum(whole.cast("bigint")), F.sum(to_ticks(amounts - whole).cast("bigint"))
+    return F.coalesce(units + ticks * F.expr("0.0001"), F.lit(0))
+
+
+def money_mean(amounts: ColumnOrName) -> Column:
+    """Aggregate: the mean of the non-null amounts as a double, null if there are none."""
+    return ratio(money_total(amounts), F.count(amounts))
 
 
 def total(values: ColumnOrName) -> Column:
-    """Aggregate: the sum of the non-null values, 0 if there are none."""
+    """Aggregate: the sum of non-null integers or decimals, 0 if there are none."""
     return F.coalesce(F.sum(values), F.lit(0))
 
 
+def exact_total(df: DataFrame, column: str) -> Column:
+    """Aggregate: `money_total` for a column of doubles, `total` for any other."""
+    is_double = isinstance(df.schema[column].dataType, DoubleType)
+    return money_total(column) if is_double else total(column)
+
+
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
-    """The quotient of two amounts or counts as a double; null where the denominator is 0.
+    """The quotient of two sums or counts as a double; null where the denominator is 0.
 
     Both sides become whole numbers before they become doubles, so the result is rounded once and
     equal fractions give equal doubles.
     """
     return F.try_divide(
-        (as_column(numerator) * UNITS_PER_WHOLE).cast("double"),
-        (as_column(denominator) * UNITS_PER_WHOLE).cast("double"),
+        (as_column(numerator) * TICKS_PER_UNIT).cast("double"),
+        (as_column(denominator) * TICKS_PER_UNIT).cast("double"),
     )
 
 
-def mean(amounts: ColumnOrName) -> Column:
-    """Aggregate: the mean of the non-null amounts as a double, whatever the row order."""
-    return ratio(F.sum(amounts), F.count(amounts))
-
-
 def money_as_doubles(df: DataFrame) -> DataFrame:
     """Turn every decimal column into a double, as the last step before a result is shown."""
     decimals = [field.name for field in df.schema if isinstance(field.dataType, DecimalType)]

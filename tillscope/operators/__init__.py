@@ -9,7 +9,8 @@ needs, under these names:
     product      what was sold
     quantity     units, negative for a return
     unit_price   money per unit
-    amount       money for the whole line, as a decimal (see `functions.money.exact`)
+    amount       money for the whole line
 
-Sums of money stay decimal. Breakdowns leave out rows whose group is null; totals keep them.
+Money on a line is a double, and sums of it are exact decimals (see `functions.money`). Breakdowns
+leave out rows whose group is null; totals keep them.
 """

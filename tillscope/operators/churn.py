@@ -1,7 +1,7 @@
 """Churn models: training, storing and scoring, and reports on the scores."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 from operator import and_
 from typing import Any, Self
@@ -28,16 +28,16 @@ class ChurnModel:
 
     features: tuple[str, ...]
     classifier: LinearModel
-    encoder: LabelEncoder | None = None
+    encoder: LabelEncoder = field(default_factory=LabelEncoder)
 
     @property
     def text_features(self) -> tuple[str, ...]:
-        return self.encoder.features if self.encoder else ()
+        return self.encoder.features
 
     def encode(self, batch: DataFrame) -> DataFrame:
         """Add the codes of the text features; fail, naming it, if the batch lacks a feature."""
         require_columns(batch.columns, self.features, "The batch")
-        return self.encoder.transform(batch) if self.encoder else batch
+        return self.encoder.transform(batch)
 
     def can_score(self) -> Column:
         """For encoded rows: whether every feature is present and, if text, known."""
@@ -94,10 +94,10 @@ class ChurnModel:
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model beside its code lists, which the encoder saved when it was fitted."""
+        """Store the feature order, codes, scaler and weights together."""
         parameters = {
             "features": self.features,
-            "text_features": self.text_features,
+            "encoder": self.encoder.to_parameters(spark, folder),
             "classifier": asdict(self.classifier),
         }
         save_model(spark, folder, "churn", parameters)
@@ -105,11 +105,10 @@ class ChurnModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         def build(stored: dict[str, Any]) -> Self:
-            texts = stored["text_features"]
             return cls(
                 tuple(stored["features"]),
                 LinearModel.from_parameters(stored["classifier"]),
-                LabelEncoder.load(spark, texts, folder) if texts else None,
+                LabelEncoder.from_parameters(spark, folder, stored["encoder"]),
             )
 
         return load_model(spark, folder, "churn", build)
@@ -131,27 +130,21 @@ def with_prediction(df: DataFrame, probability: Column, threshold: float = THRES
     )
 
 
-def encode_training_rows(
-    training: DataFrame, features: Sequence[str], folder: str
-) -> tuple[LabelEncoder | None, DataFrame, list[str]]:
-    """Learn and save codes for the text features: the encoder, the rows and the numeric inputs."""
+def fit_encoder(training: DataFrame, features: Sequence[str]) -> tuple[LabelEncoder, list[str]]:
+    """An encoder for the features that are text, and the names of all features once encoded."""
     texts = [name for name in features if dict(training.dtypes)[name] == "string"]
     inputs = [code_column(name) if name in texts else name for name in features]
-    if not texts:
-        return None, training, inputs
-    encoder = LabelEncoder.fit(training, texts, folder)
-    return encoder, encoder.transform(training), inputs
+    return LabelEncoder.fit(training, texts), inputs
 
 
 def train_churn_model(
-    training: DataFrame, features: Sequence[str], folder: str, label: str = "churn"
+    training: DataFrame, features: Sequence[str], label: str = "churn"
 ) -> ChurnModel:
-    """Fit encoders, scaler and classifier on the complete rows and save them in one folder."""
+    """Fit encoder, scaler and classifier on the rows that have the label and every feature."""
     complete = drop_missing(training, [*features, label])
-    encoder, encoded, inputs = encode_training_rows(complete, features, folder)
-    model = ChurnModel(tuple(features), fit_logistic(encoded, inputs, label), encoder)
-    model.save(training.sparkSession, folder)
-    return model
+    encoder, inputs = fit_encoder(complete, features)
+    classifier = fit_logistic(encoder.transform(complete), inputs, label)
+    return ChurnModel(tuple(features), classifier, encoder)
 
 
 def feature_importance(spark: SparkSession, model: ChurnModel) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import Period, month_index, period_index, period_start
-from tillscope.functions.money import ratio, total
+from tillscope.functions.money import money_total, ratio
 from tillscope.operators.customers import has_churned
 from tillscope.operators.filters import drop_missing
 from tillscope.operators.joins import lookup, with_summary
@@ -41,7 +41,7 @@ def customer_activity(
     return (
         drop_missing(lines, [*by, "customer_id", "sold_at"])
         .groupBy(*by, "customer_id", period_start("sold_at", period).alias("period"))
-        .agg(total("amount").alias("revenue"))
+        .agg(money_total("amount").alias("revenue"))
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillscope.operators.filters import drop_missing
 from tillscope.operators.joins import lookup
 from tillscope.operators.ranking import top_n, with_position
-from tillscope.sources.workspace import staged
+from tillscope.sources.workspace import checkpointed, staged
 
 BLOCK_SIZE = 2048
 ITEMS_PER_SLICE = 20_000_000
@@ -38,11 +38,18 @@ def bought_together(
     """
     items = drop_missing(lines, ["order_id", "product"]).select("order_id", "product")
     catalogue = staged(_catalogue(items, block_size, items_per_slice))
-    counts = _shared_baskets(items, catalogue, partners, block_size)
-    best = top_n(counts, [F.desc("basket_count"), "partner_number"], partners, by=["number"])
-
-    own = catalogue.select("number", "product", "baskets")
+    counts = checkpointed(_shared_baskets(items, catalogue, partners, block_size))
+    # What a product shares with itself is its own number of baskets.
+    with_itself = F.col("number") == F.col("partner_number")
+    own = staged(
+        counts.where(with_itself)
+        .join(catalogue, "number")
+        .select("number", "product", F.col("basket_count").alias("baskets"))
+    )
     other = own.toDF("partner_number", "partner", "partner_baskets")
+
+    order = [F.desc("basket_count"), "partner_number"]
+    best = top_n(counts.where(~with_itself), order, partners, by=["number"])
     basket_total = items.agg(F.count_distinct("order_id")).scalar()
     confidence = F.col("basket_count") / F.col("baskets")
     return lookup(best.join(own, "number"), other, "partner_number").select(
@@ -57,8 +64,8 @@ def bought_together(
 
 def _catalogue(items: DataFrame, block_size: int, items_per_slice: int) -> DataFrame:
     """Products numbered in name order, with their block and the slices that its load calls for."""
-    products = items.groupBy("product").agg(F.count_distinct("order_id").alias("baskets"))
-    load = F.sum("baskets").over(Window.partitionBy("block"))
+    products = items.groupBy("product").agg(F.count("*").alias("lines"))
+    load = F.sum("lines").over(Window.partitionBy("block"))
     return (
         with_position(products, ["product"], "number")
         .withColumn("block", F.expr(f"number div {block_size}"))
@@ -69,7 +76,7 @@ def _catalogue(items: DataFrame, block_size: int, items_per_slice: int) -> DataF
 def _shared_baskets(
     items: DataFrame, catalogue: DataFrame, partners: int, block_size: int
 ) -> DataFrame:
-    """Exact counts for a set of pairs that includes every product's best partners."""
+    """Exact counts for a set of pairs that includes each product with itself and its best."""
     pieces = (
         lookup(items, catalogue, "product")
         .groupBy("order_id", "block", "slices")
@@ -94,10 +101,11 @@ def _shared_baskets(
         tile = np.zeros((block_size, block_size), np.int32)
         for batch in batches:
             _add_baskets(tile, batch["rows"], batch["columns"])
-        if row_block == column_block:
-            np.fill_diagonal(tile, 0)
-        # An unsliced tile has its final counts, so only each row's best cells can matter.
-        row, column = _best_cells(tile, partners) if slice_count == 1 else tile.nonzero()
+        if slice_count == 1:
+            # An unsliced tile has its final counts, so only each row's best cells can matter.
+            row, column = _best_cells(tile, partners, on_diagonal=row_block == column_block)
+        else:
+            row, column = tile.nonzero()
         yield pa.record_batch(
             {
                 "number": row_block * block_size + row,
@@ -128,11 +136,13 @@ def _add_baskets(tile: np.ndarray, rows: pa.ListArray, columns: pa.ListArray) ->
         np.add.at(tile.ravel(), np.repeat(members * len(tile), lengths) + partners, np.int32(1))
 
 
-def _best_cells(tile: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of each row's greatest non-zero cells; ties go to the earlier column."""
+def _best_cells(tile: np.ndarray, count: int, on_diagonal: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's own cell and its greatest other non-zero cells; ties go to the earlier column."""
     rows = np.flatnonzero(tile.any(axis=1))
     rank = np.arange(len(tile)) - tile[rows].astype(np.int64) * len(tile)
-    count = min(count, len(tile))
+    if on_diagonal:
+        rank[np.arange(len(rows)), rows] = np.iinfo(np.int64).min
+    count = min(count + on_diagonal, len(tile))
     columns = np.argpartition(rank, count - 1, axis=1)[:, :count].ravel()
     rows = np.repeat(rows, count)
     filled = tile[rows, columns] > 0

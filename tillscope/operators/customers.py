@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import days, elapsed_days, month_bucket
-from tillscope.functions.money import mean, ratio, total
+from tillscope.functions.money import money_mean, money_total, ratio, total
 from tillscope.operators.filters import drop_missing
 
 RFM_FEATURES = ("recency", "frequency", "monetary")
@@ -27,9 +27,9 @@ def customer_value(lines: DataFrame) -> DataFrame:
         drop_missing(lines, ["customer_id"])
         .groupBy("customer_id")
         .agg(
-            total("amount").alias("revenue"),
+            money_total("amount").alias("revenue"),
             F.count_distinct("order_id").alias("order_count"),
-            mean("amount").alias("avg_line_amount"),
+            money_mean("amount").alias("avg_line_amount"),
             F.min("sold_at").alias("first_purchase"),
             F.max("sold_at").alias("last_purchase"),
         )
@@ -52,7 +52,7 @@ def net_spend(lines: DataFrame) -> DataFrame:
     return (
         drop_missing(lines, ["customer_id"])
         .groupBy("customer_id")
-        .agg(total("amount").alias("clv"), F.count("*").alias("line_count"))
+        .agg(money_total("amount").alias("clv"), F.count("*").alias("line_count"))
     )
 
 
@@ -77,7 +77,7 @@ def rfm(
             F.min("sold_at").alias("first_purchase"),
             F.max("sold_at").alias("last_purchase"),
             frequency("order_id").alias("frequency"),
-            total("amount").alias("monetary"),
+            money_total("amount").alias("monetary"),
         )
         .withColumn("now", latest_sale(lines).cast("timestamp_ntz") + days(days_after_latest))
         .select(
@@ -139,7 +139,7 @@ def customer_snapshots(lines: DataFrame, days_back: Sequence[int], horizon_days:
     dated = drop_missing(lines, ["customer_id", "sold_at"])
     # Lines are reduced to visits before they are repeated once per cutoff.
     visits = dated.groupBy("customer_id", "order_id", "sold_at").agg(
-        F.sum("amount").alias("amount"), F.count("amount").alias("priced_lines")
+        money_total("amount").alias("amount"), F.count("amount").alias("priced_lines")
     )
     sold_at, cutoff = F.col("sold_at"), F.col("cutoff")
 

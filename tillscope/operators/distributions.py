@@ -125,10 +125,13 @@ def _ranked_values(df: DataFrame, column: str, by: str | None) -> DataFrame:
 
 def _quantiles_of(ranked: DataFrame, levels: Mapping[str, float], by: str | None) -> DataFrame:
     def quantile(level: float) -> Column:
-        position = (F.col("group_total") - 1) * F.lit(Decimal(str(level)))
-        below = F.max(F.when(F.col("total_before") <= F.floor(position), F.col("value")))
-        above = F.max(F.when(F.col("total_before") <= F.ceil(position), F.col("value")))
-        return below + (above - below) * F.max(position % 1)
+        # Positions are scaled to whole numbers, which keeps the work per row cheap and exact.
+        exact_level = Decimal(str(level))
+        part, whole = exact_level.as_integer_ratio()
+        overshoot = F.col("total_before") * whole - (F.col("group_total") - 1) * part
+        below = F.max(F.when(overshoot <= 0, F.col("value")))
+        above = F.max(F.when(overshoot < whole, F.col("value")))
+        return below + (above - below) * ((F.max("group_total") - 1) * F.lit(exact_level) % 1)
 
     return ranked.groupBy(*([by] if by else [])).agg(
         *(quantile(level).alias(name) for name, level in levels.items())

@@ -1,59 +1,91 @@
 """Integer codes for text features."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial, reduce
 from operator import or_
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.functions.columns import cast_columns
 from tillscope.operators.joins import lookup
 from tillscope.operators.profiling import distinct_values
 from tillscope.operators.ranking import with_position
+from tillscope.sources.models import load_model, save_model
 from tillscope.sources.outputs import Outputs
+from tillscope.sources.workspace import staged
 
-CODE_LISTS = "code_lists"
+MAX_LISTED_VALUES = 100
 
 
 @dataclass(frozen=True)
 class LabelEncoder:
     """The training values of each text feature, numbered from 0 in code-point order.
 
-    The lists are a stored table of `feature`, `value` and `code`, so a feature may have any
-    number of values.
+    A few values are kept as lists and applied as an expression. Any more are kept as a table of
+    `feature`, `value` and `code` and applied by a join, so there is no limit to their number.
     """
 
-    features: tuple[str, ...]
-    codes: DataFrame
+    features: tuple[str, ...] = ()
+    codes: Mapping[str, Sequence[str]] | DataFrame = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, training: DataFrame, features: Sequence[str], folder: str) -> Self:
-        """Learn the code lists and save them in a folder for later batches."""
+    def fit(cls, training: DataFrame, features: Sequence[str]) -> Self:
+        """Learn the codes from the non-null training values."""
+        if not features:
+            return cls()
         values = distinct_values(training, features)
-        codes = cast_columns(with_position(values, ["value"], "code", ["feature"]), {"code": "int"})
-        return cls(tuple(features), Outputs(training.sparkSession, folder).write(CODE_LISTS, codes))
-
-    @classmethod
-    def load(cls, spark: SparkSession, features: Sequence[str], folder: str) -> Self:
-        """The code lists that `fit` saved."""
-        return cls(tuple(features), Outputs(spark, folder).read(CODE_LISTS))
+        listed = values.take(MAX_LISTED_VALUES + 1)
+        if len(listed) > MAX_LISTED_VALUES:
+            codes = staged(with_position(values, ["value"], "code", by=["feature"]))
+        else:
+            codes = {name: sorted(v for of, v in listed if of == name) for name in features}
+        return cls(tuple(features), codes)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add FEATURE_code for every feature; null for a null or unseen value."""
-        encoded = df
+        if not isinstance(self.codes, DataFrame):
+            return df.withColumns({code_column(name): self._listed(name) for name in self.features})
         for name in self.features:
             codes = self.codes.where(F.col("feature") == name).select(
-                F.col("value").alias(name), F.col("code").alias(code_column(name))
+                F.col("value").alias(name), F.col("code").cast("int").alias(code_column(name))
             )
-            encoded = lookup(encoded, codes, name, "left")
-        return encoded
+            df = lookup(df, codes, name, "left")
+        return df
 
     def has_unseen(self) -> Column:
         """For transformed rows: whether any feature has a value that training did not."""
-        return reduce(or_, map(is_unseen, self.features))
+        return reduce(or_, map(is_unseen, self.features), F.lit(False))
+
+    def to_parameters(self, spark: SparkSession, folder: str) -> dict[str, Any]:
+        """What to store in a model file. A table of codes is written to the folder first.
+
+        The table gets a new name, so a model already there stays whole until its file is replaced.
+        """
+        if not isinstance(self.codes, DataFrame):
+            return {"features": self.features, "values": self.codes}
+        name = f"codes-{uuid.uuid4().hex[:8]}"
+        Outputs(spark, folder).write(name, self.codes)
+        return {"features": self.features, "table": name}
+
+    @classmethod
+    def from_parameters(cls, spark: SparkSession, folder: str, stored: dict[str, Any]) -> Self:
+        in_table = "table" in stored
+        codes = Outputs(spark, folder).read(stored["table"]) if in_table else stored["values"]
+        return cls(tuple(stored["features"]), codes)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        save_model(spark, folder, "encoder", self.to_parameters(spark, folder))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        return load_model(spark, folder, "encoder", partial(cls.from_parameters, spark, folder))
+
+    def _listed(self, name: str) -> Column:
+        position = F.array_position(F.lit(list(self.codes[name])), F.col(name))
+        return (F.nullifzero(position) - 1).cast("int")
 
 
 def code_column(feature: str) -> str:

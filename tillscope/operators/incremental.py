@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import elapsed_days, month_index
-from tillscope.functions.money import ratio, total
+from tillscope.functions.money import money_total, ratio
 from tillscope.operators.cohorts import customer_activity
 from tillscope.operators.filters import drop_missing
 from tillscope.sources.state import KeyedTable, StateFolder
@@ -50,7 +50,7 @@ class CustomerValueTable:
             drop_missing(lines, keys)
             .groupBy(*keys)
             .agg(
-                F.sum("amount").alias("amount"),
+                money_total("amount").alias("revenue"),
                 F.count("amount").alias("priced_lines"),
                 F.min("sold_at").alias("first_purchase"),
                 F.max("sold_at").alias("last_purchase"),
@@ -60,7 +60,7 @@ class CustomerValueTable:
         is_new = F.col("counted").isNull()
         with cached(orders.join(counted.withColumn("counted", F.lit(True)), keys, "left")) as seen:
             customers = seen.groupBy("customer_id").agg(
-                total("amount").alias("revenue"),
+                F.sum("revenue").alias("revenue"),
                 F.sum("priced_lines").alias("priced_lines"),
                 F.count_if(is_new).alias("order_count"),
                 F.min("first_purchase").alias("first_purchase"),

@@ -17,6 +17,9 @@ def stack_columns(
     df: DataFrame, columns: Sequence[str], as_type: str, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per input row and column, with the column's name in `feature` and its `value`."""
+    if not columns:
+        nothing = [F.lit("").alias("feature"), F.lit(None).cast(as_type).alias("value")]
+        return df.select(*keep, *nothing).limit(0)
     values = [as_column(name).cast(as_type).alias(name) for name in columns]
     return df.unpivot(list(keep), values, "feature", "value")
 

@@ -1,4 +1,4 @@
-"""Profit and margin of sales lines that also have a decimal `cost` and `tax`."""
+"""Profit and margin of sales lines that also have a `cost` and a `tax`."""
 
 from collections.abc import Sequence
 
@@ -6,23 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.columns import ColumnOrName, as_column
-from tillscope.functions.money import ratio, total
+from tillscope.functions.money import from_ticks, money_total, to_ticks
 from tillscope.operators.filters import drop_missing
 from tillscope.operators.ranking import with_share
 
 
 def with_profit(lines: DataFrame) -> DataFrame:
     """Add `profit`, null if any part is, and `margin` in percent, null for an amount of 0."""
-    return lines.withColumn("profit", F.col("amount") - F.col("cost") - F.col("tax")).withColumn(
-        "margin", ratio(100 * F.col("profit"), "amount")
-    )
+    profit = to_ticks("amount") - to_ticks("cost") - to_ticks("tax")
+    margin = F.try_divide(100 * profit, to_ticks("amount")) + 0.0
+    return lines.withColumns({"profit": from_ticks(profit), "margin": margin})
 
 
 def profit_measures() -> list[Column]:
     """Aggregates: revenue, profit, orders and the mean line margin, which is no ratio of sums."""
     return [
-        total("amount").alias("revenue"),
-        total("profit").alias("profit"),
+        money_total("amount").alias("revenue"),
+        money_total("profit").alias("profit"),
         F.avg("margin").alias("avg_margin"),
         F.count_distinct("order_id").alias("order_count"),
     ]
@@ -42,9 +42,9 @@ def profit_leaks(lines: DataFrame, area: str, group: Sequence[str]) -> DataFrame
         .groupBy(area, *group)
         .agg(
             F.count("profit").alias("line_count"),
-            F.sum("profit").alias("profit"),
+            money_total("profit").alias("profit"),
             F.count(loss).alias("loss_line_count"),
-            F.sum(loss).alias("loss"),
+            money_total(loss).alias("loss"),
         )
         .where(F.col("loss_line_count") > 0)
     )

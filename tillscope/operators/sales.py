@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.columns import ColumnOrName, as_column, cast_columns
 from tillscope.functions.dates import WEEKDAYS, weekday_label, weekday_number
-from tillscope.functions.money import exact, mean, ratio, total
+from tillscope.functions.money import (
+    exact_total,
+    line_amount,
+    money_mean,
+    money_total,
+    ratio,
+    total,
+)
 from tillscope.operators.filters import drop_missing
 from tillscope.operators.ranking import top_n, with_position, with_share
 
@@ -16,12 +23,15 @@ HOURS_PER_DAY = 24
 
 def with_amount(lines: DataFrame) -> DataFrame:
     """Add `amount`, the exact product of quantity and unit price; null if either is."""
-    return lines.withColumn("amount", F.col("quantity") * exact("unit_price"))
+    return lines.withColumn("amount", line_amount("quantity", "unit_price"))
 
 
 def order_measures() -> list[Column]:
     """Aggregates: `revenue` and the exact `order_count`."""
-    return [total("amount").alias("revenue"), F.count_distinct("order_id").alias("order_count")]
+    return [
+        money_total("amount").alias("revenue"),
+        F.count_distinct("order_id").alias("order_count"),
+    ]
 
 
 def with_order_value(figures: DataFrame) -> DataFrame:
@@ -61,7 +71,7 @@ def transactions_by(lines: DataFrame, column: str) -> DataFrame:
 def revenue_by(lines: DataFrame, key: ColumnOrName, name: str, amount: str = "amount") -> DataFrame:
     """Revenue for each non-null value of a key, such as a country, a month or an hour."""
     keyed = drop_missing(lines.withColumn(name, as_column(key)), [name])
-    return keyed.groupBy(name).agg(total(amount).alias("revenue"))
+    return keyed.groupBy(name).agg(exact_total(lines, amount).alias("revenue"))
 
 
 def revenue_by_weekday(lines: DataFrame) -> DataFrame:
@@ -109,8 +119,8 @@ def order_totals(lines: DataFrame) -> DataFrame:
     """Per order: `units`, `spend` and `avg_price`, a mean over lines and not over units."""
     return lines.groupBy("order_id").agg(
         total("quantity").alias("units"),
-        total("amount").alias("spend"),
-        mean(exact("unit_price")).alias("avg_price"),
+        money_total("amount").alias("spend"),
+        money_mean("unit_price").alias("avg_price"),
     )
 
 
@@ -118,5 +128,6 @@ def top_products(
     lines: DataFrame, value: str, name: str, product: Sequence[str] = ("product",), n: int = 10
 ) -> DataFrame:
     """The n products with the greatest sum of `value`, returned as `name`; ties by product."""
-    totals = drop_missing(lines, product).groupBy(*product).agg(total(value).alias(name))
+    sold = exact_total(lines, value).alias(name)
+    totals = drop_missing(lines, product).groupBy(*product).agg(sold)
     return top_n(totals, [F.desc(name), *product], n)

@@ -29,6 +29,12 @@ class Section:
         return f"_{self.name}"
 
 
+def with_empty_row(df: DataFrame, *keys: Column) -> DataFrame:
+    """Append a row that is null but for the given keys, so that its group is sure to exist."""
+    placeholder = df.sparkSession.range(1, numPartitions=1).select(*keys)
+    return df.unionByName(placeholder, allowMissingColumns=True)
+
+
 def by_section(
     df: DataFrame, sections: Sequence[Section], measures: Sequence[Column], total: bool = True
 ) -> DataFrame:
@@ -39,13 +45,12 @@ def by_section(
     column, so measures have to ignore nulls: count a column, not '*'.
     """
     keyed = df.withColumns({section.column: as_column(section.key) for section in sections})
-    placeholder = df.sparkSession.range(1, numPartitions=1).drop("id")
     if total:
-        keyed = keyed.unionByName(placeholder, allowMissingColumns=True)
+        keyed = with_empty_row(keyed)
     for section in sections:
         if section.always:
             keys = F.explode(F.lit(list(section.always))).alias(section.column)
-            keyed = keyed.unionByName(placeholder.select(keys), allowMissingColumns=True)
+            keyed = with_empty_row(keyed, keys)
 
     columns = [section.column for section in sections]
     groupings = [[column] for column in columns] + ([[]] if total else [])

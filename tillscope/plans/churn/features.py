@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.commands import job, report
-from tillscope.functions.money import exact
 from tillscope.operators.distributions import box_stats, histogram
 from tillscope.operators.encoding import LabelEncoder, code_column
 from tillscope.operators.filters import select_features
@@ -43,7 +42,8 @@ def churn_label_encoding(
     """Learn and save codes for the text features from the training rows, and encode every row."""
     snapshots = read_snapshots(spark, input_dir)
     folder = output_dir or scratch_folder(spark, "model")
-    encoder = LabelEncoder.fit(labelled(snapshots), TEXT_FEATURES, folder)
+    LabelEncoder.fit(labelled(snapshots), TEXT_FEATURES).save(spark, folder)
+    encoder = LabelEncoder.load(spark, folder)
     return encoder.transform(snapshots).select(
         "row_id", *map(code_column, TEXT_FEATURES), encoder.has_unseen().alias("has_unseen")
     )
@@ -94,5 +94,4 @@ def churn_feature_histograms(spark: SparkSession, input_dir: str, bins: int = 30
 @report
 def spend_by_churn_box_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """The box plot of spend so far, for the snapshots that churned and for those that did not."""
-    spend = read_snapshots(spark, input_dir).select("churn", exact("monetary_value").alias("spend"))
-    return box_stats(spend, "spend", by="churn")
+    return box_stats(read_snapshots(spark, input_dir), "monetary_value", by="churn")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillscope.commands import job, report
 from tillscope.functions.columns import hash_fraction
-from tillscope.operators.churn import ChurnModel, encode_training_rows, train_churn_model
+from tillscope.operators.churn import ChurnModel, fit_encoder, train_churn_model
 from tillscope.operators.evaluation import classification_metrics
 from tillscope.operators.filters import drop_missing
 from tillscope.operators.linear import LinearModel
@@ -20,18 +20,20 @@ STANDARD_WEIGHTS = (2.4, -0.3, -0.1, -0.25, 0.05, 0.2)
 STANDARD_INTERCEPT = 0.5
 
 
-def save_standard_model(snapshots: DataFrame, folder: str) -> None:
-    """Store the standard weights with codes and a scaler learnt from the labelled snapshots."""
-    encoder, encoded, inputs = encode_training_rows(labelled(snapshots), MODEL_FEATURES, folder)
-    classifier = LinearModel(Scaler.fit(encoded, inputs), STANDARD_WEIGHTS, STANDARD_INTERCEPT)
-    ChurnModel(MODEL_FEATURES, classifier, encoder).save(snapshots.sparkSession, folder)
+def standard_model(snapshots: DataFrame) -> ChurnModel:
+    """The standard weights, with codes and a scaler learnt from the labelled snapshots."""
+    training = labelled(snapshots)
+    encoder, inputs = fit_encoder(training, MODEL_FEATURES)
+    scaler = Scaler.fit(encoder.transform(training), inputs)
+    classifier = LinearModel(scaler, STANDARD_WEIGHTS, STANDARD_INTERCEPT)
+    return ChurnModel(MODEL_FEATURES, classifier, encoder)
 
 
 def load_batch_model(spark: SparkSession, input_dir: str, model_dir: str | None) -> ChurnModel:
     """The model in a folder. Without a folder, the standard model is stored and loaded."""
     if model_dir is None:
         model_dir = scratch_folder(spark, "model")
-        save_standard_model(read_snapshots(spark, input_dir), model_dir)
+        standard_model(read_snapshots(spark, input_dir)).save(spark, model_dir)
     return ChurnModel.load(spark, model_dir)
 
 
@@ -54,7 +56,7 @@ def churn_model_training(
     model_dir = model_dir or files.child(outputs.folder, "model")
     is_test = hash_fraction("account_id", seed) <= test_share
     examples = drop_missing(read_snapshots(spark, input_dir), ["churn", *MODEL_FEATURES])
-    train_churn_model(examples.where(~is_test), MODEL_FEATURES, model_dir)
+    train_churn_model(examples.where(~is_test), MODEL_FEATURES).save(spark, model_dir)
     scored = ChurnModel.load(spark, model_dir).score(examples, unseen_as_average=True)
     outputs.write("test_metrics", classification_metrics(scored.where(is_test), "churn"))
     fold = F.when(is_test, "test").otherwise("train").alias("fold")

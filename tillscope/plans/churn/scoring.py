@@ -1,6 +1,7 @@
 """Churn scores of account snapshots, and the reports on them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillscope.commands import job, report
 from tillscope.functions.dates import parse_day
@@ -24,20 +25,20 @@ def churn_scoring_job(
 ) -> DataFrame:
     """Score an upload, or else all snapshots, with a stored model and write the churn report.
 
-    Rows that cannot be scored go to a quarantine with the reason. The rate per month is written
-    if the batch has an `order_date`.
+    Rows that cannot be scored go to a quarantine with the reason. The rate per month is empty if
+    the batch has no `order_date`.
     """
     model = load_batch_model(spark, input_dir, model_dir)
     batch = read_upload(spark, upload, model) if upload else read_snapshots(spark, input_dir)
     outputs = Outputs.at(spark, output_dir)
     written = outputs.write_all(scored_rows=model.score(batch), quarantine=model.rejected(batch))
     scored = written["scored_rows"]
-    reports = {"probability_histogram": lambda: histogram(scored, "probability")}
-    if model.text_features:
-        reports["churn_by_category"] = churn.churn_by_category(scored, model.text_features)
-    if "order_date" in scored.columns:
-        reports["churn_rate_by_month"] = _rate_by_month(scored)
-    outputs.write_all(**reports)
+    no_date = {} if "order_date" in scored.columns else {"order_date": F.lit(None).cast("string")}
+    outputs.write_all(
+        probability_histogram=lambda: histogram(scored, "probability"),
+        churn_rate_by_month=_rate_by_month(scored.withColumns(no_date)),
+        churn_by_category=churn.churn_by_category(scored, model.text_features),
+    )
     return scored.select(*(name for name in ID_COLUMNS if name in scored.columns), *SCORE_COLUMNS)
 
 

@@ -19,6 +19,16 @@ FEATURED_CATEGORY = "Garden"
 FEATURED_WEEKDAY = "Friday"
 
 
+def with_times(orders: DataFrame) -> DataFrame:
+    """Add `ordered_at` and `order_hour`, which are null unless the order's time is valid."""
+    return orders.withColumns(
+        {
+            "ordered_at": at_time("order_date", "order_time"),
+            "order_hour": hour_of_day("order_time", from_text=True),
+        }
+    )
+
+
 def join_prices(details: DataFrame, pizzas: DataFrame) -> DataFrame:
     """Detail lines as sales lines, with their pizza's type, size and price."""
     lines = lookup(details, pizzas, "pizza_id", "left")
@@ -31,9 +41,9 @@ def join_recipes(lines: DataFrame, types: DataFrame) -> DataFrame:
 
 
 def join_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add each line's order date, also as `sold_at`, and its `order_hour` if the time is valid."""
-    timed = orders.withColumn("order_hour", hour_of_day("order_time", from_text=True))
-    return lookup(lines, timed, "order_id", "left").withColumn("sold_at", F.col("order_date"))
+    """Add each line's order date, also as `sold_at`, and its time of day."""
+    lines = lookup(lines, with_times(orders), "order_id", "left")
+    return lines.withColumn("sold_at", F.col("order_date"))
 
 
 def join_order_lines(
@@ -74,7 +84,7 @@ def menu_lines_load(
     *others, orders = read_tables(spark, input_dir, *MENU_TABLES)
     written = Outputs.at(spark, output_dir).write_all(
         menu_lines=_listing(join_order_lines(*others, orders)),
-        unreadable_times=orders.where(hour_of_day("order_time", from_text=True).isNull()),
+        unreadable_times=with_times(orders).where("order_hour IS NULL").select(*orders.columns),
     )
     return written["menu_lines"]
 
@@ -104,10 +114,10 @@ def weekday_lines(
 @report
 def order_calendar(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each menu order's time, hour, month and weekday; null where date or time is unusable."""
-    return read_table(spark, input_dir, PIZZA_ORDERS).select(
+    return with_times(read_table(spark, input_dir, PIZZA_ORDERS)).select(
         "order_id",
-        at_time("order_date", "order_time").alias("ordered_at"),
-        hour_of_day("order_time", from_text=True).alias("order_hour"),
+        "ordered_at",
+        "order_hour",
         month_bucket("order_date").alias("order_month"),
         month_bucket("order_date", as_text=True).alias("month_label"),
         weekday_name("order_date").alias("weekday_name"),
@@ -124,6 +134,6 @@ def _listing(lines: DataFrame) -> DataFrame:
         "pizza_name",
         "category",
         "order_date",
-        at_time("order_date", "order_time").alias("ordered_at"),
+        "ordered_at",
         "amount",
     )

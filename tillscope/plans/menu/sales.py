@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillscope.commands import job, report
@@ -12,12 +12,12 @@ from tillscope.functions.dates import (
     month_bucket,
     month_label,
     weekday_label,
-    weekday_name,
     weekday_number,
 )
+from tillscope.functions.money import total
 from tillscope.operators import profiling, sales
 from tillscope.operators.filters import filter_date_range, filter_equals, filter_weekday
-from tillscope.operators.sections import Section, by_section
+from tillscope.operators.sections import Section, by_section, with_empty_row
 from tillscope.parallel import concurrently
 from tillscope.plans.menu.lines import (
     FEATURED_CATEGORY,
@@ -40,24 +40,28 @@ def sales_report(lines: DataFrame) -> DataFrame:
 
     All seven weekdays are listed; one without lines has null revenue.
     """
-    sections = [
-        Section("category", "category"),
-        Section("top_pizza", "pizza_name"),
-        Section("month", month_bucket("sold_at"), month_label),
-        Section("hour", "order_hour", hour_label),
-        Section("weekday", weekday_number("sold_at"), weekday_label, always=range(len(WEEKDAYS))),
-    ]
+    menu = [Section("category", "category"), Section("top_pizza", "pizza_name")]
     section = F.col("section")
-    # A section has at most one row per recipe on the menu or month in the calendar.
+    # These sections have at most one row per recipe on the menu.
     place = F.row_number().over(Window.partitionBy(section).orderBy(F.desc("revenue"), "label"))
-    traded = (section != "weekday") | (F.col("order_count") > 0)
-    return (
-        by_section(lines, sections, sales.order_measures())
+    by_menu = (
+        by_section(lines, menu, sales.order_measures(), total=False)
         .withColumn("place", place)
         .where((section != "top_pizza") | (F.col("place") <= TOP_PIZZAS))
-        .select(section, "label", F.when(traded, F.col("revenue")).alias("revenue"), "order_count")
+        .drop("place")
     )
 
+    calendar = [
+        Section("month", month_bucket("sold_at"), month_label),
+        Section("hour", "order_hour", hour_label),
+        Section("weekday", weekday_number("sold_at"), weekday_label, always=range(len(WEEKDAYS))),
+    ]
+    # An order has one day and hour, so orders are counted once and those counts are added up.
+    hours = lines.groupBy("sold_at", "order_hour").agg(*sales.order_measures())
+    traded = (section != "weekday") | (F.col("order_count") > 0)
+    by_time = by_section(hours, calendar, _added_up())
+    return by_time.withColumn("revenue", F.when(traded, F.col("revenue"))).unionByName(by_menu)
+
 
 @job
 def menu_sales_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -152,36 +156,31 @@ def menu_filter_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
 
     'All' stands for a filter that is off, so a category of that name is no choice of its own.
     """
-    lines = read_lines(spark, input_dir).select(
-        F.nullif(F.col("category"), F.lit(FILTER_OFF)).alias("category"),
-        weekday_name("sold_at").alias("weekday_name"),
-        "order_id",
-        "amount",
-    )
+    category, weekday, off = F.col("category"), F.col("weekday"), F.lit(FILTER_OFF)
     # One empty line makes sure that 'All' is on offer even without sales.
-    empty_line = spark.range(1, numPartitions=1).drop("id")
-    choices = lines.unionByName(empty_line, allowMissingColumns=True)
-    for name in ("category", "weekday_name"):
-        choices = choices.withColumn(name, F.explode(F.array(name, F.lit(FILTER_OFF))))
-    by_weekday = F.collect_list(F.struct("weekday_name", F.struct("revenue", "order_count")))
-    figures = F.try_element_at("by_weekday", F.col("weekday_name"))
-    return (
-        choices.dropna(subset=["category", "weekday_name"])
-        .groupBy("category", "weekday_name")
+    lines = with_empty_row(read_lines(spark, input_dir))
+    days = (
+        lines.withColumn("category", F.explode(F.array(F.nullif(category, off), off)))
+        .where(category.isNotNull())
+        .groupBy(category, weekday_number("sold_at").alias("weekday"))
         .agg(*sales.order_measures())
-        .groupBy("category")
-        .agg(F.map_from_entries(by_weekday).alias("by_weekday"))
-        .withColumn("weekday_name", F.explode(F.lit([FILTER_OFF, *WEEKDAYS])))
-        .select(
-            "category",
-            "weekday_name",
-            F.zeroifnull(figures["revenue"]).alias("revenue"),
-            F.zeroifnull(figures["order_count"]).alias("order_count"),
-        )
+    )
+    # An order can be in several categories but has one weekday, so only weekdays add up.
+    choice = F.col("weekday_name")
+    return (
+        days.withColumn("weekday_name", F.explode(F.lit([FILTER_OFF, *WEEKDAYS])))
+        .groupBy(category, choice)
+        .agg(*_added_up((choice == off) | (choice == weekday_label(weekday))))
         .transform(sales.with_order_value)
     )
 
 
+def _added_up(condition: Column | bool = True) -> list[Column]:
+    """Aggregates: the order measures of groups that share no orders and meet a condition."""
+    names = ("revenue", "order_count")
+    return [total(F.when(F.lit(condition), F.col(name))).alias(name) for name in names]
+
+
 def _write_report(outputs: Outputs, lines: DataFrame, **tables: DataFrame) -> DataFrame:
     """Write the given tables and the order analyses of the lines; return the sales report."""
 

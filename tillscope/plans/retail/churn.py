@@ -104,7 +104,7 @@ def retail_churn_training(
         _examples(spark, input_dir, [2 * horizon_days, horizon_days], horizon_days)
     )
     is_test = F.col("days_back") == horizon_days
-    churn.train_churn_model(examples.where(~is_test), FEATURES, model_dir)
+    churn.train_churn_model(examples.where(~is_test), FEATURES).save(spark, model_dir)
     test = ChurnModel.load(spark, model_dir).score(examples.where(is_test))
     outputs.write("test_metrics", classification_metrics(test, "churn"))
     return test.select("customer_id", *FEATURES, "churn", "probability")
@@ -116,8 +116,7 @@ def churn_feature_importance(
 ) -> DataFrame:
     """Recency, frequency, monetary and tenure ranked by their weight in the retail churn model."""
     training = checkpointed(_examples(spark, input_dir, [2 * horizon_days], horizon_days))
-    model = churn.train_churn_model(training, FEATURES, scratch_folder(spark, "model"))
-    return churn.feature_importance(spark, model)
+    return churn.feature_importance(spark, churn.train_churn_model(training, FEATURES))
 
 
 @report

@@ -28,9 +28,8 @@ def retail_lines_load(
     """
     outputs = Outputs.at(spark, output_dir)
     is_clean = F.col("status") == "ok"
-    month = month_bucket("invoice_date", as_text=True)
     with cached(validate(read_export(spark, input_dir, RETAIL_LINES))) as lines:
-        by_month = lines.where(is_clean).withColumn("invoice_month", month)
+        by_month = lines.where(is_clean).withColumn("invoice_month", month_bucket("invoice_date"))
         clean = outputs.write("clean_lines", by_month, partition_by="invoice_month")
         rejected = outputs.write("quarantine", lines.where(~is_clean))
     return clean.drop("invoice_month").unionByName(rejected)

@@ -54,16 +54,18 @@ def check_segment_count(k: int | None) -> None:
 
 
 def write_segments(outputs: Outputs, customers: DataFrame, k: int | None) -> DataFrame:
-    """Cluster RFM rows and write them with the cluster sizes; without k, the elbow decides."""
+    """Cluster RFM rows and write them with the sizes and costs; without k, the elbow decides."""
     customers = checkpointed(customers)
     fits = _fit(customers, k)
     chosen = k or fits.elbow()
     segmented = fits.models[chosen].assign(customers.withColumn("k", F.lit(chosen)), "cluster")
-    tables = {"rfm_segments": segmented, "segment_sizes": segment_sizes(segmented, "cluster")}
-    if k is None:
-        curve = fits.curve(outputs.spark)
-        tables["elbow_curve"] = curve.limit(0) if customers.isEmpty() else curve
-    return outputs.write_all(**tables)["rfm_segments"]
+    curve = fits.curve(outputs.spark)
+    written = outputs.write_all(
+        rfm_segments=segmented,
+        segment_sizes=segment_sizes(segmented, "cluster"),
+        cost_by_k=lambda: curve.limit(0) if customers.isEmpty() else curve,
+    )
+    return written["rfm_segments"]
 
 
 @job

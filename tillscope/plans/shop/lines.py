@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillscope.commands import report
 from tillscope.functions.columns import cast_columns, full_name
-from tillscope.functions.money import exact
 from tillscope.operators.joins import lookup
 from tillscope.sources.catalog import (
     DIM_CUSTOMER,
@@ -31,7 +30,7 @@ def as_sales_lines(sales: DataFrame) -> DataFrame:
             "order_id": F.col("sales_order_number"),
             "customer_id": F.col("customer_key"),
             "sold_at": F.col("order_date"),
-            "amount": exact("sales_amount"),
+            "amount": F.col("sales_amount"),
         }
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillscope.commands import job, report
 from tillscope.functions.dates import month_bucket, month_label
-from tillscope.functions.money import exact, total
+from tillscope.functions.money import money_total
 from tillscope.operators import profit
 from tillscope.operators.distributions import histogram
 from tillscope.operators.joins import lookup
@@ -27,8 +27,8 @@ PROFIT_COLUMNS = (*LINE_COLUMNS, *PRODUCT_AND_PLACE, "sales_amount", "profit", "
 def profit_lines(sales: DataFrame, *dimensions: DataFrame) -> DataFrame:
     """The lines of `join_sales_snowflake` as sales lines with `profit` and `margin`."""
     lines = as_sales_lines(join_sales_snowflake(sales, *dimensions))
-    costs = {"cost": exact("total_product_cost"), "tax": exact("tax_amt")}
-    return profit.with_profit(lines.withColumns(costs))
+    costs = {"total_product_cost": "cost", "tax_amt": "tax"}
+    return profit.with_profit(lines.withColumnsRenamed(costs))
 
 
 @job
@@ -114,7 +114,7 @@ def join_loss_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     measures = [
         F.count("order_id").alias("line_count"),
         F.count_distinct("order_id").alias("order_count"),
-        total("amount").alias("revenue"),
+        money_total("amount").alias("revenue"),
     ]
     audit = by_section(as_sales_lines(sales), [outcome], measures, total=False)
     return audit.drop("section").withColumnRenamed("label", "outcome")

@@ -74,13 +74,14 @@ def read_delimited(
     Columns named in `types` must be in the header and get those types. The others are text, or are
     inferred at the price of one more pass. A value that does not fit its type fails the query.
     """
-    reader = _reader(spark, dialect).option("inferSchema", infer_types)
-    # Whole numbers get one width, so that a column's type does not change as its values grow.
-    found = {
-        name: "bigint" if kind == "int" else kind for name, kind in reader.csv(_as_list(path)).dtypes
-    }
-    require_columns(found, types or {}, f"The header of {path}")
-    return read_declared(spark, path, dialect, {**found, **(types or {})})
+    types = types or {}
+    columns = dict.fromkeys(read_header(spark, path, dialect), "string")
+    require_columns(columns, types, f"The header of {path}")
+    if infer_types and columns.keys() - types.keys():
+        inferred = _reader(spark, dialect).csv(_as_list(path), inferSchema=True)
+        # Whole numbers get one width, so that a column's type does not change as its values grow.
+        columns = {name: "bigint" if kind == "int" else kind for name, kind in inferred.dtypes}
+    return read_declared(spark, path, dialect, {**columns, **types})
 
 
 def read_declared(

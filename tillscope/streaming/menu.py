@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.commands import stream
-from tillscope.functions.dates import at_hour, hour_of_day
-from tillscope.functions.money import total
-from tillscope.plans.menu.lines import join_prices
+from tillscope.functions.dates import at_hour
+from tillscope.functions.money import money_total, total
+from tillscope.plans.menu.lines import join_prices, with_times
 from tillscope.sources.catalog import PIZZA_ORDER_DETAILS, PIZZA_ORDERS, PIZZAS
 from tillscope.sources.state import KeyedTable, StateFolder
 from tillscope.sources.tables import read_table
@@ -36,8 +36,8 @@ def stream_menu_hourly_sales(
     """
     job = Stream(spark, output_dir, pace, view=lambda state: state.read(HOURLY_SALES))
     pizzas = read_table(spark, dimension_dir or input_dir, PIZZAS)
-    hour_start = at_hour("order_date", hour_of_day("order_time", from_text=True))
-    orders = job.read(input_dir, PIZZA_ORDERS).select("order_id", hour_start.alias("hour_start"))
+    hour_start = at_hour("order_date", "order_hour").alias("hour_start")
+    orders = with_times(job.read(input_dir, PIZZA_ORDERS)).select("order_id", hour_start)
     lines = job.read(input_dir, PIZZA_ORDER_DETAILS).withColumn("is_line", F.lit(True))
 
     def add_batch(events: DataFrame, batch_id: int) -> None:
@@ -52,7 +52,7 @@ def _match_orders(state: StateFolder, events: DataFrame, batch_id: int) -> None:
         F.max("hour_start").alias("hour_start"),
         F.count("is_line").alias("lines"),
         total("quantity").alias("units"),
-        total("amount").alias("revenue"),
+        money_total("amount").alias("revenue"),
     )
     with cached(by_order) as arrived:
         stored = state.versions(ORDERS, arrived.schema)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillscope.commands import stream
 from tillscope.functions.dates import elapsed_days, month_bucket
-from tillscope.functions.money import total
+from tillscope.functions.money import money_total
 from tillscope.operators.cohorts import with_retention
 from tillscope.operators.customers import churn_labels
 from tillscope.operators.filters import drop_missing
@@ -39,7 +39,7 @@ def stream_retail_intake(
     totals = lines.groupBy(day.alias("invoice_day"), "status").agg(
         F.count("*").alias("line_count"),
         F.count_if(F.datediff("load_date", day) > ON_TIME_DAYS).alias("late_count"),
-        total("amount").alias("amount"),
+        money_total("amount").alias("amount"),
     )
     job.upsert(totals, DAILY_TOTALS)
     return job
@@ -78,7 +78,7 @@ def stream_customer_rfm(
         .agg(
             F.max("sold_at").alias("last_purchase"),
             F.count("order_id").alias("frequency"),
-            total("amount").alias("monetary"),
+            money_total("amount").alias("monetary"),
         )
     )
     job.upsert(customers, CUSTOMERS)

@@ -50,9 +50,16 @@ class Stream:
 
     def upsert(self, aggregates: DataFrame, table: KeyedTable) -> None:
         """Keep a stored table equal to a streaming aggregation, by writing its changed rows."""
-        state = self.state
-        writer = aggregates.writeStream.outputMode("update")
-        self._start(table.name, writer.foreachBatch(lambda rows, n: state.upsert(n, {table: rows})))
+
+        def write_changes(rows: DataFrame, batch_id: int) -> None:
+            if batch_id in self.state.applied_batches():
+                # A replayed batch is stored already, but Spark saves its state only if it is run.
+                rows.write.format("noop").mode("append").save()
+            else:
+                self.state.upsert(batch_id, {table: rows})
+
+        writer = aggregates.writeStream.outputMode("update").foreachBatch(write_changes)
+        self._start(table.name, writer)
 
     def apply(self, rows: DataFrame, name: str, step: Callable[[DataFrame, int], None]) -> None:
         """Hand each batch and its id to a step, which must ignore an id that it has applied."""

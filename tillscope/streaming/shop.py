@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillscope.commands import stream
 from tillscope.functions.dates import month_bucket
-from tillscope.functions.money import total
+from tillscope.functions.money import money_total
 from tillscope.operators.filters import drop_missing
 from tillscope.plans.shop.lines import SNOWFLAKE
 from tillscope.plans.shop.profitability import profit_lines
@@ -44,9 +44,9 @@ def stream_monthly_profit(
             .groupBy(month_bucket("sold_at").alias("order_month"), "country")
             .agg(
                 F.count("*").alias("line_count"),
-                total("amount").alias("revenue"),
-                total("profit").alias("profit"),
-                total("margin").alias("margin_sum"),
+                money_total("amount").alias("revenue"),
+                money_total("profit").alias("profit"),
+                F.sum("margin").alias("margin_sum"),
                 F.count("margin").alias("margin_count"),
             )
         )
