@@ -149,12 +149,12 @@ class _Maker(random.Random):
         return self.with_repeats(rows)
 
     def pizza_orders(self) -> list[tuple]:
-        bad_times = [None, "", "24:00:00", "12:60:00", "9:05:00", "18:05", "12:00:00\n", " 12:00:00"]
+        untimed = [None, "", "24:00:00", "12:60:00", "9:05:00", "18:05", "12:00:00\n", " 12:00:00"]
         times = ["00:00:00", "02:30:00", "12:15:09", "18:05:00", "23:59:59"]
         days = [date(2024, 3, 1), date(2024, 3, 10), date(2024, 8, 30), date(2024, 9, 6)]
         days += [date(2024, 2, 29), date(2024, 12, 30)]
         return [
-            (key, self.mostly(days, [None], 0.06), self.mostly(times, bad_times))
+            (key, self.mostly(days, [None], 0.06), self.mostly(times, untimed))
             for key in range(3, 320)
         ]
 

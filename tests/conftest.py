@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tests.awkward_tables import write_awkward_tables
-from tests.helpers import data_folder
+from tests.helpers import OutputFolder, data_folder
 from tillscope.plans.retail.lines import as_sales_lines
 from tillscope.session import build_session
 from tillscope.sources.catalog import RETAIL_LINES
@@ -60,6 +61,11 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def outputs(spark: SparkSession, tmp_path: Path) -> OutputFolder:
+    return OutputFolder(spark, str(tmp_path / "outputs"))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return data_folder("sf0.001")

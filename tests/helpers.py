@@ -1,16 +1,31 @@
-"""Helpers for comparing results and for building small tables."""
+"""Helpers for comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from dataclasses import dataclass
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.sources.catalog import TABLES
+from tillscope.sources.outputs import read_output
+
+
+@dataclass(frozen=True)
+class OutputFolder:
+    """A folder that a job writes to and a test reads from."""
+
+    spark: SparkSession
+    folder: str
+
+    def read(self, name: str) -> DataFrame:
+        return read_output(self.spark, self.folder, name)
 
 
 def data_folder(name: str) -> str:
@@ -29,6 +44,13 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The text that `explain` prints."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with decimals as floats."""
     table = (df.select(*columns) if columns else df).toArrow()

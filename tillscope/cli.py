@@ -21,7 +21,7 @@ from tillscope import plans, streaming
 from tillscope.commands import COMMANDS, Command
 from tillscope.errors import TillscopeError
 from tillscope.session import build_session
-from tillscope.sources.outputs import Outputs
+from tillscope.sources.outputs import publish
 from tillscope.streaming.runner import Pace
 
 PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -55,7 +55,8 @@ def run(spark: SparkSession, name: str, options: dict[str, Any]) -> None:
     elif command.kind == "job":
         command.function(spark, **options)
     elif output_dir := options.pop("output_dir"):
-        Outputs(spark, output_dir).write(name, command.function(spark, **options))
+        with publish(spark, output_dir) as outputs:
+            outputs.write(name, command.function(spark, **options))
     else:
         command.function(spark, **options).show(truncate=40)
 

@@ -1,6 +1,9 @@
-"""Errors that stop a job before it writes anything."""
+"""Errors that stop a job before it publishes anything."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
 
 
 class TillscopeError(Exception):
@@ -27,3 +30,18 @@ def require_columns(found: Iterable[str], needed: Iterable[str], source: str) ->
         raise InputError(
             f"{source} lacks the column(s) {', '.join(missing)}; found: {', '.join(found)}"
         )
+
+
+@contextmanager
+def naming_unreadable_files() -> Iterator[None]:
+    """Turn a task's failure to read a file into an InputError that names the file and the cause."""
+    try:
+        yield
+    except Py4JJavaError as error:
+        messages, cause = [], error.java_exception
+        while cause is not None:
+            messages.append(str(cause.getMessage()))
+            cause = cause.getCause()
+        if "FAILED_READ_FILE" not in messages[0]:
+            raise
+        raise InputError("\n".join(messages)) from error

@@ -100,7 +100,7 @@ def _grow_patterns(
         .groupBy("order_id")
         .agg(F.collect_set(F.when(F.col("lines").isNotNull(), F.col("product"))).alias("items"))
     )
-    # MLlib rounds support * baskets up; half a basket less keeps float error from tipping that.
+    # MLlib takes the ceiling of support * baskets; half a basket less keeps float error out of it.
     model = FPGrowth(minSupport=(min_count - 0.5) / basket_total).fit(baskets)
     found = model.freqItemsets.select(F.sort_array("items"), "freq")
     return checkpointed(found.toDF("items", "basket_count"))

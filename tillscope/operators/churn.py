@@ -1,10 +1,10 @@
 """Churn models: training, storing and scoring, and reports on the scores."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
-from typing import Any, Self
+from typing import ClassVar, Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,13 +19,14 @@ from tillscope.operators.filters import drop_missing
 from tillscope.operators.linear import LinearModel, fit_logistic
 from tillscope.operators.profiling import stack_columns
 from tillscope.operators.ranking import top_n
-from tillscope.sources.models import load_model, save_model
+from tillscope.sources.models import Parameters, StoredModel, TableReader
 
 
 @dataclass(frozen=True)
-class ChurnModel:
+class ChurnModel(StoredModel):
     """The ordered features, the codes of those that are text, and a classifier on the result."""
 
+    kind: ClassVar[str] = "churn"
     features: tuple[str, ...]
     classifier: LinearModel
     encoder: LabelEncoder = field(default_factory=LabelEncoder)
@@ -93,25 +94,23 @@ class ChurnModel:
             *map(as_column, batch.columns), F.array_join(reasons, ", ").alias("reason")
         )
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the feature order, codes, scaler and weights together."""
-        parameters = {
+    def parameters(self) -> Parameters:
+        return {
             "features": self.features,
-            "encoder": self.encoder.to_parameters(spark, folder),
-            "classifier": asdict(self.classifier),
+            "classifier": self.classifier.parameters(),
+            "encoder": self.encoder.parameters(),
         }
-        save_model(spark, folder, "churn", parameters)
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        def build(stored: dict[str, Any]) -> Self:
-            return cls(
-                tuple(stored["features"]),
-                LinearModel.from_parameters(stored["classifier"]),
-                LabelEncoder.from_parameters(spark, folder, stored["encoder"]),
-            )
+    def tables(self) -> dict[str, DataFrame]:
+        return self.encoder.tables()
 
-        return load_model(spark, folder, "churn", build)
+    @classmethod
+    def restore(cls, stored: Parameters, read_table: TableReader) -> Self:
+        return cls(
+            tuple(stored["features"]),
+            LinearModel.restore(stored["classifier"], read_table),
+            LabelEncoder.restore(stored["encoder"], read_table),
+        )
 
 
 def text_column(feature: str) -> str:

@@ -1,33 +1,32 @@
 """Integer codes for text features."""
 
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
-from typing import Any, Self
+from typing import ClassVar, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators.joins import lookup
 from tillscope.operators.profiling import distinct_values
 from tillscope.operators.ranking import with_position
-from tillscope.sources.models import load_model, save_model
-from tillscope.sources.outputs import Outputs
+from tillscope.sources.models import Parameters, StoredModel, TableReader
 from tillscope.sources.workspace import staged
 
 MAX_LISTED_VALUES = 100
 
 
 @dataclass(frozen=True)
-class LabelEncoder:
+class LabelEncoder(StoredModel):
     """The training values of each text feature, numbered from 0 in code-point order.
 
     A few values are kept as lists and applied as an expression. Any more are kept as a table of
     `feature`, `value` and `code` and applied by a join, so there is no limit to their number.
     """
 
+    kind: ClassVar[str] = "label code"
     features: tuple[str, ...] = ()
     codes: Mapping[str, Sequence[str]] | DataFrame = field(default_factory=dict)
 
@@ -59,30 +58,17 @@ class LabelEncoder:
         """For transformed rows: whether any feature has a value that training did not."""
         return reduce(or_, map(is_unseen, self.features), F.lit(False))
 
-    def to_parameters(self, spark: SparkSession, folder: str) -> dict[str, Any]:
-        """What to store in a model file. A table of codes is written to the folder first.
+    def parameters(self) -> Parameters:
+        return {"features": self.features, "values": None if self.tables() else self.codes}
 
-        The table gets a new name, so a model already there stays whole until its file is replaced.
-        """
-        if not isinstance(self.codes, DataFrame):
-            return {"features": self.features, "values": self.codes}
-        name = f"codes-{uuid.uuid4().hex[:8]}"
-        Outputs(spark, folder).write(name, self.codes)
-        return {"features": self.features, "table": name}
+    def tables(self) -> dict[str, DataFrame]:
+        return {"codes": self.codes} if isinstance(self.codes, DataFrame) else {}
 
     @classmethod
-    def from_parameters(cls, spark: SparkSession, folder: str, stored: dict[str, Any]) -> Self:
-        in_table = "table" in stored
-        codes = Outputs(spark, folder).read(stored["table"]) if in_table else stored["values"]
+    def restore(cls, stored: Parameters, read_table: TableReader) -> Self:
+        codes = read_table("codes") if stored["values"] is None else stored["values"]
         return cls(tuple(stored["features"]), codes)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        save_model(spark, folder, "encoder", self.to_parameters(spark, folder))
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        return load_model(spark, folder, "encoder", partial(cls.from_parameters, spark, folder))
-
     def _listed(self, name: str) -> Column:
         position = F.array_position(F.lit(list(self.codes[name])), F.col(name))
         return (F.nullifzero(position) - 1).cast("int")

@@ -9,7 +9,7 @@ from tillscope.sources.workspace import staged
 
 How = Literal["inner", "left", "left_semi"]
 
-MAX_SALTED_KEYS = 500
+MAX_SALTED_KEYS = 2000
 KEY_SAMPLE_FRACTION = 0.02
 
 
@@ -31,21 +31,23 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: How = "inner") -> DataFrame:
-    """A shuffle join that spreads the facts of busy keys, and of the null key, over many tasks.
+    """A shuffle join that spreads the facts of busy keys, and of the null key, over all tasks.
 
-    Only the dimension rows of busy keys are copied. The salt is the number of the partition that
-    a fact comes from: unlike a hash of the row it also separates identical rows, and unlike a
-    random number it is the same when a lost task is run again.
+    Only the dimension rows of busy keys are copied. A busy fact's salt is the number of the
+    partition that it comes from: unlike a hash of the row it also separates identical rows, and
+    unlike a random number it is the same when a lost task is run again. The salt is used as the
+    task's number, since hashing it would put several salts in one task and none in another.
     """
-    ways = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_busy = F.col(key).isin(busiest_keys(facts, key, min(ways, MAX_SALTED_KEYS)))
-    salt = F.when(F.col(key).isNull() | is_busy, F.spark_partition_id() % ways).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_busy, ways - 1).otherwise(0)))
-    return (
-        facts.withColumn("_salt", salt)
-        .join(dimension.withColumn("_salt", every_salt), [key, "_salt"], how)
-        .drop("_salt")
-    )
+    tasks = facts.sparkSession._jconf.numShufflePartitions()
+    is_busy = F.col(key).isin(busiest_keys(facts, key, min(tasks, MAX_SALTED_KEYS)))
+    # Both sides must hash the key as the same type; a union finds the type that holds both.
+    key_type = facts.select(key).union(dimension.select(key)).schema[key].dataType
+    home = F.pmod(F.hash(F.col(key).cast(key_type)), F.lit(tasks))
+    salt = F.when(F.col(key).isNull() | is_busy, F.spark_partition_id() % tasks).otherwise(home)
+    salts = F.when(is_busy, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(home))
+    spread = facts.withColumn("_salt", salt).repartitionById(tasks, "_salt")
+    copied = dimension.withColumn("_salt", F.explode(salts)).repartitionById(tasks, "_salt")
+    return spread.join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def busiest_keys(facts: DataFrame, key: str, count: int) -> list[object]:

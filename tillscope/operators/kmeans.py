@@ -53,7 +53,7 @@ def fit_kmeans(
     random = np.random.default_rng(seed)
     with cached(df.select(*_coordinates(scaler), hash_fraction(key, seed).alias("_draw"))) as rows:
         sample = _seed_points(rows, scaler, max(ks), random)
-        tried = [(k, centres) for k in ks for centres in sample.starts(k, starts, random)]
+        tried = list(sample.starts(sorted(ks), starts, random))
         points = rows.drop("_draw")
         costed = _assign(points, scaler, [(centres, None) for _, centres in tried])
         best: dict[int, Clustering] = {}
@@ -74,7 +74,7 @@ def refine_kmeans(
 
 def squared_distances(scaler: Scaler, centres: Sequence[Sequence[float]]) -> Column:
     """An array with a row's squared distance to each centre."""
-    values = _coordinates(scaler, named=False)
+    values = _coordinates(scaler)
 
     def distance(centre: Sequence[float]) -> Column:
         steps = [(v - float(c)) / s for v, c, s in zip(values, centre, scaler.scales, strict=True)]
@@ -83,9 +83,8 @@ def squared_distances(scaler: Scaler, centres: Sequence[Sequence[float]]) -> Col
     return F.array(*map(distance, centres))
 
 
-def _coordinates(scaler: Scaler, named: bool = True) -> list[Column]:
-    values = [F.col(name).cast("double") for name in scaler.features]
-    return [value.alias(name) for value, name in zip(values, scaler.features)] if named else values
+def _coordinates(scaler: Scaler) -> list[Column]:
+    return [F.col(name).cast("double") for name in scaler.features]
 
 
 def _iterate(
@@ -148,10 +147,13 @@ def _sum_by_centre(
 
 def _distances(points: np.ndarray, centres: np.ndarray, scales: np.ndarray) -> np.ndarray:
     """Squared distances, centres by points, for points stored as one row per feature."""
-    return sum(
-        np.square((values - centre[:, None]) / scale)
-        for values, centre, scale in zip(points, centres.T, scales)
-    )
+    distances = np.zeros((len(centres), points.shape[1]))
+    step = np.empty_like(distances)
+    for values, centre, scale in zip(points, centres.T, scales):
+        np.subtract(values, centre[:, None], out=step)
+        step /= scale
+        distances += np.square(step, out=step)
+    return distances
 
 
 @dataclass(frozen=True)
@@ -162,39 +164,57 @@ class _SeedPoints:
     weights: np.ndarray
     scales: np.ndarray
 
-    def starts(self, k: int, count: int, random: np.random.Generator) -> list[np.ndarray]:
-        """Up to `count` different sets of starting centres."""
-        if not len(self.weights):
-            return [np.zeros((1, len(self.scales)))]
-        found = (np.unique(self._settle(self.spread(k, random)), axis=0) for _ in range(count))
-        return list({centres.tobytes(): centres for centres in found}.values())
+    def starts(
+        self, ks: Sequence[int], count: int, random: np.random.Generator
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """For each k, the different outcomes of `count` starts.
 
-    def spread(self, k: int, random: np.random.Generator) -> np.ndarray:
+        One more start adds to the best centres of the k before, so that cost falls as k rises.
+        """
+        if not len(self.weights):
+            yield from ((k, np.zeros((1, len(self.scales)))) for k in ks)
+            return
+        smaller = []
+        for k in ks:
+            spreads = (self.spread(k, random, given) for given in [None] * count + smaller)
+            settled = (np.unique(self._settle(centres), axis=0) for centres in spreads)
+            found = {centres.tobytes(): centres for centres in settled}.values()
+            smaller = [min(found, key=self.mean_gap)]
+            yield from ((k, centres) for centres in found)
+
+    def spread(
+        self, k: int, random: np.random.Generator, given: np.ndarray | None = None
+    ) -> np.ndarray:
         """Greedy k-means++: each centre is the best of a few points drawn by squared distance."""
-        chosen = [random.choice(len(self.weights), p=self.weights / self.weights.sum())]
-        gaps = self.distances(self.points.T[chosen])[0]
-        while len(chosen) < k and gaps.any():
-            odds = gaps * self.weights
-            drawn = random.choice(len(odds), size=4, p=odds / odds.sum())
-            outcomes = np.minimum(gaps, self.distances(self.points.T[drawn]))
+
+        def draw(odds: np.ndarray, size: int) -> np.ndarray:
+            return self.points.T[random.choice(len(odds), size, p=odds / odds.sum())]
+
+        centres = draw(self.weights, 1) if given is None else given
+        gaps = self.distances(centres).min(axis=0)
+        while len(centres) < k and gaps.any():
+            drawn = draw(gaps * self.weights, 4)
+            outcomes = np.minimum(gaps, self.distances(drawn))
             best = (outcomes * self.weights).sum(axis=1).argmin()
-            chosen.append(drawn[best])
-            gaps = outcomes[best]
-        return self.points.T[chosen]
+            centres, gaps = np.vstack([centres, drawn[best]]), outcomes[best]
+        return centres
 
     def distances(self, centres: np.ndarray) -> np.ndarray:
         return _distances(self.points, centres, self.scales)
 
+    def mean_gap(self, centres: np.ndarray) -> float:
+        """The mean squared distance to the nearest centre."""
+        return float(np.average(self.distances(centres).min(axis=0), weights=self.weights))
+
     def _settle(self, centres: np.ndarray) -> np.ndarray:
-        weighted, groups = self.points * self.weights, None
+        weighted, groups = self.points * self.weights, -1
         for _ in range(MAX_ITERATIONS):
-            nearest = self.distances(centres).argmin(axis=0)
-            if np.array_equal(nearest, groups):
-                break
-            groups = nearest
+            before, groups = groups, self.distances(centres).argmin(axis=0)
             sizes = np.bincount(groups, self.weights, len(centres))
             sums = np.array([np.bincount(groups, values, len(centres)) for values in weighted])
             centres = np.divide(sums, sizes, centres.T.copy(), where=sizes > 0).T
+            if np.mean(groups != before) <= SETTLED_SHARE:
+                break
         return centres
 
 
@@ -210,8 +230,8 @@ def _seed_points(
     if len(even.weights) < SEED_POINTS:
         return even
     anchors = even.spread(k, random)
-    typical = np.average(even.distances(anchors).min(axis=0), weights=even.weights)
-    remoteness = F.array_min(squared_distances(scaler, anchors)) / max(float(typical), 1e-30)
+    typical_gap = max(even.mean_gap(anchors), 1e-30)
+    remoteness = F.array_min(squared_distances(scaler, anchors)) / typical_gap
     return _priority_sample(rows, scaler, 1 + remoteness)
 
 

@@ -5,23 +5,24 @@ An expression needs no vectors and no model object on the executors, and works i
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from typing import Any, Self
+from dataclasses import dataclass
+from typing import ClassVar, Self
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators.scaling import Scaler, weighted_sum
-from tillscope.sources.models import load_model, save_model
+from tillscope.sources.models import Parameters, StoredModel, TableReader
 
 
 @dataclass(frozen=True)
-class LinearModel:
+class LinearModel(StoredModel):
     """An intercept and one weight for each scaled feature."""
 
+    kind: ClassVar[str] = "linear"
     scaler: Scaler
     weights: tuple[float, ...]
     intercept: float
@@ -36,8 +37,8 @@ class LinearModel:
         return cls(Scaler.identity(features), (0.0,) * len(features), value)
 
     @classmethod
-    def from_parameters(cls, stored: dict[str, Any]) -> Self:
-        scaler = Scaler.from_parameters(stored["scaler"])
+    def restore(cls, stored: Parameters, read_table: TableReader) -> Self:
+        scaler = Scaler.restore(stored["scaler"], read_table)
         return cls(scaler, tuple(map(float, stored["weights"])), float(stored["intercept"]))
 
     def score(self) -> Column:
@@ -48,13 +49,6 @@ class LinearModel:
         """The logistic function of the score."""
         return 1 / (1 + F.exp(-self.score()))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        save_model(spark, folder, "linear", asdict(self))
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        return load_model(spark, folder, "linear", cls.from_parameters)
-
 
 def fit_least_squares(training: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """Ordinary least squares with an intercept, on rows without nulls."""

@@ -1,24 +1,25 @@
 """Z-scores with the population standard deviation, and principal components."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from itertools import combinations_with_replacement
-from typing import Any, Self
+from typing import ClassVar, Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.sources.models import load_model, save_model
+from tillscope.sources.models import Parameters, StoredModel, TableReader
 
 
 @dataclass(frozen=True)
-class Scaler:
+class Scaler(StoredModel):
     """An ordered list of features with the mean and scale of each.
 
     A feature that had no training values has no mean, and its z-scores are null.
     """
 
+    kind: ClassVar[str] = "scaler"
     features: tuple[str, ...]
     means: tuple[float | None, ...]
     scales: tuple[float, ...]
@@ -51,16 +52,9 @@ class Scaler:
         return cls(tuple(features), (0.0,) * len(features), (1.0,) * len(features))
 
     @classmethod
-    def from_parameters(cls, stored: dict[str, Any]) -> Self:
+    def restore(cls, stored: Parameters, read_table: TableReader) -> Self:
         return cls(tuple(stored["features"]), tuple(stored["means"]), tuple(stored["scales"]))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        save_model(spark, folder, "scaler", asdict(self))
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        return load_model(spark, folder, "scaler", cls.from_parameters)
-
     def z_scores(self) -> list[Column]:
         """One expression per feature, in order."""
         return [

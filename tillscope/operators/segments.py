@@ -1,8 +1,8 @@
 """Segments of customers or orders: fitting, storing, assigning and describing them."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
-from typing import Any, Self
+from dataclasses import dataclass
+from typing import ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
@@ -14,17 +14,17 @@ from tillscope.functions.money import total
 from tillscope.operators.kmeans import MAX_ITERATIONS, fit_kmeans, refine_kmeans, squared_distances
 from tillscope.operators.ranking import with_share
 from tillscope.operators.scaling import Scaler
-from tillscope.sources.models import load_model, save_model
+from tillscope.sources.models import Parameters, StoredModel, TableReader
 
 ELBOW_KS = range(2, 10)
-ELBOW_STARTS = 5
 NO_SEGMENT = -1
 
 
 @dataclass(frozen=True)
-class SegmentModel:
+class SegmentModel(StoredModel):
     """A scaler and centres in feature units; a segment's number is its centre's position."""
 
+    kind: ClassVar[str] = "segment"
     scaler: Scaler
     centres: tuple[tuple[float, ...], ...]
 
@@ -49,15 +49,9 @@ class SegmentModel:
         fit = refine_kmeans(df, self.scaler, np.array(self.centres, float), max_iterations)
         return type(self)(self.scaler, _as_tuples(fit.centres))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        save_model(spark, folder, "segment", asdict(self))
-
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        def build(stored: dict[str, Any]) -> Self:
-            return cls(Scaler.from_parameters(stored["scaler"]), _as_tuples(stored["centres"]))
-
-        return load_model(spark, folder, "segment", build)
+    def restore(cls, stored: Parameters, read_table: TableReader) -> Self:
+        return cls(Scaler.restore(stored["scaler"], read_table), _as_tuples(stored["centres"]))
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,6 @@ from tillscope.operators.scaling import Scaler
 from tillscope.operators.sketches import approximate_quantiles
 from tillscope.sources.catalog import CHURN_FEATURES
 from tillscope.sources.tables import read_table
-from tillscope.sources.workspace import scratch_folder
 
 TEXT_FEATURES = ("occupation", "channel")
 MODEL_FEATURES = ("recency", "frequency", "monetary_value", "tenure", *TEXT_FEATURES)
@@ -41,9 +40,7 @@ def churn_label_encoding(
 ) -> DataFrame:
     """Learn and save codes for the text features from the training rows, and encode every row."""
     snapshots = read_snapshots(spark, input_dir)
-    folder = output_dir or scratch_folder(spark, "model")
-    LabelEncoder.fit(labelled(snapshots), TEXT_FEATURES).save(spark, folder)
-    encoder = LabelEncoder.load(spark, folder)
+    encoder = LabelEncoder.fit(labelled(snapshots), TEXT_FEATURES).save(spark, output_dir)
     return encoder.transform(snapshots).select(
         "row_id", *map(code_column, TEXT_FEATURES), encoder.has_unseen().alias("has_unseen")
     )
@@ -55,10 +52,9 @@ def churn_feature_scaling(
 ) -> DataFrame:
     """Save the training rows' statistics, and scale the unlabelled rows with the saved ones."""
     snapshots = read_snapshots(spark, input_dir)
-    folder = output_dir or scratch_folder(spark, "model")
-    Scaler.fit(labelled(snapshots), NUMERIC_FEATURES).save(spark, folder)
+    scaler = Scaler.fit(labelled(snapshots), NUMERIC_FEATURES).save(spark, output_dir)
     batch = snapshots.where(F.col("churn").isNull()).select("row_id", *NUMERIC_FEATURES)
-    return Scaler.load(spark, folder).transform(batch).drop(*NUMERIC_FEATURES)
+    return scaler.transform(batch).drop(*NUMERIC_FEATURES)
 
 
 @report

@@ -11,9 +11,8 @@ from tillscope.operators.filters import drop_missing
 from tillscope.operators.linear import LinearModel
 from tillscope.operators.scaling import Scaler
 from tillscope.plans.churn.features import MODEL_FEATURES, labelled, read_snapshots
-from tillscope.sources import files
-from tillscope.sources.outputs import Outputs
-from tillscope.sources.workspace import scratch_folder
+from tillscope.sources.models import model_folder
+from tillscope.sources.outputs import publish
 
 # The classifier in use until one is trained: weights of the z-scores of MODEL_FEATURES, in order.
 STANDARD_WEIGHTS = (2.4, -0.3, -0.1, -0.25, 0.05, 0.2)
@@ -32,8 +31,7 @@ def standard_model(snapshots: DataFrame) -> ChurnModel:
 def load_batch_model(spark: SparkSession, input_dir: str, model_dir: str | None) -> ChurnModel:
     """The model in a folder. Without a folder, the standard model is stored and loaded."""
     if model_dir is None:
-        model_dir = scratch_folder(spark, "model")
-        standard_model(read_snapshots(spark, input_dir)).save(spark, model_dir)
+        return standard_model(read_snapshots(spark, input_dir)).save(spark)
     return ChurnModel.load(spark, model_dir)
 
 
@@ -52,13 +50,13 @@ def churn_model_training(
     complete labelled row with its fold and score. The model is saved in the model folder, by
     default `model` inside the output folder.
     """
-    outputs = Outputs.at(spark, output_dir)
-    model_dir = model_dir or files.child(outputs.folder, "model")
     is_test = hash_fraction("account_id", seed) <= test_share
     examples = drop_missing(read_snapshots(spark, input_dir), ["churn", *MODEL_FEATURES])
-    train_churn_model(examples.where(~is_test), MODEL_FEATURES).save(spark, model_dir)
-    scored = ChurnModel.load(spark, model_dir).score(examples, unseen_as_average=True)
-    outputs.write("test_metrics", classification_metrics(scored.where(is_test), "churn"))
+    fitted = train_churn_model(examples.where(~is_test), MODEL_FEATURES)
+    model = fitted.save(spark, model_folder(model_dir, output_dir))
+    scored = model.score(examples, unseen_as_average=True)
+    with publish(spark, output_dir) as outputs:
+        outputs.write("test_metrics", classification_metrics(scored.where(is_test), "churn"))
     fold = F.when(is_test, "test").otherwise("train").alias("fold")
     return scored.select("row_id", "account_id", "churn", fold, "probability", "prediction")
 

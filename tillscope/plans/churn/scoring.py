@@ -10,7 +10,7 @@ from tillscope.operators.distributions import histogram
 from tillscope.plans.churn.features import read_snapshots
 from tillscope.plans.churn.model import load_batch_model
 from tillscope.plans.churn.uploads import ID_COLUMNS, read_upload
-from tillscope.sources.outputs import Outputs
+from tillscope.sources.outputs import publish
 
 SCORE_COLUMNS = ("probability", "prediction", "prediction_text")
 
@@ -30,15 +30,16 @@ def churn_scoring_job(
     """
     model = load_batch_model(spark, input_dir, model_dir)
     batch = read_upload(spark, upload, model) if upload else read_snapshots(spark, input_dir)
-    outputs = Outputs.at(spark, output_dir)
-    written = outputs.write_all(scored_rows=model.score(batch), quarantine=model.rejected(batch))
-    scored = written["scored_rows"]
-    no_date = {} if "order_date" in scored.columns else {"order_date": F.lit(None).cast("string")}
-    outputs.write_all(
-        probability_histogram=lambda: histogram(scored, "probability"),
-        churn_rate_by_month=_rate_by_month(scored.withColumns(no_date)),
-        churn_by_category=churn.churn_by_category(scored, model.text_features),
-    )
+    if "order_date" not in batch.columns:
+        batch = batch.withColumn("order_date", F.lit(None).cast("string"))
+    with publish(spark, output_dir) as outputs:
+        scored = outputs.write("scored_rows", model.score(batch))
+        outputs.write_all(
+            quarantine=lambda: model.rejected(batch),
+            probability_histogram=lambda: histogram(scored, "probability"),
+            churn_rate_by_month=_rate_by_month(scored),
+            churn_by_category=churn.churn_by_category(scored, model.text_features),
+        )
     return scored.select(*(name for name in ID_COLUMNS if name in scored.columns), *SCORE_COLUMNS)
 
 

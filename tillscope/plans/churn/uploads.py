@@ -8,7 +8,7 @@ from tillscope.errors import require_columns
 from tillscope.operators.churn import ChurnModel, text_column
 from tillscope.plans.churn.model import load_batch_model
 from tillscope.sources.delimited import read_delimited
-from tillscope.sources.outputs import Outputs
+from tillscope.sources.outputs import publish
 
 ID_COLUMNS = ("row_id", "account_id")
 
@@ -43,11 +43,10 @@ def churn_upload_check(
     """List every value in an upload that blocks scoring, and write the rows that are sound."""
     model = load_batch_model(spark, input_dir, model_dir)
     rows = model.encode(read_upload(spark, upload, model))
-    written = Outputs.at(spark, output_dir).write_all(
-        problems=rows.where(~model.can_score()).select("row_id", F.inline(model.problems(rows))),
-        sound_rows=rows.where(model.can_score()).select("row_id", *model.features),
-    )
-    return written["problems"]
+    problems = rows.where(~model.can_score()).select("row_id", F.inline(model.problems(rows)))
+    sound = rows.where(model.can_score()).select("row_id", *model.features)
+    with publish(spark, output_dir) as outputs:
+        return outputs.write_all(problems=problems, sound_rows=sound)["problems"]
 
 
 def _finite_number(name: str) -> Column:

@@ -10,7 +10,7 @@ from tillscope.commands import report
 from tillscope.operators.profiling import column_profile
 from tillscope.parallel import concurrently
 from tillscope.sources.delimited import union_batches
-from tillscope.sources.tables import parquet_path
+from tillscope.sources.tables import find_parquet
 
 FACT_TABLES = ("retail_lines", "internet_sales", "pizza_order_details", "churn_features")
 
@@ -22,7 +22,7 @@ def input_column_profile(
     """The type and number of filled values of every column, as found in the Parquet tables."""
 
     def profile(name: str) -> DataFrame:
-        table = spark.read.parquet(parquet_path(input_dir, name))
+        table = spark.read.parquet(find_parquet(spark, input_dir, name))
         return column_profile(table).select(F.lit(name).alias("table_name"), "*")
 
     return union_batches(*concurrently(spark, (partial(profile, name) for name in tables)))

@@ -9,7 +9,7 @@ from tillscope.operators.filters import filter_equals, filter_weekday
 from tillscope.operators.joins import lookup
 from tillscope.operators.sales import with_amount
 from tillscope.sources.catalog import PIZZA_ORDER_DETAILS, PIZZA_ORDERS, PIZZA_TYPES, PIZZAS
-from tillscope.sources.outputs import Outputs
+from tillscope.sources.outputs import publish
 from tillscope.sources.tables import read_table, read_tables
 
 MENU_TABLES = (PIZZA_ORDER_DETAILS, PIZZAS, PIZZA_TYPES, PIZZA_ORDERS)
@@ -82,10 +82,10 @@ def menu_lines_load(
 ) -> DataFrame:
     """Load the four menu exports into one table of order lines, and list the unreadable times."""
     *others, orders = read_tables(spark, input_dir, *MENU_TABLES)
-    written = Outputs.at(spark, output_dir).write_all(
-        menu_lines=_listing(join_order_lines(*others, orders)),
-        unreadable_times=with_times(orders).where("order_hour IS NULL").select(*orders.columns),
-    )
+    lines = _listing(join_order_lines(*others, orders))
+    untimed = with_times(orders).where("order_hour IS NULL").select(*orders.columns)
+    with publish(spark, output_dir) as outputs:
+        written = outputs.write_all(menu_lines=lines, unreadable_times=untimed)
     return written["menu_lines"]
 
 

@@ -28,7 +28,7 @@ from tillscope.plans.menu.lines import (
     read_with_recipes,
 )
 from tillscope.plans.menu.orders import size_histogram, spend_segments
-from tillscope.sources.outputs import Outputs
+from tillscope.sources.outputs import Outputs, publish
 
 FILTER_OFF = "All"
 TOP_PIZZAS = 10
@@ -67,7 +67,8 @@ def sales_report(lines: DataFrame) -> DataFrame:
 def menu_sales_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the menu sales report with the size mix, per-order figures and spend segments."""
     lines = read_lines(spark, input_dir)
-    return _write_report(Outputs.at(spark, output_dir), lines, sales_report=sales_report(lines))
+    with publish(spark, output_dir) as outputs:
+        return _write_report(outputs, lines, sales_report=sales_report(lines))
 
 
 @job
@@ -87,13 +88,14 @@ def menu_drilldown_job(
     lines = read_lines(spark, input_dir)
     chosen = filter_date_range(lines, "order_date", first_day, last_day)
     chosen = filter_weekday(filter_equals(chosen, "category", category), "order_date", weekday)
-    return _write_report(
-        Outputs.at(spark, output_dir),
-        chosen,
-        sales_report=sales.with_order_value(sales_report(chosen)),
-        date_bounds=profiling.date_bounds(lines, "order_date"),
-        categories=lines.select("category").dropna().distinct(),
-    )
+    with publish(spark, output_dir) as outputs:
+        return _write_report(
+            outputs,
+            chosen,
+            sales_report=sales.with_order_value(sales_report(chosen)),
+            date_bounds=profiling.date_bounds(lines, "order_date"),
+            categories=lines.select("category").dropna().distinct(),
+        )
 
 
 @job

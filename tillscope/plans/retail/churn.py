@@ -13,9 +13,9 @@ from tillscope.operators.evaluation import classification_metrics
 from tillscope.operators.linear import LinearModel
 from tillscope.operators.scaling import Scaler
 from tillscope.plans.retail.lines import read_all, read_identified
-from tillscope.sources import files
-from tillscope.sources.outputs import Outputs
-from tillscope.sources.workspace import checkpointed, scratch_folder
+from tillscope.sources.models import model_folder
+from tillscope.sources.outputs import publish
+from tillscope.sources.workspace import checkpointed
 
 LONG_CHURN_DAYS = 450
 FEATURES = ("recency", "frequency", "monetary", "tenure")
@@ -29,10 +29,7 @@ STANDARD_MODEL = ChurnModel(
 
 def load_what_if_model(spark: SparkSession, model_dir: str | None) -> ChurnModel:
     """The model in a folder. Without a folder, the standard model is stored and loaded."""
-    if model_dir is None:
-        model_dir = scratch_folder(spark, "model")
-        STANDARD_MODEL.save(spark, model_dir)
-    return ChurnModel.load(spark, model_dir)
+    return ChurnModel.load(spark, model_dir) if model_dir else STANDARD_MODEL.save(spark)
 
 
 @job
@@ -45,7 +42,8 @@ def customer_churn_summary_job(
     """Write one summary per retail customer, labelled as churned after a long enough absence."""
     summary = customers.customer_summary(read_all(spark, input_dir))
     labelled = customers.churn_labels(summary, threshold_days)
-    return Outputs.at(spark, output_dir).write("customer_summary", labelled)
+    with publish(spark, output_dir) as outputs:
+        return outputs.write("customer_summary", labelled)
 
 
 @report
@@ -81,7 +79,8 @@ def retail_churn_training_set(
     """Write churn examples: features as of cutoffs one horizon apart, labelled by what followed."""
     days_back = [horizon_days * step for step in range(1, cutoffs + 1)]
     examples = _examples(spark, input_dir, days_back, horizon_days).drop("days_back")
-    return Outputs.at(spark, output_dir).write("churn_examples", examples)
+    with publish(spark, output_dir) as outputs:
+        return outputs.write("churn_examples", examples)
 
 
 @job
@@ -98,15 +97,14 @@ def retail_churn_training(
     before it. The test rows are returned. The model is saved in the model folder, by default
     `model` inside the output folder.
     """
-    outputs = Outputs.at(spark, output_dir)
-    model_dir = model_dir or files.child(outputs.folder, "model")
     examples = checkpointed(
         _examples(spark, input_dir, [2 * horizon_days, horizon_days], horizon_days)
     )
     is_test = F.col("days_back") == horizon_days
-    churn.train_churn_model(examples.where(~is_test), FEATURES).save(spark, model_dir)
-    test = ChurnModel.load(spark, model_dir).score(examples.where(is_test))
-    outputs.write("test_metrics", classification_metrics(test, "churn"))
+    fitted = churn.train_churn_model(examples.where(~is_test), FEATURES)
+    test = fitted.save(spark, model_folder(model_dir, output_dir)).score(examples.where(is_test))
+    with publish(spark, output_dir) as outputs:
+        outputs.write("test_metrics", classification_metrics(test, "churn"))
     return test.select("customer_id", *FEATURES, "churn", "probability")
 
 

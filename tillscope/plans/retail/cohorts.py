@@ -31,7 +31,7 @@ from tillscope.plans.retail.lines import (
     select_days,
 )
 from tillscope.plans.retail.rfm import by_lines, check_segment_count, write_segments
-from tillscope.sources.outputs import Outputs
+from tillscope.sources.outputs import Outputs, publish
 from tillscope.sources.state import StateFolder
 from tillscope.sources.workspace import checkpointed, scratch_folder
 
@@ -56,29 +56,15 @@ def retail_cohort_job(
     Revenue is in thousands. Without k, the elbow decides the number of segments.
     """
     check_segment_count(k)
-    outputs = Outputs.at(spark, output_dir)
     lines = select_days(read_clean(spark, input_dir), first_day, last_day, products, countries)
-
-    def write_cohorts() -> DataFrame:
-        thousands = ratio("revenue", F.lit(1000))
-        cells = checkpointed(cohort_cells(lines).withColumn("revenue_k", thousands))
-        if cells.isEmpty():
-            log.warning("No sales match the chosen days, products and countries; outputs are empty")
-        return outputs.write_all(
-            cohorts=lambda: fill_cohort_grid(cells, [*RETENTION, "revenue_k"]),
-            retention_matrix=lambda: cohort_matrix(cells, "retention"),
-            revenue_matrix=lambda: cohort_matrix(cells, "revenue_k"),
-        )["cohorts"]
-
-    cohorts, *_ = concurrently(
-        spark,
-        [
-            write_cohorts,
+    with publish(spark, output_dir) as outputs:
+        steps = [
+            lambda: _write_cohorts(outputs, lines),
             lambda: write_segments(outputs, by_lines(lines), k),
             lambda: outputs.write("revenue_breakdown", revenue_breakdown(lines)),
             lambda: outputs.write("top_products", best_sellers(lines)),
-        ],
-    )
+        ]
+        cohorts, *_ = concurrently(spark, steps)
     return cohorts
 
 
@@ -201,3 +187,15 @@ def cohort_late_refresh(
     folder = scratch_folder(spark, "cohorts")
     cohort_refresh(spark, input_dir, folder, 1, last_load=published_on - timedelta(days=1))
     return cohort_refresh(spark, input_dir, folder, 2, first_load=published_on)
+
+
+def _write_cohorts(outputs: Outputs, lines: DataFrame) -> DataFrame:
+    cells = checkpointed(cohort_cells(lines).withColumn("revenue_k", ratio("revenue", F.lit(1000))))
+    if cells.isEmpty():
+        log.warning("No sales match the chosen days, products and countries; outputs are empty")
+    written = outputs.write_all(
+        cohorts=lambda: fill_cohort_grid(cells, [*RETENTION, "revenue_k"]),
+        retention_matrix=lambda: cohort_matrix(cells, "retention"),
+        revenue_matrix=lambda: cohort_matrix(cells, "revenue_k"),
+    )
+    return written["cohorts"]

@@ -8,7 +8,7 @@ from tillscope.functions.dates import month_bucket
 from tillscope.operators.filters import line_status
 from tillscope.operators.sales import with_amount
 from tillscope.sources.catalog import RETAIL_LINES
-from tillscope.sources.outputs import Outputs
+from tillscope.sources.outputs import publish
 from tillscope.sources.tables import read_export
 from tillscope.sources.workspace import cached
 
@@ -26,9 +26,9 @@ def retail_lines_load(
 
     Returns the rows of both outputs, which together are the lines of the export.
     """
-    outputs = Outputs.at(spark, output_dir)
+    validated = validate(read_export(spark, input_dir, RETAIL_LINES))
     is_clean = F.col("status") == "ok"
-    with cached(validate(read_export(spark, input_dir, RETAIL_LINES))) as lines:
+    with publish(spark, output_dir) as outputs, cached(validated) as lines:
         by_month = lines.where(is_clean).withColumn("invoice_month", month_bucket("invoice_date"))
         clean = outputs.write("clean_lines", by_month, partition_by="invoice_month")
         rejected = outputs.write("quarantine", lines.where(~is_clean))

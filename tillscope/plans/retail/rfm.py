@@ -15,13 +15,7 @@ from tillscope.operators.customers import RFM_FEATURES, net_spend, rfm
 from tillscope.operators.distributions import histogram
 from tillscope.operators.sales import transactions_by
 from tillscope.operators.scaling import Scaler, standardize
-from tillscope.operators.segments import (
-    ELBOW_KS,
-    ELBOW_STARTS,
-    SegmentFits,
-    fit_segments,
-    segment_sizes,
-)
+from tillscope.operators.segments import ELBOW_KS, SegmentFits, fit_segments, segment_sizes
 from tillscope.parallel import concurrently
 from tillscope.plans.retail.activity import active_customers, headline_figures
 from tillscope.plans.retail.lines import (
@@ -31,7 +25,7 @@ from tillscope.plans.retail.lines import (
     read_identified,
     select_times,
 )
-from tillscope.sources.outputs import Outputs
+from tillscope.sources.outputs import Outputs, publish
 from tillscope.sources.workspace import checkpointed
 
 SEGMENT_COUNTS = range(2, 11)
@@ -83,21 +77,13 @@ def rfm_segmentation_job(
     The time range and countries narrow the report only; segments always cover every line.
     """
     check_segment_count(k)
-    outputs = Outputs.at(spark, output_dir)
     lines = read_identified(spark, input_dir)
-    chosen = select_times(lines, start, end, countries)
-
-    def write_report() -> None:
-        outputs.write_all(
-            kpis=headline_figures(chosen),
-            transactions_by_country=lambda: transactions_by(chosen, "country"),
-            monthly_active_customers=active_customers(chosen),
-            clv_histogram=lambda: _spend_histogram(outputs.write("clv", net_spend(chosen)), 30),
-        )
-
-    segmented, _ = concurrently(
-        spark, [lambda: write_segments(outputs, by_orders(lines), k), write_report]
-    )
+    with publish(spark, output_dir) as outputs:
+        steps = [
+            lambda: write_segments(outputs, by_orders(lines), k),
+            lambda: _write_activity(outputs, select_times(lines, start, end, countries)),
+        ]
+        segmented, _ = concurrently(spark, steps)
     return segmented.drop("k")
 
 
@@ -107,7 +93,8 @@ def rfm_elbow_segments(
 ) -> DataFrame:
     """Write segments of clean-line RFM, as many as the elbow suggests, with the curve and sizes."""
     customers = by_lines(read_clean(spark, input_dir))
-    return write_segments(Outputs.at(spark, output_dir), customers, k=None)
+    with publish(spark, output_dir) as outputs:
+        return write_segments(outputs, customers, k=None)
 
 
 @report
@@ -160,11 +147,18 @@ def clv_histogram(spark: SparkSession, input_dir: str, bins: int = 30) -> DataFr
     return _spend_histogram(net_spend(read_identified(spark, input_dir)), bins)
 
 
+def _write_activity(outputs: Outputs, lines: DataFrame) -> None:
+    outputs.write_all(
+        kpis=headline_figures(lines),
+        transactions_by_country=lambda: transactions_by(lines, "country"),
+        monthly_active_customers=active_customers(lines),
+        clv_histogram=lambda: _spend_histogram(outputs.write("clv", net_spend(lines)), 30),
+    )
+
+
 def _fit(customers: DataFrame, k: int | None) -> SegmentFits:
     scaler = Scaler.fit(customers, RFM_FEATURES)
-    if k is None:
-        return fit_segments(customers, "customer_id", scaler, ELBOW_KS, "monetary", ELBOW_STARTS)
-    return fit_segments(customers, "customer_id", scaler, [k], "monetary")
+    return fit_segments(customers, "customer_id", scaler, [k] if k else ELBOW_KS, "monetary")
 
 
 def _spend_histogram(spend: DataFrame, bins: int) -> DataFrame:

@@ -6,7 +6,7 @@ from tillscope.commands import job, report
 from tillscope.operators.cohorts import assign_cohorts, cohort_cells
 from tillscope.plans.shop.lines import STAR, as_sales_lines, join_calendar, join_cohort_base
 from tillscope.sources.catalog import DIM_DATE, INTERNET_SALES
-from tillscope.sources.outputs import Outputs
+from tillscope.sources.outputs import publish
 from tillscope.sources.tables import read_tables
 
 BASE_COLUMNS = (
@@ -28,7 +28,8 @@ def internet_cohort_job(
     """Write the shop's lines, each with its buyer's first-purchase month and the months since."""
     base = as_sales_lines(join_cohort_base(*read_tables(spark, input_dir, *STAR)))
     tagged = assign_cohorts(base).select(*BASE_COLUMNS, "cohort_month", "cohort_index")
-    return Outputs.at(spark, output_dir).write("cohort_base", tagged)
+    with publish(spark, output_dir) as outputs:
+        return outputs.write("cohort_base", tagged)
 
 
 @report

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tillscope.commands import job
 from tillscope.operators.customers import VALUE_FEATURES, customer_snapshots
 from tillscope.operators.evaluation import regression_metrics
-from tillscope.operators.linear import LinearModel, fit_least_squares
+from tillscope.operators.linear import fit_least_squares
 from tillscope.plans.shop.lines import STAR, as_sales_lines, by_customer_key, join_sales_star
-from tillscope.sources import files
-from tillscope.sources.outputs import Outputs
+from tillscope.sources.models import model_folder
+from tillscope.sources.outputs import publish
 from tillscope.sources.tables import read_tables
 
 
@@ -27,27 +27,25 @@ def clv_prediction_job(
     before it, so no test outcome is seen in training. The test rows are returned. The model is
     saved in the model folder, by default `model` inside the output folder.
     """
-    outputs = Outputs.at(spark, output_dir)
-    model_dir = model_dir or files.child(outputs.folder, "model")
     lines = as_sales_lines(join_sales_star(*read_tables(spark, input_dir, *STAR)))
     training_days, test_days, today = 2 * horizon_days, horizon_days, 0
-    snapshots = customer_snapshots(lines, [training_days, test_days, today], horizon_days)
     outcome = F.when(F.col("days_back") != today, F.col("future_spend")).alias("actual_spend")
-    features = outputs.write(
-        "features",
-        by_customer_key(snapshots).select(
-            "days_back", "cutoff", "customer_key", *VALUE_FEATURES, outcome
-        ),
-    )
-
-    def as_of(days_back: int) -> DataFrame:
-        return features.where(F.col("days_back") == days_back).drop("days_back", "cutoff")
-
-    fit_least_squares(as_of(training_days), VALUE_FEATURES, "actual_spend").save(spark, model_dir)
-    spend = F.greatest(LinearModel.load(spark, model_dir).score(), F.lit(0.0))
-    test = as_of(test_days).withColumn("predicted_spend", spend)
-    outputs.write_all(
-        test_error=regression_metrics(test, "actual_spend", "predicted_spend"),
-        predicted_spend=as_of(today).select("customer_key", spend.alias("predicted_spend")),
-    )
+    snapshots = by_customer_key(
+        customer_snapshots(lines, [training_days, test_days, today], horizon_days)
+    ).select("days_back", "cutoff", "customer_key", *VALUE_FEATURES, outcome)
+
+    with publish(spark, output_dir) as outputs:
+        features = outputs.write("features", snapshots)
+        fitted = fit_least_squares(_as_of(features, training_days), VALUE_FEATURES, "actual_spend")
+        model = fitted.save(spark, model_folder(model_dir, output_dir))
+        spend = F.greatest(model.score(), F.lit(0.0)).alias("predicted_spend")
+        test = _as_of(features, test_days).select("*", spend)
+        outputs.write_all(
+            test_error=regression_metrics(test, "actual_spend", "predicted_spend"),
+            predicted_spend=_as_of(features, today).select("customer_key", spend),
+        )
     return test
+
+
+def _as_of(features: DataFrame, days_back: int) -> DataFrame:
+    return features.where(F.col("days_back") == days_back).drop("days_back", "cutoff")

@@ -7,7 +7,7 @@ from tillscope.commands import job
 from tillscope.operators.joins import lookup
 from tillscope.sources.catalog import DIM_CUSTOMER, INTERNET_SALES
 from tillscope.sources.delimited import RAW_TEXT
-from tillscope.sources.outputs import Outputs
+from tillscope.sources.outputs import publish
 from tillscope.sources.tables import read_export
 from tillscope.sources.workspace import cached
 
@@ -22,12 +22,12 @@ def internet_sales_load(
     column, such as a date that is no date, goes to the quarantine with its file and raw text.
     Returns the loaded lines with their customer's names.
     """
-    outputs = Outputs.at(spark, output_dir)
     customers = read_export(spark, input_dir, DIM_CUSTOMER)
     batches = read_export(spark, input_dir, INTERNET_SALES, keep_unreadable=True)
+    with_file = batches.withColumn("file", F.input_file_name())
     readable = F.col(RAW_TEXT).isNull()
     # Spark checks only the columns that a query reads; the cache makes both outputs see them all.
-    with cached(batches.withColumn("file", F.input_file_name())) as lines:
+    with publish(spark, output_dir) as outputs, cached(with_file) as lines:
         written = outputs.write_all(
             internet_sales=lines.where(readable).drop("file", RAW_TEXT),
             internet_sales_quarantine=lines.where(~readable).select("file", RAW_TEXT),

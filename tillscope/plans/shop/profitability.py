@@ -18,7 +18,7 @@ from tillscope.plans.shop.lines import (
     as_sales_lines,
     join_sales_snowflake,
 )
-from tillscope.sources.outputs import Outputs
+from tillscope.sources.outputs import publish
 from tillscope.sources.tables import read_tables
 
 PROFIT_COLUMNS = (*LINE_COLUMNS, *PRODUCT_AND_PLACE, "sales_amount", "profit", "margin")
@@ -36,18 +36,17 @@ def profitability_job(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the shop's lines with profit, and profit in total, per month, country and product."""
-    outputs = Outputs.at(spark, output_dir)
-    stored = outputs.write("line_profit", _read_lines(spark, input_dir).select(*PROFIT_COLUMNS))
-    lines = as_sales_lines(stored)
     sections = [
         Section("month", month_bucket("sold_at"), month_label),
         Section("country", "country"),
     ]
-    written = outputs.write_all(
-        profit_report=lambda: by_section(lines, sections, profit.profit_measures()),
-        margin_histogram=lambda: _margin_histogram(lines, 30),
-        top_products=lambda: _most_profitable(lines, 10),
-    )
+    with publish(spark, output_dir) as outputs:
+        lines = as_sales_lines(outputs.write("line_profit", line_profit(spark, input_dir)))
+        written = outputs.write_all(
+            profit_report=lambda: by_section(lines, sections, profit.profit_measures()),
+            margin_histogram=lambda: _margin_histogram(lines, 30),
+            top_products=lambda: _most_profitable(lines, 10),
+        )
     return written["profit_report"]
 
 

@@ -25,9 +25,9 @@ from tillscope.plans.shop.value import (
     value_table,
 )
 from tillscope.sources.catalog import DIM_GEOGRAPHY
-from tillscope.sources.outputs import Outputs
+from tillscope.sources.outputs import publish
 from tillscope.sources.tables import read_tables
-from tillscope.sources.workspace import checkpointed, scratch_folder
+from tillscope.sources.workspace import checkpointed
 
 # The segments in use until a model is trained. Scales and centres are in the order of
 # VALUE_FEATURES: revenue, order count, mean line amount, lifetime in days.
@@ -55,22 +55,19 @@ def value_segmentation_job(
 ) -> DataFrame:
     """Put each shop customer in a segment of a stored model, and write the report on the segments.
 
-    Without a model folder the standard segments are stored and used.
+    Without a model folder the standard segments are used.
     """
-    if model_dir is None:
-        model_dir = scratch_folder(spark, "model")
-        STANDARD_SEGMENTS.save(spark, model_dir)
-    model = SegmentModel.load(spark, model_dir)
-    outputs = Outputs.at(spark, output_dir)
+    model = _model(spark, model_dir)
     customers = checkpointed(model.assign(_read_features(spark, input_dir)))
-    written = outputs.write_all(
-        segmented_customers=lambda: pca_projection(customers, model.scaler),
-        kpis=lambda: kpis_by_country(customers),
-        revenue_by_country=revenue_by_country(customers),
-        segment_profile=lambda: segments.segment_profile(customers, PROFILE_MEANS),
-        segment_revenue_box_stats=lambda: _revenue_boxes(customers),
-        segment_lifetime_histogram=lambda: _lifetime_histograms(customers, 20),
-    )
+    with publish(spark, output_dir) as outputs:
+        written = outputs.write_all(
+            segmented_customers=lambda: pca_projection(customers, model.scaler),
+            kpis=lambda: kpis_by_country(customers),
+            revenue_by_country=revenue_by_country(customers),
+            segment_profile=lambda: segments.segment_profile(customers, PROFILE_MEANS),
+            segment_revenue_box_stats=lambda: _revenue_boxes(customers),
+            segment_lifetime_histogram=lambda: _lifetime_histograms(customers, 20),
+        )
     return written["segmented_customers"].select(*customers.columns)
 
 
@@ -79,12 +76,10 @@ def value_segment_training(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = 4
 ) -> DataFrame:
     """Fit a scaler and k value segments, and save them as the model of the segmentation job."""
-    folder = output_dir or scratch_folder(spark, "model")
     customers = checkpointed(_read_features(spark, input_dir).drop("country"))
     scaler = Scaler.fit(customers, VALUE_FEATURES)
     fits = fit_segments(customers, "customer_key", scaler, [k], rank_by="revenue")
-    fits.models[k].save(spark, folder)
-    return SegmentModel.load(spark, folder).assign(customers)
+    return fits.models[k].save(spark, output_dir).assign(customers)
 
 
 @job
@@ -94,8 +89,7 @@ def value_segment_refit(
     """Save the segments refitted to today's customers under their old numbers; list who moves."""
     old = _model(spark, model_dir)
     customers = checkpointed(_read_features(spark, input_dir).drop("country"))
-    new = old.refit(customers)
-    new.save(spark, output_dir or scratch_folder(spark, "model"))
+    new = old.refit(customers).save(spark, output_dir)
     return customers.select(
         "customer_key", old.segment().alias("old_segment"), new.segment().alias("new_segment")
     )
@@ -176,7 +170,7 @@ def standardized_value(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _model(spark: SparkSession, model_dir: str | None) -> SegmentModel:
-    return SegmentModel.load(spark, model_dir) if model_dir else STANDARD_SEGMENTS
+    return SegmentModel.load(spark, model_dir) if model_dir else STANDARD_SEGMENTS.save(spark)
 
 
 def _features(value: DataFrame) -> DataFrame:

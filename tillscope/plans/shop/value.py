@@ -23,7 +23,7 @@ from tillscope.plans.shop.lines import (
     join_sales_star,
 )
 from tillscope.sources.catalog import DIM_GEOGRAPHY
-from tillscope.sources.outputs import Outputs
+from tillscope.sources.outputs import publish
 from tillscope.sources.state import StateFolder
 from tillscope.sources.tables import read_tables
 from tillscope.sources.workspace import scratch_folder
@@ -69,16 +69,16 @@ def customer_value_job(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, region: str | None = None
 ) -> DataFrame:
     """Write each shop customer's lifetime value and the report on it, optionally for one region."""
-    outputs = Outputs.at(spark, output_dir)
     chosen = filter_equals(read_value_table(spark, input_dir), "country", region)
-    value = outputs.write("customer_value", chosen)
-    outputs.write_all(
-        kpis=lambda: kpis_by_country(value),
-        revenue_by_country=revenue_by_country(value),
-        top_customers=lambda: _top_lists(value, 10),
-        lifetime_histogram=lambda: _lifetime_histogram(value, 30),
-        line_amount_box_stats=lambda: _line_amount_box(value),
-    )
+    with publish(spark, output_dir) as outputs:
+        value = outputs.write("customer_value", chosen)
+        outputs.write_all(
+            kpis=lambda: kpis_by_country(value),
+            revenue_by_country=revenue_by_country(value),
+            top_customers=lambda: _top_lists(value, 10),
+            lifetime_histogram=lambda: _lifetime_histogram(value, 30),
+            line_amount_box_stats=lambda: _line_amount_box(value),
+        )
     return value
 
 

@@ -33,9 +33,9 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file, making its folders as needed."""
+    """Write a small new UTF-8 file, making its folders as needed."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location)
+    stream = file_system.create(location, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:

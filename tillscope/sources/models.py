@@ -1,38 +1,77 @@
-"""Stored models: a folder with the parameters in a readable `model.json`."""
+"""Stored models: a readable `model.json`, and beside it any tables that the model needs.
+
+Saving publishes a new edition of the model's folder. Loading takes the latest one; to pin a model,
+load the folder of its edition.
+"""
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Callable
-from typing import Any, TypeVar
+from dataclasses import asdict
+from functools import partial
+from typing import Any, ClassVar, Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.errors import ModelError
-from tillscope.sources import files
-
-M = TypeVar("M")
+from tillscope.sources import editions, files
+from tillscope.sources.outputs import publish, read_output
 
 MODEL_FILE = "model.json"
 
+Parameters = dict[str, Any]
+TableReader = Callable[[str], DataFrame]
+
+
+class StoredModel(ABC):
+    """A dataclass that can be saved to a folder and loaded from it."""
+
+    kind: ClassVar[str]
+
+    def parameters(self) -> Parameters:
+        """What goes into the model file."""
+        return asdict(self)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The parts that may be too large for the model file."""
+        return {}
+
+    @classmethod
+    @abstractmethod
+    def restore(cls, stored: Parameters, read_table: TableReader) -> Self:
+        """The model that has these parameters and tables."""
+
+    def save(self, spark: SparkSession, folder: str | None = None) -> Self:
+        """Store the model, by default in a scratch folder, and return it as loaded from there.
+
+        Numbers keep every digit, so a reloaded model gives exactly the same results.
+        """
+        content = {"kind": self.kind, "parameters": self.parameters()}
+        with publish(spark, folder) as outputs:
+            outputs.write_all(**self.tables())
+            path = files.child(outputs.folder, MODEL_FILE)
+            files.write_text(spark, path, json.dumps(content, indent=2, allow_nan=False))
+            return self.load(spark, outputs.folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model in a folder; a ModelError says what is wrong if there is none to be had."""
+        edition = editions.current(spark, folder)
+        path = files.child(edition, MODEL_FILE)
+        if not files.exists(spark, path):
+            raise ModelError(f"No {cls.kind} model in {folder}: {MODEL_FILE} is missing")
+        try:
+            stored = json.loads(files.read_text(spark, path))
+            if stored["kind"] != cls.kind:
+                raise ModelError(f"{folder} holds a {stored['kind']} model, not a {cls.kind} model")
+            return cls.restore(stored["parameters"], partial(read_output, spark, edition))
+        except (KeyError, TypeError, ValueError, AnalysisException, Py4JJavaError) as error:
+            message = f"The {cls.kind} model in {folder} cannot be read: {error!r}"
+            raise ModelError(message) from error
+
 
-def save_model(spark: SparkSession, folder: str, kind: str, parameters: dict[str, Any]) -> None:
-    """Store a model's parameters. Numbers keep every digit, so a reloaded model scores the same."""
-    text = json.dumps({"kind": kind, "parameters": parameters}, indent=2, allow_nan=False)
-    files.write_text(spark, files.child(folder, MODEL_FILE), text)
-
-
-def load_model(
-    spark: SparkSession, folder: str, kind: str, build: Callable[[dict[str, Any]], M]
-) -> M:
-    """Build a model from its stored parameters, or raise a ModelError that says what is wrong."""
-    path = files.child(folder, MODEL_FILE)
-    if not files.exists(spark, path):
-        raise ModelError(f"No {kind} model in {folder}: {MODEL_FILE} is missing")
-    try:
-        stored = json.loads(files.read_text(spark, path))
-        if stored["kind"] != kind:
-            raise ModelError(f"{folder} holds a {stored['kind']} model, not a {kind} model")
-        return build(stored["parameters"])
-    except (KeyError, TypeError, ValueError, AnalysisException, Py4JJavaError) as error:
-        raise ModelError(f"The {kind} model in {folder} cannot be read: {error!r}") from error
+def model_folder(model_dir: str | None, output_dir: str | None) -> str | None:
+    """Where a training job saves its model: as told, or else in `model` in its output folder."""
+    return model_dir or (output_dir and files.child(output_dir, "model"))

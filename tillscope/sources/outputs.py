@@ -1,14 +1,16 @@
-"""The tables that a job writes."""
+"""The tables that a job writes. A rerun replaces all of them together (see `editions`)."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillscope.errors import naming_unreadable_files
 from tillscope.parallel import concurrently
-from tillscope.sources.tables import parquet_path
+from tillscope.sources import editions
+from tillscope.sources.tables import find_parquet, parquet_path
 from tillscope.sources.workspace import scratch_folder
 
 Result = DataFrame | Callable[[], DataFrame]
@@ -16,19 +18,11 @@ Result = DataFrame | Callable[[], DataFrame]
 
 @dataclass(frozen=True)
 class Outputs:
-    """A job's output folder, with each table in NAME.parquet.
-
-    A rerun replaces the job's own tables and leaves everything else in the folder alone.
-    """
+    """The folder of one run, with each table in NAME.parquet."""
 
     spark: SparkSession
     folder: str
 
-    @classmethod
-    def at(cls, spark: SparkSession, folder: str | None) -> Self:
-        """The given folder, or a scratch folder for a caller that only wants the main result."""
-        return cls(spark, folder or scratch_folder(spark, "outputs"))
-
     def write(self, name: str, result: Result, partition_by: str | None = None) -> DataFrame:
         """Write a table and return it as stored, so that later steps do not compute it again."""
         table = result if isinstance(result, DataFrame) else result()
@@ -36,8 +30,7 @@ class Outputs:
         if partition_by:
             # Rebalancing gives each folder few files, yet splits a large one over many tasks.
             table = table.hint("rebalance", partition_by)
-        writer = table.write.option("partitionOverwriteMode", "static")
-        writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+        table.write.parquet(path, partitionBy=partition_by)
         return self.spark.read.schema(table.schema).parquet(path)
 
     def write_all(self, **results: Result) -> dict[str, DataFrame]:
@@ -49,6 +42,18 @@ class Outputs:
         writes = (partial(self.write, name, result) for name, result in results.items())
         return dict(zip(results, concurrently(self.spark, writes)))
 
-    def read(self, name: str) -> DataFrame:
-        """A table that a job has written here."""
-        return self.spark.read.parquet(parquet_path(self.folder, name))
+
+@contextmanager
+def publish(spark: SparkSession, folder: str | None) -> Iterator[Outputs]:
+    """Write a job's tables; they replace the earlier ones when the block has succeeded.
+
+    Without a folder they go to a scratch folder, for a caller that only wants the main result.
+    """
+    folder = folder or scratch_folder(spark, "outputs")
+    with editions.new_edition(spark, folder) as path, naming_unreadable_files():
+        yield Outputs(spark, path)
+
+
+def read_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table in a job's output folder, as of the last run that succeeded."""
+    return spark.read.parquet(find_parquet(spark, folder, name))

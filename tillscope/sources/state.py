@@ -1,14 +1,11 @@
 """Parquet tables that are kept current one batch at a time.
 
-    FOLDER/TABLE/changes-COMMIT/   the rows that one batch upserted
-    FOLDER/TABLE/complete-COMMIT/  the whole table as of that batch
-    FOLDER/_applied/COMMIT         an empty marker, written last
-
-Readers follow the markers only. A batch therefore counts in all tables or in none, a stopped run
-leaves the earlier tables readable, and nothing is ever overwritten. One writer at a time.
+Every batch is an edition of the folder (see `editions`). For each table it holds either
+TABLE.changes.parquet, the rows that the batch upserted, or TABLE.parquet, the whole table. A batch
+therefore counts in all tables or in none, and a stopped run leaves the earlier tables readable.
+A folder takes one writer at a time.
 """
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -19,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from tillscope.errors import InputError
 from tillscope.parallel import concurrently
-from tillscope.sources import files
+from tillscope.sources import editions, files
+from tillscope.sources.tables import parquet_path
 
 _SEQUENCE = "_sequence"
 
@@ -65,11 +63,12 @@ class StateFolder:
 
     def applied_batches(self) -> list[int]:
         """The ids of the applied batches, in the order in which they were applied."""
-        return [int(commit.split("_")[2]) for commit in self._commits()]
+        labels = map(editions.label_of, editions.published(self.spark, self.folder))
+        return [int(label.removeprefix("batch")) for label in labels]
 
     def read(self, table: KeyedTable) -> DataFrame:
         """The table as of the last applied batch. Later batches do not change this DataFrame."""
-        paths = self._live_paths(table, self._commits())
+        paths = self._live_paths(table)
         if not paths:
             raise InputError(f"No batch has been applied to {table.name} in {self.folder}")
         rows = self.spark.read.parquet(*paths)
@@ -77,39 +76,38 @@ class StateFolder:
 
     def versions(self, table: KeyedTable, schema: StructType) -> DataFrame:
         """The stored rows before merging, for a caller that filters them first; empty at first."""
-        paths = self._live_paths(table, self._commits())
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*self._live_paths(table))
 
     def upsert(self, batch_id: int, changes: Mapping[KeyedTable, DataFrame]) -> None:
         """Merge one batch's rows, one per key, into the tables; do nothing if it is applied."""
-        if batch_id in self.applied_batches():
+        applied = self.applied_batches()
+        if batch_id in applied:
+            return
+        with editions.new_edition(self.spark, self.folder, f"batch{batch_id}") as edition:
+            sequence = F.lit(len(applied))
+            writes = (
+                partial(self._write, table, rows.withColumn(_SEQUENCE, sequence), edition)
+                for table, rows in changes.items()
+            )
+            concurrently(self.spark, writes)
+
+    def _write(self, table: KeyedTable, rows: DataFrame, edition: str) -> None:
+        paths = self._live_paths(table)
+        if 0 < len(paths) < table.rewrite_every:
+            rows.write.parquet(parquet_path(edition, f"{table.name}.changes"))
             return
-        earlier = self._commits()
-        commit = f"{len(earlier):010d}_batch_{batch_id}_{uuid.uuid4().hex[:8]}"
-        writes = (partial(self._write, *change, earlier, commit) for change in changes.items())
-        concurrently(self.spark, writes)
-        files.write_text(self.spark, files.child(self.folder, "_applied", commit), "")
-
-    def _write(self, table: KeyedTable, rows: DataFrame, earlier: list[str], commit: str) -> None:
-        rows = rows.withColumn(_SEQUENCE, F.lit(len(earlier)))
-        paths = self._live_paths(table, earlier)
-        due = len(paths) >= table.rewrite_every
-        if due:
+        if paths:
             stored = rows.sparkSession.read.schema(rows.schema).parquet(*paths)
             rows = table.merge(rows.unionByName(stored))
-        kind = "complete" if due or not paths else "changes"
-        rows.write.parquet(files.child(self.folder, table.name, f"{kind}-{commit}"))
-
-    def _commits(self) -> list[str]:
-        return files.list_names(self.spark, files.child(self.folder, "_applied"))
+        rows.write.parquet(parquet_path(edition, table.name))
 
-    def _live_paths(self, table: KeyedTable, commits: list[str]) -> list[str]:
-        """The last complete copy of a table and the changes since."""
-        written = set(files.list_names(self.spark, files.child(self.folder, table.name)))
+    def _live_paths(self, table: KeyedTable) -> list[str]:
+        """The changes to a table, newest first, back to its last whole copy."""
         live = []
-        for commit in commits:
-            if f"complete-{commit}" in written:
-                live = [f"complete-{commit}"]
-            elif f"changes-{commit}" in written:
-                live.append(f"changes-{commit}")
-        return [files.child(self.folder, table.name, name) for name in live]
+        for name in reversed(editions.published(self.spark, self.folder)):
+            edition = files.child(self.folder, name)
+            if files.exists(self.spark, whole := parquet_path(edition, table.name)):
+                return [*live, whole]
+            if files.exists(self.spark, changes := parquet_path(edition, f"{table.name}.changes")):
+                live.append(changes)
+        return live

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillscope.errors import InputError, require_columns
 from tillscope.functions.columns import as_column
 from tillscope.parallel import concurrently
-from tillscope.sources import files
+from tillscope.sources import editions, files
 from tillscope.sources.delimited import RAW_TEXT, Dialect, read_declared, read_header
 
 
@@ -45,14 +45,23 @@ def parquet_path(folder: str, name: str) -> str:
     return files.child(folder, f"{name}.parquet")
 
 
+def find_parquet(spark: SparkSession, folder: str, name: str) -> str:
+    """A table's path in the folder's current edition if it is there, or else in the folder."""
+    path = parquet_path(editions.current(spark, folder), name)
+    return path if files.exists(spark, path) else parquet_path(folder, name)
+
+
 def export_path(folder: str, table: Table) -> str:
     """Where a table's export lies in a folder, as one file or as a folder of batches."""
     return files.child(folder, f"{table.name}.{table.dialect.extension}")
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The declared columns of NAME.parquet or, if there is none, of the table's export."""
-    path = parquet_path(folder, table.name)
+    """The declared columns of NAME.parquet or, if there is none, of the table's export.
+
+    The folder may be the output folder of a load job.
+    """
+    path = find_parquet(spark, folder, table.name)
     if not files.exists(spark, path):
         return read_export(spark, folder, table)
     stored = spark.read.parquet(path)
