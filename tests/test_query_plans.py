@@ -33,9 +33,9 @@ def test_only_the_needed_columns_are_read(spark, sample_dir):
 
 
 def test_salting_does_not_keep_columns_from_being_pruned(spark, sample_dir, as_if_large):
-    plan = physical_plan(sales.date_bounds(spark, sample_dir))
+    plan = physical_plan(profitability.monthly_profit(spark, sample_dir))
     assert "_salt" in plan
-    assert "quantity" not in plan
+    assert "sales_order_number" not in plan
 
 
 @pytest.mark.parametrize(
@@ -52,6 +52,11 @@ def test_number_of_shuffles(spark, sample_dir, report, expected):
     assert shuffles(physical_plan(report(spark, sample_dir))) == expected
 
 
+def test_orders_are_joined_after_their_lines_are_summed(spark, sample_dir, as_if_large):
+    joins = re.findall(r"Left keys .*", physical_plan(sales.sales_by_hour(spark, sample_dir)))
+    assert ["_salt" in keys for keys in joins if "order_id" in keys] == [False]
+
+
 def test_top_lists_are_cut_before_they_are_shuffled(spark, sample_dir):
     assert "row_number(), 10, Partial" in physical_plan(value.top_customers(spark, sample_dir))
     assert "TakeOrderedAndProject" in physical_plan(lines.retail_preview(spark, sample_dir))

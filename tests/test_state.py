@@ -75,6 +75,6 @@ def test_a_reader_keeps_its_edition_while_batches_arrive(state, frame):
 
 
 def test_before_any_batch(state, frame):
-    assert state.versions(totals(), frame([], SCHEMA).schema).count() == 0
+    assert state.versions(totals(), frame([("a", 1, 0, 0, "x")], SCHEMA), ["key"]).count() == 0
     with pytest.raises(InputError, match="No batch has been applied"):
         state.read(totals())

@@ -38,8 +38,11 @@ def all_commands() -> dict[str, Command]:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillscope", description="Customer and sales analytics.")
     parser.add_argument("--master", help="Spark master; by default what spark-submit was given")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
     choices = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, command in all_commands().items():
+    for name, command in sorted(all_commands().items(), key=lambda item: (item[1].kind, item[0])):
         text = inspect.getdoc(command.function)
         summary = f"[{command.kind}] {text.splitlines()[0]}".replace("%", "%%")
         _add_options(choices.add_parser(name, help=summary, description=text), command)
@@ -64,10 +67,11 @@ def run(spark: SparkSession, name: str, options: dict[str, Any]) -> None:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the command line. A problem with inputs, models or options gives exit status 1."""
     options = vars(build_parser().parse_args(arguments))
-    name, master = options.pop("command"), options.pop("master")
+    name, master, conf = (options.pop(key) for key in ("command", "master", "conf"))
+    settings = {key: value for key, _, value in (entry.partition("=") for entry in conf)}
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
-        run(build_session(f"tillscope {name}", master), name, options)
+        run(build_session(f"tillscope {name}", master, settings), name, options)
     except (TillscopeError, ValueError) as error:
         print(f"tillscope {name}: {error}", file=sys.stderr)
         return 1

@@ -21,9 +21,9 @@ _CLOCK_TIME = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def instant(value: date | datetime) -> Column:
+def instant(value: date | datetime | None) -> Column:
     """A wall-clock literal; a date means its midnight."""
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.lit(value and value.isoformat()).cast("timestamp_ntz")
 
 
 def days(count: Column | int) -> Column:

@@ -18,20 +18,27 @@ from tillscope.operators.joins import lookup, with_summary
 from tillscope.sources.workspace import checkpointed, staged
 
 
-def assign_cohorts(lines: DataFrame, period: Period = "month") -> DataFrame:
+def customer_cohorts(lines: DataFrame, period: Period = "month") -> DataFrame:
+    """One row per customer, with their cohort."""
+    return (
+        drop_missing(lines, ["customer_id"])
+        .groupBy("customer_id")
+        .agg(period_start(F.min("sold_at"), period).alias(f"cohort_{period}"))
+    )
+
+
+def assign_cohorts(
+    lines: DataFrame, period: Period = "month", customers: DataFrame | None = None
+) -> DataFrame:
     """Add the cohort and `cohort_index` to every line; both are null for guests.
 
     First purchases are aggregated and joined back, since a window over the lines would put all
-    lines of the busiest customer in one task.
+    lines of the busiest customer in one task. To add more columns in the same join, pass
+    `customer_cohorts` with those columns as `customers`.
     """
-    cohort = f"cohort_{period}"
-    cohorts = (
-        drop_missing(lines, ["customer_id"])
-        .groupBy("customer_id")
-        .agg(period_start(F.min("sold_at"), period).alias(cohort))
-    )
-    index = period_index(cohort, period_start("sold_at", period), period)
-    return lookup(lines, staged(cohorts), "customer_id", "left").withColumn("cohort_index", index)
+    customers = staged(customer_cohorts(lines, period) if customers is None else customers)
+    index = period_index(f"cohort_{period}", period_start("sold_at", period), period)
+    return lookup(lines, customers, "customer_id", "left").withColumn("cohort_index", index)
 
 
 def customer_activity(

@@ -2,9 +2,10 @@
 
 The counts are the matrix product of the basket-by-product matrix with itself. Joining lines to
 lines would make a row for every pair in every basket, all of a long basket's in one task. Instead,
-products are numbered and cut into blocks, and the product is computed one tile (a pair of blocks)
-at a time. A basket travels as short arrays of numbers, a task needs memory for one tile only, a
-long basket spreads over many tiles, and a busy tile is split into slices by basket.
+products are numbered and cut into blocks, and the matrix is computed one tile (two blocks) at a
+time, each tile also giving its mirror image. A basket travels as short arrays of numbers, a task
+needs memory for one tile only, a long basket spreads over many tiles, and a busy tile is split into
+slices by basket.
 """
 
 from collections.abc import Iterator
@@ -84,38 +85,27 @@ def _shared_baskets(
     )
     rows = pieces.toDF("order_id", "row_block", "row_slices", "rows")
     columns = pieces.toDF("order_id", "column_block", "column_slices", "columns")
-    slices = F.least("row_slices", "column_slices")
-    tiles = rows.join(columns, "order_id").select(
-        "row_block",
-        "column_block",
-        slices.alias("slices"),
-        F.pmod(F.xxhash64("order_id"), slices).alias("slice"),
-        "rows",
-        "columns",
-    )
 
     def count_tile(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        row_block, column_block, slice_count, _ = (part.as_py() for part in key)
+        row_block, column_block, slices, _ = (part.as_py() for part in key)
         tile = np.zeros((block_size, block_size), np.int32)
         for batch in batches:
             _add_baskets(tile, batch["rows"], batch["columns"])
-        if slice_count == 1:
-            # An unsliced tile has its final counts, so only each row's best cells can matter.
-            row, column = _best_cells(tile, partners, on_diagonal=row_block == column_block)
-        else:
-            row, column = tile.nonzero()
-        yield pa.record_batch(
-            {
-                "number": row_block * block_size + row,
-                "partner_number": column_block * block_size + column,
-                "basket_count": tile[row, column],
-            }
-        )
+        # An unsliced tile has its final counts, so only each row's best cells can matter.
+        keep = partners if slices == 1 else None
+        yield _cells(tile, row_block, column_block, keep)
+        if row_block != column_block:
+            yield _cells(tile.T, column_block, row_block, keep)
 
     return (
-        tiles.groupBy("row_block", "column_block", "slices", "slice")
+        rows.join(columns, "order_id")
+        .where(F.col("row_block") <= F.col("column_block"))
+        .withColumn("slices", F.least("row_slices", "column_slices"))
+        .withColumn("slice", F.pmod(F.xxhash64("order_id"), "slices"))
+        .drop("order_id", "row_slices", "column_slices")
+        .groupBy("row_block", "column_block", "slices", "slice")
         .applyInArrow(count_tile, "number bigint, partner_number bigint, basket_count int")
         .groupBy("number", "partner_number")
         .agg(F.sum("basket_count").alias("basket_count"))
@@ -136,6 +126,19 @@ def _add_baskets(tile: np.ndarray, rows: pa.ListArray, columns: pa.ListArray) ->
         np.add.at(tile.ravel(), np.repeat(members * len(tile), lengths) + partners, np.int32(1))
 
 
+def _cells(tile: np.ndarray, row_block: int, column_block: int, keep: int | None) -> pa.RecordBatch:
+    """A tile's non-zero cells under their product numbers: all, or the `keep` best of each row."""
+    on_diagonal = row_block == column_block
+    row, column = tile.nonzero() if keep is None else _best_cells(tile, keep, on_diagonal)
+    return pa.record_batch(
+        {
+            "number": row_block * len(tile) + row,
+            "partner_number": column_block * len(tile) + column,
+            "basket_count": tile[row, column],
+        }
+    )
+
+
 def _best_cells(tile: np.ndarray, count: int, on_diagonal: bool) -> tuple[np.ndarray, np.ndarray]:
     """Each row's own cell and its greatest other non-zero cells; ties go to the earlier column."""
     rows = np.flatnonzero(tile.any(axis=1))

@@ -11,9 +11,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.dates import days, elapsed_days, month_bucket
+from tillscope.functions.dates import days, elapsed_days, instant, month_bucket
 from tillscope.functions.money import money_mean, money_total, ratio, total
 from tillscope.operators.filters import drop_missing
+from tillscope.sources.workspace import checkpointed
 
 RFM_FEATURES = ("recency", "frequency", "monetary")
 VALUE_FEATURES = ("revenue", "order_count", "avg_line_amount", "lifetime_days")
@@ -68,25 +69,24 @@ def rfm(
 
     Recency and tenure are the whole days since the last and the first purchase, as seen
     `days_after_latest` days after the latest of all the lines. Frequency counts orders or lines.
+    The lines are read once and at once; the result is cheap to read again, as model fits do.
     """
     frequency = {"orders": F.count_distinct, "lines": F.count}[count]
-    return (
-        drop_missing(lines, ["customer_id"])
-        .groupBy("customer_id")
-        .agg(
+    buyers = checkpointed(
+        lines.groupBy("customer_id").agg(
             F.min("sold_at").alias("first_purchase"),
             F.max("sold_at").alias("last_purchase"),
             frequency("order_id").alias("frequency"),
             money_total("amount").alias("monetary"),
         )
-        .withColumn("now", latest_sale(lines).cast("timestamp_ntz") + days(days_after_latest))
-        .select(
-            "customer_id",
-            elapsed_days("last_purchase", "now").alias("recency"),
-            "frequency",
-            "monetary",
-            elapsed_days("first_purchase", "now").alias("tenure"),
-        )
+    )
+    now = instant(buyers.agg(F.max("last_purchase")).first()[0]) + days(days_after_latest)
+    return drop_missing(buyers, ["customer_id"]).select(
+        "customer_id",
+        elapsed_days("last_purchase", now).alias("recency"),
+        "frequency",
+        "monetary",
+        elapsed_days("first_purchase", now).alias("tenure"),
     )
 
 
@@ -126,17 +126,20 @@ def monthly_active_customers(lines: DataFrame) -> DataFrame:
     )
 
 
-def customer_snapshots(lines: DataFrame, days_back: Sequence[int], horizon_days: int) -> DataFrame:
+def customer_snapshots(
+    lines: DataFrame, days_back: Sequence[int], horizon_days: int, now: Column | None = None
+) -> DataFrame:
     """What was known about each customer at past cutoffs, and what they did next.
 
-    There is one row per `cutoff`, which lies `days_back` days before the latest line, and customer
-    who had bought by then. `recency`, `tenure` and the value features use lines up to the cutoff
-    only. `future_spend` and `churn` (1 for no line at all) look at the `horizon_days` after it,
-    so a model trained on these rows cannot read its label off its features.
+    A `cutoff` lies `days_back` days before `now`, by default the latest line. There is one row per
+    cutoff and customer who had bought by then. `recency`, `tenure` and the value features use lines
+    up to the cutoff only. `future_spend` and `churn` (1 for no line at all) look at the
+    `horizon_days` after it, so a model cannot read its label off its features.
     """
     if horizon_days < 1:
         raise ValueError("horizon_days must be at least 1")
     dated = drop_missing(lines, ["customer_id", "sold_at"])
+    now = latest_sale(dated) if now is None else now
     # Lines are reduced to visits before they are repeated once per cutoff.
     visits = dated.groupBy("customer_id", "order_id", "sold_at").agg(
         money_total("amount").alias("amount"), F.count("amount").alias("priced_lines")
@@ -149,7 +152,7 @@ def customer_snapshots(lines: DataFrame, days_back: Sequence[int], horizon_days:
     first, last = F.min(so_far("sold_at")), F.max(so_far("sold_at"))
     line_mean = ratio(F.sum(so_far("amount")), F.sum(so_far("priced_lines")))
     return (
-        visits.withColumn("now", latest_sale(dated).cast("timestamp_ntz"))
+        visits.withColumn("now", now.cast("timestamp_ntz"))
         .withColumn("days_back", F.explode(F.lit(sorted(set(days_back)))))
         .withColumn("cutoff", F.col("now") - days(F.col("days_back")))
         .where(sold_at <= cutoff + days(horizon_days))

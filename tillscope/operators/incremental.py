@@ -56,10 +56,11 @@ class CustomerValueTable:
                 F.max("sold_at").alias("last_purchase"),
             )
         )
-        counted = self.state.versions(COUNTED_ORDERS, orders.select(*keys).schema)
-        is_new = F.col("counted").isNull()
-        with cached(orders.join(counted.withColumn("counted", F.lit(True)), keys, "left")) as seen:
-            customers = seen.groupBy("customer_id").agg(
+        with cached(orders, eager=True):
+            known = self.state.versions(COUNTED_ORDERS, orders.select(*keys), on=keys)
+            marked = orders.join(known.withColumn("counted", F.lit(True)), keys, "left")
+            is_new = F.col("counted").isNull()
+            customers = marked.groupBy("customer_id").agg(
                 F.sum("revenue").alias("revenue"),
                 F.sum("priced_lines").alias("priced_lines"),
                 F.count_if(is_new).alias("order_count"),
@@ -67,7 +68,7 @@ class CustomerValueTable:
                 F.max("last_purchase").alias("last_purchase"),
                 F.lit(batch_id).cast("int").alias("last_batch"),
             )
-            new_orders = seen.where(is_new).select(*keys)
+            new_orders = marked.where(is_new).select(*keys)
             self.state.upsert(batch_id, {CUSTOMER_TOTALS: customers, COUNTED_ORDERS: new_orders})
 
     def read(self) -> DataFrame:
@@ -97,9 +98,8 @@ class CohortTable:
         """Merge a batch of sales lines into the cells; a batch applied before is skipped."""
         if batch_id in self.state.applied_batches():
             return
-        with cached(customer_activity(lines)) as arrived:
-            stored = self.state.versions(CUSTOMER_MONTHS, arrived.schema)
-            known = stored.join(arrived.select("customer_id"), "customer_id", "left_semi")
+        with cached(customer_activity(lines), eager=True) as arrived:
+            known = self.state.versions(CUSTOMER_MONTHS, arrived, on=["customer_id"])
             changes = {CUSTOMER_MONTHS: arrived, COHORT_CELLS: _cell_changes(known, arrived)}
             self.state.upsert(batch_id, changes)
 

@@ -12,7 +12,6 @@ from tillscope.operators.joins import with_summary
 from tillscope.plans.churn.features import read_snapshots
 from tillscope.plans.retail.churn import FEATURES, load_what_if_model
 from tillscope.plans.retail.lines import read_identified
-from tillscope.sources.workspace import checkpointed
 
 DEFAULT_TENURE = 90
 
@@ -33,7 +32,7 @@ def as_scenarios(snapshots: DataFrame) -> DataFrame:
 @report
 def scenario_defaults(spark: SparkSession, input_dir: str) -> DataFrame:
     """The typical retail customer in whole numbers: median recency, mean frequency and spend."""
-    customers = checkpointed(rfm(read_identified(spark, input_dir)).drop("customer_id", "tenure"))
+    customers = rfm(read_identified(spark, input_dir))
     means = customers.agg(
         F.expr("sum(frequency) div count(*)").alias("frequency"),
         F.expr("sum(monetary) div count(*)").alias("monetary"),

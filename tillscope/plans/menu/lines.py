@@ -7,7 +7,7 @@ from tillscope.commands import job, report
 from tillscope.functions.dates import at_time, hour_of_day, month_bucket, weekday_name
 from tillscope.operators.filters import filter_equals, filter_weekday
 from tillscope.operators.joins import lookup
-from tillscope.operators.sales import with_amount
+from tillscope.operators.sales import order_totals, with_amount
 from tillscope.sources.catalog import PIZZA_ORDER_DETAILS, PIZZA_ORDERS, PIZZA_TYPES, PIZZAS
 from tillscope.sources.outputs import publish
 from tillscope.sources.tables import read_table, read_tables
@@ -53,6 +53,16 @@ def join_order_lines(
     return join_recipes(join_prices(join_orders(details, orders), pizzas), types)
 
 
+def as_whole_orders(totals: DataFrame, orders: DataFrame) -> DataFrame:
+    """Order totals as one sales line per order, for figures by time.
+
+    This join has one row per order on each side, however many lines an order has.
+    """
+    return totals.join(with_times(orders), "order_id", "left").withColumns(
+        {"sold_at": F.col("order_date"), "amount": F.col("spend").cast("double")}
+    )
+
+
 def read_priced(spark: SparkSession, input_dir: str) -> DataFrame:
     """The priced lines in a folder, for reports that need neither recipes nor orders."""
     return join_prices(*read_tables(spark, input_dir, PIZZA_ORDER_DETAILS, PIZZAS))
@@ -64,11 +74,11 @@ def read_with_recipes(spark: SparkSession, input_dir: str) -> DataFrame:
     return join_recipes(join_prices(details, pizzas), types)
 
 
-def read_with_orders(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The priced lines in a folder with their orders."""
+def read_whole_orders(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The orders in a folder that have lines, each as one sales line."""
     tables = PIZZA_ORDER_DETAILS, PIZZAS, PIZZA_ORDERS
     details, pizzas, orders = read_tables(spark, input_dir, *tables)
-    return join_prices(join_orders(details, orders), pizzas)
+    return as_whole_orders(order_totals(join_prices(details, pizzas)), orders)
 
 
 def read_lines(spark: SparkSession, input_dir: str) -> DataFrame:

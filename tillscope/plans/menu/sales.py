@@ -14,28 +14,35 @@ from tillscope.functions.dates import (
     weekday_label,
     weekday_number,
 )
-from tillscope.functions.money import total
+from tillscope.functions.money import money_total, total
 from tillscope.operators import profiling, sales
 from tillscope.operators.filters import filter_date_range, filter_equals, filter_weekday
+from tillscope.operators.joins import lookup
 from tillscope.operators.sections import Section, by_section, with_empty_row
 from tillscope.parallel import concurrently
 from tillscope.plans.menu.lines import (
     FEATURED_CATEGORY,
     FEATURED_WEEKDAY,
+    MENU_TABLES,
+    as_whole_orders,
+    join_prices,
+    join_recipes,
     read_lines,
     read_priced,
-    read_with_orders,
+    read_whole_orders,
     read_with_recipes,
 )
 from tillscope.plans.menu.orders import size_histogram, spend_segments
 from tillscope.sources.outputs import Outputs, publish
+from tillscope.sources.tables import read_tables
+from tillscope.sources.workspace import staged
 
 FILTER_OFF = "All"
 TOP_PIZZAS = 10
 FEATURED_DAYS = (date(2024, 3, 1), date(2024, 8, 30))
 
 
-def sales_report(lines: DataFrame) -> DataFrame:
+def sales_report(lines: DataFrame, whole_orders: DataFrame) -> DataFrame:
     """Revenue and orders in total and per category, best-selling pizza, month, hour and weekday.
 
     All seven weekdays are listed; one without lines has null revenue.
@@ -56,8 +63,9 @@ def sales_report(lines: DataFrame) -> DataFrame:
         Section("hour", "order_hour", hour_label),
         Section("weekday", weekday_number("sold_at"), weekday_label, always=range(len(WEEKDAYS))),
     ]
-    # An order has one day and hour, so orders are counted once and those counts are added up.
-    hours = lines.groupBy("sold_at", "order_hour").agg(*sales.order_measures())
+    hours = whole_orders.groupBy("sold_at", "order_hour").agg(
+        money_total("amount").alias("revenue"), F.count("*").alias("order_count")
+    )
     traded = (section != "weekday") | (F.col("order_count") > 0)
     by_time = by_section(hours, calendar, _added_up())
     return by_time.withColumn("revenue", F.when(traded, F.col("revenue"))).unionByName(by_menu)
@@ -66,9 +74,10 @@ def sales_report(lines: DataFrame) -> DataFrame:
 @job
 def menu_sales_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the menu sales report with the size mix, per-order figures and spend segments."""
-    lines = read_lines(spark, input_dir)
+    details, pizzas, types, orders = read_tables(spark, input_dir, *MENU_TABLES)
+    lines = join_recipes(join_prices(details, pizzas), types)
     with publish(spark, output_dir) as outputs:
-        return _write_report(outputs, lines, sales_report=sales_report(lines))
+        return _write_report(outputs, lines, orders).drop("avg_order_value")
 
 
 @job
@@ -85,17 +94,23 @@ def menu_drilldown_job(
 
     The report also gives the average order value. An empty selection gives zero totals.
     """
-    lines = read_lines(spark, input_dir)
-    chosen = filter_date_range(lines, "order_date", first_day, last_day)
-    chosen = filter_weekday(filter_equals(chosen, "category", category), "order_date", weekday)
+    details, pizzas, types, orders = read_tables(spark, input_dir, *MENU_TABLES)
+    lines = join_recipes(join_prices(details, pizzas), types)
+    chosen_orders = filter_date_range(orders, "order_date", first_day, last_day)
+    chosen_orders = filter_weekday(chosen_orders, "order_date", weekday)
+
+    def chosen_lines() -> DataFrame:
+        kept = filter_equals(lines, "category", category)
+        if chosen_orders is orders:
+            return kept
+        return staged(lookup(kept, chosen_orders.select("order_id"), "order_id"))
+
     with publish(spark, output_dir) as outputs:
-        return _write_report(
-            outputs,
-            chosen,
-            sales_report=sales.with_order_value(sales_report(chosen)),
-            date_bounds=profiling.date_bounds(lines, "order_date"),
-            categories=lines.select("category").dropna().distinct(),
-        )
+        steps = [
+            lambda: _write_report(outputs, chosen_lines(), chosen_orders),
+            lambda: _write_choices(outputs, lines, orders),
+        ]
+        return concurrently(spark, steps)[0]
 
 
 @job
@@ -117,7 +132,7 @@ def order_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
 @report
 def date_bounds(spark: SparkSession, input_dir: str) -> DataFrame:
     """The first and the last day on which a menu line was ordered."""
-    return profiling.date_bounds(read_with_orders(spark, input_dir), "order_date")
+    return profiling.date_bounds(read_whole_orders(spark, input_dir), "order_date")
 
 
 @report
@@ -130,13 +145,13 @@ def sales_by_category(spark: SparkSession, input_dir: str) -> DataFrame:
 @report
 def sales_by_weekday(spark: SparkSession, input_dir: str) -> DataFrame:
     """Menu revenue on each of the seven weekdays, Monday first."""
-    return sales.revenue_by_weekday(read_with_orders(spark, input_dir))
+    return sales.revenue_by_weekday(read_whole_orders(spark, input_dir))
 
 
 @report
 def sales_by_hour(spark: SparkSession, input_dir: str) -> DataFrame:
     """Menu revenue in each hour of the day that has lines."""
-    return sales.revenue_by(read_with_orders(spark, input_dir), "order_hour", "order_hour")
+    return sales.revenue_by(read_whole_orders(spark, input_dir), "order_hour", "order_hour")
 
 
 @report
@@ -149,7 +164,7 @@ def top_products_by_revenue(spark: SparkSession, input_dir: str, n: int = TOP_PI
 @report
 def menu_peak_hours(spark: SparkSession, input_dir: str) -> DataFrame:
     """Orders, revenue and order value per weekday and hour, with each day's hours ranked."""
-    return sales.peak_hours(read_with_orders(spark, input_dir), "order_hour")
+    return sales.peak_hours(read_whole_orders(spark, input_dir), "order_hour")
 
 
 @report
@@ -183,16 +198,23 @@ def _added_up(condition: Column | bool = True) -> list[Column]:
     return [total(F.when(F.lit(condition), F.col(name))).alias(name) for name in names]
 
 
-def _write_report(outputs: Outputs, lines: DataFrame, **tables: DataFrame) -> DataFrame:
-    """Write the given tables and the order analyses of the lines; return the sales report."""
+def _write_report(outputs: Outputs, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Write the sales report and the order analyses of the lines, and return the report."""
+    totals = outputs.write("order_totals", sales.order_totals(lines))
+    whole_orders = as_whole_orders(totals, orders)
+    written = outputs.write_all(
+        spend_segments=lambda: spend_segments(totals),
+        sales_report=lambda: sales.with_order_value(sales_report(lines, whole_orders)),
+        order_size_histogram=lambda: size_histogram(totals),
+        size_mix=lambda: sales.unit_mix(lines, "pizza_size"),
+    )
+    return written["sales_report"]
 
-    def write_orders() -> None:
-        orders = outputs.write("order_totals", sales.order_totals(lines))
-        outputs.write_all(
-            order_size_histogram=lambda: size_histogram(orders),
-            spend_segments=lambda: spend_segments(orders),
-        )
 
-    tables["size_mix"] = sales.unit_mix(lines, "pizza_size")
-    _, written = concurrently(outputs.spark, [write_orders, lambda: outputs.write_all(**tables)])
-    return written["sales_report"]
+def _write_choices(outputs: Outputs, lines: DataFrame, orders: DataFrame) -> None:
+    """Write what the day and category filters can be set to."""
+    with_lines = orders.join(lines.select("order_id").distinct(), "order_id")
+    outputs.write_all(
+        date_bounds=profiling.date_bounds(with_lines, "order_date"),
+        categories=lines.select("category").dropna().distinct(),
+    )

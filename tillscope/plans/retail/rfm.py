@@ -26,7 +26,6 @@ from tillscope.plans.retail.lines import (
     select_times,
 )
 from tillscope.sources.outputs import Outputs, publish
-from tillscope.sources.workspace import checkpointed
 
 SEGMENT_COUNTS = range(2, 11)
 
@@ -49,7 +48,6 @@ def check_segment_count(k: int | None) -> None:
 
 def write_segments(outputs: Outputs, customers: DataFrame, k: int | None) -> DataFrame:
     """Cluster RFM rows and write them with the sizes and costs; without k, the elbow decides."""
-    customers = checkpointed(customers)
     fits = _fit(customers, k)
     chosen = k or fits.elbow()
     segmented = fits.models[chosen].assign(customers.withColumn("k", F.lit(chosen)), "cluster")
@@ -100,7 +98,7 @@ def rfm_elbow_segments(
 @report
 def rfm_by_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     """Recency, invoices and net spend per retail customer, raw and as z-scores."""
-    return standardize(checkpointed(by_orders(read_identified(spark, input_dir))), RFM_FEATURES)
+    return standardize(by_orders(read_identified(spark, input_dir)), RFM_FEATURES)
 
 
 @report
@@ -113,14 +111,14 @@ def rfm_by_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 def rfm_segments(spark: SparkSession, input_dir: str, k: int = 5) -> DataFrame:
     """Each retail customer's RFM by orders and their cluster, numbered by rising mean spend."""
     check_segment_count(k)
-    customers = checkpointed(by_orders(read_identified(spark, input_dir)))
+    customers = by_orders(read_identified(spark, input_dir))
     return _fit(customers, k).models[k].assign(customers, "cluster")
 
 
 @report
 def rfm_elbow_curve(spark: SparkSession, input_dir: str) -> DataFrame:
     """The clustering error of clean-line RFM for k from 2 to 9, with the elbow marked."""
-    return _fit(checkpointed(by_lines(read_clean(spark, input_dir))), k=None).curve(spark)
+    return _fit(by_lines(read_clean(spark, input_dir)), k=None).curve(spark)
 
 
 @report

@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.commands import job, report
-from tillscope.operators.cohorts import assign_cohorts, cohort_cells
-from tillscope.plans.shop.lines import STAR, as_sales_lines, join_calendar, join_cohort_base
+from tillscope.operators.cohorts import assign_cohorts, cohort_cells, customer_cohorts
+from tillscope.plans.shop.lines import (
+    STAR,
+    as_sales_lines,
+    join_calendar,
+    join_cohort_base,
+    known_homes,
+)
 from tillscope.sources.catalog import DIM_DATE, INTERNET_SALES
 from tillscope.sources.outputs import publish
 from tillscope.sources.tables import read_tables
@@ -19,6 +25,7 @@ BASE_COLUMNS = (
     "known_customer",
     "geography_key",
 )
+COHORT_COLUMNS = ("cohort_month", "cohort_index")
 
 
 @job
@@ -26,10 +33,13 @@ def internet_cohort_job(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the shop's lines, each with its buyer's first-purchase month and the months since."""
-    base = as_sales_lines(join_cohort_base(*read_tables(spark, input_dir, *STAR)))
-    tagged = assign_cohorts(base).select(*BASE_COLUMNS, "cohort_month", "cohort_index")
+    sales, people, dates = read_tables(spark, input_dir, *STAR)
+    lines = as_sales_lines(join_calendar(sales, dates))
+    homes = known_homes(people).withColumnRenamed("customer_key", "customer_id")
+    buyers = customer_cohorts(lines).join(homes, "customer_id", "left")
+    tagged = assign_cohorts(lines, customers=buyers).fillna(False, ["known_customer"])
     with publish(spark, output_dir) as outputs:
-        return outputs.write("cohort_base", tagged)
+        return outputs.write("cohort_base", tagged.select(*BASE_COLUMNS, *COHORT_COLUMNS))
 
 
 @report

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.commands import job
-from tillscope.operators.customers import VALUE_FEATURES, customer_snapshots
+from tillscope.operators.customers import VALUE_FEATURES, customer_snapshots, latest_sale
 from tillscope.operators.evaluation import regression_metrics
 from tillscope.operators.linear import fit_least_squares
-from tillscope.plans.shop.lines import STAR, as_sales_lines, by_customer_key, join_sales_star
+from tillscope.plans.shop.lines import STAR, as_sales_lines, join_calendar, only_known_customers
 from tillscope.sources.models import model_folder
 from tillscope.sources.outputs import publish
 from tillscope.sources.tables import read_tables
 
+TODAY = 0
+
 
 @job
 def clv_prediction_job(
@@ -27,13 +29,9 @@ def clv_prediction_job(
     before it, so no test outcome is seen in training. The test rows are returned. The model is
     saved in the model folder, by default `model` inside the output folder.
     """
-    lines = as_sales_lines(join_sales_star(*read_tables(spark, input_dir, *STAR)))
-    training_days, test_days, today = 2 * horizon_days, horizon_days, 0
-    outcome = F.when(F.col("days_back") != today, F.col("future_spend")).alias("actual_spend")
-    snapshots = by_customer_key(
-        customer_snapshots(lines, [training_days, test_days, today], horizon_days)
-    ).select("days_back", "cutoff", "customer_key", *VALUE_FEATURES, outcome)
-
+    training_days, test_days = 2 * horizon_days, horizon_days
+    tables = read_tables(spark, input_dir, *STAR)
+    snapshots = _snapshots(*tables, [training_days, test_days, TODAY], horizon_days)
     with publish(spark, output_dir) as outputs:
         features = outputs.write("features", snapshots)
         fitted = fit_least_squares(_as_of(features, training_days), VALUE_FEATURES, "actual_spend")
@@ -42,10 +40,24 @@ def clv_prediction_job(
         test = _as_of(features, test_days).select("*", spend)
         outputs.write_all(
             test_error=regression_metrics(test, "actual_spend", "predicted_spend"),
-            predicted_spend=_as_of(features, today).select("customer_key", spend),
+            predicted_spend=_as_of(features, TODAY).select("customer_key", spend),
         )
     return test
 
 
+def _snapshots(
+    sales: DataFrame, people: DataFrame, dates: DataFrame, days_back: list[int], horizon_days: int
+) -> DataFrame:
+    """Known customers at each cutoff. Customers are joined to aggregates only, never to lines."""
+    lines = as_sales_lines(join_calendar(sales, dates))
+    last_sales = lines.groupBy("customer_id").agg(F.max("sold_at").alias("sold_at"))
+    now = latest_sale(only_known_customers(last_sales, people))
+    snapshots = customer_snapshots(lines, days_back, horizon_days, now)
+    outcome = F.when(F.col("days_back") != TODAY, F.col("future_spend")).alias("actual_spend")
+    return only_known_customers(snapshots, people).select(
+        "days_back", "cutoff", "customer_key", *VALUE_FEATURES, outcome
+    )
+
+
 def _as_of(features: DataFrame, days_back: int) -> DataFrame:
     return features.where(F.col("days_back") == days_back).drop("days_back", "cutoff")

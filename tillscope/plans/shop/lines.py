@@ -71,13 +71,22 @@ def join_sales_snowflake(
     )
 
 
+def known_homes(customers: DataFrame) -> DataFrame:
+    """Each customer's `geography_key`, with a `known_customer` mark for outer joins."""
+    return customers.select("customer_key", "geography_key", F.lit(True).alias("known_customer"))
+
+
 def join_cohort_base(sales: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
     """The sales on known days; those of unknown customers stay, with `known_customer` false."""
-    homes = customers.select("customer_key", "geography_key", F.lit(True).alias("known_customer"))
-    lines = lookup(join_calendar(sales, dates), homes, "customer_key", "left")
+    lines = lookup(join_calendar(sales, dates), known_homes(customers), "customer_key", "left")
     return lines.fillna(False, ["known_customer"])
 
 
+def only_known_customers(figures: DataFrame, customers: DataFrame) -> DataFrame:
+    """The figures of the customers in the dimension, for a table with few rows per customer."""
+    return by_customer_key(figures).join(customers.select("customer_key"), "customer_key")
+
+
 def enrich_customers(figures: DataFrame, customers: DataFrame, geography: DataFrame) -> DataFrame:
     """Add name and home to one row per customer, dropping unknown customers and unknown homes."""
     names = customers.select(

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from tillscope.commands import job, report
 from tillscope.functions.dates import instant
 from tillscope.operators import segments
-from tillscope.operators.customers import VALUE_FEATURES
+from tillscope.operators.customers import VALUE_FEATURES, customer_value
 from tillscope.operators.distributions import box_stats, histogram
 from tillscope.operators.filters import drop_missing
 from tillscope.operators.sales import revenue_by
 from tillscope.operators.scaling import Scaler, pca_projection, standardize
 from tillscope.operators.segments import SegmentModel, fit_segments
-from tillscope.plans.shop.lines import STAR
+from tillscope.plans.shop.lines import STAR, as_sales_lines, by_customer_key, join_calendar
 from tillscope.plans.shop.value import (
     kpis_by_country,
     read_value_table,
@@ -144,11 +144,10 @@ def segment_migration(
 ) -> DataFrame:
     """How shop customers have moved between value segments since a day; newcomers come from -1."""
     model = _model(spark, model_dir)
-    sales, *dimensions = read_tables(spark, input_dir, *STAR, DIM_GEOGRAPHY)
-    before, after = (
-        model.assign(_features(value_table(lines, *dimensions)))
-        for lines in (sales.where(F.col("order_date") < instant(since)), sales)
-    )
+    sales, people, dates, geography = read_tables(spark, input_dir, *STAR, DIM_GEOGRAPHY)
+    earlier = join_calendar(sales.where(F.col("order_date") < instant(since)), dates)
+    before = model.assign(by_customer_key(customer_value(as_sales_lines(earlier))))
+    after = model.assign(_features(value_table(sales, people, dates, geography)))
     return segments.segment_migration(before, after, "customer_key")
 
 

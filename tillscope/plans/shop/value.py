@@ -21,6 +21,7 @@ from tillscope.plans.shop.lines import (
     enrich_customers,
     join_calendar,
     join_sales_star,
+    only_known_customers,
 )
 from tillscope.sources.catalog import DIM_GEOGRAPHY
 from tillscope.sources.outputs import publish
@@ -87,9 +88,7 @@ def customer_value(spark: SparkSession, input_dir: str) -> DataFrame:
     """The value figures of every known shop customer, whether or not their home is known."""
     sales, people, dates = read_tables(spark, input_dir, *STAR)
     figures = customers.customer_value(as_sales_lines(join_calendar(sales, dates)))
-    return by_customer_key(figures).join(people, "customer_key").select(
-        "customer_key", *figures.columns[1:]
-    )
+    return only_known_customers(figures, people)
 
 
 @report

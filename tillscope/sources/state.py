@@ -6,13 +6,12 @@ therefore counts in all tables or in none, and a stopped run leaves the earlier
 A folder takes one writer at a time.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillscope.errors import InputError
 from tillscope.parallel import concurrently
@@ -74,9 +73,14 @@ class StateFolder:
         rows = self.spark.read.parquet(*paths)
         return (table.merge(rows) if len(paths) > 1 else rows).drop(_SEQUENCE)
 
-    def versions(self, table: KeyedTable, schema: StructType) -> DataFrame:
-        """The stored rows before merging, for a caller that filters them first; empty at first."""
-        return self.spark.read.schema(schema).parquet(*self._live_paths(table))
+    def versions(self, table: KeyedTable, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The stored rows, not yet merged, that agree with a row of the batch on some columns.
+
+        They get the batch's columns. A batch that is known to be small is broadcast by Spark, and
+        the stored rows are then filtered without a shuffle.
+        """
+        stored = batch.sparkSession.read.schema(batch.schema).parquet(*self._live_paths(table))
+        return stored.join(batch.select(*on), list(on), "left_semi")
 
     def upsert(self, batch_id: int, changes: Mapping[KeyedTable, DataFrame]) -> None:
         """Merge one batch's rows, one per key, into the tables; do nothing if it is applied."""

@@ -46,10 +46,15 @@ def staged(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a result on the executors for the length of a block; lost parts are recomputed."""
+def cached(df: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Keep a result on the executors for the length of a block; lost parts are recomputed.
+
+    With `eager` it is computed at once, so that the plans in the block know its real size.
+    """
     df.persist()
     try:
+        if eager:
+            df.count()
         yield df
     finally:
         df.unpersist()

@@ -54,9 +54,8 @@ def _match_orders(state: StateFolder, events: DataFrame, batch_id: int) -> None:
         total("quantity").alias("units"),
         money_total("amount").alias("revenue"),
     )
-    with cached(by_order) as arrived:
-        stored = state.versions(ORDERS, arrived.schema)
-        known = stored.join(arrived.select("order_id"), "order_id", "left_semi")
+    with cached(by_order, eager=True) as arrived:
+        known = state.versions(ORDERS, arrived, on=["order_id"])
         state.upsert(batch_id, {ORDERS: arrived, HOURLY_SALES: _hourly_gains(known, arrived)})
 
 
