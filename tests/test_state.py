@@ -23,6 +23,10 @@ def totals(rewrite_every: int = 16) -> KeyedTable:
     )
 
 
+def upsert(state: StateFolder, batch_id: int, changes: dict) -> None:
+    state.apply(batch_id, lambda write: [write(table, df) for table, df in changes.items()])
+
+
 @pytest.fixture
 def state(spark, tmp_path) -> StateFolder:
     return StateFolder(spark, str(tmp_path))
@@ -38,7 +42,7 @@ def test_rows_merge_by_key_however_often_the_table_is_rewritten(state, frame, re
         [("a", 1, None, 9, None), ("d", 1, 0, 0, "new")],
     ]
     for batch_id, batch in enumerate(batches):
-        state.upsert(batch_id, {table: frame(batch, SCHEMA)})
+        upsert(state, batch_id, {table: frame(batch, SCHEMA)})
     assert rows(state.read(table)) == [
         ("a", 4, 3, 9, None),
         ("b", 2, 1, 1, "kept"),
@@ -48,7 +52,7 @@ def test_rows_merge_by_key_however_often_the_table_is_rewritten(state, frame, re
 
 def test_a_batch_counts_once_and_ids_may_come_in_any_order(state, frame):
     for batch_id in (7, 3, 7, 3):
-        state.upsert(batch_id, {totals(): frame([("a", 1, 0, 0, f"{batch_id}")], SCHEMA)})
+        upsert(state, batch_id, {totals(): frame([("a", 1, 0, 0, f"{batch_id}")], SCHEMA)})
     assert state.applied_batches() == [7, 3]
     assert rows(state.read(totals()), "units", "note") == [(2, "3")]
 
@@ -56,21 +60,21 @@ def test_a_batch_counts_once_and_ids_may_come_in_any_order(state, frame):
 def test_a_failed_batch_counts_in_no_table_and_can_be_repeated(state, frame):
     other = KeyedTable("other", keys=("key",))
     batch = frame([("a", 1, 0, 0, "x")], SCHEMA)
-    state.upsert(1, {totals(): batch, other: batch})
+    upsert(state, 1, {totals(): batch, other: batch})
     with pytest.raises(PySparkException, match="lost"):
         broken = batch.withColumn("note", F.raise_error("lost").cast("string"))
-        state.upsert(2, {totals(): batch, other: broken})
+        upsert(state, 2, {totals(): batch, other: broken})
     assert state.applied_batches() == [1]
     assert rows(state.read(totals()), "units") == [(1,)]
-    state.upsert(2, {totals(): batch, other: batch})
+    upsert(state, 2, {totals(): batch, other: batch})
     assert rows(state.read(totals()), "units") == [(2,)]
 
 
 def test_a_reader_keeps_its_edition_while_batches_arrive(state, frame):
     table, batch = totals(rewrite_every=1), frame([("a", 1, 0, 0, "x")], SCHEMA)
-    state.upsert(1, {table: batch})
+    upsert(state, 1, {table: batch})
     edition = state.read(table)
-    state.upsert(2, {table: batch})
+    upsert(state, 2, {table: batch})
     assert rows(edition, "units") == [(1,)]
 
 

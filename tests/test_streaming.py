@@ -29,7 +29,7 @@ from tillscope.sources.outputs import read_output
 from tillscope.sources.state import StateFolder
 from tillscope.sources.tables import Table, read_tables
 from tillscope.streaming import churn, menu, retail, shop
-from tillscope.streaming.runner import Pace
+from tillscope.streaming.runner import StreamSettings
 
 ROWS = awkward_tables()
 
@@ -44,18 +44,19 @@ class Feed:
     monkeypatch: pytest.MonkeyPatch
 
     def catch_up(self, start, **options) -> DataFrame:
-        stream = start(self.spark, str(self.landing), self.output, Pace(1), **options)
+        stream = start(self.spark, str(self.landing), self.output, StreamSettings(1), **options)
         stream.wait()
         return stream.result()
 
     def run_with_mishaps(self, start, *tables: Table, **options) -> DataFrame:
         """Deliver the tables in thirds. The run on the second dies right after storing it."""
-        store = StateFolder.upsert
+        store = StateFolder.apply
 
-        def store_and_die(state, batch_id, changes):
-            store(state, batch_id, changes)
+        def store_and_die(state, batch_id, step):
+            was_new = store(state, batch_id, step)
             if batch_id == 1:
                 raise RuntimeError("lost the machine")
+            return was_new
 
         def deliver(part: int) -> None:
             for table in tables:
@@ -64,7 +65,7 @@ class Feed:
         deliver(0)
         deliver(1)
         with self.monkeypatch.context() as patch:
-            patch.setattr(StateFolder, "upsert", store_and_die)
+            patch.setattr(StateFolder, "apply", store_and_die)
             with pytest.raises(StreamingQueryException, match="lost the machine"):
                 self.catch_up(start, **options)
         deliver(2)
@@ -160,8 +161,8 @@ def test_each_account_keeps_the_score_of_its_greatest_row_id(spark, awkward_dir,
 def test_a_stream_with_an_interval_keeps_running(spark, feed):
     lines = ROWS["retail_lines"]
     write_table(feed.landing, catalog.RETAIL_LINES, lines[:5], "first")
-    pace = Pace(every_seconds=0)
-    stream = retail.stream_retail_intake(spark, str(feed.landing), feed.output, pace)
+    settings = StreamSettings(every_seconds=0)
+    stream = retail.stream_retail_intake(spark, str(feed.landing), feed.output, settings)
     try:
         write_table(feed.landing.with_name("next"), catalog.RETAIL_LINES, lines[5:9])
         arrived = feed.landing.with_name("next") / "retail_lines.parquet"

@@ -4,13 +4,13 @@ A command's options are its function's parameters, and its help is the function'
 """
 
 import argparse
-import dataclasses
 import importlib
 import inspect
 import logging
 import pkgutil
 import sys
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import date, datetime
 from types import NoneType, UnionType
 from typing import Any, Literal, get_args, get_origin
@@ -22,7 +22,7 @@ from tillscope.commands import COMMANDS, Command
 from tillscope.errors import TillscopeError
 from tillscope.session import build_session
 from tillscope.sources.outputs import publish
-from tillscope.streaming.runner import Pace
+from tillscope.streaming.runner import StreamSettings
 
 PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
@@ -53,8 +53,8 @@ def run(spark: SparkSession, name: str, options: dict[str, Any]) -> None:
     """Run one command. A report is written if it is given an output folder, and shown if not."""
     command = all_commands()[name]
     if command.kind == "stream":
-        pace = Pace(**{field.name: options.pop(field.name) for field in dataclasses.fields(Pace)})
-        command.function(spark, pace=pace, **options).wait()
+        chosen = {field.name: options.pop(field.name) for field in fields(StreamSettings)}
+        command.function(spark, settings=StreamSettings(**chosen), **options).wait()
     elif command.kind == "job":
         command.function(spark, **options)
     elif output_dir := options.pop("output_dir"):
@@ -80,8 +80,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
     for parameter in list(inspect.signature(command.function).parameters.values())[1:]:
-        if parameter.annotation is Pace:
-            for field in dataclasses.fields(Pace):
+        if parameter.annotation is StreamSettings:
+            for field in fields(StreamSettings):
                 _add_option(parser, field.name, field.type, field.default)
         elif parameter.name == "output_dir":
             parser.add_argument("--output-dir", required=True)

@@ -13,10 +13,15 @@ from tillscope.functions.dates import elapsed_days, month_index
 from tillscope.functions.money import money_total, ratio
 from tillscope.operators.cohorts import customer_activity
 from tillscope.operators.filters import drop_missing
-from tillscope.sources.state import KeyedTable, StateFolder
-from tillscope.sources.workspace import cached
+from tillscope.sources.state import KeyedTable, StateFolder, Upsert
 
-COUNTED_ORDERS = KeyedTable("counted_orders", keys=("customer_id", "order_id"))
+ORDER_TOTALS = KeyedTable(
+    "order_totals",
+    keys=("customer_id", "order_id"),
+    add=("revenue", "priced_lines"),
+    least=("first_purchase",),
+    greatest=("last_purchase",),
+)
 CUSTOMER_TOTALS = KeyedTable(
     "customer_totals",
     keys=("customer_id",),
@@ -43,33 +48,14 @@ class CustomerValueTable:
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         """Upsert the customers of a batch of sales lines; a batch applied before is skipped."""
-        if batch_id in self.state.applied_batches():
-            return
-        keys = list(COUNTED_ORDERS.keys)
-        orders = (
-            drop_missing(lines, keys)
-            .groupBy(*keys)
-            .agg(
-                money_total("amount").alias("revenue"),
-                F.count("amount").alias("priced_lines"),
-                F.min("sold_at").alias("first_purchase"),
-                F.max("sold_at").alias("last_purchase"),
-            )
-        )
-        with cached(orders, eager=True):
-            known = self.state.versions(COUNTED_ORDERS, orders.select(*keys), on=keys)
-            marked = orders.join(known.withColumn("counted", F.lit(True)), keys, "left")
-            is_new = F.col("counted").isNull()
-            customers = marked.groupBy("customer_id").agg(
-                F.sum("revenue").alias("revenue"),
-                F.sum("priced_lines").alias("priced_lines"),
-                F.count_if(is_new).alias("order_count"),
-                F.min("first_purchase").alias("first_purchase"),
-                F.max("last_purchase").alias("last_purchase"),
-                F.lit(batch_id).cast("int").alias("last_batch"),
-            )
-            new_orders = marked.where(is_new).select(*keys)
-            self.state.upsert(batch_id, {CUSTOMER_TOTALS: customers, COUNTED_ORDERS: new_orders})
+
+        def step(upsert: Upsert) -> None:
+            orders = upsert(ORDER_TOTALS, _order_totals(lines))
+            keys = ORDER_TOTALS.keys
+            known = self.state.versions(ORDER_TOTALS, orders.select(*keys), on=keys)
+            upsert(CUSTOMER_TOTALS, _customer_changes(known, orders, batch_id))
+
+        self.state.apply(batch_id, step)
 
     def read(self) -> DataFrame:
         """The columns of `customers.customer_value`, and each customer's `last_batch`."""
@@ -96,18 +82,49 @@ class CohortTable:
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         """Merge a batch of sales lines into the cells; a batch applied before is skipped."""
-        if batch_id in self.state.applied_batches():
-            return
-        with cached(customer_activity(lines), eager=True) as arrived:
+
+        def step(upsert: Upsert) -> None:
+            arrived = upsert(CUSTOMER_MONTHS, customer_activity(lines))
             known = self.state.versions(CUSTOMER_MONTHS, arrived, on=["customer_id"])
-            changes = {CUSTOMER_MONTHS: arrived, COHORT_CELLS: _cell_changes(known, arrived)}
-            self.state.upsert(batch_id, changes)
+            upsert(COHORT_CELLS, _cell_changes(known, arrived))
+
+        self.state.apply(batch_id, step)
 
     def read(self) -> DataFrame:
         """`customer_count` and `revenue` of every cell that has customers."""
         return self.state.read(COHORT_CELLS)
 
 
+def _order_totals(lines: DataFrame) -> DataFrame:
+    return (
+        drop_missing(lines, ORDER_TOTALS.keys)
+        .groupBy(*ORDER_TOTALS.keys)
+        .agg(
+            money_total("amount").alias("revenue"),
+            F.count("amount").alias("priced_lines"),
+            F.min("sold_at").alias("first_purchase"),
+            F.max("sold_at").alias("last_purchase"),
+        )
+    )
+
+
+def _customer_changes(known: DataFrame, orders: DataFrame, batch_id: int) -> DataFrame:
+    """What a batch's orders add to their customers; an order known before is not counted again."""
+    counted = known.distinct().withColumn("counted", F.lit(True))
+    return (
+        orders.join(counted, list(ORDER_TOTALS.keys), "left")
+        .groupBy("customer_id")
+        .agg(
+            F.sum("revenue").alias("revenue"),
+            F.sum("priced_lines").alias("priced_lines"),
+            F.count_if(F.col("counted").isNull()).alias("order_count"),
+            F.min("first_purchase").alias("first_purchase"),
+            F.max("last_purchase").alias("last_purchase"),
+            F.lit(batch_id).cast("int").alias("last_batch"),
+        )
+    )
+
+
 def _cell_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """Take the batch's customers out of their old cells and put them into their new ones."""
     months = (

@@ -1,12 +1,12 @@
 """Parquet tables that are kept current one batch at a time.
 
-Every batch is an edition of the folder (see `editions`). For each table it holds either
-TABLE.changes.parquet, the rows that the batch upserted, or TABLE.parquet, the whole table. A batch
-therefore counts in all tables or in none, and a stopped run leaves the earlier tables readable.
-A folder takes one writer at a time.
+Every batch is an edition of the folder (see `editions`). It holds TABLE.changes.parquet, the rows
+that the batch upserted, and now and then TABLE.parquet, the whole table; a small table is always
+written whole. A batch counts in all tables or in none, and a stopped run leaves the earlier tables
+readable. A folder takes one writer at a time.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.errors import InputError
-from tillscope.parallel import concurrently
 from tillscope.sources import editions, files
+from tillscope.sources.outputs import Outputs
 from tillscope.sources.tables import parquet_path
 
 _SEQUENCE = "_sequence"
@@ -53,6 +53,9 @@ class KeyedTable:
         return F.max_by(name, _SEQUENCE)
 
 
+Upsert = Callable[[KeyedTable, DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class StateFolder:
     """The keyed tables of one incremental job, and the record of the batches applied to them."""
@@ -65,6 +68,20 @@ class StateFolder:
         labels = map(editions.label_of, editions.published(self.spark, self.folder))
         return [int(label.removeprefix("batch")) for label in labels]
 
+    def apply(self, batch_id: int, step: Callable[[Upsert], object]) -> bool:
+        """Apply a batch unless it has been, and say whether it was new.
+
+        The step is given a function that upserts rows, one per key, into a table. That function
+        returns the rows as written, so that other changes can be worked out from them. Until the
+        step has ended, every read sees the tables as they were before.
+        """
+        applied = self.applied_batches()
+        if batch_id in applied:
+            return False
+        with editions.new_edition(self.spark, self.folder, f"batch{batch_id}") as edition:
+            step(partial(self._upsert, edition, len(applied)))
+        return True
+
     def read(self, table: KeyedTable) -> DataFrame:
         """The table as of the last applied batch. Later batches do not change this DataFrame."""
         paths = self._live_paths(table)
@@ -79,31 +96,23 @@ class StateFolder:
         They get the batch's columns. A batch that is known to be small is broadcast by Spark, and
         the stored rows are then filtered without a shuffle.
         """
-        stored = batch.sparkSession.read.schema(batch.schema).parquet(*self._live_paths(table))
+        paths = self._live_paths(table)
+        if not paths:
+            return batch.limit(0)
+        stored = batch.sparkSession.read.schema(batch.schema).parquet(*paths)
         return stored.join(batch.select(*on), list(on), "left_semi")
 
-    def upsert(self, batch_id: int, changes: Mapping[KeyedTable, DataFrame]) -> None:
-        """Merge one batch's rows, one per key, into the tables; do nothing if it is applied."""
-        applied = self.applied_batches()
-        if batch_id in applied:
-            return
-        with editions.new_edition(self.spark, self.folder, f"batch{batch_id}") as edition:
-            sequence = F.lit(len(applied))
-            writes = (
-                partial(self._write, table, rows.withColumn(_SEQUENCE, sequence), edition)
-                for table, rows in changes.items()
-            )
-            concurrently(self.spark, writes)
-
-    def _write(self, table: KeyedTable, rows: DataFrame, edition: str) -> None:
-        paths = self._live_paths(table)
-        if 0 < len(paths) < table.rewrite_every:
-            rows.write.parquet(parquet_path(edition, f"{table.name}.changes"))
-            return
-        if paths:
+    def _upsert(self, edition: str, sequence: int, table: KeyedTable, rows: DataFrame) -> DataFrame:
+        outputs, paths = Outputs(rows.sparkSession, edition), self._live_paths(table)
+        rows = rows.withColumn(_SEQUENCE, F.lit(sequence))
+        if table.rewrite_every > 1:
+            rows = outputs.write(f"{table.name}.changes", rows)
+        if len(paths) >= table.rewrite_every:
             stored = rows.sparkSession.read.schema(rows.schema).parquet(*paths)
-            rows = table.merge(rows.unionByName(stored))
-        rows.write.parquet(parquet_path(edition, table.name))
+            outputs.write(table.name, table.merge(rows.unionByName(stored)))
+        elif table.rewrite_every == 1:
+            outputs.write(table.name, rows)
+        return rows.drop(_SEQUENCE)
 
     def _live_paths(self, table: KeyedTable) -> list[str]:
         """The changes to a table, newest first, back to its last whole copy."""

@@ -8,7 +8,7 @@ from tillscope.plans.churn.scenarios import as_scenarios
 from tillscope.plans.retail.churn import load_what_if_model
 from tillscope.sources.catalog import CHURN_FEATURES
 from tillscope.sources.state import KeyedTable
-from tillscope.streaming.runner import Pace, Stream
+from tillscope.streaming.runner import CATCH_UP, Stream, StreamSettings
 
 ACCOUNT_SCORES = KeyedTable("account_scores", keys=("account_id",))
 
@@ -18,7 +18,7 @@ def stream_churn_scoring(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
-    pace: Pace = Pace(),
+    settings: StreamSettings = CATCH_UP,
     model_dir: str | None = None,
 ) -> Stream:
     """Score snapshots as they arrive and keep each account's latest churn score.
@@ -27,7 +27,7 @@ def stream_churn_scoring(
     cannot be scored go to a quarantine with the reason.
     """
     model = load_what_if_model(spark, model_dir)
-    job = Stream(spark, output_dir, pace, view=lambda state: state.read(ACCOUNT_SCORES))
+    job = Stream(spark, output_dir, settings, view=lambda state: state.read(ACCOUNT_SCORES))
     snapshots = as_scenarios(job.read(input_dir, CHURN_FEATURES))
     job.append(model.rejected(snapshots), "quarantine")
     latest = (

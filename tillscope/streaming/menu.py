@@ -1,5 +1,7 @@
 """Streams over menu orders and their lines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,10 +10,9 @@ from tillscope.functions.dates import at_hour
 from tillscope.functions.money import money_total, total
 from tillscope.plans.menu.lines import join_prices, with_times
 from tillscope.sources.catalog import PIZZA_ORDER_DETAILS, PIZZA_ORDERS, PIZZAS
-from tillscope.sources.state import KeyedTable, StateFolder
+from tillscope.sources.state import KeyedTable, StateFolder, Upsert
 from tillscope.sources.tables import read_table
-from tillscope.sources.workspace import cached
-from tillscope.streaming.runner import Pace, Stream
+from tillscope.streaming.runner import CATCH_UP, Stream, StreamSettings
 
 ORDERS = KeyedTable(
     "orders", keys=("order_id",), add=("lines", "units", "revenue"), greatest=("hour_start",)
@@ -26,7 +27,7 @@ def stream_menu_hourly_sales(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
-    pace: Pace = Pace(),
+    settings: StreamSettings = CATCH_UP,
     dimension_dir: str | None = None,
 ) -> Stream:
     """Match menu orders and lines as either arrives, and keep orders, units and revenue per hour.
@@ -34,29 +35,29 @@ def stream_menu_hourly_sales(
     A join of the two streams would have to keep every line for ever. Here an order is one stored
     row, which holds its hour once that is known and the sums of the lines so far.
     """
-    job = Stream(spark, output_dir, pace, view=lambda state: state.read(HOURLY_SALES))
+    job = Stream(spark, output_dir, settings, view=lambda state: state.read(HOURLY_SALES))
     pizzas = read_table(spark, dimension_dir or input_dir, PIZZAS)
     hour_start = at_hour("order_date", "order_hour").alias("hour_start")
     orders = with_times(job.read(input_dir, PIZZA_ORDERS)).select("order_id", hour_start)
     lines = job.read(input_dir, PIZZA_ORDER_DETAILS).withColumn("is_line", F.lit(True))
 
     def add_batch(events: DataFrame, batch_id: int) -> None:
-        _match_orders(job.state, join_prices(events, pizzas), batch_id)
+        job.state.apply(batch_id, partial(_match_orders, job.state, join_prices(events, pizzas)))
 
     job.apply(lines.unionByName(orders, allowMissingColumns=True), HOURLY_SALES.name, add_batch)
     return job
 
 
-def _match_orders(state: StateFolder, events: DataFrame, batch_id: int) -> None:
+def _match_orders(state: StateFolder, events: DataFrame, upsert: Upsert) -> None:
     by_order = events.groupBy("order_id").agg(
         F.max("hour_start").alias("hour_start"),
         F.count("is_line").alias("lines"),
         total("quantity").alias("units"),
         money_total("amount").alias("revenue"),
     )
-    with cached(by_order, eager=True) as arrived:
-        known = state.versions(ORDERS, arrived, on=["order_id"])
-        state.upsert(batch_id, {ORDERS: arrived, HOURLY_SALES: _hourly_gains(known, arrived)})
+    arrived = upsert(ORDERS, by_order)
+    known = state.versions(ORDERS, arrived, on=["order_id"])
+    upsert(HOURLY_SALES, _hourly_gains(known, arrived))
 
 
 def _hourly_gains(known: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tillscope.plans.retail.lines import as_sales_lines, only_clean, only_identi
 from tillscope.plans.retail.load import validate
 from tillscope.sources.catalog import RETAIL_LINES
 from tillscope.sources.state import KeyedTable, StateFolder
-from tillscope.streaming.runner import Pace, Stream, first_sightings
+from tillscope.streaming.runner import CATCH_UP, Stream, StreamSettings, first_sightings
 
 DAILY_TOTALS = KeyedTable("daily_totals", keys=("invoice_day", "status"), rewrite_every=1)
 ACTIVE_COUNTS = KeyedTable("active_customers", keys=("invoice_month", "country"), rewrite_every=1)
@@ -26,10 +26,10 @@ ON_TIME_DAYS = 1
 
 @stream
 def stream_retail_intake(
-    spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = Pace()
+    spark: SparkSession, input_dir: str, output_dir: str, settings: StreamSettings = CATCH_UP
 ) -> Stream:
     """Validate arriving retail lines, store clean and rejected ones apart and keep daily totals."""
-    job = Stream(spark, output_dir, pace, view=lambda state: state.read(DAILY_TOTALS))
+    job = Stream(spark, output_dir, settings, view=lambda state: state.read(DAILY_TOTALS))
     lines = validate(job.read(input_dir, RETAIL_LINES))
     is_clean = F.col("status") == "ok"
     job.append(lines.where(is_clean).drop("status"), "clean_lines")
@@ -47,10 +47,10 @@ def stream_retail_intake(
 
 @stream
 def stream_monthly_active_customers(
-    spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = Pace()
+    spark: SparkSession, input_dir: str, output_dir: str, settings: StreamSettings = CATCH_UP
 ) -> Stream:
     """Keep the exact number of distinct retail customers per month and country."""
-    job = Stream(spark, output_dir, pace, view=lambda state: state.read(ACTIVE_COUNTS))
+    job = Stream(spark, output_dir, settings, view=lambda state: state.read(ACTIVE_COUNTS))
     lines = drop_missing(job.read(input_dir, RETAIL_LINES), ["customer_id", "country"])
     month = month_bucket("invoice_date").alias("invoice_month")
     newcomers = first_sightings(lines.select(month, "country", "customer_id"))
@@ -61,14 +61,14 @@ def stream_monthly_active_customers(
 
 @stream
 def stream_customer_rfm(
-    spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = Pace()
+    spark: SparkSession, input_dir: str, output_dir: str, settings: StreamSettings = CATCH_UP
 ) -> Stream:
     """Keep every retail customer's recency, invoices, spend and churn flag current.
 
     Invoices are remembered as state of their own, not as a set per customer, so even the busiest
     customer's state is spread over all partitions.
     """
-    job = Stream(spark, output_dir, pace, view=current_rfm)
+    job = Stream(spark, output_dir, settings, view=current_rfm)
     lines = only_identified(as_sales_lines(job.read(input_dir, RETAIL_LINES)))
     new_invoices = first_sightings(lines.select("customer_id", "order_id"))
     customers = (
@@ -87,10 +87,10 @@ def stream_customer_rfm(
 
 @stream
 def stream_cohort_retention(
-    spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = Pace()
+    spark: SparkSession, input_dir: str, output_dir: str, settings: StreamSettings = CATCH_UP
 ) -> Stream:
     """Keep monthly retention current, moving customers when an earlier purchase turns up late."""
-    job = Stream(spark, output_dir, pace, view=current_retention)
+    job = Stream(spark, output_dir, settings, view=current_retention)
     lines = only_clean(as_sales_lines(job.read(input_dir, RETAIL_LINES)))
     cohorts = CohortTable(job.state)
     job.apply(lines.select("customer_id", "sold_at", "amount"), "cohorts", cohorts.apply)

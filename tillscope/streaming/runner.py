@@ -12,13 +12,23 @@ from tillscope.sources import files
 from tillscope.sources.state import KeyedTable, StateFolder
 from tillscope.sources.tables import Table, parquet_path
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
-class Pace:
-    """How a stream takes its input. Without an interval it catches up and then stops."""
+class StreamSettings:
+    """How a stream runs. Without an interval it catches up on the files so far and then stops.
+
+    Spark fixes the number of state partitions when a stream first starts and never merges them,
+    so it can be set apart from the session's shuffle partitions.
+    """
 
     files_per_batch: int = 1000
     every_seconds: int | None = None
+    state_partitions: int | None = None
+
+
+CATCH_UP = StreamSettings()
 
 
 @dataclass
@@ -30,7 +40,7 @@ class Stream:
 
     spark: SparkSession
     output_dir: str
-    pace: Pace
+    settings: StreamSettings
     view: Callable[[StateFolder], DataFrame]
     queries: list[StreamingQuery] = field(default_factory=list)
 
@@ -40,7 +50,7 @@ class Stream:
 
     def read(self, input_dir: str, table: Table) -> DataFrame:
         """The rows of the files that arrive in a table's folder, with its declared schema."""
-        reader = self.spark.readStream.option("maxFilesPerTrigger", self.pace.files_per_batch)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", self.settings.files_per_batch)
         return reader.schema(table.schema).parquet(parquet_path(input_dir, table.name))
 
     def append(self, rows: DataFrame, name: str) -> None:
@@ -52,11 +62,9 @@ class Stream:
         """Keep a stored table equal to a streaming aggregation, by writing its changed rows."""
 
         def write_changes(rows: DataFrame, batch_id: int) -> None:
-            if batch_id in self.state.applied_batches():
+            if not self.state.apply(batch_id, lambda upsert: upsert(table, rows)):
                 # A replayed batch is stored already, but Spark saves its state only if it is run.
                 rows.write.format("noop").mode("append").save()
-            else:
-                self.state.upsert(batch_id, {table: rows})
 
         writer = aggregates.writeStream.outputMode("update").foreachBatch(write_changes)
         self._start(table.name, writer)
@@ -84,12 +92,18 @@ class Stream:
         return money_as_doubles(self.view(self.state))
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
-        if self.pace.every_seconds is None:
+        if self.settings.every_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
-            writer = writer.trigger(processingTime=f"{self.pace.every_seconds} seconds")
+            writer = writer.trigger(processingTime=f"{self.settings.every_seconds} seconds")
         checkpoint = files.child(self.output_dir, "_checkpoints", name)
-        self.queries.append(writer.start(checkpointLocation=checkpoint))
+        # A query copies the session's settings as it starts, so the change can be undone at once.
+        usual = self.spark.conf.get(_PARTITIONS)
+        self.spark.conf.set(_PARTITIONS, self.settings.state_partitions or usual)
+        try:
+            self.queries.append(writer.start(checkpointLocation=checkpoint))
+        finally:
+            self.spark.conf.set(_PARTITIONS, usual)
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tillscope.plans.shop.lines import SNOWFLAKE
 from tillscope.plans.shop.profitability import profit_lines
 from tillscope.sources.state import KeyedTable, StateFolder
 from tillscope.sources.tables import read_tables
-from tillscope.streaming.runner import Pace, Stream
+from tillscope.streaming.runner import CATCH_UP, Stream, StreamSettings
 
 MONTHLY_PROFIT = KeyedTable(
     "monthly_profit",
@@ -26,7 +26,7 @@ def stream_monthly_profit(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
-    pace: Pace = Pace(),
+    settings: StreamSettings = CATCH_UP,
     dimension_dir: str | None = None,
 ) -> Stream:
     """Keep the shop's revenue, profit and margin per month and country current as sales arrive.
@@ -34,7 +34,7 @@ def stream_monthly_profit(
     The dimensions are in the dimension folder, by default the input folder. Each batch is joined
     to them as in the batch reports, so a busy customer is salted here too.
     """
-    job = Stream(spark, output_dir, pace, view=current_profit)
+    job = Stream(spark, output_dir, settings, view=current_profit)
     facts, *others = SNOWFLAKE
     dimensions = read_tables(spark, dimension_dir or input_dir, *others)
 
@@ -50,7 +50,7 @@ def stream_monthly_profit(
                 F.count("margin").alias("margin_count"),
             )
         )
-        job.state.upsert(batch_id, {MONTHLY_PROFIT: sums})
+        job.state.apply(batch_id, lambda upsert: upsert(MONTHLY_PROFIT, sums))
 
     job.apply(job.read(input_dir, facts), MONTHLY_PROFIT.name, add_batch)
     return job
