@@ -40,10 +40,16 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
         path = Path(folder) / f"{table.name}.parquet"
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(table.name)
+            connection.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")
     return connection
 
 
+def run_sql(folder: str, sql: str) -> pa.Table:
+    """What DuckDB computes from the tables in a folder."""
+    with connect(folder) as connection:
+        return pa.table(connection.sql(sql))
+
+
 def physical_plan(df: DataFrame) -> str:
     """The text that `explain` prints."""
     with redirect_stdout(io.StringIO()) as text:
@@ -87,8 +93,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(df: DataFrame, folder: str, sql: str) -> None:
     """A result equals what DuckDB computes from the tables in a folder."""
-    with connect(folder) as connection:
-        assert_same_table(df.toArrow(), pa.table(connection.sql(sql)))
+    assert_same_table(df.toArrow(), run_sql(folder, sql))
 
 
 def _tuples(table: pa.Table) -> list[tuple]:

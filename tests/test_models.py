@@ -5,31 +5,33 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import area_under_curve, matrix
-from tests.helpers import rows
+from tests.helpers import assert_matches_sql, rows
 from tillscope.errors import InputError, ModelError
 from tillscope.operators import churn
 from tillscope.operators.churn import ChurnModel
 from tillscope.operators.customers import VALUE_FEATURES
 from tillscope.operators.evaluation import classification_metrics, regression_metrics
-from tillscope.operators.linear import fit_least_squares, fit_logistic
+from tillscope.operators.linear import fit_least_squares
 from tillscope.plans.churn import scenarios, scoring
 from tillscope.plans.churn.features import read_snapshots
-from tillscope.plans.churn.model import churn_model_training
+from tillscope.plans.churn.model import churn_model_comparison, churn_model_training
 from tillscope.plans.retail import churn as retail_churn
 from tillscope.plans.shop.forecast import clv_prediction_job
+from tillscope.plans.shop.forecast_sql import TEST_FEATURES
 
 EXAMPLES = "recency int, noise int, channel string, churn int"
 
 
-@pytest.fixture(scope="module")
-def model(frame) -> ChurnModel:
+@pytest.fixture(scope="module", params=churn.LEARNERS)
+def model(request, frame) -> ChurnModel:
     """Trained on rows in which only recency tells who churns."""
     draw = np.random.default_rng(0)
     examples = [
         (recency, int(draw.integers(9)), "app" if recency % 2 else "web", int(draw.random() < odds))
         for recency, odds in enumerate(np.linspace(0, 1, 400))
     ]
-    return churn.train_churn_model(frame(examples, EXAMPLES), ["recency", "noise", "channel"])
+    features = ["recency", "noise", "channel"]
+    return churn.train_churn_model(frame(examples, EXAMPLES).coalesce(1), features, request.param)
 
 
 def assert_beats_the_baselines(scored) -> None:
@@ -41,8 +43,8 @@ def assert_beats_the_baselines(scored) -> None:
 
 
 def test_a_probability_of_a_half_is_not_churn(frame):
-    df = frame([(0.49,), (0.5,), (0.51,), (None,)], "p double")
-    flagged = churn.with_prediction(df, F.col("p")).drop("p")
+    df = frame([(0.49,), (0.5,), (0.51,), (None,)], "probability double")
+    flagged = churn.with_prediction(df)
     assert rows(flagged) == [(0.49, 0, "No"), (0.5, 0, "No"), (0.51, 1, "Yes"), (None, None, None)]
 
 
@@ -68,7 +70,9 @@ def test_a_reloaded_model_scores_exactly_the_same(spark, frame, model, tmp_path)
 
 def test_the_telling_feature_is_the_most_important(spark, model):
     first, *others = rows(churn.feature_importance(spark, model))
-    assert first[:2] == (1, "recency") and first[2] > 0.7 and first[3] > 0
+    # Later trees fit what is left over, which is noise, so they credit the other features more.
+    least_share = {"linear": 0.7, "boosted trees": 0.5}[model.classifier.kind]
+    assert first[:2] == (1, "recency") and first[2] > least_share and first[3] > 0
     assert first[2] + sum(other[2] for other in others) == pytest.approx(1)
 
 
@@ -95,8 +99,8 @@ def test_scenarios_are_filled_in_and_checked(frame, model):
     ids=["no rows", "all churn", "none churn", "constant feature", "separable"],
 )
 def test_odd_training_sets_still_give_probabilities(frame, examples, low, high):
-    fitted = fit_logistic(frame(examples, "x int, label int"), ["x"], "label")
-    ((probability,),) = rows(frame([(2,)], "x int").select(fitted.probability()))
+    fitted = churn.train_churn_model(frame(examples, "x int, churn int"), ["x"])
+    ((probability,),) = rows(fitted.score(frame([(2,)], "x int")), "probability")
     assert low <= probability <= high
 
 
@@ -155,6 +159,20 @@ def test_the_batch_model_on_held_out_accounts(spark, larger_sample_dir, outputs)
     assert outputs.read("test_metrics").first().roc_auc > 0.5
 
 
+def test_trees_learn_what_no_weighted_sum_can(frame):
+    examples = [(x, int(abs(x - 50) > 25)) for x in range(100)]
+    training = frame(examples, "x int, churn int").coalesce(1)
+    scored = churn.train_churn_model(training, ["x"], "boosted_trees").score(training)
+    assert rows(scored.where("x IN (5, 50, 95)"), "x", "prediction") == [(5, 1), (50, 0), (95, 1)]
+
+
+def test_both_kinds_of_model_are_compared_on_the_same_rows(spark, larger_sample_dir):
+    trees, logistic = sorted(churn_model_comparison(spark, larger_sample_dir).collect())
+    assert (trees.algorithm, logistic.algorithm) == ("boosted_trees", "logistic")
+    assert sum(trees[1:5]) == sum(logistic[1:5]) >= 500
+    assert min(trees.roc_auc, logistic.roc_auc) > 0.75
+
+
 def test_held_out_accounts_influence_nothing_that_is_fitted(spark, awkward_dir, tmp_path):
     result = churn_model_training(spark, awkward_dir)
     assert result.where("probability IS NULL").count() == 0
@@ -185,6 +203,7 @@ def test_the_retail_model_on_a_later_period(spark, larger_sample_dir, outputs):
 
 def test_the_spend_forecast_is_as_good_as_least_squares(spark, larger_sample_dir, outputs):
     test = clv_prediction_job(spark, larger_sample_dir, outputs.folder)
+    assert_matches_sql(test.drop("predicted_spend"), larger_sample_dir, TEST_FEATURES)
     features = outputs.read("features").withColumn("one", F.lit(1))
     training = matrix(features.where("days_back = 360"), "one", *VALUE_FEATURES, "actual_spend")
     weights = np.linalg.lstsq(training[:, :-1], training[:, -1])[0]
@@ -197,6 +216,12 @@ def test_the_spend_forecast_is_as_good_as_least_squares(spark, larger_sample_dir
     assert outputs.read("predicted_spend").count() == features.where("days_back = 0").count()
 
 
+def test_the_spend_forecast_on_awkward_tables(spark, awkward_dir):
+    test = clv_prediction_job(spark, awkward_dir)
+    assert_matches_sql(test.drop("predicted_spend"), awkward_dir, TEST_FEATURES)
+    assert all(0 <= spend < float("inf") for (spend,) in rows(test, "predicted_spend"))
+
+
 def test_scenarios_are_not_scored_without_their_model(spark, sample_dir, tmp_path):
     with pytest.raises(ModelError, match="No churn model"):
         scenarios.churn_scenario_scoring(spark, sample_dir, model_dir=str(tmp_path))

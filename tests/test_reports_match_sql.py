@@ -2,10 +2,13 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
-from tests.helpers import assert_matches_sql, physical_plan
+from tests.helpers import assert_matches_sql, assert_same_table, physical_plan, run_sql
 from tillscope.cli import all_commands
 
 COMMANDS = all_commands()
@@ -32,12 +35,26 @@ SHUFFLING = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, awkward_dir, sample_dir) -> dict[tuple[str, str], Future]:
+    """The selected cases, computed side by side since each is far too small to fill the cores."""
+    folders = {"awkward_dir": awkward_dir, "sample_dir": sample_dir}
+
+    def compute(name: str, tables: str) -> tuple[DataFrame, pa.Table]:
+        result = COMMANDS[name].function(spark, folders[tables])
+        return result, result.toArrow()
+
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(compute, *case) for case in cases}
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_result_matches_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    result = COMMANDS[name].function(spark, folder)
-    assert_matches_sql(result, folder, statement_of(name))
+def test_result_matches_sql(request, results, name, tables):
+    result, table = results[name, tables].result()
+    assert_same_table(table, run_sql(request.getfixturevalue(tables), statement_of(name)))
     plan = physical_plan(result)
     assert not any(step in plan for step in ("Cartesian", "NestedLoopJoin", "BatchEvalPython"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import best_known_cost, cost, lloyd, matrix, nearest, z_scores
 from tests.helpers import rows
 from tillscope.errors import ModelError
+from tillscope.functions.columns import hash_fraction
 from tillscope.operators.customers import RFM_FEATURES, VALUE_FEATURES
 from tillscope.operators.kmeans import SEED_POINTS
 from tillscope.operators.scaling import Scaler
@@ -57,6 +58,17 @@ def test_rare_far_rows_get_clusters_of_their_own_in_a_large_table(spark):
     assert sizes == [(0, 25 * SEED_POINTS - 3), (1, 2), (2, 1)]
 
 
+@pytest.mark.parametrize("rank", [0, SEED_POINTS - 1, SEED_POINTS, 3 * SEED_POINTS - 1])
+def test_a_giant_gets_its_own_cluster_wherever_it_comes_in_the_draw(spark, rank):
+    ids = spark.range(3 * SEED_POINTS)
+    giant = ids.orderBy(hash_fraction("id", 42)).offset(rank).first().id
+    # Far enough to deserve a cluster, yet too near to drag a centre to itself.
+    y = F.when(F.col("id") == giant, 5000).otherwise(0)
+    df = ids.withColumns({"x": F.col("id") % 100, "y": y})
+    model = fit_segments(df, "id", PLANE, [3], rank_by="y", seed=42).models[3]
+    assert rows(model.assign(df).where("segment = 2"), "id") == [(giant,)]
+
+
 def test_a_fit_does_not_depend_on_partitioning(spark):
     def centres(partitions: int):
         df = spark.range(3 * SEED_POINTS, numPartitions=partitions)

@@ -1,6 +1,7 @@
 """Reading tables and exports, writing outputs, and the shared folder."""
 
 from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -29,6 +30,14 @@ def test_text_survives_an_export(spark, frame, tmp_path, dialect):
     assert rows(loaded) == [(number, text or None) for number, text in enumerate(TEXTS)]
 
 
+def test_every_short_mix_of_troublesome_characters_survives_an_export(spark, frame, tmp_path):
+    texts = ["".join(mix) for mix in product('",\t\\\n\r #a\x00\ufeff', repeat=3)]
+    exported = [(text, number, text) for number, text in enumerate(texts)]
+    path = str(tmp_path / "export")
+    delimited.write_delimited(frame(exported, "first string, id int, last string"), path)
+    assert rows(delimited.read_csv(spark, path, {"id": "int"})) == in_order(exported)
+
+
 def test_types_are_inferred_unless_given(spark, tmp_path):
     path = tmp_path / "lines.csv"
     path.write_bytes("id,name,units,price\r\n007,CAFÉ,2,1.5\r\n".encode("latin-1"))

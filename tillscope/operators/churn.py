@@ -1,17 +1,18 @@
 """Churn models: training, storing and scoring, and reports on the scores."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
-from typing import ClassVar, Self
+from typing import ClassVar, Literal, Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.errors import require_columns
-from tillscope.functions.columns import ColumnOrName, all_present, as_column
+from tillscope.functions.columns import ColumnOrName, as_column
 from tillscope.functions.dates import month_bucket
 from tillscope.operators.encoding import LabelEncoder, code_column, is_unseen
 from tillscope.operators.evaluation import THRESHOLD
@@ -19,7 +20,14 @@ from tillscope.operators.filters import drop_missing
 from tillscope.operators.linear import LinearModel, fit_logistic
 from tillscope.operators.profiling import stack_columns
 from tillscope.operators.ranking import top_n
-from tillscope.sources.models import Parameters, StoredModel, TableReader
+from tillscope.operators.trees import BoostedTrees, fit_boosted_trees
+from tillscope.sources.models import Parameters, StoredModel
+from tillscope.sources.outputs import Outputs
+
+Algorithm = Literal["logistic", "boosted_trees"]
+
+LEARNERS = {"logistic": fit_logistic, "boosted_trees": fit_boosted_trees}
+CLASSIFIERS = {classifier.kind: classifier for classifier in (LinearModel, BoostedTrees)}
 
 
 @dataclass(frozen=True)
@@ -28,7 +36,7 @@ class ChurnModel(StoredModel):
 
     kind: ClassVar[str] = "churn"
     features: tuple[str, ...]
-    classifier: LinearModel
+    classifier: LinearModel | BoostedTrees
     encoder: LabelEncoder = field(default_factory=LabelEncoder)
 
     @property
@@ -42,7 +50,7 @@ class ChurnModel(StoredModel):
 
     def can_score(self) -> Column:
         """For encoded rows: whether every feature is present and, if text, known."""
-        return all_present(self.classifier.scaler.features)
+        return self.classifier.scaler.is_complete()
 
     def problems(self, encoded: DataFrame) -> Column:
         """An array of the (`feature`, `problem`, `bad_value`) that keep a row from being scored.
@@ -79,8 +87,8 @@ class ChurnModel(StoredModel):
             means = dict(zip(self.classifier.scaler.features, self.classifier.scaler.means))
             codes = map(code_column, self.text_features)
             encoded = encoded.withColumns({c: F.coalesce(c, F.lit(means[c])) for c in codes})
-        scorable = encoded.where(self.can_score())
-        return with_prediction(scorable, self.classifier.probability(), threshold).drop(
+        scored = self.classifier.with_probability(encoded.where(self.can_score()))
+        return with_prediction(scored, threshold).drop(
             *map(code_column, self.text_features), *map(text_column, self.features)
         )
 
@@ -97,19 +105,20 @@ class ChurnModel(StoredModel):
     def parameters(self) -> Parameters:
         return {
             "features": self.features,
-            "classifier": self.classifier.parameters(),
+            "classifier": {"kind": self.classifier.kind, **self.classifier.parameters()},
             "encoder": self.encoder.parameters(),
         }
 
-    def tables(self) -> dict[str, DataFrame]:
-        return self.encoder.tables()
+    def write_parts(self, edition: Outputs) -> None:
+        self.classifier.write_parts(edition)
+        self.encoder.write_parts(edition)
 
     @classmethod
-    def restore(cls, stored: Parameters, read_table: TableReader) -> Self:
+    def restore(cls, stored: Parameters, edition: Outputs) -> Self:
         return cls(
             tuple(stored["features"]),
-            LinearModel.restore(stored["classifier"], read_table),
-            LabelEncoder.restore(stored["encoder"], read_table),
+            CLASSIFIERS[stored["classifier"]["kind"]].restore(stored["classifier"], edition),
+            LabelEncoder.restore(stored["encoder"], edition),
         )
 
 
@@ -118,10 +127,10 @@ def text_column(feature: str) -> str:
     return f"{feature}_text"
 
 
-def with_prediction(df: DataFrame, probability: Column, threshold: float = THRESHOLD) -> DataFrame:
-    """Add the probability, and flag it as 1 and 'Yes' if it is strictly above the threshold."""
+def with_prediction(df: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Flag a `probability` as 1 and 'Yes' if it is strictly above the threshold."""
     likely = F.col("probability") > threshold
-    return df.withColumn("probability", probability).withColumns(
+    return df.withColumns(
         {
             "prediction": likely.cast("int"),
             "prediction_text": F.when(likely, "Yes").when(~likely, "No"),
@@ -137,19 +146,29 @@ def fit_encoder(training: DataFrame, features: Sequence[str]) -> tuple[LabelEnco
 
 
 def train_churn_model(
-    training: DataFrame, features: Sequence[str], label: str = "churn"
+    training: DataFrame,
+    features: Sequence[str],
+    algorithm: Algorithm = "logistic",
+    label: str = "churn",
 ) -> ChurnModel:
-    """Fit encoder, scaler and classifier on the rows that have the label and every feature."""
+    """Fit encoder, scaler and classifier on the rows that have the label and every feature.
+
+    If only one label occurs, or none, the model gives everyone the smoothed base rate.
+    """
     complete = drop_missing(training, [*features, label])
     encoder, inputs = fit_encoder(complete, features)
-    classifier = fit_logistic(encoder.transform(complete), inputs, label)
+    churned, stayed = complete.agg(*(F.count_if(F.col(label) == y) for y in (1, 0))).collect()[0]
+    if churned and stayed:
+        classifier = LEARNERS[algorithm](encoder.transform(complete), inputs, label)
+    else:
+        classifier = LinearModel.constant(inputs, math.log((churned + 1) / (stayed + 1)))
     return ChurnModel(tuple(features), classifier, encoder)
 
 
 def feature_importance(spark: SparkSession, model: ChurnModel) -> DataFrame:
-    """Rank a trained model's features by the size of their `weight` per standard deviation.
+    """Rank a trained model's features by `importance`, the size of their `weight` as a share.
 
-    `importance` is that size as a share of all; the sign of the weight gives the direction.
+    A logistic weight is per standard deviation, and its sign gives the direction of the effect.
     """
     weights = dict(zip(model.features, model.classifier.weights))
     whole = sum(map(abs, weights.values())) or 1.0
@@ -179,8 +198,9 @@ def score_scenarios(
     )
     checks = (F.col(name).between(low, high) for name, (low, high) in ranges.items())
     in_range = F.coalesce(reduce(and_, checks, F.lit(True)), F.lit(False))
-    checked = model.encode(filled).withColumn("in_range", in_range)
-    return with_prediction(checked, F.when(F.col("in_range"), model.classifier.probability()))
+    scored = model.classifier.with_probability(model.encode(filled))
+    checked = {"in_range": in_range, "probability": F.when(in_range, F.col("probability"))}
+    return with_prediction(scored.withColumns(checked))
 
 
 def churn_counts() -> list[Column]:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tillscope.operators.joins import lookup
 from tillscope.operators.profiling import distinct_values
 from tillscope.operators.ranking import with_position
-from tillscope.sources.models import Parameters, StoredModel, TableReader
+from tillscope.sources.models import Parameters, StoredModel
+from tillscope.sources.outputs import Outputs
 from tillscope.sources.workspace import staged
 
 MAX_LISTED_VALUES = 100
@@ -43,9 +44,13 @@ class LabelEncoder(StoredModel):
             codes = {name: sorted(v for of, v in listed if of == name) for name in features}
         return cls(tuple(features), codes)
 
+    @property
+    def in_table(self) -> bool:
+        return isinstance(self.codes, DataFrame)
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Add FEATURE_code for every feature; null for a null or unseen value."""
-        if not isinstance(self.codes, DataFrame):
+        if not self.in_table:
             return df.withColumns({code_column(name): self._listed(name) for name in self.features})
         for name in self.features:
             codes = self.codes.where(F.col("feature") == name).select(
@@ -59,14 +64,15 @@ class LabelEncoder(StoredModel):
         return reduce(or_, map(is_unseen, self.features), F.lit(False))
 
     def parameters(self) -> Parameters:
-        return {"features": self.features, "values": None if self.tables() else self.codes}
+        return {"features": self.features, "values": None if self.in_table else self.codes}
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {"codes": self.codes} if isinstance(self.codes, DataFrame) else {}
+    def write_parts(self, edition: Outputs) -> None:
+        if self.in_table:
+            edition.write("codes", self.codes)
 
     @classmethod
-    def restore(cls, stored: Parameters, read_table: TableReader) -> Self:
-        codes = read_table("codes") if stored["values"] is None else stored["values"]
+    def restore(cls, stored: Parameters, edition: Outputs) -> Self:
+        codes = edition.read("codes") if stored["values"] is None else stored["values"]
         return cls(tuple(stored["features"]), codes)
 
     def _listed(self, name: str) -> Column:

@@ -41,7 +41,13 @@ class Clustering:
 
 
 def fit_kmeans(
-    df: DataFrame, key: str, scaler: Scaler, ks: Sequence[int], starts: int = 10, seed: int = 42
+    df: DataFrame,
+    key: str,
+    scaler: Scaler,
+    ks: Sequence[int],
+    starts: int = 10,
+    seed: int = 42,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> dict[int, Clustering]:
     """The best of several starts for each k. Fewer distinct points than k give fewer centres.
 
@@ -60,7 +66,8 @@ def fit_kmeans(
         for (k, _), fit in zip(tried, costed):
             if k not in best or fit.cost < best[k].cost:
                 best[k] = fit
-        return dict(zip(best, _iterate(points, scaler, list(best.values()), SETTLED_SHARE)))
+        settled = _iterate(points, scaler, list(best.values()), SETTLED_SHARE, max_iterations)
+    return dict(zip(best, settled))
 
 
 def refine_kmeans(
@@ -221,18 +228,23 @@ class _SeedPoints:
 def _seed_points(
     rows: DataFrame, scaler: Scaler, k: int, random: np.random.Generator
 ) -> _SeedPoints:
-    """Draw seed points evenly, then again favouring rows far from what the first draw found.
+    """Draw seed points evenly, then again by how much each row can matter to a clustering.
 
     Spend is long-tailed: a few customers can deserve a cluster of their own, and an even draw
-    would miss them.
+    would miss them. The first draw only gives rough anchors. The second favours the rows that are
+    far from every anchor, and those that share their anchor with few others (Bachem, Lucic and
+    Krause, 2017).
     """
     even = _priority_sample(rows, scaler, F.lit(1.0))
     if len(even.weights) < SEED_POINTS:
         return even
     anchors = even.spread(k, random)
-    typical_gap = max(even.mean_gap(anchors), 1e-30)
-    remoteness = F.array_min(squared_distances(scaler, anchors)) / typical_gap
-    return _priority_sample(rows, scaler, 1 + remoteness)
+    members = np.bincount(even.distances(anchors).argmin(axis=0))
+    gaps = squared_distances(scaler, anchors)
+    nearest = F.array_position(gaps, F.array_min(gaps)).cast("int")
+    rarity = F.element_at(F.lit((members.mean() / members).tolist()), nearest)
+    remoteness = F.array_min(gaps) / max(even.mean_gap(anchors), 1e-30)
+    return _priority_sample(rows, scaler, rarity + remoteness)
 
 
 def _priority_sample(rows: DataFrame, scaler: Scaler, importance: Column) -> _SeedPoints:

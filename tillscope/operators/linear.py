@@ -3,19 +3,18 @@
 An expression needs no vectors and no model object on the executors, and works in streams.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators.scaling import Scaler, weighted_sum
-from tillscope.sources.models import Parameters, StoredModel, TableReader
+from tillscope.sources.models import Parameters, StoredModel
+from tillscope.sources.outputs import Outputs
 
 
 @dataclass(frozen=True)
@@ -37,51 +36,35 @@ class LinearModel(StoredModel):
         return cls(Scaler.identity(features), (0.0,) * len(features), value)
 
     @classmethod
-    def restore(cls, stored: Parameters, read_table: TableReader) -> Self:
-        scaler = Scaler.restore(stored["scaler"], read_table)
+    def restore(cls, stored: Parameters, edition: Outputs) -> Self:
+        scaler = Scaler.restore(stored["scaler"], edition)
         return cls(scaler, tuple(map(float, stored["weights"])), float(stored["intercept"]))
 
     def score(self) -> Column:
         """The weighted sum; null if a feature is."""
         return weighted_sum(self.scaler.z_scores(), self.weights, self.intercept)
 
-    def probability(self) -> Column:
-        """The logistic function of the score."""
-        return 1 / (1 + F.exp(-self.score()))
+    def with_probability(self, df: DataFrame) -> DataFrame:
+        """Add `probability`, the logistic function of the score."""
+        return df.withColumn("probability", 1 / (1 + F.exp(-self.score())))
 
 
 def fit_least_squares(training: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """Ordinary least squares with an intercept, on rows without nulls."""
-    scaler, label_mean = _statistics(training, features, label)
-    if label_mean is None:
+    scaler = Scaler.fit(training, features)
+    if None in scaler.means:
         return LinearModel.constant(features, 0.0)
-    fitted = LinearRegression().fit(_as_vectors(training, scaler, label))
-    return LinearModel(scaler, tuple(map(float, fitted.coefficients)), fitted.intercept)
+    return _fit(LinearRegression(labelCol=label), training, scaler)
 
 
 def fit_logistic(training: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-    """Logistic regression of a 0/1 label, on rows without nulls.
-
-    If only one label occurs, or none, the model gives everyone the smoothed base rate.
-    """
-    scaler, label_mean = _statistics(training, features, label)
-    if label_mean in (None, 0.0, 1.0):
-        log_odds = math.log(training.count() + 1)
-        return LinearModel.constant(features, log_odds if label_mean else -log_odds)
-    fitted = LogisticRegression().fit(_as_vectors(training, scaler, label))
-    return LinearModel(scaler, tuple(map(float, fitted.coefficients)), fitted.intercept)
-
+    """Logistic regression, on rows without nulls among which both labels, 0 and 1, occur."""
+    return _fit(LogisticRegression(labelCol=label), training, Scaler.fit(training, features))
 
-def _statistics(
-    training: DataFrame, features: Sequence[str], label: str
-) -> tuple[Scaler, float | None]:
-    """The features' scaler and the label's mean, from one pass."""
-    both = Scaler.fit(training, [*features, label])
-    return Scaler(tuple(features), both.means[:-1], both.scales[:-1]), both.means[-1]
 
-
-def _as_vectors(training: DataFrame, scaler: Scaler, label: str) -> DataFrame:
-    return training.select(
-        array_to_vector(F.array(*scaler.z_scores())).alias("features"),
-        F.col(label).cast("double").alias("label"),
-    )
+def _fit(
+    learner: LinearRegression | LogisticRegression, training: DataFrame, scaler: Scaler
+) -> LinearModel:
+    label = F.col(learner.getLabelCol()).cast("double")
+    fitted = learner.fit(training.select(scaler.vector().alias("features"), label))
+    return LinearModel(scaler, tuple(map(float, fitted.coefficients)), fitted.intercept)

@@ -6,10 +6,13 @@ from itertools import combinations_with_replacement
 from typing import ClassVar, Self
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.sources.models import Parameters, StoredModel, TableReader
+from tillscope.functions.columns import all_present
+from tillscope.sources.models import Parameters, StoredModel
+from tillscope.sources.outputs import Outputs
 
 
 @dataclass(frozen=True)
@@ -52,7 +55,7 @@ class Scaler(StoredModel):
         return cls(tuple(features), (0.0,) * len(features), (1.0,) * len(features))
 
     @classmethod
-    def restore(cls, stored: Parameters, read_table: TableReader) -> Self:
+    def restore(cls, stored: Parameters, edition: Outputs) -> Self:
         return cls(tuple(stored["features"]), tuple(stored["means"]), tuple(stored["scales"]))
 
     def z_scores(self) -> list[Column]:
@@ -62,6 +65,14 @@ class Scaler(StoredModel):
             for name, mean, scale in zip(self.features, self.means, self.scales)
         ]
 
+    def is_complete(self) -> Column:
+        """Whether a row has every feature."""
+        return all_present(self.features)
+
+    def vector(self) -> Column:
+        """The z-scores as a vector for MLlib, in which a missing one is 0."""
+        return array_to_vector(F.array(*map(F.zeroifnull, self.z_scores())))
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Add FEATURE_z for every feature."""
         return df.withColumns({f"{name}_z": z for name, z in zip(self.features, self.z_scores())})

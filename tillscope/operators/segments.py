@@ -9,12 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.functions.columns import all_present
 from tillscope.functions.money import total
 from tillscope.operators.kmeans import MAX_ITERATIONS, fit_kmeans, refine_kmeans, squared_distances
 from tillscope.operators.ranking import with_share
 from tillscope.operators.scaling import Scaler
-from tillscope.sources.models import Parameters, StoredModel, TableReader
+from tillscope.sources.models import Parameters, StoredModel
+from tillscope.sources.outputs import Outputs
 
 ELBOW_KS = range(2, 10)
 NO_SEGMENT = -1
@@ -38,7 +38,7 @@ class SegmentModel(StoredModel):
         numbered = F.arrays_zip(
             distances.alias("distance"), F.lit(list(range(len(self.centres)))).alias("number")
         )
-        return F.when(all_present(self.scaler.features), F.array_min(numbered)["number"])
+        return F.when(self.scaler.is_complete(), F.array_min(numbered)["number"])
 
     def assign(self, df: DataFrame, name: str = "segment") -> DataFrame:
         """Add each row's segment. A row's segment never depends on the other rows."""
@@ -50,8 +50,8 @@ class SegmentModel(StoredModel):
         return type(self)(self.scaler, _as_tuples(fit.centres))
 
     @classmethod
-    def restore(cls, stored: Parameters, read_table: TableReader) -> Self:
-        return cls(Scaler.restore(stored["scaler"], read_table), _as_tuples(stored["centres"]))
+    def restore(cls, stored: Parameters, edition: Outputs) -> Self:
+        return cls(Scaler.restore(stored["scaler"], edition), _as_tuples(stored["centres"]))
 
 
 @dataclass(frozen=True)
@@ -88,9 +88,10 @@ def fit_segments(
     rank_by: str,
     starts: int = 10,
     seed: int = 42,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> SegmentFits:
     """K-means for each k, with segments numbered from 0 by the rising mean of one feature."""
-    fits = fit_kmeans(df, key, scaler, ks, starts, seed)
+    fits = fit_kmeans(df, key, scaler, ks, starts, seed, max_iterations)
     models = {}
     for k, fit in fits.items():
         order = np.argsort(fit.means[:, scaler.features.index(rank_by)], kind="stable")

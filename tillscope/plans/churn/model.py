@@ -1,16 +1,26 @@
 """The batch churn model: the standard one, training a better one, and checking either."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.commands import job, report
 from tillscope.functions.columns import hash_fraction
-from tillscope.operators.churn import ChurnModel, fit_encoder, train_churn_model
+from tillscope.operators.churn import (
+    LEARNERS,
+    Algorithm,
+    ChurnModel,
+    fit_encoder,
+    train_churn_model,
+)
 from tillscope.operators.evaluation import classification_metrics
 from tillscope.operators.filters import drop_missing
 from tillscope.operators.linear import LinearModel
 from tillscope.operators.scaling import Scaler
+from tillscope.parallel import concurrently
 from tillscope.plans.churn.features import MODEL_FEATURES, labelled, read_snapshots
+from tillscope.sources.delimited import union_batches
 from tillscope.sources.models import model_folder
 from tillscope.sources.outputs import publish
 
@@ -41,6 +51,7 @@ def churn_model_training(
     input_dir: str,
     output_dir: str | None = None,
     model_dir: str | None = None,
+    algorithm: Algorithm = "logistic",
     test_share: float = 0.2,
     seed: int = 42,
 ) -> DataFrame:
@@ -50,9 +61,8 @@ def churn_model_training(
     complete labelled row with its fold and score. The model is saved in the model folder, by
     default `model` inside the output folder.
     """
-    is_test = hash_fraction("account_id", seed) <= test_share
-    examples = drop_missing(read_snapshots(spark, input_dir), ["churn", *MODEL_FEATURES])
-    fitted = train_churn_model(examples.where(~is_test), MODEL_FEATURES)
+    examples, is_test = _examples(spark, input_dir, test_share, seed)
+    fitted = train_churn_model(examples.where(~is_test), MODEL_FEATURES, algorithm)
     model = fitted.save(spark, model_folder(model_dir, output_dir))
     scored = model.score(examples, unseen_as_average=True)
     with publish(spark, output_dir) as outputs:
@@ -61,6 +71,22 @@ def churn_model_training(
     return scored.select("row_id", "account_id", "churn", fold, "probability", "prediction")
 
 
+@report
+def churn_model_comparison(
+    spark: SparkSession, input_dir: str, test_share: float = 0.2, seed: int = 42
+) -> DataFrame:
+    """Each kind of churn model trained and tested on the same accounts, to choose between them."""
+    examples, is_test = _examples(spark, input_dir, test_share, seed)
+
+    def trial(algorithm: Algorithm) -> DataFrame:
+        model = train_churn_model(examples.where(~is_test), MODEL_FEATURES, algorithm)
+        scored = model.score(examples.where(is_test), unseen_as_average=True)
+        metrics = classification_metrics(scored, "churn")
+        return metrics.select(F.lit(algorithm).alias("algorithm"), "*")
+
+    return union_batches(*concurrently(spark, (partial(trial, name) for name in LEARNERS)))
+
+
 @report
 def churn_model_evaluation(
     spark: SparkSession, input_dir: str, model_dir: str | None = None
@@ -69,3 +95,11 @@ def churn_model_evaluation(
     model = load_batch_model(spark, input_dir, model_dir)
     scored = model.score(labelled(read_snapshots(spark, input_dir)))
     return classification_metrics(scored, "churn").drop("brier_score")
+
+
+def _examples(
+    spark: SparkSession, input_dir: str, test_share: float, seed: int
+) -> tuple[DataFrame, Column]:
+    """The complete labelled snapshots, and whether a snapshot's account is held out."""
+    examples = drop_missing(read_snapshots(spark, input_dir), ["churn", *MODEL_FEATURES])
+    return examples, hash_fraction("account_id", seed) <= test_share

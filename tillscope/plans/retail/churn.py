@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillscope.commands import job, report
 from tillscope.operators import churn, cohorts, customers
-from tillscope.operators.churn import ChurnModel
+from tillscope.operators.churn import Algorithm, ChurnModel
 from tillscope.operators.customers import CHURN_DAYS
 from tillscope.operators.evaluation import classification_metrics
 from tillscope.operators.linear import LinearModel
@@ -89,6 +89,7 @@ def retail_churn_training(
     input_dir: str,
     output_dir: str | None = None,
     model_dir: str | None = None,
+    algorithm: Algorithm = "logistic",
     horizon_days: int = CHURN_DAYS,
 ) -> DataFrame:
     """Train and save the what-if churn model, and test it on the period after its training data.
@@ -101,7 +102,7 @@ def retail_churn_training(
         _examples(spark, input_dir, [2 * horizon_days, horizon_days], horizon_days)
     )
     is_test = F.col("days_back") == horizon_days
-    fitted = churn.train_churn_model(examples.where(~is_test), FEATURES)
+    fitted = churn.train_churn_model(examples.where(~is_test), FEATURES, algorithm)
     test = fitted.save(spark, model_folder(model_dir, output_dir)).score(examples.where(is_test))
     with publish(spark, output_dir) as outputs:
         outputs.write("test_metrics", classification_metrics(test, "churn"))
@@ -110,11 +111,14 @@ def retail_churn_training(
 
 @report
 def churn_feature_importance(
-    spark: SparkSession, input_dir: str, horizon_days: int = CHURN_DAYS
+    spark: SparkSession,
+    input_dir: str,
+    algorithm: Algorithm = "logistic",
+    horizon_days: int = CHURN_DAYS,
 ) -> DataFrame:
     """Recency, frequency, monetary and tenure ranked by their weight in the retail churn model."""
     training = checkpointed(_examples(spark, input_dir, [2 * horizon_days], horizon_days))
-    return churn.feature_importance(spark, churn.train_churn_model(training, FEATURES))
+    return churn.feature_importance(spark, churn.train_churn_model(training, FEATURES, algorithm))
 
 
 @report

@@ -55,9 +55,9 @@ def value_segmentation_job(
 ) -> DataFrame:
     """Put each shop customer in a segment of a stored model, and write the report on the segments.
 
-    Without a model folder the standard segments are used.
+    Without a model folder, the standard segments are stored and loaded.
     """
-    model = _model(spark, model_dir)
+    model = SegmentModel.load(spark, model_dir) if model_dir else STANDARD_SEGMENTS.save(spark)
     customers = checkpointed(model.assign(_read_features(spark, input_dir)))
     with publish(spark, output_dir) as outputs:
         written = outputs.write_all(
@@ -169,7 +169,7 @@ def standardized_value(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _model(spark: SparkSession, model_dir: str | None) -> SegmentModel:
-    return SegmentModel.load(spark, model_dir) if model_dir else STANDARD_SEGMENTS.save(spark)
+    return SegmentModel.load(spark, model_dir) if model_dir else STANDARD_SEGMENTS
 
 
 def _features(value: DataFrame) -> DataFrame:

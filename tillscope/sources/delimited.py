@@ -43,6 +43,7 @@ class Dialect:
             "sep": self.separator,
             "encoding": self.encoding,
             "escape": '"',
+            "charToEscapeQuoteEscaping": '"',
             "nullValue": self.null_token,
             "multiLine": self.multiline,
             "ignoreLeadingWhiteSpace": False,

@@ -1,4 +1,4 @@
-"""Stored models: a readable `model.json`, and beside it any tables that the model needs.
+"""Stored models: a readable `model.json`, and beside it any larger parts of the model.
 
 Saving publishes a new edition of the model's folder. Loading takes the latest one; to pin a model,
 load the folder of its edition.
@@ -6,23 +6,20 @@ load the folder of its edition.
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from dataclasses import asdict
-from functools import partial
 from typing import Any, ClassVar, Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tillscope.errors import ModelError
 from tillscope.sources import editions, files
-from tillscope.sources.outputs import publish, read_output
+from tillscope.sources.outputs import Outputs, publish
 
 MODEL_FILE = "model.json"
 
 Parameters = dict[str, Any]
-TableReader = Callable[[str], DataFrame]
 
 
 class StoredModel(ABC):
@@ -34,14 +31,13 @@ class StoredModel(ABC):
         """What goes into the model file."""
         return asdict(self)
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The parts that may be too large for the model file."""
-        return {}
+    def write_parts(self, edition: Outputs) -> None:
+        """Write whatever does not fit into the model file beside it."""
 
     @classmethod
     @abstractmethod
-    def restore(cls, stored: Parameters, read_table: TableReader) -> Self:
-        """The model that has these parameters and tables."""
+    def restore(cls, stored: Parameters, edition: Outputs) -> Self:
+        """The model that has these parameters, and its other parts in this edition."""
 
     def save(self, spark: SparkSession, folder: str | None = None) -> Self:
         """Store the model, by default in a scratch folder, and return it as loaded from there.
@@ -50,7 +46,7 @@ class StoredModel(ABC):
         """
         content = {"kind": self.kind, "parameters": self.parameters()}
         with publish(spark, folder) as outputs:
-            outputs.write_all(**self.tables())
+            self.write_parts(outputs)
             path = files.child(outputs.folder, MODEL_FILE)
             files.write_text(spark, path, json.dumps(content, indent=2, allow_nan=False))
             return self.load(spark, outputs.folder)
@@ -66,7 +62,7 @@ class StoredModel(ABC):
             stored = json.loads(files.read_text(spark, path))
             if stored["kind"] != cls.kind:
                 raise ModelError(f"{folder} holds a {stored['kind']} model, not a {cls.kind} model")
-            return cls.restore(stored["parameters"], partial(read_output, spark, edition))
+            return cls.restore(stored["parameters"], Outputs(spark, edition))
         except (KeyError, TypeError, ValueError, AnalysisException, Py4JJavaError) as error:
             message = f"The {cls.kind} model in {folder} cannot be read: {error!r}"
             raise ModelError(message) from error

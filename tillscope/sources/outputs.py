@@ -42,6 +42,10 @@ class Outputs:
         writes = (partial(self.write, name, result) for name, result in results.items())
         return dict(zip(results, concurrently(self.spark, writes)))
 
+    def read(self, name: str) -> DataFrame:
+        """A table that this run has written."""
+        return self.spark.read.parquet(parquet_path(self.folder, name))
+
 
 @contextmanager
 def publish(spark: SparkSession, folder: str | None) -> Iterator[Outputs]:

@@ -1,13 +1,13 @@
 """Streams over account snapshots."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.commands import stream
 from tillscope.plans.churn.scenarios import as_scenarios
 from tillscope.plans.retail.churn import load_what_if_model
 from tillscope.sources.catalog import CHURN_FEATURES
-from tillscope.sources.state import KeyedTable
+from tillscope.sources.state import KeyedTable, StateFolder
 from tillscope.streaming.runner import CATCH_UP, Stream, StreamSettings
 
 ACCOUNT_SCORES = KeyedTable("account_scores", keys=("account_id",))
@@ -27,7 +27,7 @@ def stream_churn_scoring(
     cannot be scored go to a quarantine with the reason.
     """
     model = load_what_if_model(spark, model_dir)
-    job = Stream(spark, output_dir, settings, view=lambda state: state.read(ACCOUNT_SCORES))
+    job = Stream(spark, output_dir, settings, view=current_scores)
     snapshots = as_scenarios(job.read(input_dir, CHURN_FEATURES))
     job.append(model.rejected(snapshots), "quarantine")
     latest = (
@@ -42,3 +42,8 @@ def stream_churn_scoring(
     )
     job.upsert(latest, ACCOUNT_SCORES)
     return job
+
+
+def current_scores(state: StateFolder) -> DataFrame:
+    """The stored latest score of each account."""
+    return state.read(ACCOUNT_SCORES)

@@ -35,7 +35,7 @@ def stream_menu_hourly_sales(
     A join of the two streams would have to keep every line for ever. Here an order is one stored
     row, which holds its hour once that is known and the sums of the lines so far.
     """
-    job = Stream(spark, output_dir, settings, view=lambda state: state.read(HOURLY_SALES))
+    job = Stream(spark, output_dir, settings, view=current_hourly_sales)
     pizzas = read_table(spark, dimension_dir or input_dir, PIZZAS)
     hour_start = at_hour("order_date", "order_hour").alias("hour_start")
     orders = with_times(job.read(input_dir, PIZZA_ORDERS)).select("order_id", hour_start)
@@ -48,6 +48,11 @@ def stream_menu_hourly_sales(
     return job
 
 
+def current_hourly_sales(state: StateFolder) -> DataFrame:
+    """The stored orders, units and revenue per clock hour."""
+    return state.read(HOURLY_SALES)
+
+
 def _match_orders(state: StateFolder, events: DataFrame, upsert: Upsert) -> None:
     by_order = events.groupBy("order_id").agg(
         F.max("hour_start").alias("hour_start"),

@@ -29,7 +29,7 @@ def stream_retail_intake(
     spark: SparkSession, input_dir: str, output_dir: str, settings: StreamSettings = CATCH_UP
 ) -> Stream:
     """Validate arriving retail lines, store clean and rejected ones apart and keep daily totals."""
-    job = Stream(spark, output_dir, settings, view=lambda state: state.read(DAILY_TOTALS))
+    job = Stream(spark, output_dir, settings, view=current_daily_totals)
     lines = validate(job.read(input_dir, RETAIL_LINES))
     is_clean = F.col("status") == "ok"
     job.append(lines.where(is_clean).drop("status"), "clean_lines")
@@ -50,7 +50,7 @@ def stream_monthly_active_customers(
     spark: SparkSession, input_dir: str, output_dir: str, settings: StreamSettings = CATCH_UP
 ) -> Stream:
     """Keep the exact number of distinct retail customers per month and country."""
-    job = Stream(spark, output_dir, settings, view=lambda state: state.read(ACTIVE_COUNTS))
+    job = Stream(spark, output_dir, settings, view=current_active_customers)
     lines = drop_missing(job.read(input_dir, RETAIL_LINES), ["customer_id", "country"])
     month = month_bucket("invoice_date").alias("invoice_month")
     newcomers = first_sightings(lines.select(month, "country", "customer_id"))
@@ -97,6 +97,16 @@ def stream_cohort_retention(
     return job
 
 
+def current_daily_totals(state: StateFolder) -> DataFrame:
+    """The stored lines, late lines and amount per day and status."""
+    return state.read(DAILY_TOTALS)
+
+
+def current_active_customers(state: StateFolder) -> DataFrame:
+    """The stored customer counts per month and country."""
+    return state.read(ACTIVE_COUNTS)
+
+
 def current_rfm(state: StateFolder) -> DataFrame:
     """The stored customers with their recency and churn flag.
 
