@@ -34,6 +34,21 @@ def test_salting_evens_out_the_tasks(as_if_large, facts, dimension):
     assert largest_share(joins.lookup(facts, dimension, "key", "left")) < 1 / 6
 
 
+def test_a_rerun_sends_every_fact_to_the_same_task(as_if_large, facts, dimension):
+    joined = joins.lookup(facts, dimension, "key", "left")
+    first, again = (rows(joined.select("key", F.spark_partition_id())) for _ in range(2))
+    assert first == again
+
+
+def test_keys_of_different_widths_meet(as_if_large, facts, dimension):
+    narrow = facts.select(F.col("key").cast("int"))
+    assert joins.lookup(narrow, dimension, "key").count() == facts.join(dimension, "key").count()
+
+
+def test_only_keys_with_a_large_share_are_busy(facts):
+    assert joins.busy_keys(facts, "key", most=20) == [7]
+
+
 def test_only_a_dimension_of_checked_size_is_broadcast(spark, facts, dimension):
     assert "BroadcastHashJoin" in physical_plan(joins.lookup(facts, dimension, "key"))
     huge = spark.range(10**12).withColumnRenamed("id", "key")

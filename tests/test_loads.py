@@ -61,7 +61,7 @@ def test_sales_batches_are_loaded_with_repeats_and_a_rerun_adds_nothing(
     columns = ("sales_order_number", "order_date", "total_product_cost", "first_name", "last_name")
     assert rows(loaded, *columns) == [known, known, ("SO3", datetime(2024, 3, 11), 1, None, None)]
 
-    quarantine = rows(outputs.read("internet_sales_quarantine"))
+    quarantine = rows(outputs.read("internet_sales_quarantine"), "file", "raw_text")
     assert [(file.rsplit("/", 1)[1], text) for file, text in quarantine] == [
         ("first.tsv", UNDATED_SALE.strip()),
         ("second.tsv", UNDATED_SALE.strip()),

@@ -9,8 +9,8 @@ from tests.helpers import rows
 from tillscope.errors import ModelError
 from tillscope.functions.columns import hash_fraction
 from tillscope.operators.customers import RFM_FEATURES, VALUE_FEATURES
-from tillscope.operators.kmeans import SEED_POINTS
 from tillscope.operators.scaling import Scaler
+from tillscope.operators.seeding import SEED_POINTS
 from tillscope.operators.segments import (
     ELBOW_KS,
     SegmentFits,

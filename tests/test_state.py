@@ -78,6 +78,14 @@ def test_a_reader_keeps_its_edition_while_batches_arrive(state, frame):
     assert rows(edition, "units") == [(1,)]
 
 
+def test_a_gap_in_the_changes_is_an_error_and_not_a_smaller_total(state, frame):
+    batch = frame([("a", 1, 0, 0, "x")], SCHEMA)
+    for batch_id, changes in enumerate([{totals(): batch}, {}]):
+        upsert(state, batch_id, changes)
+    with pytest.raises(InputError, match="batch1.* is missing"):
+        state.read(totals())
+
+
 def test_before_any_batch(state, frame):
     assert state.versions(totals(), frame([("a", 1, 0, 0, "x")], SCHEMA), ["key"]).count() == 0
     with pytest.raises(InputError, match="No batch has been applied"):

@@ -70,6 +70,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     name, master, conf = (options.pop(key) for key in ("command", "master", "conf"))
     settings = {key: value for key, _, value in (entry.partition("=") for entry in conf)}
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tillscope").setLevel(logging.INFO)
     try:
         run(build_session(f"tillscope {name}", master, settings), name, options)
     except (TillscopeError, ValueError) as error:

@@ -1,0 +1,40 @@
+"""Squared Euclidean distances to centres, after dividing each feature by its scale.
+
+Centres are in feature units. The column and the NumPy version do the same arithmetic in the same
+order, so a row is assigned the same way while a model is fitted and when it is applied.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillscope.operators.scaling import Scaler
+
+
+def coordinates(scaler: Scaler) -> list[Column]:
+    """The unscaled features as doubles."""
+    return [F.col(name).cast("double") for name in scaler.features]
+
+
+def row_distances(scaler: Scaler, centres: Sequence[Sequence[float]]) -> Column:
+    """An array with a row's distance to each centre."""
+    values = coordinates(scaler)
+
+    def distance(centre: Sequence[float]) -> Column:
+        steps = [(v - float(c)) / s for v, c, s in zip(values, centre, scaler.scales, strict=True)]
+        return sum((step * step for step in steps[1:]), steps[0] * steps[0])
+
+    return F.array(*map(distance, centres))
+
+
+def point_distances(points: np.ndarray, centres: np.ndarray, scales: Sequence[float]) -> np.ndarray:
+    """A matrix of centres by points, for points stored as one row per feature."""
+    distances = np.zeros((len(centres), points.shape[1]))
+    step = np.empty_like(distances)
+    for values, centre, scale in zip(points, centres.T, scales):
+        np.subtract(values, centre[:, None], out=step)
+        step /= scale
+        distances += np.square(step, out=step)
+    return distances

@@ -5,11 +5,11 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.sources.workspace import staged
+from tillscope.sources.workspace import checkpointed, staged
 
 How = Literal["inner", "left", "left_semi"]
 
-MAX_SALTED_KEYS = 2000
+MAX_SALTED_KEYS = 10_000
 KEY_SAMPLE_FRACTION = 0.02
 
 
@@ -39,7 +39,7 @@ def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: How = "in
     task's number, since hashing it would put several salts in one task and none in another.
     """
     tasks = facts.sparkSession._jconf.numShufflePartitions()
-    is_busy = F.col(key).isin(busiest_keys(facts, key, min(tasks, MAX_SALTED_KEYS)))
+    is_busy = F.col(key).isin(busy_keys(facts, key, min(4 * tasks, MAX_SALTED_KEYS)))
     # Both sides must hash the key as the same type; a union finds the type that holds both.
     key_type = facts.select(key).union(dimension.select(key)).schema[key].dataType
     home = F.pmod(F.hash(F.col(key).cast(key_type)), F.lit(tasks))
@@ -50,14 +50,15 @@ def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: How = "in
     return spread.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def busiest_keys(facts: DataFrame, key: str, count: int) -> list[object]:
-    """The most frequent keys; any other holds less than about 1/count of the rows.
+def busy_keys(facts: DataFrame, key: str, most: int) -> list[object]:
+    """The keys with at least 1/most of the rows, of which there cannot be more than `most`.
 
     They are judged from a sample, which decides how a join is balanced and never what it returns.
     """
     keys = facts.select(key).where(F.col(key).isNotNull()).sample(KEY_SAMPLE_FRACTION, seed=0)
-    busiest = keys.groupBy(key).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"))
-    return [row[key] for row in busiest.take(count)]
+    counts = checkpointed(keys.groupBy(key).agg(F.count("*").alias("_rows")))
+    busy = counts.where(F.col("_rows") * most >= counts.agg(F.sum("_rows")).scalar())
+    return [row[key] for row in busy.collect()]
 
 
 def with_summary(df: DataFrame, summary: DataFrame, by: str | None = None) -> DataFrame:

@@ -3,8 +3,7 @@
 MLlib's estimator fits one start of one k at a time and cannot continue from stored centres. Ten
 starts, or an elbow search, would cost hundreds of passes with it. Here each pass is one Spark job
 in which the tasks reduce their rows to a few sums per centre, for all candidates at once.
-
-Centres are in feature units; distances are Euclidean after dividing by the scaler's scales.
+Rows that lack a feature take no part.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,15 +13,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tillscope.functions.columns import hash_fraction
+from tillscope.operators.distances import coordinates, point_distances
 from tillscope.operators.scaling import Scaler
+from tillscope.operators.seeding import DRAW, draw_seed_points
 from tillscope.sources.workspace import cached
 
 MAX_ITERATIONS = 300
 SETTLED_SHARE = 0.002
-SEED_POINTS = 4096
+
+# The centres to assign rows to, and those of the iteration before, if there was one.
+_Step = tuple[np.ndarray, np.ndarray | None]
+_FIGURES = ("rows", "moved", "cost")
 
 
 @dataclass(frozen=True)
@@ -56,11 +59,9 @@ def fit_kmeans(
     """
     if min(ks) < 1 or starts < 1:
         raise ValueError("k and starts must be at least 1")
-    random = np.random.default_rng(seed)
-    with cached(df.select(*_coordinates(scaler), hash_fraction(key, seed).alias("_draw"))) as rows:
-        sample = _seed_points(rows, scaler, max(ks), random)
-        tried = list(sample.starts(sorted(ks), starts, random))
-        points = rows.drop("_draw")
+    with cached(_points(df, scaler, hash_fraction(key, seed).alias(DRAW))) as rows:
+        tried = list(draw_seed_points(rows, scaler, max(ks), seed).starts(ks, starts))
+        points = rows.drop(DRAW)
         costed = _assign(points, scaler, [(centres, None) for _, centres in tried])
         best: dict[int, Clustering] = {}
         for (k, _), fit in zip(tried, costed):
@@ -74,24 +75,13 @@ def refine_kmeans(
     df: DataFrame, scaler: Scaler, centres: np.ndarray, max_iterations: int = MAX_ITERATIONS
 ) -> Clustering:
     """Iterate from given centres, which keep their numbers, until no row changes group."""
-    with cached(df.select(*_coordinates(scaler))) as points:
+    with cached(_points(df, scaler)) as points:
         first = _assign(points, scaler, [(centres, None)])
         return _iterate(points, scaler, first, 0.0, max_iterations)[0]
 
 
-def squared_distances(scaler: Scaler, centres: Sequence[Sequence[float]]) -> Column:
-    """An array with a row's squared distance to each centre."""
-    values = _coordinates(scaler)
-
-    def distance(centre: Sequence[float]) -> Column:
-        steps = [(v - float(c)) / s for v, c, s in zip(values, centre, scaler.scales, strict=True)]
-        return sum((step * step for step in steps[1:]), steps[0] * steps[0])
-
-    return F.array(*map(distance, centres))
-
-
-def _coordinates(scaler: Scaler) -> list[Column]:
-    return [F.col(name).cast("double") for name in scaler.features]
+def _points(df: DataFrame, scaler: Scaler, *others: Column) -> DataFrame:
+    return df.where(scaler.is_complete()).select(*coordinates(scaler), *others)
 
 
 def _iterate(
@@ -99,7 +89,7 @@ def _iterate(
     scaler: Scaler,
     fits: list[Clustering],
     settled_share: float,
-    max_iterations: int = MAX_ITERATIONS,
+    max_iterations: int,
 ) -> list[Clustering]:
     """Lloyd's algorithm for several fits, each of which has had its first iteration."""
     for _ in range(max_iterations - 1):
@@ -112,10 +102,6 @@ def _iterate(
     return fits
 
 
-_Step = tuple[np.ndarray, np.ndarray | None]
-_FIGURES = ("rows", "moved", "cost")
-
-
 def _assign(points: DataFrame, scaler: Scaler, steps: list[_Step]) -> list[Clustering]:
     """One pass over all rows, for several pairs of current and previous centres."""
     sums = [*_FIGURES, *(f"sum_{i}" for i in range(len(scaler.features)))]
@@ -143,119 +129,11 @@ def _sum_by_centre(
     for batch in batches:
         points = np.array([column.to_numpy() for column in batch.columns])
         for sums, (centres, previous) in zip(totals, steps):
-            distances = _distances(points, centres, scales)
-            nearest = distances.argmin(axis=0)
-            before = -1 if previous is None else _distances(points, previous, scales).argmin(axis=0)
+            distances = point_distances(points, centres, scales)
+            nearest, before = distances.argmin(axis=0), -1
+            if previous is not None:
+                before = point_distances(points, previous, scales).argmin(axis=0)
             figures = (None, nearest != before, distances.min(axis=0), *points)
             sums += [np.bincount(nearest, values, len(centres)) for values in figures]
     columns = np.hstack(totals)
     yield pa.record_batch([np.arange(columns.shape[1]), *columns], names=["centre", *names])
-
-
-def _distances(points: np.ndarray, centres: np.ndarray, scales: np.ndarray) -> np.ndarray:
-    """Squared distances, centres by points, for points stored as one row per feature."""
-    distances = np.zeros((len(centres), points.shape[1]))
-    step = np.empty_like(distances)
-    for values, centre, scale in zip(points, centres.T, scales):
-        np.subtract(values, centre[:, None], out=step)
-        step /= scale
-        distances += np.square(step, out=step)
-    return distances
-
-
-@dataclass(frozen=True)
-class _SeedPoints:
-    """At most SEED_POINTS weighted points that stand in for the table while starts are chosen."""
-
-    points: np.ndarray
-    weights: np.ndarray
-    scales: np.ndarray
-
-    def starts(
-        self, ks: Sequence[int], count: int, random: np.random.Generator
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """For each k, the different outcomes of `count` starts.
-
-        One more start adds to the best centres of the k before, so that cost falls as k rises.
-        """
-        if not len(self.weights):
-            yield from ((k, np.zeros((1, len(self.scales)))) for k in ks)
-            return
-        smaller = []
-        for k in ks:
-            spreads = (self.spread(k, random, given) for given in [None] * count + smaller)
-            settled = (np.unique(self._settle(centres), axis=0) for centres in spreads)
-            found = {centres.tobytes(): centres for centres in settled}.values()
-            smaller = [min(found, key=self.mean_gap)]
-            yield from ((k, centres) for centres in found)
-
-    def spread(
-        self, k: int, random: np.random.Generator, given: np.ndarray | None = None
-    ) -> np.ndarray:
-        """Greedy k-means++: each centre is the best of a few points drawn by squared distance."""
-
-        def draw(odds: np.ndarray, size: int) -> np.ndarray:
-            return self.points.T[random.choice(len(odds), size, p=odds / odds.sum())]
-
-        centres = draw(self.weights, 1) if given is None else given
-        gaps = self.distances(centres).min(axis=0)
-        while len(centres) < k and gaps.any():
-            drawn = draw(gaps * self.weights, 4)
-            outcomes = np.minimum(gaps, self.distances(drawn))
-            best = (outcomes * self.weights).sum(axis=1).argmin()
-            centres, gaps = np.vstack([centres, drawn[best]]), outcomes[best]
-        return centres
-
-    def distances(self, centres: np.ndarray) -> np.ndarray:
-        return _distances(self.points, centres, self.scales)
-
-    def mean_gap(self, centres: np.ndarray) -> float:
-        """The mean squared distance to the nearest centre."""
-        return float(np.average(self.distances(centres).min(axis=0), weights=self.weights))
-
-    def _settle(self, centres: np.ndarray) -> np.ndarray:
-        weighted, groups = self.points * self.weights, -1
-        for _ in range(MAX_ITERATIONS):
-            before, groups = groups, self.distances(centres).argmin(axis=0)
-            sizes = np.bincount(groups, self.weights, len(centres))
-            sums = np.array([np.bincount(groups, values, len(centres)) for values in weighted])
-            centres = np.divide(sums, sizes, centres.T.copy(), where=sizes > 0).T
-            if np.mean(groups != before) <= SETTLED_SHARE:
-                break
-        return centres
-
-
-def _seed_points(
-    rows: DataFrame, scaler: Scaler, k: int, random: np.random.Generator
-) -> _SeedPoints:
-    """Draw seed points evenly, then again by how much each row can matter to a clustering.
-
-    Spend is long-tailed: a few customers can deserve a cluster of their own, and an even draw
-    would miss them. The first draw only gives rough anchors. The second favours the rows that are
-    far from every anchor, and those that share their anchor with few others (Bachem, Lucic and
-    Krause, 2017).
-    """
-    even = _priority_sample(rows, scaler, F.lit(1.0))
-    if len(even.weights) < SEED_POINTS:
-        return even
-    anchors = even.spread(k, random)
-    members = np.bincount(even.distances(anchors).argmin(axis=0))
-    gaps = squared_distances(scaler, anchors)
-    nearest = F.array_position(gaps, F.array_min(gaps)).cast("int")
-    rarity = F.element_at(F.lit((members.mean() / members).tolist()), nearest)
-    remoteness = F.array_min(gaps) / max(even.mean_gap(anchors), 1e-30)
-    return _priority_sample(rows, scaler, rarity + remoteness)
-
-
-def _priority_sample(rows: DataFrame, scaler: Scaler, importance: Column) -> _SeedPoints:
-    """Priority sampling (Duffield, Lund and Thorup, 2007): a top list with unbiased weights."""
-    drawn = (
-        rows.withColumn("_importance", importance)
-        .select(*scaler.features, "_importance", F.expr("_importance / _draw AS _priority"))
-        .orderBy(F.desc("_priority"), *scaler.features)
-        .take(SEED_POINTS + 1)
-    )
-    *points, importances, _ = np.reshape(drawn[:SEED_POINTS], (-1, len(scaler.features) + 2)).T
-    threshold = drawn[-1]["_priority"] if len(drawn) > SEED_POINTS else 0.0
-    weights = np.maximum(1.0, threshold / importances)
-    return _SeedPoints(np.array(points), weights, np.array(scaler.scales))

@@ -1,0 +1,128 @@
+"""Starting centres for k-means.
+
+As in MLlib's k-means||, Spark draws a bounded number of weighted points and the starts are chosen
+among those. They are only starts: costs, the choice between them and the final centres come from
+all rows.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillscope.operators.distances import point_distances, row_distances
+from tillscope.operators.scaling import Scaler
+
+SEED_POINTS = 4096
+DRAW = "_draw"
+
+_MAX_ITERATIONS = 100
+_SETTLED_SHARE = 0.002
+
+
+@dataclass(frozen=True)
+class SeedPoints:
+    """At most SEED_POINTS points, one row per feature, and how many rows each stands for."""
+
+    points: np.ndarray
+    weights: np.ndarray
+    scales: Sequence[float]
+    random: np.random.Generator
+
+    def starts(self, ks: Sequence[int], count: int) -> Iterator[tuple[int, np.ndarray]]:
+        """For each k, the different outcomes of `count` starts.
+
+        One more start adds to the best centres of the k before, so that cost falls as k rises.
+        """
+        if not len(self.weights):
+            yield from ((k, np.zeros((1, len(self.scales)))) for k in ks)
+            return
+        smaller = []
+        for k in sorted(ks):
+            spreads = (self.spread(k, given) for given in [None] * count + smaller)
+            settled = (np.unique(self._settle(centres), axis=0) for centres in spreads)
+            found = {centres.tobytes(): centres for centres in settled}.values()
+            smaller = [min(found, key=self.mean_gap)]
+            yield from ((k, centres) for centres in found)
+
+    def spread(self, k: int, given: np.ndarray | None = None) -> np.ndarray:
+        """Greedy k-means++: each centre is the best of a few points drawn by squared distance."""
+        centres = self._draw(self.weights, 1) if given is None else given
+        gaps = self.distances(centres).min(axis=0)
+        while len(centres) < k and gaps.any():
+            drawn = self._draw(gaps * self.weights, 4)
+            outcomes = np.minimum(gaps, self.distances(drawn))
+            best = (outcomes * self.weights).sum(axis=1).argmin()
+            centres, gaps = np.vstack([centres, drawn[best]]), outcomes[best]
+        return centres
+
+    def distances(self, centres: np.ndarray) -> np.ndarray:
+        """The squared distances, centres by points."""
+        return point_distances(self.points, centres, self.scales)
+
+    def mean_gap(self, centres: np.ndarray) -> float:
+        """The mean squared distance to the nearest centre."""
+        return float(np.average(self.distances(centres).min(axis=0), weights=self.weights))
+
+    def _draw(self, odds: np.ndarray, size: int) -> np.ndarray:
+        return self.points.T[self.random.choice(len(odds), size, p=odds / odds.sum())]
+
+    def _settle(self, centres: np.ndarray) -> np.ndarray:
+        weighted, groups = self.points * self.weights, -1
+        for _ in range(_MAX_ITERATIONS):
+            before, groups = groups, self.distances(centres).argmin(axis=0)
+            sizes = np.bincount(groups, self.weights, len(centres))
+            sums = np.array([np.bincount(groups, values, len(centres)) for values in weighted])
+            centres = np.divide(sums, sizes, centres.T.copy(), where=sizes > 0).T
+            if np.mean(groups != before) <= _SETTLED_SHARE:
+                break
+        return centres
+
+
+def draw_seed_points(rows: DataFrame, scaler: Scaler, k: int, seed: int) -> SeedPoints:
+    """Draw seed points evenly, then again by how much each row can matter to a clustering.
+
+    The rows have the features and DRAW, a number spread evenly over (0, 1].
+
+    Spend is long-tailed: a few customers can deserve a cluster of their own, and an even draw
+    would miss them. The first draw only gives rough anchors. The second favours the rows that are
+    far from every anchor, and those that share their anchor with few others (Bachem, Lucic and
+    Krause, 2017).
+    """
+    random, row_count = np.random.default_rng(seed), rows.count()
+    # An even draw has about twice as many rows above this priority as it needs.
+    floor = row_count / (2 * SEED_POINTS)
+    even = SeedPoints(*_priority_sample(rows, scaler, F.lit(1.0), floor), scaler.scales, random)
+    if row_count <= SEED_POINTS:
+        return even
+
+    anchors = even.spread(k)
+    members = np.bincount(even.distances(anchors).argmin(axis=0))
+    rarities = (members.mean() / members).tolist()
+    gaps = row_distances(scaler, anchors)
+    rarity = F.element_at(F.lit(rarities), F.array_position(gaps, F.array_min(gaps)).cast("int"))
+    remoteness = F.array_min(gaps) / max(even.mean_gap(anchors), 1e-30)
+    drawn = _priority_sample(rows, scaler, rarity + remoteness, floor * min(rarities))
+    return SeedPoints(*drawn, scaler.scales, random)
+
+
+def _priority_sample(
+    rows: DataFrame, scaler: Scaler, importance: Column, floor: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Points and unbiased weights by priority sampling (Duffield, Lund and Thorup, 2007).
+
+    Rows below the floor cannot make the top list, so most tasks have few or none to offer.
+    """
+    drawn = (
+        rows.withColumn("_importance", importance)
+        .withColumn("_priority", F.col("_importance") / F.col(DRAW))
+        .where(F.col("_priority") >= floor)
+        .select(*scaler.features, "_importance", "_priority")
+        .orderBy(F.desc("_priority"), *scaler.features)
+        .take(SEED_POINTS + 1)
+    )
+    *points, importances, _ = np.reshape(drawn[:SEED_POINTS], (-1, len(scaler.features) + 2)).T
+    threshold = drawn[-1]["_priority"] if len(drawn) > SEED_POINTS else floor
+    return np.array(points), np.maximum(1.0, threshold / importances)

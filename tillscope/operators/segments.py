@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.money import total
-from tillscope.operators.kmeans import MAX_ITERATIONS, fit_kmeans, refine_kmeans, squared_distances
+from tillscope.operators.distances import row_distances
+from tillscope.operators.kmeans import MAX_ITERATIONS, fit_kmeans, refine_kmeans
 from tillscope.operators.ranking import with_share
 from tillscope.operators.scaling import Scaler
 from tillscope.sources.models import Parameters, StoredModel
@@ -34,7 +35,7 @@ class SegmentModel(StoredModel):
 
     def segment(self) -> Column:
         """The number of the nearest centre, the lower one on a tie; null if a feature is."""
-        distances = squared_distances(self.scaler, self.centres)
+        distances = row_distances(self.scaler, self.centres)
         numbered = F.arrays_zip(
             distances.alias("distance"), F.lit(list(range(len(self.centres)))).alias("number")
         )

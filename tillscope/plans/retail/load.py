@@ -7,10 +7,10 @@ from tillscope.commands import job
 from tillscope.functions.dates import month_bucket
 from tillscope.operators.filters import line_status
 from tillscope.operators.sales import with_amount
+from tillscope.parallel import concurrently
 from tillscope.sources.catalog import RETAIL_LINES
 from tillscope.sources.outputs import publish
 from tillscope.sources.tables import read_export
-from tillscope.sources.workspace import cached
 
 
 def validate(retail: DataFrame) -> DataFrame:
@@ -26,10 +26,13 @@ def retail_lines_load(
 
     Returns the rows of both outputs, which together are the lines of the export.
     """
-    validated = validate(read_export(spark, input_dir, RETAIL_LINES))
+    lines = validate(read_export(spark, input_dir, RETAIL_LINES))
     is_clean = F.col("status") == "ok"
-    with publish(spark, output_dir) as outputs, cached(validated) as lines:
-        by_month = lines.where(is_clean).withColumn("invoice_month", month_bucket("invoice_date"))
-        clean = outputs.write("clean_lines", by_month, partition_by="invoice_month")
-        rejected = outputs.write("quarantine", lines.where(~is_clean))
+    by_month = lines.where(is_clean).withColumn("invoice_month", month_bucket("invoice_date"))
+    with publish(spark, output_dir) as outputs:
+        writes = [
+            lambda: outputs.write("clean_lines", by_month, partition_by="invoice_month"),
+            lambda: outputs.write("quarantine", lines.where(~is_clean)),
+        ]
+        clean, rejected = concurrently(spark, writes)
     return clean.drop("invoice_month").unionByName(rejected)

@@ -9,7 +9,6 @@ from tillscope.sources.catalog import DIM_CUSTOMER, INTERNET_SALES
 from tillscope.sources.delimited import RAW_TEXT
 from tillscope.sources.outputs import publish
 from tillscope.sources.tables import read_export
-from tillscope.sources.workspace import cached
 
 
 @job
@@ -24,13 +23,13 @@ def internet_sales_load(
     """
     customers = read_export(spark, input_dir, DIM_CUSTOMER)
     batches = read_export(spark, input_dir, INTERNET_SALES, keep_unreadable=True)
-    with_file = batches.withColumn("file", F.input_file_name())
     readable = F.col(RAW_TEXT).isNull()
-    # Spark checks only the columns that a query reads; the cache makes both outputs see them all.
-    with publish(spark, output_dir) as outputs, cached(with_file) as lines:
+    # Spark checks only the columns that a query reads, so the quarantine has to keep them all.
+    unreadable = batches.where(~readable).withColumn("file", F.input_file_name())
+    with publish(spark, output_dir) as outputs:
         written = outputs.write_all(
-            internet_sales=lines.where(readable).drop("file", RAW_TEXT),
-            internet_sales_quarantine=lines.where(~readable).select("file", RAW_TEXT),
+            internet_sales=batches.where(readable).drop(RAW_TEXT),
+            internet_sales_quarantine=unreadable,
             dim_customer=customers,
         )
     sales, names = written["internet_sales"], written["dim_customer"].drop("geography_key")

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Tasks keep a sketch for each of some thousand products or cells rather than sort their lines.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # A job is dozens of short queries and a stream repeats its own every batch, so what counts is
     # compiling each only once and building plans quickly.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -7,6 +7,7 @@ Readers use the last published edition. A failed or unfinished run is therefore
 whoever is reading an earlier edition can finish. Old editions are left to the owner's retention.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ from pyspark.sql import SparkSession
 
 from tillscope.sources import files
 
+log = logging.getLogger(__name__)
+
 MARKERS = "_published"
 
 
@@ -36,6 +39,8 @@ def label_of(edition: str) -> str:
 @contextmanager
 def new_edition(spark: SparkSession, folder: str, label: str = "run") -> Iterator[str]:
     """A new path to write to, which is published if the block ends without an error."""
-    name = f"{len(published(spark, folder)) + 1:08d}-{label}-{uuid.uuid4().hex[:8]}"
+    last = max((int(name.partition("-")[0]) for name in published(spark, folder)), default=0)
+    name = f"{last + 1:08d}-{label}-{uuid.uuid4().hex[:8]}"
     yield files.child(folder, name)
     files.write_text(spark, files.child(folder, MARKERS, name), "")
+    log.info("Published %s", files.child(folder, name))

@@ -71,9 +71,9 @@ class StateFolder:
     def apply(self, batch_id: int, step: Callable[[Upsert], object]) -> bool:
         """Apply a batch unless it has been, and say whether it was new.
 
-        The step is given a function that upserts rows, one per key, into a table. That function
-        returns the rows as written, so that other changes can be worked out from them. Until the
-        step has ended, every read sees the tables as they were before.
+        The step is given a function that upserts rows, one per key, and calls it once per table.
+        That function returns the rows as written, so that other changes can be worked out from
+        them. Until the step has ended, every read sees the tables as they were before.
         """
         applied = self.applied_batches()
         if batch_id in applied:
@@ -121,6 +121,7 @@ class StateFolder:
             edition = files.child(self.folder, name)
             if files.exists(self.spark, whole := parquet_path(edition, table.name)):
                 return [*live, whole]
-            if files.exists(self.spark, changes := parquet_path(edition, f"{table.name}.changes")):
-                live.append(changes)
+            live.append(parquet_path(edition, f"{table.name}.changes"))
+            if not files.exists(self.spark, live[-1]):
+                raise InputError(f"{table.name} cannot be read: its part in {edition} is missing")
         return live

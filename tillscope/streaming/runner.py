@@ -102,6 +102,9 @@ class Stream:
         self.spark.conf.set(_PARTITIONS, self.settings.state_partitions or usual)
         try:
             self.queries.append(writer.start(checkpointLocation=checkpoint))
+        except Exception:
+            self.stop()
+            raise
         finally:
             self.spark.conf.set(_PARTITIONS, usual)
 
