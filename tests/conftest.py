@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tests.awkward_tables import write_awkward_tables
+from tests.awkward_tables import write_awkward_tables, write_table
 from tests.helpers import OutputFolder, data_folder
 from tillscope.plans.retail.lines import as_sales_lines
 from tillscope.session import build_session
-from tillscope.sources.catalog import RETAIL_LINES
+from tillscope.sources.catalog import RETAIL_LINES, TABLES
 
 Frame = Callable[[list[tuple], str], DataFrame]
 
@@ -83,6 +83,14 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in TABLES:
+        write_table(folder, table, [])
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def retail(frame: Frame) -> DataFrame:
     """Nine retail lines, few enough to work every figure out by hand."""

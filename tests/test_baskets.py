@@ -68,6 +68,13 @@ def test_a_set_exactly_at_the_support_is_frequent(as_lines, max_candidates):
     assert rows(found) == [(["a"], 7, 0.07)]
 
 
+def test_more_common_products_than_fit_a_bitmap(as_lines):
+    names = [f"p{number}" for number in range(baskets.MAX_PRODUCTS + 1)]
+    orders = [[name] for name in names] + [names[:2]]
+    found = baskets.frequent_itemsets(as_lines(orders), min_support=0.0005)
+    assert found.count() == len(names) + 1
+
+
 def test_no_baskets_give_no_rows(as_lines):
     assert rows(baskets.association_rules(baskets.frequent_itemsets(as_lines([]), 0.1), 0.5)) == []
     assert rows(bought_together(as_lines([["alone"], [None]]))) == []

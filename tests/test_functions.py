@@ -1,11 +1,10 @@
 """Column expressions for money, dates and text."""
 
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -13,16 +12,18 @@ from tests.helpers import rows
 from tillscope.functions import dates, money
 from tillscope.functions.columns import as_column, cast_columns, full_name, hash_fraction
 
-amounts = st.decimals(min_value=-(10**7), max_value=10**7, places=4)
-
 
 def column(df, expression) -> list:
     return df.select(expression).toArrow().column(0).to_pylist()
 
 
-@settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(-9999, 9999), amounts), max_size=40))
-def test_sums_of_line_amounts_equal_decimal_arithmetic(frame, lines):
+@pytest.mark.parametrize("digits", [1, 4, 7, 11])
+def test_sums_of_line_amounts_equal_decimal_arithmetic(frame, digits):
+    draw = random.Random(digits)
+    lines = [
+        (draw.randint(-9999, 9999), Decimal(draw.randint(-(10**digits), 10**digits)) / 10_000)
+        for _ in range(2000)
+    ]
     df = frame([(units, float(price)) for units, price in lines], "units bigint, price double")
     expected = sum(units * price for units, price in lines)
     assert column(df, money.money_total(money.line_amount("units", "price"))) == [expected]

@@ -13,7 +13,7 @@ from tillscope.plans.menu.lines import menu_lines_load
 from tillscope.plans.retail.load import retail_lines_load
 from tillscope.plans.shop.load import internet_sales_load
 from tillscope.sources import editions
-from tillscope.sources.catalog import INTERNET_SALES
+from tillscope.sources.catalog import INTERNET_SALES, TABLES
 from tillscope.sources.tables import read_table
 
 SALES_HEADER = "\t".join(INTERNET_SALES.columns) + "\n"
@@ -103,6 +103,17 @@ def test_retail_lines_go_to_their_month_or_to_the_quarantine(spark, exports, out
     assert outputs.read("quarantine").count() == 3
 
 
+def test_exports_with_nothing_but_a_header_load_as_empty_tables(spark, exports):
+    folder = exports(
+        {
+            f"{table.name}.{table.dialect.extension}": table.dialect.separator.join(table.columns)
+            for table in TABLES
+        }
+    )
+    for load in (internet_sales_load, retail_lines_load, menu_lines_load):
+        assert rows(load(spark, folder)) == []
+
+
 def test_menu_exports_are_read_each_in_its_own_encoding(spark, exports, outputs):
     exports({"pizza_types.csv": 'pizza_type_id,name,category\né,"Crème, brûlée",Süß\n'}, "latin-1")
     folder = exports(

@@ -201,6 +201,18 @@ def test_the_retail_model_on_a_later_period(spark, larger_sample_dir, outputs):
     )
 
 
+@pytest.mark.parametrize("algorithm", churn.LEARNERS)
+def test_a_retail_model_from_awkward_tables_scores_scenarios(
+    spark, awkward_dir, outputs, algorithm
+):
+    model_dir = outputs.folder
+    test = retail_churn.retail_churn_training(spark, awkward_dir, None, model_dir, algorithm)
+    assert all(0 <= probability <= 1 for (probability,) in rows(test, "probability"))
+    scored = scenarios.churn_scenario_scoring(spark, awkward_dir, model_dir)
+    outcomes = scored.select("in_range", F.col("probability").between(0, 1)).distinct()
+    assert rows(outcomes) == [(False, None), (True, True)]
+
+
 def test_the_spend_forecast_is_as_good_as_least_squares(spark, larger_sample_dir, outputs):
     test = clv_prediction_job(spark, larger_sample_dir, outputs.folder)
     assert_matches_sql(test.drop("predicted_spend"), larger_sample_dir, TEST_FEATURES)

@@ -2,7 +2,9 @@
 
 import importlib
 import importlib.util
+import inspect
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -10,8 +12,10 @@ from pyspark.sql import DataFrame
 
 from tests.helpers import assert_matches_sql, assert_same_table, physical_plan, run_sql
 from tillscope.cli import all_commands
+from tillscope.parallel import concurrently
 
 COMMANDS = all_commands()
+FOLDERS = ("awkward_dir", "empty_dir", "sample_dir")
 
 
 def statement_of(name: str) -> str | None:
@@ -22,6 +26,12 @@ def statement_of(name: str) -> str | None:
     return None
 
 
+def runs_on_a_folder(name: str) -> bool:
+    """Whether a command needs nothing but a folder of tables; the loads need exports."""
+    options = list(inspect.signature(COMMANDS[name].function).parameters.values())[2:]
+    return not name.endswith("_load") and all(o.default is not o.empty for o in options)
+
+
 STATED = sorted(name for name in COMMANDS if statement_of(name))
 
 # One report for each way in which a join or a sort is planned differently for large tables.
@@ -36,9 +46,9 @@ SHUFFLING = [
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, awkward_dir, sample_dir) -> dict[tuple[str, str], Future]:
+def results(request, spark) -> dict[tuple[str, str], Future]:
     """The selected cases, computed side by side since each is far too small to fill the cores."""
-    folders = {"awkward_dir": awkward_dir, "sample_dir": sample_dir}
+    folders = {tables: request.getfixturevalue(tables) for tables in FOLDERS}
 
     def compute(name: str, tables: str) -> tuple[DataFrame, pa.Table]:
         result = COMMANDS[name].function(spark, folders[tables])
@@ -50,7 +60,7 @@ def results(request, spark, awkward_dir, sample_dir) -> dict[tuple[str, str], Fu
         return {case: pool.submit(compute, *case) for case in cases}
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
+@pytest.mark.parametrize("tables", FOLDERS)
 @pytest.mark.parametrize("name", STATED)
 def test_result_matches_sql(request, results, name, tables):
     result, table = results[name, tables].result()
@@ -62,3 +72,12 @@ def test_result_matches_sql(request, results, name, tables):
 @pytest.mark.parametrize("name", SHUFFLING)
 def test_result_matches_sql_without_broadcasts(spark, as_if_large, awkward_dir, name):
     assert_matches_sql(COMMANDS[name].function(spark, awkward_dir), awkward_dir, statement_of(name))
+
+
+@pytest.mark.parametrize("name", sorted(filter(runs_on_a_folder, set(COMMANDS) - set(STATED))))
+def test_commands_without_sql_cope_with_empty_tables(spark, empty_dir, awkward_dir, name):
+    empty, filled = concurrently(
+        spark, [partial(COMMANDS[name].function, spark, path) for path in (empty_dir, awkward_dir)]
+    )
+    assert empty.dtypes == filled.dtypes[: len(empty.dtypes)]
+    assert len(empty.collect()) <= len(filled.collect()) > 0

@@ -13,13 +13,14 @@ from tests.awkward_tables import awkward_tables, write_table
 from tests.helpers import assert_same_rows, rows
 from tillscope.functions.dates import at_hour, month_bucket
 from tillscope.functions.money import money_total, total
+from tillscope.operators.churn import train_churn_model
 from tillscope.operators.cohorts import cohort_cells
 from tillscope.operators.customers import churn_labels, rfm
 from tillscope.operators.profit import profit_measures
 from tillscope.plans.churn.features import read_snapshots
 from tillscope.plans.churn.scenarios import as_scenarios
 from tillscope.plans.menu.lines import read_lines
-from tillscope.plans.retail.churn import STANDARD_MODEL
+from tillscope.plans.retail.churn import FEATURES, STANDARD_MODEL
 from tillscope.plans.retail.lines import read_all, read_clean, read_identified
 from tillscope.plans.retail.load import validate
 from tillscope.plans.shop.lines import SNOWFLAKE
@@ -158,6 +159,17 @@ def test_each_account_keeps_the_score_of_its_greatest_row_id(spark, awkward_dir,
     assert rows(quarantine) == rows(STANDARD_MODEL.rejected(snapshots))
 
 
+def test_a_stream_scores_with_a_trained_tree_model(spark, frame, feed, tmp_path):
+    examples = [(recency, 1, 1.0, 1, int(recency > 300)) for recency in range(0, 600, 20)]
+    schema = "recency int, frequency int, monetary double, tenure int, churn int"
+    model_dir = str(tmp_path / "model")
+    train_churn_model(frame(examples, schema), FEATURES, "boosted_trees").save(spark, model_dir)
+    snapshots = [(n, n, None, 500 * n, 1, 1.0, 1, None, None, None, None) for n in (0, 1)]
+    write_table(feed.landing, catalog.CHURN_FEATURES, snapshots, "first")
+    accounts = feed.catch_up(churn.stream_churn_scoring, model_dir=model_dir)
+    assert rows(accounts, "account_id", "prediction") == [(0, 0), (1, 1)]
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, feed):
     lines = ROWS["retail_lines"]
     write_table(feed.landing, catalog.RETAIL_LINES, lines[:5], "first")
