@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations, permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, rows
 from tillscope.operators import baskets
@@ -34,6 +35,20 @@ def as_sets(orders: list[list[str | None]]) -> list[set[str]]:
     return [products for order in orders if (products := set(order) - {None})]
 
 
+def best_partners(orders: list[list[str | None]], partners: int) -> list[tuple]:
+    sets = as_sets(orders)
+    alone = Counter(product for basket in sets for product in basket)
+    shared = Counter(pair for basket in sets for pair in permutations(basket, 2))
+    expected = []
+    for product, held in alone.items():
+        ranked = sorted((-count, b) for (a, b), count in shared.items() if a == product)
+        for place, (_, partner) in enumerate(ranked[:partners], start=1):
+            count = shared[product, partner]
+            lift = (count / held) / (alone[partner] / len(sets))
+            expected.append((product, place, partner, count, count / held, lift))
+    return expected
+
+
 def test_rules_worked_out_by_hand(as_lines):
     itemsets = baskets.frequent_itemsets(as_lines([["a", "b"], ["a", "b", "c"], ["a"], ["c"]]), 0.5)
     assert_same_rows(
@@ -87,13 +102,22 @@ def test_no_baskets_give_no_rows(as_lines):
 )
 def test_best_partners_do_not_depend_on_how_the_work_is_cut(as_if_large, as_lines, tuning):
     orders = shopping(orders=120, products=50)
-    sets = as_sets(orders)
-    alone = Counter(product for basket in sets for product in basket)
-    shared = Counter(pair for basket in sets for pair in permutations(basket, 2))
-    expected = []
-    for product, held in alone.items():
-        best = sorted((-count, b) for (a, b), count in shared.items() if a == product)[:5]
-        for place, (count, partner) in enumerate(best, start=1):
-            lift = (-count / held) / (alone[partner] / len(sets))
-            expected.append((product, place, partner, -count, -count / held, lift))
-    assert_same_rows(rows(bought_together(as_lines(orders), **tuning)), expected)
+    assert_same_rows(rows(bought_together(as_lines(orders), **tuning)), best_partners(orders, 5))
+
+
+@pytest.mark.parametrize("partners", [1, 5])
+def test_products_in_the_same_baskets_get_exact_partners(as_lines, partners):
+    orders = shopping(orders=30, products=12)
+    once, twice = [f"once {n}" for n in range(20)], [f"A twice {n}" for n in range(9)]
+    orders[0] += once + twice + once[::3] + ["A twice 9"]
+    orders[1] += ["A twice 9"]
+    orders[2] += twice + ["A twice 9"]
+    orders += [[f"alone {n}" for n in range(7)], [f"few {n}" for n in range(6)]]
+    found = bought_together(as_lines(orders), partners, block_size=4)
+    assert_same_rows(rows(found), best_partners(orders, partners))
+
+
+def test_an_invoice_with_very_many_one_off_products(spark):
+    lines = spark.range(300_000).toDF("product").withColumn("order_id", F.lit("long"))
+    chosen = bought_together(lines, partners=2).groupBy("partner").count()
+    assert rows(chosen) == [(0, 299_999), (1, 299_999), (2, 2)]

@@ -33,6 +33,18 @@ _CANDIDATES_PER_STEP = 2048
 _Itemset = tuple[int, ...]
 
 
+def basket_items(lines: DataFrame) -> DataFrame:
+    """The `order_id` and `product` of the lines that have both, repeats included."""
+    return drop_missing(lines, ["order_id", "product"]).select("order_id", "product")
+
+
+def count_baskets_and_lines(items: DataFrame) -> tuple[int, DataFrame]:
+    """The number of baskets, and a stored table of each `product` with its number of `lines`."""
+    line_counts = items.groupBy("product").agg(F.count("*").alias("lines"))
+    actions = [items.select("order_id").distinct().count, partial(staged, line_counts)]
+    return tuple(concurrently(items.sparkSession, actions))
+
+
 def frequent_itemsets(
     lines: DataFrame, min_support: float, max_candidates: int = MAX_CANDIDATES
 ) -> DataFrame:
@@ -43,14 +55,8 @@ def frequent_itemsets(
     """
     if not 0 < min_support <= 1:
         raise ValueError("min_support must be above 0 and at most 1")
-    items = drop_missing(lines, ["order_id", "product"]).select("order_id", "product")
-    basket_total, line_counts = concurrently(
-        items.sparkSession,
-        [
-            items.select("order_id").distinct().count,
-            partial(staged, items.groupBy("product").agg(F.count("*").alias("lines"))),
-        ],
-    )
+    items = basket_items(lines)
+    basket_total, line_counts = count_baskets_and_lines(items)
     min_count = math.ceil(Fraction(str(min_support)) * basket_total)
     # A product on too few lines is in no frequent set. Leaving those out bounds the length of a
     # basket at (lines per basket) / min_support, however long its order is.

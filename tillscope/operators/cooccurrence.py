@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.operators.baskets import basket_items, count_baskets_and_lines
 from tillscope.operators.filters import drop_missing
 from tillscope.operators.joins import lookup
 from tillscope.operators.ranking import top_n, with_position
@@ -22,6 +23,8 @@ from tillscope.sources.workspace import checkpointed, staged
 
 BLOCK_SIZE = 2048
 ITEMS_PER_SLICE = 20_000_000
+# With no more blocks than this, even a basket of everything is not worth a search for twins.
+FEW_BLOCKS = 8
 
 _CELLS_PER_STEP = 2_000_000
 
@@ -37,23 +40,17 @@ def bought_together(
     Also returns each partner's `place`, the `confidence` (its share of the product's baskets) and
     the `lift`. The block and slice sizes only tune the work and never change the result.
     """
-    items = drop_missing(lines, ["order_id", "product"]).select("order_id", "product")
-    catalogue = staged(_catalogue(items, block_size, items_per_slice))
+    items = basket_items(lines)
+    basket_total, line_counts = count_baskets_and_lines(items)
+    if line_counts.count() > FEW_BLOCKS * block_size:
+        products = _products_with_twins(items, partners)
+    else:
+        products = line_counts.withColumn("stand_in", F.col("product"))
+    catalogue = staged(_catalogue(products, block_size, items_per_slice))
     counts = checkpointed(_shared_baskets(items, catalogue, partners, block_size))
-    # What a product shares with itself is its own number of baskets.
-    with_itself = F.col("number") == F.col("partner_number")
-    own = staged(
-        counts.where(with_itself)
-        .join(catalogue, "number")
-        .select("number", "product", F.col("basket_count").alias("baskets"))
-    )
-    other = own.toDF("partner_number", "partner", "partner_baskets")
-
-    order = [F.desc("basket_count"), "partner_number"]
-    best = top_n(counts.where(~with_itself), order, partners, by=["number"])
-    basket_total = items.agg(F.count_distinct("order_id")).scalar()
+    best = staged(_best_partners(counts, catalogue, partners))
     confidence = F.col("basket_count") / F.col("baskets")
-    return lookup(best.join(own, "number"), other, "partner_number").select(
+    return lookup(products, best, "stand_in").select(
         "product",
         "place",
         "partner",
@@ -63,12 +60,46 @@ def bought_together(
     )
 
 
-def _catalogue(items: DataFrame, block_size: int, items_per_slice: int) -> DataFrame:
-    """Products numbered in name order, with their block and the slices that its load calls for."""
-    products = items.groupBy("product").agg(F.count("*").alias("lines"))
+def _products_with_twins(items: DataFrame, partners: int) -> DataFrame:
+    """Each product with its `lines` and its `stand_in`, whose partners are also its own.
+
+    Twins are products in exactly the same baskets, as the one-off notes on a long invoice are.
+    They tie everywhere and ties go by name, so a twin after the first `partners` + 1 is nobody's
+    partner, and has the same partners as the last of those. Leaving it out of the count keeps the
+    work linear however many there are. Every other product stands for itself.
+    """
+    first, last, lines = F.min("order_id"), F.max("order_id"), F.count("*")
+    known_baskets = F.when((first == last) | (lines == 2), F.to_json(F.array(first, last)))
+    products = checkpointed(
+        items.groupBy("product").agg(lines.alias("lines"), known_baskets.alias("baskets"))
+    )
+    twins = top_n(drop_missing(products, ["baskets"]), ["product"], partners + 1, by=["baskets"])
+    last_kept = twins.where(F.col("place") > partners).select("baskets", "product")
+    return lookup(products, staged(last_kept.toDF("baskets", "twin")), "baskets", "left").select(
+        "product", "lines", F.least("product", "twin").alias("stand_in")
+    )
+
+
+def _best_partners(counts: DataFrame, catalogue: DataFrame, partners: int) -> DataFrame:
+    """The top partners of each stand-in by name, with the number of baskets of both."""
+    # What a product shares with itself is its own number of baskets.
+    with_itself = F.col("number") == F.col("partner_number")
+    named = counts.where(with_itself).join(catalogue, "number")
+    named = staged(named.select("number", "product", "basket_count"))
+    order = [F.desc("basket_count"), "partner_number"]
+    best = top_n(counts.where(~with_itself), order, partners, by=["number"])
+    return lookup(
+        best.join(named.toDF("number", "stand_in", "baskets"), "number"),
+        named.toDF("partner_number", "partner", "partner_baskets"),
+        "partner_number",
+    )
+
+
+def _catalogue(products: DataFrame, block_size: int, items_per_slice: int) -> DataFrame:
+    """Stand-ins numbered in name order, with their block and the slices that its load calls for."""
     load = F.sum("lines").over(Window.partitionBy("block"))
     return (
-        with_position(products, ["product"], "number")
+        with_position(products.where("product = stand_in"), ["product"], "number")
         .withColumn("block", F.expr(f"number div {block_size}"))
         .withColumn("slices", F.ceil(load / items_per_slice))
     )

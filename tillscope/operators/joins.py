@@ -14,7 +14,7 @@ KEY_SAMPLE_FRACTION = 0.02
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: How = "inner") -> DataFrame:
-    """Join facts to a table with one row per key. A null key matches nothing.
+    """Join facts to a table with one row, or a few, per key. A null key matches nothing.
 
     The dimension is broadcast if its size is within the session's broadcast threshold. Beyond
     that, both sides are shuffled and the busiest keys are salted.
