@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillscope.operators.baskets import basket_items, count_baskets_and_lines
 from tillscope.operators.filters import drop_missing
-from tillscope.operators.joins import lookup
+from tillscope.operators.joins import lookup, shuffle_tasks
 from tillscope.operators.ranking import top_n, with_position
 from tillscope.sources.workspace import checkpointed, staged
 
@@ -120,7 +120,7 @@ def _shared_baskets(
     def count_tile(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        row_block, column_block, slices, _ = (part.as_py() for part in key)
+        row_block, column_block, slices, *_ = (part.as_py() for part in key)
         tile = np.zeros((block_size, block_size), np.int32)
         for batch in batches:
             _add_baskets(tile, batch["rows"], batch["columns"])
@@ -130,13 +130,18 @@ def _shared_baskets(
         if row_block != column_block:
             yield _cells(tile.T, column_block, row_block, keep)
 
+    # Slices are few and heavy, so they are dealt to the tasks in turn and not by a hash.
+    tasks = shuffle_tasks(items)
+    tile_number = F.expr("column_block * (column_block + 1) div 2 + row_block")
     return (
         rows.join(columns, "order_id")
         .where(F.col("row_block") <= F.col("column_block"))
         .withColumn("slices", F.least("row_slices", "column_slices"))
         .withColumn("slice", F.pmod(F.xxhash64("order_id"), "slices"))
         .drop("order_id", "row_slices", "column_slices")
-        .groupBy("row_block", "column_block", "slices", "slice")
+        .withColumn("task", ((tile_number * F.col("slices") + F.col("slice")) % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("row_block", "column_block", "slices", "slice", "task")
         .applyInArrow(count_tile, "number bigint, partner_number bigint, basket_count int")
         .groupBy("number", "partner_number")
         .agg(F.sum("basket_count").alias("basket_count"))

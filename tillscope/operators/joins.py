@@ -30,6 +30,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def shuffle_tasks(df: DataFrame) -> int:
+    """The number of partitions that a shuffle starts with in this session."""
+    return df.sparkSession._jconf.numShufflePartitions()
+
+
 def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: How = "inner") -> DataFrame:
     """A shuffle join that spreads the facts of busy keys, and of the null key, over all tasks.
 
@@ -38,7 +43,7 @@ def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: How = "in
     unlike a random number it is the same when a lost task is run again. The salt is used as the
     task's number, since hashing it would put several salts in one task and none in another.
     """
-    tasks = facts.sparkSession._jconf.numShufflePartitions()
+    tasks = shuffle_tasks(facts)
     is_busy = F.col(key).isin(busy_keys(facts, key, min(4 * tasks, MAX_SALTED_KEYS)))
     # Both sides must hash the key as the same type; a union finds the type that holds both.
     key_type = facts.select(key).union(dimension.select(key)).schema[key].dataType

@@ -52,8 +52,11 @@ def with_running_total(
         Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     )
     total_before = F.col("_offset") + F.zeroifnull(F.sum(amount).over(earlier_in_range))
+    # Each range keeps a task to itself; hashing would put several in one.
+    tasks = max(ranges.rdd.getNumPartitions(), 1)
     return (
-        ranges.join(offsets, [*by, "_range"])
+        ranges.repartitionById(tasks, "_range")
+        .join(offsets.repartitionById(tasks, "_range"), [*by, "_range"])
         .withColumn("total_before", total_before)
         .select(*df.columns, "total_before", "group_total")
     )
