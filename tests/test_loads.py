@@ -87,6 +87,7 @@ def test_retail_lines_go_to_their_month_or_to_the_quarantine(spark, exports, out
 3,MUG,-1,3/10/2024 2:05,,,Côte
 4,MUG,,3/10/2024 2:05,0,7,Côte
 5,"",1,3/10/2024 2:05,0,7,Côte
+6,MUG,1,yesterday,2.5,7,Côte
 """
     folder = exports({"retail_lines.csv": text}, "latin-1")
     for _ in range(2):
@@ -97,10 +98,12 @@ def test_retail_lines_go_to_their_month_or_to_the_quarantine(spark, exports, out
         ("3", "MUG", None, "Côte", None, "no_customer"),
         ("4", "MUG", "7", "Côte", None, "bad_quantity"),
         ("5", None, "7", "Côte", 0, "bad_price"),
+        ("6", "MUG", "7", "Côte", 2.5, "unreadable"),
     ]
     months = Path(editions.current(spark, outputs.folder)).glob("clean_lines.parquet/*=*")
     assert sorted(month.name[-10:] for month in months) == ["2024-01-01", "2024-03-01"]
-    assert outputs.read("quarantine").count() == 3
+    raw_texts = rows(outputs.read("quarantine"), "raw_text")
+    assert raw_texts == [("6,MUG,1,yesterday,2.5,7,Côte",)] + [(None,)] * 3
 
 
 def test_exports_with_nothing_but_a_header_load_as_empty_tables(spark, exports):
@@ -156,6 +159,13 @@ def test_an_upload_is_scored_and_its_blocked_rows_are_set_aside(
     assert outputs.read("churn_rate_by_month").isEmpty()
 
 
+def test_an_upload_needs_row_ids_to_be_checked_but_not_to_be_scored(spark, awkward_dir, exports):
+    upload = exports({"batch.csv": UPLOAD.replace("row_id", "ticket")})
+    assert churn_scoring_job(spark, awkward_dir, upload=upload).count() == 1
+    with pytest.raises(InputError, match="row_id"):
+        churn_upload_check(spark, awkward_dir, upload)
+
+
 def test_an_upload_without_a_feature_is_refused_by_name(spark, awkward_dir, exports):
     upload = exports({"batch.csv": UPLOAD.replace("tenure", "age")})
     with pytest.raises(InputError, match=r"lacks the column\(s\) tenure;"):

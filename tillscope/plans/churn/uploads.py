@@ -14,14 +14,14 @@ ID_COLUMNS = ("row_id", "account_id")
 
 
 def read_upload(spark: SparkSession, path: str, model: ChurnModel) -> DataFrame:
-    """An upload with `row_id` and the model's features among any columns, in any order.
+    """An upload with the model's features among any columns, in any order.
 
     Everything is read as text and the model decides what is a number, as inferring types could
     turn a category like '007' into 7. Text that is no finite number becomes null, and is kept
     beside its feature so that the problem can be reported.
     """
     upload = read_delimited(spark, path)
-    require_columns(upload.columns, ["row_id", *model.features], f"The upload {path}")
+    require_columns(upload.columns, model.features, f"The upload {path}")
     numbers = [name for name in model.features if name not in model.text_features]
     return upload.withColumns(
         {
@@ -40,9 +40,10 @@ def churn_upload_check(
     output_dir: str | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """List every value in an upload that blocks scoring, and write the rows that are sound."""
+    """List by `row_id` every value in an upload that blocks scoring, and write the sound rows."""
     model = load_batch_model(spark, input_dir, model_dir)
     rows = model.encode(read_upload(spark, upload, model))
+    require_columns(rows.columns, ["row_id"], f"The upload {upload}")
     problems = rows.where(~model.can_score()).select("row_id", F.inline(model.problems(rows)))
     sound = rows.where(model.can_score()).select("row_id", *model.features)
     with publish(spark, output_dir) as outputs:
