@@ -18,15 +18,19 @@ def coordinates(scaler: Scaler) -> list[Column]:
     return [F.col(name).cast("double") for name in scaler.features]
 
 
-def row_distances(scaler: Scaler, centres: Sequence[Sequence[float]]) -> Column:
-    """An array with a row's distance to each centre."""
+def nearest_centre(scaler: Scaler, centres: Sequence[Sequence[float]]) -> Column:
+    """A struct of the `distance` and `number` of a row's nearest centre, the lower on a tie."""
     values = coordinates(scaler)
 
     def distance(centre: Sequence[float]) -> Column:
         steps = [(v - float(c)) / s for v, c, s in zip(values, centre, scaler.scales, strict=True)]
         return sum((step * step for step in steps[1:]), steps[0] * steps[0])
 
-    return F.array(*map(distance, centres))
+    candidates = (
+        F.struct(distance(centre).alias("distance"), F.lit(number).alias("number"))
+        for number, centre in enumerate(centres)
+    )
+    return F.array_min(F.array(*candidates))
 
 
 def point_distances(points: np.ndarray, centres: np.ndarray, scales: Sequence[float]) -> np.ndarray:

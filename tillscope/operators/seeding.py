@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.operators.distances import point_distances, row_distances
+from tillscope.operators.distances import nearest_centre, point_distances
 from tillscope.operators.scaling import Scaler
 
 SEED_POINTS = 4096
@@ -101,10 +101,11 @@ def draw_seed_points(rows: DataFrame, scaler: Scaler, k: int, seed: int) -> Seed
     anchors = even.spread(k)
     members = np.bincount(even.distances(anchors).argmin(axis=0))
     rarities = (members.mean() / members).tolist()
-    gaps = row_distances(scaler, anchors)
-    rarity = F.element_at(F.lit(rarities), F.array_position(gaps, F.array_min(gaps)).cast("int"))
-    remoteness = F.array_min(gaps) / max(even.mean_gap(anchors), 1e-30)
-    drawn = _priority_sample(rows, scaler, rarity + remoteness, floor * min(rarities))
+    # As generated columns the distances are computed once, not again for each use of them.
+    anchor = F.inline(F.array(nearest_centre(scaler, anchors))).alias("_gap", "_anchor")
+    remoteness = F.col("_gap") / max(even.mean_gap(anchors), 1e-30)
+    importance = F.get(F.lit(rarities), "_anchor") + remoteness
+    drawn = _priority_sample(rows.select("*", anchor), scaler, importance, floor * min(rarities))
     return SeedPoints(*drawn, scaler.scales, random)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.money import total
-from tillscope.operators.distances import row_distances
+from tillscope.operators.distances import nearest_centre
 from tillscope.operators.kmeans import MAX_ITERATIONS, fit_kmeans, refine_kmeans
 from tillscope.operators.ranking import with_share
 from tillscope.operators.scaling import Scaler
@@ -35,11 +35,7 @@ class SegmentModel(StoredModel):
 
     def segment(self) -> Column:
         """The number of the nearest centre, the lower one on a tie; null if a feature is."""
-        distances = row_distances(self.scaler, self.centres)
-        numbered = F.arrays_zip(
-            distances.alias("distance"), F.lit(list(range(len(self.centres)))).alias("number")
-        )
-        return F.when(self.scaler.is_complete(), F.array_min(numbered)["number"])
+        return F.when(self.scaler.is_complete(), nearest_centre(self.scaler, self.centres).number)
 
     def assign(self, df: DataFrame, name: str = "segment") -> DataFrame:
         """Add each row's segment. A row's segment never depends on the other rows."""
