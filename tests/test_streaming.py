@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward_tables import awkward_tables, write_table
 from tests.helpers import assert_same_rows, rows
+from tillscope.errors import InputError
 from tillscope.functions.dates import at_hour, month_bucket
 from tillscope.functions.money import money_total, total
 from tillscope.operators.churn import train_churn_model
@@ -170,6 +171,17 @@ def test_a_stream_scores_with_a_trained_tree_model(spark, frame, feed, tmp_path)
     assert rows(accounts, "account_id", "prediction") == [(0, 0), (1, 1)]
 
 
+def test_a_table_that_is_one_file_is_read_once(feed):
+    write_table(feed.landing, catalog.RETAIL_LINES, ROWS["retail_lines"][:9])
+    for _ in range(2):
+        assert rows(feed.catch_up(retail.stream_retail_intake).agg(F.sum("line_count"))) == [(9,)]
+
+
+def test_a_missing_table_is_named(feed):
+    with pytest.raises(InputError, match="retail_lines is not in"):
+        feed.catch_up(retail.stream_customer_rfm)
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, feed):
     lines = ROWS["retail_lines"]
     write_table(feed.landing, catalog.RETAIL_LINES, lines[:5], "first")

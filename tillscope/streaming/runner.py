@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillscope.errors import InputError
 from tillscope.functions.money import money_as_doubles
 from tillscope.sources import files
 from tillscope.sources.state import KeyedTable, StateFolder
@@ -50,8 +51,14 @@ class Stream:
 
     def read(self, input_dir: str, table: Table) -> DataFrame:
         """The rows of the files that arrive in a table's folder, with its declared schema."""
+        path = parquet_path(input_dir, table.name)
+        if not files.exists(self.spark, path):
+            raise InputError(f"Table {table.name} is not in {input_dir}; looked for {path}")
+        if not files.is_folder(self.spark, path):
+            # Spark takes a plain path for a folder; a single file has to be given as a pattern.
+            path = parquet_path(input_dir, "{" + table.name + "}")
         reader = self.spark.readStream.option("maxFilesPerTrigger", self.settings.files_per_batch)
-        return reader.schema(table.schema).parquet(parquet_path(input_dir, table.name))
+        return reader.schema(table.schema).parquet(path)
 
     def append(self, rows: DataFrame, name: str) -> None:
         """Add every row exactly once to the table NAME.parquet."""
