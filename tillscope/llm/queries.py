@@ -8,7 +8,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.llm import corpus, exact_dedup, pii, pii_patterns
+from tillscope.llm import (
+    bpe,
+    corpus,
+    exact_dedup,
+    language,
+    near_dedup,
+    neighbours,
+    packing,
+    pii,
+    pii_patterns,
+    token_counts,
+    token_files,
+    toxicity,
+)
+from tillscope.llm.minhash import Similarity
+from tillscope.llm.tokenizer import tokenizer_path
+from tillscope.sources.workspace import scratch_folder
+
+WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+# The folds that the models never learn from, as the number of folds and the one held out.
+LANGUAGE_TEST_FOLD = (3, 1)
+TOXICITY_TEST_FOLD = (4, 2)
 
 
 def exact_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -17,6 +39,50 @@ def exact_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     return copies.drop("row_key").withColumnRenamed("digest", "text_sha256")
 
 
+def bpe_round_trip(
+    spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of their decoded text."""
+    tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
+    return bpe.encode(corpus.read(spark, input_dir), tokenizer, with_decoded=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, input_dir: str, threshold: float = 0.85) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one that stays."""
+    groups = near_dedup.near_copies(corpus.read(spark, input_dir), Similarity(threshold))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return groups.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
+
+
+def similar_embeddings(
+    spark: SparkSession, input_dir: str, every: int = 20, k: int = 20
+) -> DataFrame:
+    """The k nearest of all embeddings for each one whose id is divisible by `every`."""
+    vectors = corpus.read(spark, input_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % every == 0), k)
+
+
+def packed_documents(
+    spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences."""
+    return packing_manifest(corpus.read(spark, input_dir), tokenizer_dir)
+
+
+def packing_manifest(
+    docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 2048, end_id: int = 0
+) -> DataFrame:
+    """The packed pieces of any documents, with a checksum in place of their ids."""
+    tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
+    pieces = packing.cut_into_pieces(docs, tokenizer, capacity, end_id)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
 def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's personal data by kind, and the spans that sanitising it would change."""
     found = pii.find_personal_data(corpus.texts(corpus.read(spark, input_dir)))
@@ -29,6 +95,64 @@ def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def document_token_counts(
+    spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None, limit: int = 1024
+) -> DataFrame:
+    """Each document's bytes and tokens, and whether it has more tokens than `limit`."""
+    tokenizer = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
+    counts = token_counts.count_tokens(corpus.read(spark, input_dir), tokenizer)
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's nearest language, and whether it is too far from it to be trusted."""
+    docs, held_out = corpus.read(spark, input_dir), corpus.in_fold(*LANGUAGE_TEST_FOLD)
+    model = language.train_language_model(docs.where(~held_out))
+    return model.predict(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("nearest_lang").alias("lang_pred"),
+        "score",
+        "rejected",
+    )
+
+
+def token_file_round_trip(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+    end_id: int = 1,
+) -> DataFrame:
+    """Write all token ids as ORC, and return each document's place and checksum as read back.
+
+    Without an output folder, the files go to a scratch folder.
+    """
+    folder = output_dir or scratch_folder(spark, "tokens")
+    tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
+    token_files.write_token_files(corpus.read(spark, input_dir), tokenizer, folder, end_id)
+    stored = token_files.read_token_files(spark, folder)
+    return stored.withColumn("ids_crc32", token_files.ids_crc32(F.col("ids"))).drop("ids")
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Each document's toxicity, the verdict at the threshold, and its offending sentences."""
+    docs = corpus.read(spark, input_dir)
+    scores = toxicity_model(docs, corpus.read(spark, input_dir, "labels")).score(docs, threshold)
+    return scores.select(
+        "doc_id",
+        corpus.in_fold(*TOXICITY_TEST_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+        F.to_json("offending").alias("offending_sentences"),
+    )
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """The model learnt from the labels outside the test fold."""
+    return toxicity.train_toxicity_model(docs, labels.where(~corpus.in_fold(*TOXICITY_TEST_FOLD)))
+
+
 def _spans_of(kind: str) -> Column:
     return F.filter("spans", lambda span: span["kind"] == kind)
 
