@@ -30,7 +30,7 @@ from tillscope.llm.letters import SPACE, code_points, folding_table
 
 Batches = Iterator[pa.RecordBatch]
 
-STEM_LETTERS = (4, 5)
+STEM_LETTERS = (4, 5, 6)
 # The marks that end a sentence when white space follows, and those that always do.
 STOPS, BREAKS = ".!?", "\n。！？"
 SLICE_BYTES = 2 << 20
@@ -44,7 +44,8 @@ class Training:
 
     It learns from at most `sample_rows` labelled documents. Its features are the `max_features`
     words and stems most associated with toxic documents, among those whose G statistic reaches
-    `min_evidence`. `penalty` is the weight of an L1 penalty on the features' weights.
+    `min_evidence`. `penalty` draws each weight towards half its feature's log odds ratio, so that
+    an insult keeps its weight even if others stood beside it in all the examples.
     """
 
     sample_rows: int = 30_000
@@ -119,12 +120,13 @@ def train_toxicity_model(
         .groupBy("feature")
         .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
     )
-    features = _telling_features(counts, sizes[1] / (sizes[0] + sizes[1]), training)
+    log_odds = _telling_features(counts, sizes[1] / (sizes[0] + sizes[1]), training)
+    features, prior = list(log_odds), np.array(list(log_odds.values())) / 2
     bags = examples.mapInArrow(
         partial(_bags, folding, features),
         "toxic int, sentences long, matches array<struct<sentence: int, feature: int>>",
     )
-    return ToxicityModel(features, *_fit(bags.toArrow(), len(features), training))
+    return ToxicityModel(features, *_fit(bags.toArrow(), prior, training))
 
 
 @dataclass(frozen=True)
@@ -223,8 +225,8 @@ def _count_features(folding: PerWorker[np.ndarray], batches: Batches) -> Batches
             ).drop_null()
 
 
-def _telling_features(counts: DataFrame, base_rate: float, training: Training) -> list[str]:
-    """The features that at least triple a document's odds of being toxic, on good evidence."""
+def _telling_features(counts: DataFrame, base_rate: float, training: Training) -> dict[str, float]:
+    """The smoothed log odds ratios of the features that clearly triple the odds of being toxic."""
     toxic, clean = F.col("toxic"), F.col("n") - F.col("toxic")
 
     def surprise(count: Column, rate: float) -> Column:
@@ -237,7 +239,8 @@ def _telling_features(counts: DataFrame, base_rate: float, training: Training) -
         .orderBy(evidence.desc(), "feature")
         .limit(training.max_features)
     )
-    return [row.feature for row in chosen.collect()]
+    odds_ratio = (toxic / base_rate + 2) / (clean / (1 - base_rate) + 2)
+    return dict(chosen.select("feature", F.log(odds_ratio)).collect())
 
 
 def _bags(folding: PerWorker[np.ndarray], features: list[str], batches: Batches) -> Batches:
@@ -258,7 +261,7 @@ def _bags(folding: PerWorker[np.ndarray], features: list[str], batches: Batches)
         )
 
 
-def _fit(bags: pa.Table, features: int, training: Training) -> tuple[np.ndarray, float]:
+def _fit(bags: pa.Table, prior: np.ndarray, training: Training) -> tuple[np.ndarray, float]:
     """The weights, none negative, and the bias with the best noisy-or likelihood, by Adam.
 
     With a sentence's hazard h = -log(1 - p), a document is clean with probability exp(-sum of h).
@@ -278,11 +281,11 @@ def _fit(bags: pa.Table, features: int, training: Training) -> tuple[np.ndarray,
         by_total = np.where(is_toxic, -1 / np.expm1(totals.clip(1e-9, 50)), 1)
         by_odds = by_total[bag] * -np.expm1(-hazards)
         by_bias = by_odds.sum() - by_total @ plain * np.expm1(-plain_hazard)
-        by_weight = np.bincount(feature, by_odds[sentence], features) + training.penalty
-        return np.append(by_weight, by_bias)
+        by_weight = np.bincount(feature, by_odds[sentence], len(prior))
+        return np.append(by_weight + training.penalty * (weights - prior), by_bias)
 
-    values = np.append(np.ones(features), -6.0)
-    mean, variance = np.zeros(features + 1), np.zeros(features + 1)
+    values = np.append(prior, -6.0)
+    mean, variance = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, training.steps + 1):
         slope = gradient(values[:-1], values[-1])
         mean += 0.1 * (slope - mean)
