@@ -43,7 +43,7 @@ class Training:
     `rejected_share` of those texts lies beyond the language's rejection distance.
     """
 
-    sample_rows: int = 2000
+    sample_rows: int = 1000
     centroids: int = 3
     texts_per_centroid: int = 20
     rejected_share: float = 0.01
@@ -85,10 +85,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     folding = PerWorker(spark, folding_table)
     labelled = docs.select(F.col("lang").cast("string"), corpus.whole_text().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & _has_letter())
-    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"A model holds {MAX_LANGUAGES} languages at most")
-
+    sample = _sample(labelled, training.sample_rows)
     counted = (
         labelled.select("text")
         .mapInArrow(partial(_count_documents, folding), "feature long, documents long")
@@ -96,16 +93,15 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
         .agg(F.sum("documents").alias("documents"))
         .toArrow()
     )
-    documents = np.zeros(FEATURES)
+    documents = np.zeros(FEATURES + 1)
     documents[counted["feature"].to_numpy()] = counted["documents"].to_numpy()
-    idf = (1 + np.log((1 + sum(sizes.values())) / (1 + documents))).astype(np.float32)
+    idf = (1 + np.log((1 + documents[-1]) / (1 + documents[:-1]))).astype(np.float32)
 
     def cluster(texts: pa.Table) -> pa.Table:
         return _cluster(texts, folding.get(), idf, training)
 
     fitted = (
-        _sample(labelled, sizes, training.sample_rows)
-        .groupBy("lang")
+        sample.groupBy("lang")
         .applyInArrow(cluster, "lang string, number int, centroid binary, max_distance double")
         .collect()
     )
@@ -160,11 +156,13 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], most: int) -> DataFrame:
-    """At most so many distinct texts of each language, chosen by their hashes."""
-    size = F.create_map(*(F.lit(part) for pair in sizes.items() for part in pair))
-    lot = F.pmod(F.xxhash64("text"), size.cast("map<string, long>")[F.col("lang")])
-    return top_n(labelled.where(lot < most).distinct(), [F.xxhash64("text")], most, by=["lang"])
+def _sample(labelled: DataFrame, most: int) -> DataFrame:
+    """The distinct texts of each language that have the smallest hashes, `most` at most."""
+    drawn = labelled.withColumn("lot", F.xxhash64("text"))
+    lots = corpus.settled(top_n(drawn.select("lang", "lot").distinct(), ["lot"], most, by=["lang"]))
+    if lots.where(F.col("place") == 1).count() > MAX_LANGUAGES:
+        raise ValueError(f"A model holds {MAX_LANGUAGES} languages at most")
+    return drawn.join(F.broadcast(lots), ["lang", "lot"]).distinct()
 
 
 def _cosines(vectors: list[tuple[np.ndarray, np.ndarray]], centroids: np.ndarray) -> np.ndarray:
@@ -172,10 +170,11 @@ def _cosines(vectors: list[tuple[np.ndarray, np.ndarray]], centroids: np.ndarray
 
 
 def _count_documents(folding: PerWorker[np.ndarray], batches: Batches) -> Batches:
-    documents = np.zeros(FEATURES, np.int64)
+    """The documents that have each feature, and all documents as one feature more."""
+    documents = np.zeros(FEATURES + 1, np.int64)
     for batch in text_slices(batches, SLICE_BYTES):
         grams = Vectors.of_grams(batch["text"], folding.get())
-        documents += np.bincount(grams.features, minlength=FEATURES)
+        documents += np.append(np.bincount(grams.features, minlength=FEATURES), len(batch))
     seen = np.flatnonzero(documents)
     yield pa.record_batch({"feature": seen, "documents": documents[seen]})
 
