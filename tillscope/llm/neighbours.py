@@ -79,7 +79,7 @@ def nearest_neighbours(
     sizes = np.zeros(len(centres.value), np.int64)
     for number, size in filed.groupBy("list").count().collect():
         sizes[number] = size
-    layout = _Layout(centres, offsets_of(sizes), search.shard_rows, len(sizes))
+    layout = _Layout(centres, offsets_of(sizes), search.shard_rows, len(sizes), k + 1)
     layout = replace(layout, probes=_probes_needed(filed, queries, layout, k, search))
 
     turns = math.ceil(query_count / search.task_queries)
@@ -106,18 +106,22 @@ def nearest_neighbours(
 
 @dataclass(frozen=True)
 class _Layout:
-    """The lists' centres, where the lists lie in the row of all vectors, and how many to probe."""
+    """The lists' centres, where the lists lie in the row of all vectors, and how many to probe.
+
+    A query probes further lists for as long as its own hold fewer than `least_rows` vectors.
+    """
 
     centres: Broadcast
     offsets: np.ndarray
     shard_rows: int
     probes: int
+    least_rows: int
 
     def probe_order(self, embeddings: pa.Array) -> np.ndarray:
-        """The lists that each query probes, most promising first."""
+        """All lists for each query, most promising first."""
         centres = self.centres.value
         products = _matrix(embeddings, centres.shape[1]) @ centres.T
-        return np.argsort(-products, axis=1, kind="stable")[:, : self.probes]
+        return np.argsort(-products, axis=1, kind="stable")
 
     def shard_vectors(self, batches: Batches) -> Batches:
         for batch in batches:
@@ -128,12 +132,15 @@ class _Layout:
 
     def route_queries(self, batches: Batches) -> Batches:
         """A row for each query and shard, with the query's lists that the shard has a part of."""
-        first = self.offsets[:-1] // self.shard_rows
-        spans = ((self.offsets[1:] - 1) // self.shard_rows - first + 1) * (np.diff(self.offsets) > 0)
+        first, sizes = self.offsets[:-1] // self.shard_rows, np.diff(self.offsets)
+        spans = ((self.offsets[1:] - 1) // self.shard_rows - first + 1) * (sizes > 0)
         for batch in _slices(batches, spans.sum() * self.centres.value.shape[1]):
-            lists = self.probe_order(batch["embedding"]).ravel()
+            lists = self.probe_order(batch["embedding"])
+            probed = np.cumsum(sizes[lists], axis=1) - sizes[lists] < self.least_rows
+            probed[:, : self.probes] = True
+            lists = lists[probed]
             probe = owners(offsets_of(spans[lists]))
-            shard, query = ranges(first[lists], spans[lists]), probe // self.probes
+            shard, query = ranges(first[lists], spans[lists]), probed.nonzero()[0][probe]
             order = np.lexsort([shard, query])
             shard, query = shard[order], query[order]
             starts = np.flatnonzero(starts_run(shard) | starts_run(query))
