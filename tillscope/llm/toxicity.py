@@ -3,7 +3,9 @@
 A sentence is toxic with a logistic probability in its words and their stems, and a document is
 toxic unless none of its sentences is (noisy-or). Maximising the likelihood of the documents'
 labels makes the sentences that offend explain them, so the model can point at those sentences, and
-one of them is not diluted by however much harmless text surrounds it.
+one of them is not diluted by however much harmless text surrounds it. The labels that no sentence
+explains go to a leak, which each document has once. Harmless sentences thus add nothing, and
+length alone never makes a document toxic.
 """
 
 from collections.abc import Iterator
@@ -34,7 +36,10 @@ STEM_LETTERS = (4, 5, 6)
 # The marks that end a sentence when white space follows, and those that always do.
 STOPS, BREAKS = ".!?", "\n。！？"
 SLICE_BYTES = 2 << 20
-UNTRAINED_BIAS = -20.0
+# The log-odds of a sentence without any feature.
+SENTENCE_BIAS = -12.0
+# A weight is expected to be this multiple of what its feature's log odds ratio has above the floor.
+PRIOR_SLOPE, PRIOR_FLOOR = 3.0, 1.7
 ASSESSMENT = "score double, offending array<struct<start: long, end: long, score: double>>"
 
 
@@ -44,30 +49,33 @@ class Training:
 
     It learns from at most `sample_rows` labelled documents. Its features are the `max_features`
     words and stems most associated with toxic documents, among those whose G statistic reaches
-    `min_evidence`. `penalty` draws each weight towards half its feature's log odds ratio, so that
+    `min_evidence`. `penalty` draws each weight towards what its odds ratio suggests, so that
     an insult keeps its weight even if others stood beside it in all the examples.
     """
 
     sample_rows: int = 30_000
     max_features: int = 4096
     min_evidence: float = 8.0
-    penalty: float = 0.2
+    penalty: float = 0.03
     steps: int = 400
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weight of each word, and of each stem with a `-` after it, in a sentence's log-odds."""
+    """The weight of each word, and of each stem with a `-` after it, in a sentence's log-odds.
+
+    `leak` is the probability that a document is toxic although no sentence of it shows so.
+    """
 
     features: list[str]
     weights: np.ndarray
-    bias: float
+    leak: float
 
     def score(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
         """For every row: `doc_id`, its `score`, and the sentences that reach the threshold.
 
         Those are `offending`: their `start` and exclusive `end` in code points, and their `score`.
-        A text without words, null and empty ones too, has no sentences and scores 0.
+        A text without words, null and empty ones too, has no sentences and scores the leak.
         """
         assessed = corpus.texts(docs).select("doc_id", self._assess(docs, threshold).alias("found"))
         return assessed.select("doc_id", "found.*")
@@ -88,17 +96,16 @@ class ToxicityModel:
 
     def _assessed(self, sentences: "Sentences", threshold: float) -> pa.StructArray:
         sentence, feature = sentences.matches(self.features)
-        log_odds = self.bias + np.bincount(sentence, self.weights[feature], len(sentences.text))
-        hazards = np.logaddexp(0, log_odds)
+        hazards = _hazards(np.bincount(sentence, self.weights[feature], len(sentences.text)))
         scores = -np.expm1(-hazards)
         bad = np.flatnonzero(scores >= threshold)
         offending = pa.StructArray.from_arrays(
             [sentences.start[bad], sentences.end[bad], scores[bad]], ["start", "end", "score"]
         )
         offsets = np.searchsorted(sentences.text[bad], np.arange(sentences.texts + 1))
-        noisy_or = 0.0 - np.expm1(-np.bincount(sentences.text, hazards, sentences.texts))
+        none_offends = np.exp(-np.bincount(sentences.text, hazards, sentences.texts))
         return pa.StructArray.from_arrays(
-            [noisy_or, as_lists(offending, offsets)], ["score", "offending"]
+            [1 - (1 - self.leak) * none_offends, as_lists(offending, offsets)], ["score", "offending"]
         )
 
 
@@ -114,17 +121,18 @@ def train_toxicity_model(
     examples = _examples(corpus.texts(docs), labels, training.sample_rows)
     sizes = dict(examples.groupBy("toxic").count().collect())
     if len(sizes) < 2:
-        return ToxicityModel([], np.zeros(0), UNTRAINED_BIAS)
+        return ToxicityModel([], np.zeros(0), leak=0.0)
     counts = (
         examples.mapInArrow(partial(_count_features, folding), "feature string, n long, toxic long")
         .groupBy("feature")
         .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
     )
     log_odds = _telling_features(counts, sizes[1] / (sizes[0] + sizes[1]), training)
-    features, prior = list(log_odds), np.array(list(log_odds.values())) / 2
+    features = list(log_odds)
+    prior = PRIOR_SLOPE * (np.array(list(log_odds.values())) - PRIOR_FLOOR).clip(0)
     bags = examples.mapInArrow(
         partial(_bags, folding, features),
-        "toxic int, sentences long, matches array<struct<sentence: int, feature: int>>",
+        "toxic int, matches array<struct<sentence: int, feature: int>>",
     )
     return ToxicityModel(features, *_fit(bags.toArrow(), prior, training))
 
@@ -244,7 +252,7 @@ def _telling_features(counts: DataFrame, base_rate: float, training: Training) -
 
 
 def _bags(folding: PerWorker[np.ndarray], features: list[str], batches: Batches) -> Batches:
-    """Each example as its label, its number of sentences and the features that those have."""
+    """Each example as its label and the features that its sentences have."""
     for batch in text_slices(batches, SLICE_BYTES):
         sentences = Sentences.of(batch["text"], folding.get())
         sentence, feature = sentences.matches(features)
@@ -252,37 +260,35 @@ def _bags(folding: PerWorker[np.ndarray], features: list[str], batches: Batches)
             [sentence.astype(np.int32), feature.astype(np.int32)], ["sentence", "feature"]
         )
         offsets = np.searchsorted(sentences.text[sentence], np.arange(len(batch) + 1))
-        yield pa.record_batch(
-            {
-                "toxic": batch["toxic"],
-                "sentences": np.bincount(sentences.text, minlength=len(batch)),
-                "matches": as_lists(matches, offsets),
-            }
-        )
+        yield pa.record_batch({"toxic": batch["toxic"], "matches": as_lists(matches, offsets)})
 
 
-def _fit(bags: pa.Table, prior: np.ndarray, training: Training) -> tuple[np.ndarray, float]:
-    """The weights, none negative, and the bias with the best noisy-or likelihood, by Adam.
+def _hazards(weight_sums: np.ndarray) -> np.ndarray:
+    """Each sentence's -log(1 - probability), which adds up over a document; 0 without features."""
+    return np.logaddexp(0, SENTENCE_BIAS + weight_sums) - np.logaddexp(0, SENTENCE_BIAS)
 
-    With a sentence's hazard h = -log(1 - p), a document is clean with probability exp(-sum of h).
-    """
+
+def _logistic(log_odds: np.ndarray | float) -> np.ndarray | float:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def _fit(bags: pa.Table, prior: np.ndarray, training: Training) -> tuple[np.ndarray, float]:
+    """The weights, none negative, and the leak with the best noisy-or likelihood, by Adam."""
     matches = bags["matches"].combine_chunks()
     bag_of_match = owners(list_offsets(matches))
     feature = matches.flatten().field("feature").to_numpy()
     is_first = starts_run(bag_of_match) | starts_run(matches.flatten().field("sentence").to_numpy())
     sentence, bag = np.cumsum(is_first) - 1, bag_of_match[is_first]
     is_toxic = bags["toxic"].to_numpy() == 1
-    plain = bags["sentences"].to_numpy() - np.bincount(bag, minlength=len(bags))
 
-    def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        hazards = np.logaddexp(0, bias + np.bincount(sentence, weights[feature], len(bag)))
-        plain_hazard = np.logaddexp(0, bias)
-        totals = np.bincount(bag, hazards, len(bags)) + plain * plain_hazard
+    def gradient(weights: np.ndarray, leak_odds: float) -> np.ndarray:
+        sums = np.bincount(sentence, weights[feature], len(bag))
+        totals = np.bincount(bag, _hazards(sums), len(bags)) + np.logaddexp(0, leak_odds)
         by_total = np.where(is_toxic, -1 / np.expm1(totals.clip(1e-9, 50)), 1)
-        by_odds = by_total[bag] * -np.expm1(-hazards)
-        by_bias = by_odds.sum() - by_total @ plain * np.expm1(-plain_hazard)
-        by_weight = np.bincount(feature, by_odds[sentence], len(prior))
-        return np.append(by_weight + training.penalty * (weights - prior), by_bias)
+        by_sum = by_total[bag] * _logistic(SENTENCE_BIAS + sums)
+        by_weight = np.bincount(feature, by_sum[sentence], len(prior))
+        by_leak = by_total.sum() * _logistic(leak_odds)
+        return np.append(by_weight + training.penalty * (weights - prior), by_leak)
 
     values = np.append(prior, -6.0)
     mean, variance = np.zeros_like(values), np.zeros_like(values)
@@ -293,4 +299,4 @@ def _fit(bags: pa.Table, prior: np.ndarray, training: Training) -> tuple[np.ndar
         rate = 0.3 * (1 - step / (training.steps + 1))
         values -= rate * mean / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.95**step)) + 1e-8)
         values[:-1] = values[:-1].clip(0)
-    return values[:-1], float(values[-1])
+    return values[:-1], float(_logistic(values[-1]))
