@@ -196,15 +196,16 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 def _examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """The distinct `text` and `toxic` of at most so many documents, chosen by their ids' hashes."""
     require_columns(labels.columns, ["doc_id", "toxic"], "The table of labels")
-    chosen = (
+    known = corpus.settled(
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
         .where(F.col("toxic").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
         .join(texts.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(most)
     )
+    # Thinning first keeps the task that takes the first so many from seeing every label.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(known.count() + 1))
+    chosen = known.where(lot < 2 * most).orderBy(lot, "doc_id").limit(most)
     return corpus.settled(
         texts.join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "toxic")
