@@ -1,16 +1,15 @@
 """K-means segments: planted groups, odd inputs, and quality against many NumPy starts."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import best_known_cost, cost, lloyd, matrix, nearest, z_scores
 from tests.helpers import rows
 from tillscope.errors import ModelError
-from tillscope.functions.columns import hash_fraction
 from tillscope.operators.customers import RFM_FEATURES, VALUE_FEATURES
 from tillscope.operators.scaling import Scaler
-from tillscope.operators.seeding import SEED_POINTS
 from tillscope.operators.segments import (
     ELBOW_KS,
     SegmentFits,
@@ -52,16 +51,15 @@ def test_planted_groups_are_found_and_the_elbow_is_at_their_number(frame):
 
 def test_rare_far_rows_get_clusters_of_their_own_in_a_large_table(spark):
     x = F.when(F.col("id") == 1, 1e9).when(F.col("id").isin(2, 3), 1e5).otherwise(F.col("id") % 10)
-    df = spark.range(25 * SEED_POINTS).withColumn("x", x)
+    df = spark.range(100_000).withColumn("x", x)
     model = fit_segments(df, "id", LINE, [3], rank_by="x").models[3]
     sizes = rows(model.assign(df).groupBy("segment").count())
-    assert sizes == [(0, 25 * SEED_POINTS - 3), (1, 2), (2, 1)]
+    assert sizes == [(0, 99_997), (1, 2), (2, 1)]
 
 
-@pytest.mark.parametrize("rank", [0, SEED_POINTS - 1, SEED_POINTS, 3 * SEED_POINTS - 1])
-def test_a_giant_gets_its_own_cluster_wherever_it_comes_in_the_draw(spark, rank):
-    ids = spark.range(3 * SEED_POINTS)
-    giant = ids.orderBy(hash_fraction("id", 42)).offset(rank).first().id
+@pytest.mark.parametrize("giant", [0, 4096, 12_287])
+def test_a_giant_gets_its_own_cluster_wherever_it_stands(spark, giant):
+    ids = spark.range(12_288)
     # Far enough to deserve a cluster, yet too near to drag a centre to itself.
     y = F.when(F.col("id") == giant, 5000).otherwise(0)
     df = ids.withColumns({"x": F.col("id") % 100, "y": y})
@@ -69,9 +67,18 @@ def test_a_giant_gets_its_own_cluster_wherever_it_comes_in_the_draw(spark, rank)
     assert rows(model.assign(df).where("segment = 2"), "id") == [(giant,)]
 
 
+def test_many_long_tailed_customers_are_clustered_as_well_as_is_known(spark):
+    values = np.random.default_rng(5).lognormal(0, [0.8, 1.2, 1.8], (15_000, 3))
+    table = pa.table({"id": range(len(values)), **dict(zip(RFM_FEATURES, values.T))})
+    df = spark.createDataFrame(table)
+    model = fit_segments(df, "id", Scaler.fit(df, RFM_FEATURES), [5], "monetary").models[5]
+    found = matrix(model.assign(df), *RFM_FEATURES, "segment")
+    assert_good_clusters(z_scores(found[:, :3]), found[:, 3], k=5, rank_by=2)
+
+
 def test_a_fit_does_not_depend_on_partitioning(spark):
     def centres(partitions: int):
-        df = spark.range(3 * SEED_POINTS, numPartitions=partitions)
+        df = spark.range(12_288, numPartitions=partitions)
         df = df.withColumns({"x": F.col("id") * 37 % 101, "y": F.sqrt(F.col("id") * 53 % 9973)})
         return fit_segments(df, "id", PLANE, [4], rank_by="x", starts=3).models[4].centres
 

@@ -1,31 +1,25 @@
-"""K-means for many starts and many values of k, sharing every pass over the data.
+"""K-means on scaled features: MLlib fits from several starts, and refits from stored centres.
 
-MLlib's estimator fits one start of one k at a time and cannot continue from stored centres. Ten
-starts, or an elbow search, would cost hundreds of passes with it. Here each pass is one Spark job
-in which the tasks reduce their rows to a few sums per centre, for all candidates at once.
-Rows that lack a feature take no part.
+Distances are Euclidean after dividing each feature by its scale, while centres are kept in feature
+units. Rows that lack a feature take no part.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillscope.functions.columns import hash_fraction
-from tillscope.operators.distances import coordinates, point_distances
 from tillscope.operators.scaling import Scaler
-from tillscope.operators.seeding import DRAW, draw_seed_points
+from tillscope.parallel import concurrently
 from tillscope.sources.workspace import cached
 
 MAX_ITERATIONS = 300
-SETTLED_SHARE = 0.002
-
-# The centres to assign rows to, and those of the iteration before, if there was one.
-_Step = tuple[np.ndarray, np.ndarray | None]
-_FIGURES = ("rows", "moved", "cost")
+ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -43,6 +37,21 @@ class Clustering:
     moved: int
 
 
+def nearest_centre(scaler: Scaler, centres: Sequence[Sequence[float]]) -> Column:
+    """A struct of the `distance` and `number` of a row's nearest centre, the lower on a tie."""
+    values = _coordinates(scaler)
+
+    def distance(centre: Sequence[float]) -> Column:
+        steps = [(v - float(c)) / s for v, c, s in zip(values, centre, scaler.scales, strict=True)]
+        return sum((step * step for step in steps[1:]), steps[0] * steps[0])
+
+    candidates = (
+        F.struct(distance(centre).alias("distance"), F.lit(number).alias("number"))
+        for number, centre in enumerate(centres)
+    )
+    return F.array_min(F.array(*candidates))
+
+
 def fit_kmeans(
     df: DataFrame,
     key: str,
@@ -54,86 +63,75 @@ def fit_kmeans(
 ) -> dict[int, Clustering]:
     """The best of several starts for each k. Fewer distinct points than k give fewer centres.
 
-    Every start is costed on all rows, and the cheapest for each k is then iterated on all rows
-    until it has settled. `key` identifies a row, and makes the outcome independent of partitioning.
+    Every start is iterated on all rows until it has converged, and the starts run side by side.
+    `key` identifies a row, and makes the outcome independent of how the input is partitioned.
     """
-    if min(ks) < 1 or starts < 1:
-        raise ValueError("k and starts must be at least 1")
-    with cached(_points(df, scaler, hash_fraction(key, seed).alias(DRAW))) as rows:
-        tried = list(draw_seed_points(rows, scaler, max(ks), seed).starts(ks, starts))
-        points = rows.drop(DRAW)
-        costed = _assign(points, scaler, [(centres, None) for _, centres in tried])
-        best: dict[int, Clustering] = {}
-        for (k, _), fit in zip(tried, costed):
-            if k not in best or fit.cost < best[k].cost:
-                best[k] = fit
-        settled = _iterate(points, scaler, list(best.values()), SETTLED_SHARE, max_iterations)
-    return dict(zip(best, settled))
+    if min(ks) < 2 or starts < 1:
+        raise ValueError("k must be at least 2 and starts at least 1")
+    spark, points = df.sparkSession, df.where(scaler.is_complete()).select(key, *scaler.features)
+    with cached(points):
+        tasks = math.ceil(points.count() / ROWS_PER_TASK)
+        if not tasks:
+            return dict.fromkeys(ks, _assign(points, scaler, np.zeros((1, len(scaler.features)))))
+        in_order = points.repartition(tasks, key).sortWithinPartitions(key)
+        with cached(in_order.select(scaler.vector().alias("features"))) as features:
+            estimators = [
+                KMeans(k=k, seed=seed + start, maxIter=max_iterations)
+                for k in ks
+                for start in range(starts)
+            ]
+            fits = concurrently(spark, (partial(_fit, each, features) for each in estimators))
+        cheapest = (
+            min(fits[first : first + starts], key=lambda fit: fit[0])[1]
+            for first in range(0, len(fits), starts)
+        )
+        unscaled = (centres * scaler.scales + scaler.means for centres in cheapest)
+        assigned = (partial(_assign, points, scaler, centres) for centres in unscaled)
+        return dict(zip(ks, concurrently(spark, assigned)))
 
 
 def refine_kmeans(
     df: DataFrame, scaler: Scaler, centres: np.ndarray, max_iterations: int = MAX_ITERATIONS
 ) -> Clustering:
-    """Iterate from given centres, which keep their numbers, until no row changes group."""
-    with cached(_points(df, scaler)) as points:
-        first = _assign(points, scaler, [(centres, None)])
-        return _iterate(points, scaler, first, 0.0, max_iterations)[0]
+    """Iterate from given centres, which keep their numbers, until no row changes group.
 
+    MLlib cannot start from given centres, so each iteration is one aggregation.
+    """
+    with cached(df.where(scaler.is_complete()).select(*scaler.features)) as points:
+        fit = _assign(points, scaler, centres)
+        for _ in range(max_iterations - 1):
+            if not fit.moved:
+                break
+            fit = _assign(points, scaler, fit.means, previous=fit.centres)
+        return fit
 
-def _points(df: DataFrame, scaler: Scaler, *others: Column) -> DataFrame:
-    return df.where(scaler.is_complete()).select(*coordinates(scaler), *others)
 
+def _fit(estimator: KMeans, features: DataFrame) -> tuple[float, np.ndarray]:
+    """The cost and the scaled centres of one start."""
+    model = estimator.fit(features)
+    return model.summary.trainingCost, np.array(model.clusterCenters())
 
-def _iterate(
-    points: DataFrame,
-    scaler: Scaler,
-    fits: list[Clustering],
-    settled_share: float,
-    max_iterations: int,
-) -> list[Clustering]:
-    """Lloyd's algorithm for several fits, each of which has had its first iteration."""
-    for _ in range(max_iterations - 1):
-        moving = [i for i, fit in enumerate(fits) if fit.moved > settled_share * fit.sizes.sum()]
-        if not moving:
-            break
-        steps = [(fits[i].means, fits[i].centres) for i in moving]
-        for i, fit in zip(moving, _assign(points, scaler, steps)):
-            fits[i] = fit
-    return fits
-
-
-def _assign(points: DataFrame, scaler: Scaler, steps: list[_Step]) -> list[Clustering]:
-    """One pass over all rows, for several pairs of current and previous centres."""
-    sums = [*_FIGURES, *(f"sum_{i}" for i in range(len(scaler.features)))]
-    schema = ", ".join(["centre bigint", *(f"{name} double" for name in sums)])
-    task = partial(_sum_by_centre, steps=steps, scales=np.array(scaler.scales), names=sums)
-    ends = np.cumsum([len(centres) for centres, _ in steps])
-    totals = np.zeros((ends[-1], len(sums)))
-    for centre, *values in points.mapInArrow(task, schema).groupBy("centre").sum(*sums).collect():
-        totals[centre] = values
-
-    fits = []
-    for (centres, _), own in zip(steps, np.split(totals, ends[:-1])):
-        sizes, moved, cost = own[:, : len(_FIGURES)].T
-        filled = sizes[:, None] > 0
-        means = np.divide(own[:, len(_FIGURES) :], sizes[:, None], centres.copy(), where=filled)
-        fits.append(Clustering(centres, sizes, means, float(cost.sum()), int(moved.sum())))
-    return fits
-
-
-def _sum_by_centre(
-    batches: Iterator[pa.RecordBatch], steps: list[_Step], scales: np.ndarray, names: list[str]
-) -> Iterator[pa.RecordBatch]:
-    """Task: reduce a partition to one row of sums per centre."""
-    totals = [np.zeros((len(names), len(centres))) for centres, _ in steps]
-    for batch in batches:
-        points = np.array([column.to_numpy() for column in batch.columns])
-        for sums, (centres, previous) in zip(totals, steps):
-            distances = point_distances(points, centres, scales)
-            nearest, before = distances.argmin(axis=0), -1
-            if previous is not None:
-                before = point_distances(points, previous, scales).argmin(axis=0)
-            figures = (None, nearest != before, distances.min(axis=0), *points)
-            sums += [np.bincount(nearest, values, len(centres)) for values in figures]
-    columns = np.hstack(totals)
-    yield pa.record_batch([np.arange(columns.shape[1]), *columns], names=["centre", *names])
+
+def _coordinates(scaler: Scaler) -> list[Column]:
+    return [F.col(name).cast("double") for name in scaler.features]
+
+
+def _assign(
+    points: DataFrame, scaler: Scaler, centres: np.ndarray, previous: np.ndarray | None = None
+) -> Clustering:
+    before = F.lit(-1) if previous is None else nearest_centre(scaler, previous).number
+    groups = (
+        points.withColumn("nearest", nearest_centre(scaler, centres))
+        .groupBy("nearest.number")
+        .agg(
+            F.count("*"),
+            F.count_if(F.col("nearest.number") != before),
+            F.sum("nearest.distance"),
+            *map(F.avg, _coordinates(scaler)),
+        )
+    )
+    figures = np.column_stack([np.zeros((len(centres), 3)), centres])
+    for number, *values in groups.collect():
+        figures[number] = values
+    sizes, moved, costs = figures[:, :3].T
+    return Clustering(centres, sizes, figures[:, 3:], float(costs.sum()), int(moved.sum()))

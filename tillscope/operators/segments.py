@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.money import total
-from tillscope.operators.distances import nearest_centre
-from tillscope.operators.kmeans import MAX_ITERATIONS, fit_kmeans, refine_kmeans
+from tillscope.operators.kmeans import MAX_ITERATIONS, fit_kmeans, nearest_centre, refine_kmeans
 from tillscope.operators.ranking import with_share
 from tillscope.operators.scaling import Scaler
 from tillscope.sources.models import Parameters, StoredModel
