@@ -9,9 +9,9 @@ from tillscope.operators import joins
 
 @pytest.fixture(scope="module")
 def facts(spark):
-    """A third are copies of one row, a sixth have no key, and some keys dangle."""
+    """One partition, in which a third share a key, a sixth have none, and some keys dangle."""
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 6 != 1, F.col("id") % 600)
-    return spark.range(24_000, numPartitions=8).select(key.alias("key"))
+    return spark.range(24_000, numPartitions=1).select(key.alias("key"), "id")
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +31,7 @@ def test_salting_evens_out_the_tasks(as_if_large, facts, dimension):
         return max(sizes)[0] / 24_000
 
     assert largest_share(facts.join(dimension, "key", "left")) > 1 / 3
-    assert largest_share(joins.lookup(facts, dimension, "key", "left")) < 1 / 6
+    assert largest_share(joins.lookup(facts, dimension, "key", "left", ["id"])) < 1 / 6
 
 
 def test_a_rerun_sends_every_fact_to_the_same_task(as_if_large, facts, dimension):

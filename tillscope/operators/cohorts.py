@@ -38,7 +38,8 @@ def assign_cohorts(
     """
     customers = staged(customer_cohorts(lines, period) if customers is None else customers)
     index = period_index(f"cohort_{period}", period_start("sold_at", period), period)
-    return lookup(lines, customers, "customer_id", "left").withColumn("cohort_index", index)
+    joined = lookup(lines, customers, "customer_id", "left", spread_by=["sold_at"])
+    return joined.withColumn("cohort_index", index)
 
 
 def customer_activity(

@@ -1,10 +1,12 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.functions.columns import as_column
 from tillscope.sources.workspace import checkpointed, staged
 
 How = Literal["inner", "left", "left_semi"]
@@ -13,15 +15,32 @@ MAX_SALTED_KEYS = 10_000
 KEY_SAMPLE_FRACTION = 0.02
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: How = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: How = "inner",
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
     """Join facts to a table with one row, or a few, per key. A null key matches nothing.
 
     The dimension is broadcast if its size is within the session's broadcast threshold. Beyond
-    that, both sides are shuffled and the busiest keys are salted.
+    that, both sides are shuffled and the busiest keys are salted. `spread_by` names a few columns
+    that tell the facts of one key apart; without it all columns do, and so all have to be read.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    return salted_join(facts, dimension, key, how)
+    return salted_join(facts, dimension, key, how, spread_by or facts.columns)
+
+
+def needed_by(batch: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """A dimension too large to broadcast, cut down to a batch's keys.
+
+    The keys of a small batch are broadcast instead, so the dimension is read but not shuffled.
+    """
+    if fits_broadcast(dimension):
+        return dimension
+    return staged(dimension.join(staged(batch.select(key).distinct()), key, "left_semi"))
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -35,20 +54,23 @@ def shuffle_tasks(df: DataFrame) -> int:
     return df.sparkSession._jconf.numShufflePartitions()
 
 
-def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: How = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, dimension: DataFrame, key: str, how: How, spread_by: Sequence[str]
+) -> DataFrame:
     """A shuffle join that spreads the facts of busy keys, and of the null key, over all tasks.
 
-    Only the dimension rows of busy keys are copied. A busy fact's salt is the number of the
-    partition that it comes from: unlike a hash of the row it also separates identical rows, and
-    unlike a random number it is the same when a lost task is run again. The salt is used as the
-    task's number, since hashing it would put several salts in one task and none in another.
+    Only the dimension rows of busy keys are copied. A busy fact's salt is a hash of its `spread_by`
+    columns. That is deterministic, so later filters still reach the scan and a lost task is run
+    again alike. The salt is used as the task's number, since hashing it once more would put
+    several salts in one task and none in another.
     """
     tasks = shuffle_tasks(facts)
     is_busy = F.col(key).isin(busy_keys(facts, key, min(4 * tasks, MAX_SALTED_KEYS)))
     # Both sides must hash the key as the same type; a union finds the type that holds both.
     key_type = facts.select(key).union(dimension.select(key)).schema[key].dataType
     home = F.pmod(F.hash(F.col(key).cast(key_type)), F.lit(tasks))
-    salt = F.when(F.col(key).isNull() | is_busy, F.spark_partition_id() % tasks).otherwise(home)
+    anywhere = F.pmod(F.xxhash64(*map(as_column, spread_by)), F.lit(tasks)).cast("int")
+    salt = F.when(F.col(key).isNull() | is_busy, anywhere).otherwise(home)
     salts = F.when(is_busy, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(home))
     spread = facts.withColumn("_salt", salt).repartitionById(tasks, "_salt")
     copied = dimension.withColumn("_salt", F.explode(salts)).repartitionById(tasks, "_salt")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillscope.commands import report
 from tillscope.functions.columns import cast_columns, full_name
-from tillscope.operators.joins import lookup
+from tillscope.operators.joins import How, lookup
 from tillscope.sources.catalog import (
     DIM_CUSTOMER,
     DIM_DATE,
@@ -19,7 +19,8 @@ from tillscope.sources.tables import read_table, read_tables
 STAR = (INTERNET_SALES, DIM_CUSTOMER, DIM_DATE)
 SNOWFLAKE = (*STAR, DIM_GEOGRAPHY, DIM_PRODUCT, DIM_SUBCATEGORY)
 
-LINE_COLUMNS = ("sales_order_number", "sales_order_line_number", "order_date", "customer_key")
+LINE_KEY = ("sales_order_number", "sales_order_line_number")
+LINE_COLUMNS = (*LINE_KEY, "order_date", "customer_key")
 PRODUCT_AND_PLACE = ("product_key", "product_name", "subcategory", "city", "province", "country")
 
 
@@ -40,19 +41,26 @@ def by_customer_key(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("customer_id", "customer_key")
 
 
+def join_dimension(
+    sales: DataFrame, dimension: DataFrame, key: str, how: How = "inner"
+) -> DataFrame:
+    """Sales lines joined to one dimension, however many of them have the same key."""
+    return lookup(sales, dimension, key, how, spread_by=LINE_KEY)
+
+
 def join_calendar(sales: DataFrame, dates: DataFrame) -> DataFrame:
     """The sales whose date key is in the calendar, with that `calendar_date`."""
     calendar = dates.select(
         F.col("date_key").alias("order_date_key"),
         F.col("full_date_alternate_key").cast("date").alias("calendar_date"),
     )
-    return lookup(sales, calendar, "order_date_key")
+    return join_dimension(sales, calendar, "order_date_key")
 
 
 def join_sales_star(sales: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
     """The sales of known customers on known days, with the customer's `geography_key`."""
     homes = customers.select("customer_key", "geography_key")
-    return lookup(join_calendar(sales, dates), homes, "customer_key")
+    return join_dimension(join_calendar(sales, dates), homes, "customer_key")
 
 
 def join_sales_snowflake(
@@ -64,9 +72,10 @@ def join_sales_snowflake(
     subcategories: DataFrame,
 ) -> DataFrame:
     """The sales that match all five dimensions; a product without a subcategory loses its lines."""
-    lines = lookup(join_sales_star(sales, customers, dates), _places(geography), "geography_key")
-    lines = lookup(lines, products, "product_key")
-    return lookup(lines, subcategories, "product_subcategory_key").withColumnsRenamed(
+    lines = join_sales_star(sales, customers, dates)
+    lines = join_dimension(lines, _places(geography), "geography_key")
+    lines = join_dimension(lines, products, "product_key")
+    return join_dimension(lines, subcategories, "product_subcategory_key").withColumnsRenamed(
         {"english_product_name": "product_name", "english_product_subcategory_name": "subcategory"}
     )
 
@@ -78,7 +87,8 @@ def known_homes(customers: DataFrame) -> DataFrame:
 
 def join_cohort_base(sales: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
     """The sales on known days; those of unknown customers stay, with `known_customer` false."""
-    lines = lookup(join_calendar(sales, dates), known_homes(customers), "customer_key", "left")
+    lines = join_calendar(sales, dates)
+    lines = join_dimension(lines, known_homes(customers), "customer_key", "left")
     return lines.fillna(False, ["known_customer"])
 
 
@@ -92,7 +102,8 @@ def enrich_customers(figures: DataFrame, customers: DataFrame, geography: DataFr
     names = customers.select(
         "customer_key", "geography_key", full_name("first_name", "last_name").alias("full_name")
     )
-    return figures.join(lookup(names, _places(geography), "geography_key"), "customer_key")
+    homes = lookup(names, _places(geography), "geography_key", spread_by=["customer_key"])
+    return figures.join(homes, "customer_key")
 
 
 def _places(geography: DataFrame) -> DataFrame:
