@@ -57,8 +57,7 @@ def test_rules_worked_out_by_hand(as_lines):
     )
 
 
-@pytest.mark.parametrize("max_candidates", [baskets.MAX_CANDIDATES, 100])
-def test_both_methods_find_every_frequent_set(as_if_large, as_lines, max_candidates):
+def test_every_frequent_set_is_found(as_if_large, as_lines):
     orders = shopping(orders=399, products=90)
     short = as_sets(orders)[:-1]
     subsets = Counter(
@@ -71,20 +70,19 @@ def test_both_methods_find_every_frequent_set(as_if_large, as_lines, max_candida
     expected = [(list(s), n + 1, (n + 1) / 400) for s, n in subsets.items() if n + 1 >= 4]
     assert max(len(items) for items, _, _ in expected) >= 4
     assert sum(len(items) == 1 for items, _, _ in expected) > 64
-    found = baskets.frequent_itemsets(as_lines(orders), 0.01, max_candidates)
+    found = baskets.frequent_itemsets(as_lines(orders), 0.01)
     assert_same_rows(rows(found), expected)
 
 
-@pytest.mark.parametrize("max_candidates", [baskets.MAX_CANDIDATES, 0])
-def test_a_set_exactly_at_the_support_is_frequent(as_lines, max_candidates):
+def test_a_set_exactly_at_the_support_is_frequent(as_lines):
     assert 0.07 * 100 > 7
     orders = [["a"]] * 7 + [["b"]] * 6 + [[f"rare {number}"] for number in range(87)]
-    found = baskets.frequent_itemsets(as_lines(orders), 0.07, max_candidates)
+    found = baskets.frequent_itemsets(as_lines(orders), 0.07)
     assert rows(found) == [(["a"], 7, 0.07)]
 
 
-def test_more_common_products_than_fit_a_bitmap(as_lines):
-    names = [f"p{number}" for number in range(baskets.MAX_PRODUCTS + 1)]
+def test_very_many_common_products(as_lines):
+    names = [f"p{number}" for number in range(1025)]
     orders = [[name] for name in names] + [names[:2]]
     found = baskets.frequent_itemsets(as_lines(orders), min_support=0.0005)
     assert found.count() == len(names) + 1
@@ -95,14 +93,11 @@ def test_no_baskets_give_no_rows(as_lines):
     assert rows(bought_together(as_lines([["alone"], [None]]))) == []
 
 
-@pytest.mark.parametrize(
-    "tuning",
-    [{}, {"block_size": 4}, {"block_size": 16, "items_per_slice": 150}],
-    ids=["one tile", "many tiles", "sliced tiles"],
-)
-def test_best_partners_do_not_depend_on_how_the_work_is_cut(as_if_large, as_lines, tuning):
+@pytest.mark.parametrize("piece_lines", [512, 16, 2])
+def test_best_partners_do_not_depend_on_how_baskets_are_cut(as_if_large, as_lines, piece_lines):
     orders = shopping(orders=120, products=50)
-    assert_same_rows(rows(bought_together(as_lines(orders), **tuning)), best_partners(orders, 5))
+    found = bought_together(as_lines(orders), piece_lines=piece_lines)
+    assert_same_rows(rows(found), best_partners(orders, 5))
 
 
 @pytest.mark.parametrize("partners", [1, 5])
@@ -113,7 +108,7 @@ def test_products_in_the_same_baskets_get_exact_partners(as_lines, partners):
     orders[1] += ["A twice 9"]
     orders[2] += twice + ["A twice 9"]
     orders += [[f"alone {n}" for n in range(7)], [f"few {n}" for n in range(6)]]
-    found = bought_together(as_lines(orders), partners, block_size=4)
+    found = bought_together(as_lines(orders), partners, piece_lines=4)
     assert_same_rows(rows(found), best_partners(orders, partners))
 
 

@@ -1,36 +1,17 @@
-"""Market-basket analysis. A basket is the set of distinct products on one order.
-
-Frequent sets are found level by level, by count distribution (Agrawal and Shafer, 1996): every task
-counts the same candidate sets in its own baskets, and Spark adds the counts up. The number of
-candidates depends on the support and not on the amount of data, so a task's memory stays fixed
-where the trees of FP-growth would keep growing. A support so low that the candidates outnumber
-their bound is handed to MLlib's FP-growth instead. Both ways are exact.
-"""
+"""Market-basket analysis. A basket is the set of distinct products on one order."""
 
 import math
-from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial
-from itertools import combinations, groupby, islice
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators.filters import drop_missing
-from tillscope.operators.joins import lookup
+from tillscope.operators.joins import lookup, shuffle_tasks
 from tillscope.parallel import concurrently
-from tillscope.sources.workspace import checkpointed, staged
-
-MAX_PRODUCTS = 1024
-MAX_CANDIDATES = 600_000
-
-_WORD_BITS = 64
-_CANDIDATES_PER_STEP = 2048
-
-_Itemset = tuple[int, ...]
+from tillscope.sources.workspace import cached, checkpointed, staged
 
 
 def basket_items(lines: DataFrame) -> DataFrame:
@@ -38,32 +19,32 @@ def basket_items(lines: DataFrame) -> DataFrame:
     return drop_missing(lines, ["order_id", "product"]).select("order_id", "product")
 
 
-def count_baskets_and_lines(items: DataFrame) -> tuple[int, DataFrame]:
-    """The number of baskets, and a stored table of each `product` with its number of `lines`."""
-    line_counts = items.groupBy("product").agg(F.count("*").alias("lines"))
-    actions = [items.select("order_id").distinct().count, partial(staged, line_counts)]
-    return tuple(concurrently(items.sparkSession, actions))
-
-
-def frequent_itemsets(
-    lines: DataFrame, min_support: float, max_candidates: int = MAX_CANDIDATES
-) -> DataFrame:
+def frequent_itemsets(lines: DataFrame, min_support: float) -> DataFrame:
     """Every set of products, of any size, that is in at least `min_support` of the baskets.
 
-    Returns `items` in sorted order, `basket_count` and `support`. `max_candidates` only chooses
-    the method.
+    Returns `items` in sorted order, `basket_count` and `support`, as MLlib's FP-growth finds them.
     """
     if not 0 < min_support <= 1:
         raise ValueError("min_support must be above 0 and at most 1")
     items = basket_items(lines)
-    basket_total, line_counts = count_baskets_and_lines(items)
-    min_count = math.ceil(Fraction(str(min_support)) * basket_total)
+    line_counts = items.groupBy("product").agg(F.count("*").alias("lines"))
+    actions = [items.select("order_id").distinct().count, partial(checkpointed, line_counts)]
+    basket_total, line_counts = concurrently(items.sparkSession, actions)
+    min_count = max(math.ceil(Fraction(str(min_support)) * basket_total), 1)
     # A product on too few lines is in no frequent set. Leaving those out bounds the length of a
     # basket at (lines per basket) / min_support, however long its order is.
-    common = line_counts.where(F.col("lines") >= min_count)
-    found = _count_by_level(items, common, min_count, max_candidates)
-    if found is None:
-        found = _grow_patterns(items, common, min_count, basket_total)
+    common = staged(line_counts.where(F.col("lines") >= min_count))
+    baskets = (
+        lookup(items, common, "product", "left", spread_by=["order_id"])
+        .groupBy("order_id")
+        .agg(F.collect_set(F.when(F.col("lines").isNotNull(), F.col("product"))).alias("items"))
+    )
+    # MLlib takes the ceiling of support * baskets; half a basket less keeps float error out of it.
+    support = (min_count - 0.5) / max(basket_total, 1)
+    with cached(baskets.select("items")) as baskets:
+        model = FPGrowth(minSupport=support, numPartitions=shuffle_tasks(items)).fit(baskets)
+        found = model.freqItemsets.select(F.sort_array("items"), "freq")
+        found = staged(found.toDF("items", "basket_count"))
     return found.withColumn("support", F.col("basket_count") / basket_total)
 
 
@@ -96,93 +77,3 @@ def association_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
             (confidence / F.col("consequent_support")).alias("lift"),
         )
     )
-
-
-def _grow_patterns(
-    items: DataFrame, common: DataFrame, min_count: int, basket_total: int
-) -> DataFrame:
-    baskets = (
-        lookup(items, common, "product", "left")
-        .groupBy("order_id")
-        .agg(F.collect_set(F.when(F.col("lines").isNotNull(), F.col("product"))).alias("items"))
-    )
-    # MLlib takes the ceiling of support * baskets; half a basket less keeps float error out of it.
-    model = FPGrowth(minSupport=(min_count - 0.5) / basket_total).fit(baskets)
-    found = model.freqItemsets.select(F.sort_array("items"), "freq")
-    return checkpointed(found.toDF("items", "basket_count"))
-
-
-def _count_by_level(
-    items: DataFrame, common: DataFrame, min_count: int, max_candidates: int
-) -> DataFrame | None:
-    """The frequent sets, or None if there are too many products or candidates for this method."""
-    products = sorted(row["product"] for row in common.take(MAX_PRODUCTS + 1))
-    if len(products) > MAX_PRODUCTS:
-        return None
-    baskets = checkpointed(_as_bit_sets(items, products)) if products else None
-    counts: dict[_Itemset, int] = {}
-    candidates = [(number,) for number in range(len(products))]
-    while candidates:
-        if len(counts) + len(candidates) > max_candidates:
-            return None
-        level = _frequent_among(candidates, baskets, min_count)
-        counts.update(level)
-        candidates = list(islice(_larger_candidates(level), max_candidates + 1))
-    table = {
-        "items": [[products[number] for number in itemset] for itemset in counts],
-        "basket_count": list(counts.values()),
-    }
-    schema = f"items array<{dict(items.dtypes)['product']}>, basket_count bigint"
-    return items.sparkSession.createDataFrame(pa.table(table) if counts else [], schema)
-
-
-def _as_bit_sets(items: DataFrame, products: Sequence[object]) -> DataFrame:
-    """One row of 64-bit words per basket, with a bit for each of the products that it holds."""
-    numbers = np.arange(len(products))
-    bits = np.left_shift(np.int64(1), numbers % _WORD_BITS)
-    words = {
-        f"word_{word}": np.where(numbers // _WORD_BITS == word, bits, 0)
-        for word in range(math.ceil(len(products) / _WORD_BITS))
-    }
-    masks = items.sparkSession.createDataFrame(pa.table({"product": products, **words}))
-    baskets = items.join(F.broadcast(masks), "product").groupBy("order_id")
-    return baskets.agg(*(F.bit_or(word).alias(word) for word in words)).drop("order_id")
-
-
-def _frequent_among(
-    candidates: list[_Itemset], baskets: DataFrame, min_count: int
-) -> dict[_Itemset, int]:
-    task = partial(_count_candidates, candidates=np.array(candidates, np.int16))
-    totals = (
-        baskets.mapInArrow(task, "candidate bigint, baskets bigint")
-        .groupBy("candidate")
-        .agg(F.sum("baskets").alias("baskets"))
-        .where(F.col("baskets") >= min_count)
-    )
-    return {candidates[number]: count for number, count in totals.collect()}
-
-
-def _larger_candidates(frequent: dict[_Itemset, int]) -> Iterator[_Itemset]:
-    """The sets with one more product all of whose subsets are frequent."""
-    for stem, siblings in groupby(sorted(frequent), key=lambda itemset: itemset[:-1]):
-        for tail in combinations([itemset[-1] for itemset in siblings], 2):
-            if all(subset in frequent for subset in combinations(stem + tail, len(stem) + 1)):
-                yield stem + tail
-
-
-def _count_candidates(
-    batches: Iterator[pa.RecordBatch], candidates: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Task: the baskets that hold each candidate, by intersecting one bitmap per product."""
-    counts = np.zeros(len(candidates), np.int64)
-    for batch in batches:
-        words = np.column_stack([column.to_numpy() for column in batch.columns]).astype("<i8")
-        words = np.pad(words, ((0, -len(words) % _WORD_BITS), (0, 0)))
-        holds = np.unpackbits(words.view(np.uint8), axis=1, bitorder="little")
-        bitmaps = np.packbits(np.ascontiguousarray(holds.T), axis=1).view(np.uint64)
-        for start in range(0, len(candidates), _CANDIDATES_PER_STEP):
-            step = slice(start, start + _CANDIDATES_PER_STEP)
-            shared = np.bitwise_and.reduce(bitmaps[candidates[step]], axis=1)
-            counts[step] += np.bitwise_count(shared).sum(axis=1, dtype=np.int64)
-    seen = np.flatnonzero(counts)
-    yield pa.record_batch({"candidate": seen, "baskets": counts[seen]})

@@ -1,188 +1,106 @@
 """For every product, the products that share most baskets with it, counted exactly.
 
-The counts are the matrix product of the basket-by-product matrix with itself. Joining lines to
-lines would make a row for every pair in every basket, all of a long basket's in one task. Instead,
-products are numbered and cut into blocks, and the matrix is computed one tile (two blocks) at a
-time, each tile also giving its mirror image. A basket travels as short arrays of numbers, a task
-needs memory for one tile only, a long basket spreads over many tiles, and a busy tile is split into
-slices by basket.
+Products are numbered, and a basket travels as an array of numbers. Its pairs exist only inside the
+task that counts them, and partial counts are what is shuffled, so the work follows the pairs that
+occur and not the size of the catalogue. A long basket is cut into pieces, and each pair of pieces
+is counted on its own, so it spreads over many tasks and still counts whole.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.operators.baskets import basket_items, count_baskets_and_lines
+from tillscope.operators.baskets import basket_items
 from tillscope.operators.filters import drop_missing
 from tillscope.operators.joins import lookup, shuffle_tasks
 from tillscope.operators.ranking import top_n, with_position
 from tillscope.sources.workspace import checkpointed, staged
 
-BLOCK_SIZE = 2048
-ITEMS_PER_SLICE = 20_000_000
-# With no more blocks than this, even a basket of everything is not worth a search for twins.
-FEW_BLOCKS = 8
-
-_CELLS_PER_STEP = 2_000_000
+PIECE_LINES = 512
 
 
 def bought_together(
-    lines: DataFrame,
-    partners: int = 5,
-    block_size: int = BLOCK_SIZE,
-    items_per_slice: int = ITEMS_PER_SLICE,
+    lines: DataFrame, partners: int = 5, piece_lines: int = PIECE_LINES
 ) -> DataFrame:
     """Each `product` with its best partners by `basket_count`; ties go to the earlier name.
 
     Also returns each partner's `place`, the `confidence` (its share of the product's baskets) and
-    the `lift`. The block and slice sizes only tune the work and never change the result.
+    the `lift`. The size of a basket's pieces only tunes the work and never changes the result.
     """
     items = basket_items(lines)
-    basket_total, line_counts = count_baskets_and_lines(items)
-    if line_counts.count() > FEW_BLOCKS * block_size:
-        products = _products_with_twins(items, partners)
-    else:
-        products = line_counts.withColumn("stand_in", F.col("product"))
-    catalogue = staged(_catalogue(products, block_size, items_per_slice))
-    counts = checkpointed(_shared_baskets(items, catalogue, partners, block_size))
-    best = staged(_best_partners(counts, catalogue, partners))
+    lengths = checkpointed(items.groupBy("order_id").agg(F.count("*").alias("lines")))
+    products = _products_with_twins(items, partners)
+    stand_ins = products.where("product = stand_in").select("product")
+    catalogue = staged(with_position(stand_ins, ["product"], "number"))
+    pieces = staged(_basket_pieces(items, catalogue, lengths, piece_lines))
+    best = staged(_best_partners(pieces, catalogue, partners))
     confidence = F.col("basket_count") / F.col("baskets")
-    return lookup(products, best, "stand_in").select(
+    return lookup(products, best, "stand_in", spread_by=["product"]).select(
         "product",
         "place",
         "partner",
         "basket_count",
         confidence.alias("confidence"),
-        (confidence / (F.col("partner_baskets") / basket_total)).alias("lift"),
+        (confidence / (F.col("partner_baskets") / lengths.count())).alias("lift"),
     )
 
 
 def _products_with_twins(items: DataFrame, partners: int) -> DataFrame:
-    """Each product with its `lines` and its `stand_in`, whose partners are also its own.
+    """Each product with its `stand_in`, whose partners are also its own.
 
     Twins are products in exactly the same baskets, as the one-off notes on a long invoice are.
     They tie everywhere and ties go by name, so a twin after the first `partners` + 1 is nobody's
     partner, and has the same partners as the last of those. Leaving it out of the count keeps the
     work linear however many there are. Every other product stands for itself.
     """
-    first, last, lines = F.min("order_id"), F.max("order_id"), F.count("*")
-    known_baskets = F.when((first == last) | (lines == 2), F.to_json(F.array(first, last)))
-    products = checkpointed(
-        items.groupBy("product").agg(lines.alias("lines"), known_baskets.alias("baskets"))
-    )
+    first, last = F.min("order_id"), F.max("order_id")
+    known_baskets = F.when((first == last) | (F.count("*") == 2), F.to_json(F.array(first, last)))
+    products = checkpointed(items.groupBy("product").agg(known_baskets.alias("baskets")))
     twins = top_n(drop_missing(products, ["baskets"]), ["product"], partners + 1, by=["baskets"])
     last_kept = twins.where(F.col("place") > partners).select("baskets", "product")
-    return lookup(products, staged(last_kept.toDF("baskets", "twin")), "baskets", "left").select(
-        "product", "lines", F.least("product", "twin").alias("stand_in")
-    )
-
-
-def _best_partners(counts: DataFrame, catalogue: DataFrame, partners: int) -> DataFrame:
-    """The top partners of each stand-in by name, with the number of baskets of both."""
-    # What a product shares with itself is its own number of baskets.
-    with_itself = F.col("number") == F.col("partner_number")
-    named = counts.where(with_itself).join(catalogue, "number")
-    named = staged(named.select("number", "product", "basket_count"))
-    order = [F.desc("basket_count"), "partner_number"]
-    best = top_n(counts.where(~with_itself), order, partners, by=["number"])
-    return lookup(
-        best.join(named.toDF("number", "stand_in", "baskets"), "number"),
-        named.toDF("partner_number", "partner", "partner_baskets"),
-        "partner_number",
+    last_kept = staged(last_kept.toDF("baskets", "twin"))
+    return lookup(products, last_kept, "baskets", "left", spread_by=["product"]).select(
+        "product", F.least("product", "twin").alias("stand_in")
     )
 
 
-def _catalogue(products: DataFrame, block_size: int, items_per_slice: int) -> DataFrame:
-    """Stand-ins numbered in name order, with their block and the slices that its load calls for."""
-    load = F.sum("lines").over(Window.partitionBy("block"))
+def _basket_pieces(
+    items: DataFrame, catalogue: DataFrame, lengths: DataFrame, piece_lines: int
+) -> DataFrame:
+    """The distinct product numbers of each basket, as the `members` of one `piece` or several."""
+    cuts = lengths.select("order_id", F.ceil(F.col("lines") / piece_lines).alias("pieces"))
+    numbered = lookup(items, catalogue, "product", spread_by=["order_id"])
     return (
-        with_position(products.where("product = stand_in"), ["product"], "number")
-        .withColumn("block", F.expr(f"number div {block_size}"))
-        .withColumn("slices", F.ceil(load / items_per_slice))
+        lookup(numbered, staged(cuts.where("pieces > 1")), "order_id", "left", spread_by=["number"])
+        .groupBy("order_id", F.pmod(F.hash("number"), F.ifnull("pieces", F.lit(1))).alias("piece"))
+        .agg(F.collect_set("number").alias("members"))
     )
 
 
-def _shared_baskets(
-    items: DataFrame, catalogue: DataFrame, partners: int, block_size: int
-) -> DataFrame:
-    """Exact counts for a set of pairs that includes each product with itself and its best."""
-    pieces = (
-        lookup(items, catalogue, "product")
-        .groupBy("order_id", "block", "slices")
-        .agg(F.collect_set((F.col("number") % block_size).cast("int")).alias("members"))
-    )
-    rows = pieces.toDF("order_id", "row_block", "row_slices", "rows")
-    columns = pieces.toDF("order_id", "column_block", "column_slices", "columns")
-
-    def count_tile(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        row_block, column_block, slices, *_ = (part.as_py() for part in key)
-        tile = np.zeros((block_size, block_size), np.int32)
-        for batch in batches:
-            _add_baskets(tile, batch["rows"], batch["columns"])
-        # An unsliced tile has its final counts, so only each row's best cells can matter.
-        keep = partners if slices == 1 else None
-        yield _cells(tile, row_block, column_block, keep)
-        if row_block != column_block:
-            yield _cells(tile.T, column_block, row_block, keep)
-
-    # Slices are few and heavy, so they are dealt to the tasks in turn and not by a hash.
-    tasks = shuffle_tasks(items)
-    tile_number = F.expr("column_block * (column_block + 1) div 2 + row_block")
+def _shared_baskets(pieces: DataFrame) -> DataFrame:
+    """The `basket_count` of every two products that have one, as `low` and `high` number."""
+    lows, highs = (pieces.select("order_id", F.col("members").alias(n)) for n in ("lows", "highs"))
+    # A fixed number of tasks: adaptive execution would size them by the arrays, not the pairs.
     return (
-        rows.join(columns, "order_id")
-        .where(F.col("row_block") <= F.col("column_block"))
-        .withColumn("slices", F.least("row_slices", "column_slices"))
-        .withColumn("slice", F.pmod(F.xxhash64("order_id"), "slices"))
-        .drop("order_id", "row_slices", "column_slices")
-        .withColumn("task", ((tile_number * F.col("slices") + F.col("slice")) % tasks).cast("int"))
-        .repartitionById(tasks, "task")
-        .groupBy("row_block", "column_block", "slices", "slice", "task")
-        .applyInArrow(count_tile, "number bigint, partner_number bigint, basket_count int")
-        .groupBy("number", "partner_number")
-        .agg(F.sum("basket_count").alias("basket_count"))
+        lows.join(highs, "order_id")
+        .repartition(shuffle_tasks(pieces), "order_id", "lows", "highs")
+        .select(F.explode("lows").alias("low"), "highs")
+        .select("low", F.explode("highs").alias("high"))
+        .where(F.col("low") < F.col("high"))
+        .groupBy("low", "high")
+        .agg(F.count("*").alias("basket_count"))
     )
 
 
-def _add_baskets(tile: np.ndarray, rows: pa.ListArray, columns: pa.ListArray) -> None:
-    """Add 1 to the cells where each basket's rows and columns cross, a bounded step at a time."""
-    heights, widths = rows.value_lengths().to_numpy(), columns.value_lengths().to_numpy()
-    row_members, column_members = rows.flatten().to_numpy(), columns.flatten().to_numpy()
-    run_lengths = np.repeat(widths, heights)
-    run_sources = np.repeat(np.cumsum(widths) - widths, heights)
-    cuts = np.flatnonzero(np.diff(np.cumsum(run_lengths) // _CELLS_PER_STEP)) + 1
-    steps = zip(*(np.split(values, cuts) for values in (row_members, run_lengths, run_sources)))
-    for members, lengths, sources in steps:
-        shifts = np.repeat(sources - (np.cumsum(lengths) - lengths), lengths)
-        partners = column_members[np.arange(len(shifts)) + shifts]
-        np.add.at(tile.ravel(), np.repeat(members * len(tile), lengths) + partners, np.int32(1))
-
-
-def _cells(tile: np.ndarray, row_block: int, column_block: int, keep: int | None) -> pa.RecordBatch:
-    """A tile's non-zero cells under their product numbers: all, or the `keep` best of each row."""
-    on_diagonal = row_block == column_block
-    row, column = tile.nonzero() if keep is None else _best_cells(tile, keep, on_diagonal)
-    return pa.record_batch(
-        {
-            "number": row_block * len(tile) + row,
-            "partner_number": column_block * len(tile) + column,
-            "basket_count": tile[row, column],
-        }
+def _best_partners(pieces: DataFrame, catalogue: DataFrame, partners: int) -> DataFrame:
+    """The top partners of each stand-in by name, with the number of baskets of both."""
+    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("number", "partner_number")
+    counts = _shared_baskets(pieces).select(both_ways, "basket_count")
+    best = top_n(counts, [F.desc("basket_count"), "partner_number"], partners, by=["number"])
+    held = pieces.select(F.explode("members").alias("number")).groupBy("number").count()
+    named = staged(held.join(catalogue, "number").select("number", "product", "count"))
+    return lookup(
+        checkpointed(best).join(named.toDF("number", "stand_in", "baskets"), "number"),
+        named.toDF("partner_number", "partner", "partner_baskets"),
+        "partner_number",
+        spread_by=["number"],
     )
-
-
-def _best_cells(tile: np.ndarray, count: int, on_diagonal: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's own cell and its greatest other non-zero cells; ties go to the earlier column."""
-    rows = np.flatnonzero(tile.any(axis=1))
-    rank = np.arange(len(tile)) - tile[rows].astype(np.int64) * len(tile)
-    if on_diagonal:
-        rank[np.arange(len(rows)), rows] = np.iinfo(np.int64).min
-    count = min(count + on_diagonal, len(tile))
-    columns = np.argpartition(rank, count - 1, axis=1)[:, :count].ravel()
-    rows = np.repeat(rows, count)
-    filled = tile[rows, columns] > 0
-    return rows[filled], columns[filled]
