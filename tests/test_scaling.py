@@ -6,7 +6,7 @@ import pytest
 from tests.brute_force import matrix
 from tests.helpers import assert_same_rows, rows
 from tillscope.operators.customers import VALUE_FEATURES
-from tillscope.operators.encoding import MAX_LISTED_VALUES, LabelEncoder
+from tillscope.operators.encoding import LabelEncoder
 from tillscope.operators.scaling import Scaler, pca_projection, standardize
 from tillscope.plans.shop import segments
 
@@ -50,7 +50,7 @@ def test_the_customer_projection_equals_a_singular_value_decomposition(spark, re
     np.testing.assert_allclose(values[:, 4:], centred @ np.transpose(axes), atol=1e-7)
 
 
-@pytest.mark.parametrize("extra", [0, MAX_LISTED_VALUES], ids=["as lists", "as a table"])
+@pytest.mark.parametrize("extra", [0, 100], ids=["few values", "many values"])
 def test_codes_follow_code_points_and_are_never_borrowed(spark, frame, tmp_path, extra):
     schema = "kind string, never string"
     known = ["b", "a", "B", "b", "", None, "\U0001f355", "～"]

@@ -1,7 +1,8 @@
 """The numbers behind histograms and box plots, computed exactly.
 
-Each operator first counts how often every value occurs, so a value that fills a third of the table
-becomes one row before anything is sorted. Null values and null groups are left out.
+A histogram shuffles only counts per bin. Quantiles first count how often every value occurs, so a
+value that fills a third of the table becomes one row before anything is sorted. Null values and
+null groups are left out.
 """
 
 from collections.abc import Mapping
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 from tillscope.operators.filters import drop_missing
 from tillscope.operators.joins import with_summary
 from tillscope.operators.ranking import with_running_total
-from tillscope.sources.workspace import checkpointed
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -34,20 +34,21 @@ def histogram(
     Returns `bin` (from 1), `lower_edge`, `upper_edge` and the count, empty bins included. A bin
     holds its lower edge, the last also its upper edge. Equal values all fall in bin 1, and no
     values give no rows. With `by`, every group gets all bins, on shared edges or on its own.
+    The column is read twice, once for its extremes and once to fill the bins.
     """
     if bins < 1:
         raise ValueError("bins must be at least 1")
     groups = [by] if by else []
     edges_by = None if shared_edges else by
-    counts = checkpointed(value_counts(df, column, by))
-    bounds = counts.groupBy(*([edges_by] if edges_by else [])).agg(
+    values = drop_missing(df, [*groups, column]).select(*groups, F.col(column).alias("value"))
+    bounds = values.groupBy(*([edges_by] if edges_by else [])).agg(
         F.min("value").alias("low"), F.max("value").alias("high")
     )
-    is_exact = dict(counts.dtypes)["value"] not in ("float", "double")
+    is_exact = dict(values.dtypes)["value"] not in ("float", "double")
     filled_bins = (
-        with_summary(counts, bounds, edges_by)
+        with_summary(values, bounds, edges_by)
         .groupBy(*groups, "low", "high", _bin_number(bins, is_exact).alias("bin"))
-        .agg(F.sum("rows").alias("rows"))
+        .agg(F.count("*").alias("rows"))
         .groupBy(*groups, "low", "high")
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "rows"))).alias("rows_by_bin"))
     )

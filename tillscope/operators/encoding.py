@@ -1,7 +1,7 @@
 """Integer codes for text features."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 from typing import ClassVar, Self
@@ -9,6 +9,7 @@ from typing import ClassVar, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.functions.columns import as_column
 from tillscope.operators.joins import lookup
 from tillscope.operators.profiling import distinct_values
 from tillscope.operators.ranking import with_position
@@ -16,20 +17,18 @@ from tillscope.sources.models import Parameters, StoredModel
 from tillscope.sources.outputs import Outputs
 from tillscope.sources.workspace import staged
 
-MAX_LISTED_VALUES = 100
-
 
 @dataclass(frozen=True)
 class LabelEncoder(StoredModel):
     """The training values of each text feature, numbered from 0 in code-point order.
 
-    A few values are kept as lists and applied as an expression. Any more are kept as a table of
-    `feature`, `value` and `code` and applied by a join, so there is no limit to their number.
+    The codes are a table of `feature`, `value` and `code` that is applied by a join, so there is
+    no limit to their number. An encoder without features has no table.
     """
 
     kind: ClassVar[str] = "label code"
     features: tuple[str, ...] = ()
-    codes: Mapping[str, Sequence[str]] | DataFrame = field(default_factory=dict)
+    codes: DataFrame | None = None
 
     @classmethod
     def fit(cls, training: DataFrame, features: Sequence[str]) -> Self:
@@ -37,47 +36,34 @@ class LabelEncoder(StoredModel):
         if not features:
             return cls()
         values = distinct_values(training, features)
-        listed = values.take(MAX_LISTED_VALUES + 1)
-        if len(listed) > MAX_LISTED_VALUES:
-            codes = staged(with_position(values, ["value"], "code", by=["feature"]))
-        else:
-            codes = {name: sorted(v for of, v in listed if of == name) for name in features}
-        return cls(tuple(features), codes)
-
-    @property
-    def in_table(self) -> bool:
-        return isinstance(self.codes, DataFrame)
+        codes = with_position(values, ["value"], "code", by=["feature"])
+        return cls(tuple(features), staged(codes))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add FEATURE_code for every feature; null for a null or unseen value."""
-        if not self.in_table:
-            return df.withColumns({code_column(name): self._listed(name) for name in self.features})
+        encoded = df
         for name in self.features:
             codes = self.codes.where(F.col("feature") == name).select(
                 F.col("value").alias(name), F.col("code").cast("int").alias(code_column(name))
             )
-            df = lookup(df, codes, name, "left")
-        return df
+            encoded = lookup(encoded.drop(code_column(name)), codes, name, "left")
+        in_order = dict.fromkeys([*df.columns, *map(code_column, self.features)])
+        return encoded.select(*map(as_column, in_order))
 
     def has_unseen(self) -> Column:
         """For transformed rows: whether any feature has a value that training did not."""
         return reduce(or_, map(is_unseen, self.features), F.lit(False))
 
     def parameters(self) -> Parameters:
-        return {"features": self.features, "values": None if self.in_table else self.codes}
+        return {"features": self.features}
 
     def write_parts(self, edition: Outputs) -> None:
-        if self.in_table:
+        if self.features:
             edition.write("codes", self.codes)
 
     @classmethod
     def restore(cls, stored: Parameters, edition: Outputs) -> Self:
-        codes = edition.read("codes") if stored["values"] is None else stored["values"]
-        return cls(tuple(stored["features"]), codes)
-
-    def _listed(self, name: str) -> Column:
-        position = F.array_position(F.lit(list(self.codes[name])), F.col(name))
-        return (F.nullifzero(position) - 1).cast("int")
+        return cls(tuple(stored["features"]), edition.read("codes") if stored["features"] else None)
 
 
 def code_column(feature: str) -> str:
