@@ -3,7 +3,7 @@
 import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
 from dataclasses import dataclass
 from decimal import Decimal
@@ -57,6 +57,22 @@ def physical_plan(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def records_read(spark: SparkSession, work: Callable[[], object]) -> list[int]:
+    """For each stage that some work runs, the number of records that it reads from files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        found = context.statusStore().stageList(None, False, False, no_quantiles, [])
+        each = (found.apply(number) for number in range(found.size()))
+        return {stage.stageId(): stage.inputRecords() for stage in each}
+
+    earlier = max(stages(), default=-1)
+    work()
+    return [records for number, records in stages().items() if number > earlier]
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with decimals as floats."""
     table = (df.select(*columns) if columns else df).toArrow()

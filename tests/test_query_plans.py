@@ -1,13 +1,17 @@
 """The plans that make the reports fit large tables."""
 
 import re
+from functools import partial
 
 import pytest
 
-from tests.helpers import physical_plan
+from tests.helpers import physical_plan, records_read
+from tillscope.plans import presets
 from tillscope.plans.menu import sales
 from tillscope.plans.retail import activity, cohorts, lines, rfm
-from tillscope.plans.shop import profitability, value
+from tillscope.plans.shop import forecast, profitability, value
+from tillscope.sources.catalog import INTERNET_SALES, RETAIL_LINES
+from tillscope.sources.tables import read_table
 
 
 def shuffles(plan: str) -> int:
@@ -17,9 +21,12 @@ def shuffles(plan: str) -> int:
 @pytest.mark.parametrize(
     ("report", "conditions"),
     [
-        (lines.campaign_day_lines, ["GreaterThanOrEqual(invoice_date", "LessThan(invoice_date"]),
-        (lines.campaign_product_lines, ["In(description", "In(country", "GreaterThan(quantity,0)"]),
-        (rfm.value_period_clv, ["LessThanOrEqual(invoice_date", "IsNotNull(customer_id)"]),
+        (presets.campaign_day_lines, ["GreaterThanOrEqual(invoice_date", "LessThan(invoice_date"]),
+        (
+            presets.campaign_product_lines,
+            ["In(description", "In(country", "GreaterThan(quantity,0)"],
+        ),
+        (presets.value_period_clv, ["LessThanOrEqual(invoice_date", "IsNotNull(customer_id)"]),
     ],
 )
 def test_filters_reach_the_scan(spark, sample_dir, report, conditions):
@@ -35,7 +42,26 @@ def test_only_the_needed_columns_are_read(spark, sample_dir):
 def test_salting_does_not_keep_columns_from_being_pruned(spark, sample_dir, as_if_large):
     plan = physical_plan(profitability.monthly_profit(spark, sample_dir))
     assert "_salt" in plan
-    assert "sales_order_number" not in plan
+    assert "load_date" not in plan and "first_name" not in plan
+
+
+def test_a_filter_passes_through_salted_joins_to_the_scan(spark, sample_dir, as_if_large):
+    recent = profitability.line_profit(spark, sample_dir).where("order_date >= '2024-01-01'")
+    plan = physical_plan(recent)
+    assert "_salt" in plan
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(order_date,", plan)
+
+
+def test_a_category_is_chosen_before_lines_are_shuffled(spark, sample_dir, as_if_large):
+    plan = physical_plan(presets.featured_category_lines(spark, sample_dir))
+    assert "EqualTo(category,Garden)" in plan
+    assert "order_id" in re.findall(r"Left keys .*", plan)[-1]
+
+
+def test_a_histogram_shuffles_bins_and_not_values(spark, sample_dir):
+    plan = physical_plan(profitability.profit_margin_histogram(spark, sample_dir))
+    assert "ExistingRDD" not in plan
+    assert not any("value" in keys for keys in re.findall(r"hashpartitioning\(.*", plan))
 
 
 @pytest.mark.parametrize(
@@ -64,3 +90,16 @@ def test_top_lists_are_cut_before_they_are_shuffled(spark, sample_dir):
 
 def test_lines_get_their_cohort_without_a_window(spark, sample_dir):
     assert "Window" not in physical_plan(cohorts.cohort_assignment(spark, sample_dir))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "scans"),
+    [
+        (rfm.rfm_segmentation_job, RETAIL_LINES, 1),
+        (partial(cohorts.retail_cohort_job, k=3), RETAIL_LINES, 2),
+        (forecast.clv_prediction_job, INTERNET_SALES, 1),
+    ],
+)
+def test_how_often_a_job_scans_its_lines(spark, sample_dir, job, table, scans):
+    line_count = read_table(spark, sample_dir, table).count()
+    assert records_read(spark, lambda: job(spark, sample_dir)).count(line_count) == scans

@@ -13,14 +13,19 @@ from pyspark.sql import DataFrame
 from tests.helpers import assert_matches_sql, assert_same_table, physical_plan, run_sql
 from tillscope.cli import all_commands
 from tillscope.parallel import concurrently
+from tillscope.plans import presets
 
-COMMANDS = all_commands()
+COMMANDS = {name: command.function for name, command in all_commands().items()} | {
+    name: function
+    for name, function in inspect.getmembers(presets, inspect.isfunction)
+    if function.__module__ == presets.__name__
+}
 FOLDERS = ("awkward_dir", "empty_dir", "sample_dir")
 
 
 def statement_of(name: str) -> str | None:
     """The constant named like a command, in the SQL module beside the command's own."""
-    module = f"{COMMANDS[name].function.__module__}_sql"
+    module = f"{COMMANDS[name].__module__}_sql"
     if importlib.util.find_spec(module):
         return getattr(importlib.import_module(module), name.upper(), None)
     return None
@@ -28,7 +33,7 @@ def statement_of(name: str) -> str | None:
 
 def runs_on_a_folder(name: str) -> bool:
     """Whether a command needs nothing but a folder of tables; the loads need exports."""
-    options = list(inspect.signature(COMMANDS[name].function).parameters.values())[2:]
+    options = list(inspect.signature(COMMANDS[name]).parameters.values())[2:]
     return not name.endswith("_load") and all(o.default is not o.empty for o in options)
 
 
@@ -51,7 +56,7 @@ def results(request, spark) -> dict[tuple[str, str], Future]:
     folders = {tables: request.getfixturevalue(tables) for tables in FOLDERS}
 
     def compute(name: str, tables: str) -> tuple[DataFrame, pa.Table]:
-        result = COMMANDS[name].function(spark, folders[tables])
+        result = COMMANDS[name](spark, folders[tables])
         return result, result.toArrow()
 
     selected = [item for item in request.session.items if "results" in item.fixturenames]
@@ -71,13 +76,13 @@ def test_result_matches_sql(request, results, name, tables):
 
 @pytest.mark.parametrize("name", SHUFFLING)
 def test_result_matches_sql_without_broadcasts(spark, as_if_large, awkward_dir, name):
-    assert_matches_sql(COMMANDS[name].function(spark, awkward_dir), awkward_dir, statement_of(name))
+    assert_matches_sql(COMMANDS[name](spark, awkward_dir), awkward_dir, statement_of(name))
 
 
 @pytest.mark.parametrize("name", sorted(filter(runs_on_a_folder, set(COMMANDS) - set(STATED))))
 def test_commands_without_sql_cope_with_empty_tables(spark, empty_dir, awkward_dir, name):
     empty, filled = concurrently(
-        spark, [partial(COMMANDS[name].function, spark, path) for path in (empty_dir, awkward_dir)]
+        spark, [partial(COMMANDS[name], spark, path) for path in (empty_dir, awkward_dir)]
     )
     assert empty.dtypes == filled.dtypes[: len(empty.dtypes)]
     assert len(empty.collect()) <= len(filled.collect()) > 0

@@ -5,7 +5,7 @@ with partial aggregation before each. A customer with a third of all lines is th
 tasks. "Now" is always the latest sale in the data, never the clock.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tillscope.functions.dates import days, elapsed_days, instant, month_bucket
 from tillscope.functions.money import money_mean, money_total, ratio, total
 from tillscope.operators.filters import drop_missing
-from tillscope.sources.workspace import checkpointed
+from tillscope.operators.sales import line_count
+from tillscope.sources.workspace import checkpointed, staged
 
 RFM_FEATURES = ("recency", "frequency", "monetary")
 VALUE_FEATURES = ("revenue", "order_count", "avg_line_amount", "lifetime_days")
@@ -53,7 +54,7 @@ def net_spend(lines: DataFrame) -> DataFrame:
     return (
         drop_missing(lines, ["customer_id"])
         .groupBy("customer_id")
-        .agg(money_total("amount").alias("clv"), F.count("*").alias("line_count"))
+        .agg(money_total("amount").alias("clv"), line_count(lines).alias("line_count"))
     )
 
 
@@ -71,12 +72,12 @@ def rfm(
     `days_after_latest` days after the latest of all the lines. Frequency counts orders or lines.
     The lines are read once and at once; the result is cheap to read again, as model fits do.
     """
-    frequency = {"orders": F.count_distinct, "lines": F.count}[count]
+    frequency = {"orders": F.count_distinct("order_id"), "lines": line_count(lines, "order_id")}
     buyers = checkpointed(
         lines.groupBy("customer_id").agg(
             F.min("sold_at").alias("first_purchase"),
             F.max("sold_at").alias("last_purchase"),
-            frequency("order_id").alias("frequency"),
+            frequency[count].alias("frequency"),
             money_total("amount").alias("monetary"),
         )
     )
@@ -127,22 +128,26 @@ def monthly_active_customers(lines: DataFrame) -> DataFrame:
 
 
 def customer_snapshots(
-    lines: DataFrame, days_back: Sequence[int], horizon_days: int, now: Column | None = None
+    lines: DataFrame,
+    days_back: Sequence[int],
+    horizon_days: int,
+    now: Callable[[DataFrame], Column] = latest_sale,
 ) -> DataFrame:
     """What was known about each customer at past cutoffs, and what they did next.
 
-    A `cutoff` lies `days_back` days before `now`, by default the latest line. There is one row per
-    cutoff and customer who had bought by then. `recency`, `tenure` and the value features use lines
-    up to the cutoff only. `future_spend` and `churn` (1 for no line at all) look at the
-    `horizon_days` after it, so a model cannot read its label off its features.
+    A `cutoff` lies `days_back` days before the time that `now` takes from the visits, by default
+    the latest. There is one row per cutoff and customer who had bought by then. `recency`, `tenure`
+    and the value features use lines up to the cutoff only. `future_spend` and `churn` (1 for no
+    line at all) look at the `horizon_days` after it, so a model cannot read its label off its
+    features. The lines are read once and at once.
     """
     if horizon_days < 1:
         raise ValueError("horizon_days must be at least 1")
-    dated = drop_missing(lines, ["customer_id", "sold_at"])
-    now = latest_sale(dated) if now is None else now
     # Lines are reduced to visits before they are repeated once per cutoff.
-    visits = dated.groupBy("customer_id", "order_id", "sold_at").agg(
-        money_total("amount").alias("amount"), F.count("amount").alias("priced_lines")
+    visits = staged(
+        drop_missing(lines, ["customer_id", "sold_at"])
+        .groupBy("customer_id", "order_id", "sold_at")
+        .agg(money_total("amount").alias("amount"), F.count("amount").alias("priced_lines"))
     )
     sold_at, cutoff = F.col("sold_at"), F.col("cutoff")
 
@@ -152,7 +157,7 @@ def customer_snapshots(
     first, last = F.min(so_far("sold_at")), F.max(so_far("sold_at"))
     line_mean = ratio(F.sum(so_far("amount")), F.sum(so_far("priced_lines")))
     return (
-        visits.withColumn("now", now.cast("timestamp_ntz"))
+        visits.withColumn("now", now(visits).cast("timestamp_ntz"))
         .withColumn("days_back", F.explode(F.lit(sorted(set(days_back)))))
         .withColumn("cutoff", F.col("now") - days(F.col("days_back")))
         .where(sold_at <= cutoff + days(horizon_days))

@@ -57,6 +57,9 @@ def filter_date_range(
     df: DataFrame, column: str, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
     """Keep whole calendar days, all of the last day included. A missing bound is open."""
+    if first_day is None and last_day is None:
+        return df
+    require_columns(df.columns, [column], "The table to filter by day")
     kind = dict(df.dtypes)[column]
     if first_day is not None:
         df = df.where(F.col(column) >= instant(first_day).cast(kind))

@@ -1,14 +1,16 @@
 """Profit and margin of sales lines that also have a `cost` and a `tax`."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.columns import ColumnOrName, as_column
-from tillscope.functions.money import from_ticks, money_total, to_ticks
+from tillscope.functions.money import from_ticks, money_total, to_ticks, total
 from tillscope.operators.filters import drop_missing
 from tillscope.operators.ranking import with_share
+from tillscope.operators.sections import Section, by_section
 
 
 def with_profit(lines: DataFrame) -> DataFrame:
@@ -28,6 +30,28 @@ def profit_measures() -> list[Column]:
     ]
 
 
+def profit_by_section(lines: DataFrame, sections: Sequence[Section]) -> DataFrame:
+    """The profit measures in total and for several breakdowns at once.
+
+    Every breakdown repeats its input, so the lines are first reduced to their orders.
+    """
+    keys = [as_column(section.key).alias(section.name) for section in sections]
+    orders = lines.groupBy("order_id", *keys).agg(
+        money_total("amount").alias("revenue"),
+        money_total("profit").alias("profit"),
+        F.sum("margin").alias("margin_sum"),
+        F.count("margin").alias("margin_count"),
+    )
+    measures = [
+        total("revenue").alias("revenue"),
+        total("profit").alias("profit"),
+        F.try_divide(F.sum("margin_sum"), F.sum("margin_count")).alias("avg_margin"),
+        F.count_distinct("order_id").alias("order_count"),
+    ]
+    by_name = [replace(section, key=section.name) for section in sections]
+    return by_section(orders, by_name, measures)
+
+
 def profit_by(lines: DataFrame, key: ColumnOrName, name: str) -> DataFrame:
     """The profit measures for each non-null value of a key."""
     keyed = drop_missing(lines.withColumn(name, as_column(key)), [name])

@@ -26,6 +26,23 @@ def with_amount(lines: DataFrame) -> DataFrame:
     return lines.withColumn("amount", line_amount("quantity", "unit_price"))
 
 
+def as_visits(lines: DataFrame, *keep: str) -> DataFrame:
+    """The lines of one customer, order and time merged into one, with the columns to keep.
+
+    A visit is a sales line whose `amount` is the exact sum, and that stands for `merged_lines`
+    lines. There are far fewer of them, and they serve every figure that is not about products.
+    """
+    return lines.groupBy("customer_id", "order_id", "sold_at", *keep).agg(
+        money_total("amount").cast("double").alias("amount"), F.count("*").alias("merged_lines")
+    )
+
+
+def line_count(lines: DataFrame, having: str | None = None) -> Column:
+    """Aggregate: the lines that lines or visits stand for, or those with a value in a column."""
+    weight = F.col("merged_lines") if "merged_lines" in lines.columns else F.lit(1)
+    return total(F.when(F.col(having).isNotNull(), weight) if having else weight)
+
+
 def order_measures() -> list[Column]:
     """Aggregates: `revenue` and the exact `order_count`."""
     return [
@@ -48,7 +65,7 @@ def transaction_kpis(lines: DataFrame) -> DataFrame:
     """One row with the customers, the lines (called transactions) and the period they cover."""
     return lines.agg(
         F.count_distinct("customer_id").alias("customer_count"),
-        F.count("*").alias("transaction_count"),
+        line_count(lines).alias("transaction_count"),
         F.min("sold_at").alias("first_sale"),
         F.max("sold_at").alias("last_sale"),
     )
@@ -60,7 +77,7 @@ def transactions_by(lines: DataFrame, column: str) -> DataFrame:
         drop_missing(lines, [column])
         .groupBy(column)
         .agg(
-            F.count("*").alias("transaction_count"),
+            line_count(lines).alias("transaction_count"),
             F.count_distinct("customer_id").alias("customer_count"),
         )
     )

@@ -13,10 +13,7 @@ from tillscope.sources.outputs import publish
 from tillscope.sources.tables import read_table, read_tables
 
 MENU_TABLES = (PIZZA_ORDER_DETAILS, PIZZAS, PIZZA_TYPES, PIZZA_ORDERS)
-
-# The standing selection of the drill-down report.
-FEATURED_CATEGORY = "Garden"
-FEATURED_WEEKDAY = "Friday"
+LINE_COLUMNS = tuple(PIZZA_ORDER_DETAILS.columns)
 
 
 def with_times(orders: DataFrame) -> DataFrame:
@@ -31,18 +28,18 @@ def with_times(orders: DataFrame) -> DataFrame:
 
 def join_prices(details: DataFrame, pizzas: DataFrame) -> DataFrame:
     """Detail lines as sales lines, with their pizza's type, size and price."""
-    lines = lookup(details, pizzas, "pizza_id", "left")
+    lines = lookup(details, pizzas, "pizza_id", "left", spread_by=LINE_COLUMNS)
     return with_amount(lines.withColumn("unit_price", F.col("price")))
 
 
 def join_recipes(lines: DataFrame, types: DataFrame) -> DataFrame:
     """Add each line's `pizza_name` and `category`."""
-    return lookup(lines, types, "pizza_type_id", "left")
+    return lookup(lines, types, "pizza_type_id", "left", spread_by=LINE_COLUMNS)
 
 
 def join_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Add each line's order date, also as `sold_at`, and its time of day."""
-    lines = lookup(lines, with_times(orders), "order_id", "left")
+    lines = lookup(lines, with_times(orders), "order_id", "left", spread_by=LINE_COLUMNS)
     return lines.withColumn("sold_at", F.col("order_date"))
 
 
@@ -90,35 +87,29 @@ def read_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 def menu_lines_load(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the four menu exports into one table of order lines, and list the unreadable times."""
-    *others, orders = read_tables(spark, input_dir, *MENU_TABLES)
-    lines = _listing(join_order_lines(*others, orders))
-    untimed = with_times(orders).where("order_hour IS NULL").select(*orders.columns)
+    """Load the four menu exports into one table of order lines, and list the unreadable times.
+
+    The four are also written as typed tables, so every menu report runs on the output folder.
+    """
+    names = (table.name for table in MENU_TABLES)
+    exports = dict(zip(names, read_tables(spark, input_dir, *MENU_TABLES)))
     with publish(spark, output_dir) as outputs:
-        written = outputs.write_all(menu_lines=lines, unreadable_times=untimed)
+        *others, orders = outputs.write_all(**exports).values()
+        written = outputs.write_all(
+            menu_lines=_listing(join_order_lines(*others, orders)),
+            unreadable_times=with_times(orders).where("order_hour IS NULL").select(*orders.columns),
+        )
     return written["menu_lines"]
 
 
 @report
-def menu_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every menu order line with its pizza, recipe, time and amount."""
-    return _listing(read_lines(spark, input_dir))
-
-
-@report
-def category_lines(
-    spark: SparkSession, input_dir: str, category: str = FEATURED_CATEGORY
-) -> DataFrame:
-    """The menu order lines of one category."""
-    return _listing(filter_equals(read_lines(spark, input_dir), "category", category))
-
-
-@report
-def weekday_lines(
-    spark: SparkSession, input_dir: str, weekday: str = FEATURED_WEEKDAY
+def menu_lines(
+    spark: SparkSession, input_dir: str, category: str | None = None, weekday: str | None = None
 ) -> DataFrame:
-    """The menu order lines of one day of the week."""
-    return _listing(filter_weekday(read_lines(spark, input_dir), "order_date", weekday))
+    """The menu order lines of a chosen category and weekday, with recipe, time and amount."""
+    chosen = filter_equals(read_with_recipes(spark, input_dir), "category", category)
+    lines = join_orders(chosen, read_table(spark, input_dir, PIZZA_ORDERS))
+    return _listing(filter_weekday(lines, "order_date", weekday))
 
 
 @report

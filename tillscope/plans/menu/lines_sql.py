@@ -20,10 +20,6 @@ MENU_LINES = f"""
         ordered_at, amount::DOUBLE AS amount
     FROM {LINES}"""
 
-CATEGORY_LINES = f"{MENU_LINES} WHERE category = 'Garden'"
-
-WEEKDAY_LINES = f"{MENU_LINES} WHERE dayname(order_date) = 'Friday'"
-
 ORDER_CALENDAR = f"""
     SELECT order_id, ordered_at, order_hour, date_trunc('month', order_date)::DATE AS order_month,
         strftime(order_date, '%Y-%m') AS month_label, dayname(order_date) AS weekday_name

@@ -21,8 +21,6 @@ from tillscope.operators.joins import lookup
 from tillscope.operators.sections import Section, by_section, with_empty_row
 from tillscope.parallel import concurrently
 from tillscope.plans.menu.lines import (
-    FEATURED_CATEGORY,
-    FEATURED_WEEKDAY,
     MENU_TABLES,
     as_whole_orders,
     join_prices,
@@ -39,7 +37,6 @@ from tillscope.sources.workspace import staged
 
 FILTER_OFF = "All"
 TOP_PIZZAS = 10
-FEATURED_DAYS = (date(2024, 3, 1), date(2024, 8, 30))
 
 
 def sales_report(lines: DataFrame, whole_orders: DataFrame) -> DataFrame:
@@ -113,16 +110,6 @@ def menu_drilldown_job(
         return concurrently(spark, steps)[0]
 
 
-@job
-def featured_drilldown_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """The standing drill-down: Garden pizzas on the Fridays of March to August 2024."""
-    return menu_drilldown_job(
-        spark, input_dir, output_dir, *FEATURED_DAYS, FEATURED_CATEGORY, FEATURED_WEEKDAY
-    )
-
-
 @report
 def order_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
     """Menu revenue, orders and average order value."""

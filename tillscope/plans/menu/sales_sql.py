@@ -29,13 +29,8 @@ def sales_report(condition: str) -> str:
     FROM {WEEK} LEFT JOIN lines ON dayname(order_date) = weekday_name GROUP BY weekday_name"""
 
 
-FEATURED = """order_date BETWEEN '2024-03-01' AND '2024-08-30'
-    AND dayname(order_date) = 'Friday' AND category = 'Garden'"""
-
 MENU_SALES_JOB = sales_report("true")
 
-FEATURED_DRILLDOWN_JOB = f"SELECT *, {ORDER_VALUE} FROM ({sales_report(FEATURED)})"
-
 ORDER_KPIS = f"SELECT {MEASURES}, {ORDER_VALUE} FROM {LINES}"
 
 DATE_BOUNDS = f"SELECT min(order_date) AS earliest, max(order_date) AS latest FROM {LINES}"

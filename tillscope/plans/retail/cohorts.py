@@ -20,20 +20,14 @@ from tillscope.operators.cohorts import (
 )
 from tillscope.operators.filters import filter_date_range
 from tillscope.operators.incremental import CohortTable
+from tillscope.operators.sales import as_visits
 from tillscope.parallel import concurrently
 from tillscope.plans.retail.activity import best_sellers, revenue_breakdown
-from tillscope.plans.retail.lines import (
-    CAMPAIGN_COUNTRIES,
-    CAMPAIGN_DAYS,
-    CAMPAIGN_PRODUCTS,
-    read_clean,
-    read_identified,
-    select_days,
-)
+from tillscope.plans.retail.lines import read_clean, read_identified, select_days
 from tillscope.plans.retail.rfm import by_lines, check_segment_count, write_segments
 from tillscope.sources.outputs import Outputs, publish
 from tillscope.sources.state import StateFolder
-from tillscope.sources.workspace import checkpointed, scratch_folder
+from tillscope.sources.workspace import checkpointed, scratch_folder, staged
 
 log = logging.getLogger(__name__)
 
@@ -57,11 +51,12 @@ def retail_cohort_job(
     """
     check_segment_count(k)
     lines = select_days(read_clean(spark, input_dir), first_day, last_day, products, countries)
+    visits = staged(as_visits(lines, "country"))
     with publish(spark, output_dir) as outputs:
         steps = [
-            lambda: _write_cohorts(outputs, lines),
-            lambda: write_segments(outputs, by_lines(lines), k),
-            lambda: outputs.write("revenue_breakdown", revenue_breakdown(lines)),
+            lambda: _write_cohorts(outputs, visits),
+            lambda: write_segments(outputs, by_lines(visits), k),
+            lambda: outputs.write("revenue_breakdown", revenue_breakdown(visits)),
             lambda: outputs.write("top_products", best_sellers(lines)),
         ]
         cohorts, *_ = concurrently(spark, steps)
@@ -104,14 +99,6 @@ def cohort_retention(
     return fill_cohort_grid(cohort_cells(lines, period), RETENTION, period)
 
 
-@report
-def campaign_retention(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Monthly retention of the buyers of the campaign's products, in its countries and days."""
-    return cohort_retention(
-        spark, input_dir, "month", *CAMPAIGN_DAYS, CAMPAIGN_PRODUCTS, CAMPAIGN_COUNTRIES
-    )
-
-
 @report
 def weekly_cohort_retention(spark: SparkSession, input_dir: str) -> DataFrame:
     """Retail retention by week of first purchase; weeks run from Monday to Sunday."""

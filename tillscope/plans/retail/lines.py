@@ -21,7 +21,8 @@ from tillscope.operators.filters import (
 from tillscope.operators.profiling import distinct_values, preview
 from tillscope.operators.sales import with_amount
 from tillscope.sources.catalog import RETAIL_LINES
-from tillscope.sources.tables import read_table
+from tillscope.sources.outputs import read_output
+from tillscope.sources.tables import has_parquet, read_table
 
 LINE_COLUMNS = (
     "invoice_date",
@@ -33,12 +34,8 @@ LINE_COLUMNS = (
     "country",
 )
 
-# The standing selections of the value report and of the campaign report.
-VALUE_PERIOD = (datetime(2023, 1, 1), datetime(2023, 12, 1))
-VALUE_COUNTRIES = ("Eldmark", "Côte Vermeil", "São Brelo")
-CAMPAIGN_DAYS = (date(2023, 1, 1), date(2024, 6, 28))
-CAMPAIGN_PRODUCTS = ("MOONFERN MUG OCHRE", "MOONFERN MUG TEAL", "WOOLCOMET DOOR HOOK OCHRE")
-CAMPAIGN_COUNTRIES = ("Eldmark", "Norvessa", "Côte Vermeil")
+# What a load writes in place of the export, and the status of a line that it could not read.
+CLEAN_LINES, QUARANTINE, UNREADABLE = "clean_lines", "quarantine", "unreadable"
 
 
 def as_sales_lines(retail: DataFrame) -> DataFrame:
@@ -58,8 +55,13 @@ def only_clean(lines: DataFrame) -> DataFrame:
 
 
 def read_all(spark: SparkSession, input_dir: str) -> DataFrame:
-    """All retail lines in a folder."""
-    return as_sales_lines(read_table(spark, input_dir, RETAIL_LINES))
+    """All retail lines in a folder, which may be the output folder of a load or of the intake."""
+    if not has_parquet(spark, input_dir, CLEAN_LINES):
+        return as_sales_lines(read_table(spark, input_dir, RETAIL_LINES))
+    clean = read_output(spark, input_dir, CLEAN_LINES)
+    others = read_output(spark, input_dir, QUARANTINE).where(F.col("status") != UNREADABLE)
+    columns = [name for name in RETAIL_LINES.columns if name in clean.columns]
+    return as_sales_lines(clean.select(columns).union(others.select(columns)))
 
 
 def read_identified(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -101,34 +103,29 @@ def priced_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 @report
-def identified_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The retail lines that have a customer, returns and free lines included."""
-    return _listing(read_identified(spark, input_dir))
-
-
-@report
-def clean_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The retail lines that have a customer and a positive quantity and price."""
-    return _listing(read_clean(spark, input_dir))
+def identified_lines(
+    spark: SparkSession,
+    input_dir: str,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    countries: Sequence[str] = (),
+) -> DataFrame:
+    """The retail lines that have a customer, returns included, for chosen times and countries."""
+    return _listing(select_times(read_identified(spark, input_dir), start, end, countries))
 
 
 @report
-def campaign_product_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The clean lines of the campaign's products in its countries, at any time."""
+def clean_lines(
+    spark: SparkSession,
+    input_dir: str,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    products: Sequence[str] = (),
+    countries: Sequence[str] = (),
+) -> DataFrame:
+    """The clean retail lines of chosen whole days, products and countries."""
     lines = read_clean(spark, input_dir)
-    return _listing(select_days(lines, products=CAMPAIGN_PRODUCTS, countries=CAMPAIGN_COUNTRIES))
-
-
-@report
-def campaign_day_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """All clean lines on the campaign's days, the whole of its last day included."""
-    return _listing(select_days(read_clean(spark, input_dir), *CAMPAIGN_DAYS))
-
-
-@report
-def value_period_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The identified lines in the value report's period, which ends at an exact instant."""
-    return _listing(select_times(read_identified(spark, input_dir), *VALUE_PERIOD))
+    return _listing(select_days(lines, first_day, last_day, products, countries))
 
 
 @report

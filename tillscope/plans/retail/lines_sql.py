@@ -6,12 +6,6 @@ ALL = f"(SELECT *, quantity * {money('unit_price')} AS amount FROM retail_lines)
 IDENTIFIED = f"(SELECT * FROM {ALL} WHERE customer_id IS NOT NULL)"
 CLEAN = f"(SELECT * FROM {IDENTIFIED} WHERE quantity > 0 AND unit_price > 0)"
 
-IN_VALUE_PERIOD = "invoice_date BETWEEN '2023-01-01 00:00:00' AND '2023-12-01 00:00:00'"
-ON_CAMPAIGN_DAYS = "invoice_date::DATE BETWEEN '2023-01-01' AND '2024-06-28'"
-OF_CAMPAIGN = """
-    description IN ('MOONFERN MUG OCHRE', 'MOONFERN MUG TEAL', 'WOOLCOMET DOOR HOOK OCHRE')
-    AND country IN ('Eldmark', 'Norvessa', 'Côte Vermeil')"""
-
 COLUMNS = "invoice_date, invoice_no, description, quantity, unit_price, customer_id, country"
 LISTING = f"SELECT {COLUMNS}, amount::DOUBLE AS amount FROM"
 
@@ -21,12 +15,6 @@ IDENTIFIED_LINES = f"{LISTING} {IDENTIFIED}"
 
 CLEAN_LINES = f"{LISTING} {CLEAN}"
 
-CAMPAIGN_PRODUCT_LINES = f"{LISTING} {CLEAN} WHERE {OF_CAMPAIGN}"
-
-CAMPAIGN_DAY_LINES = f"{LISTING} {CLEAN} WHERE {ON_CAMPAIGN_DAYS}"
-
-VALUE_PERIOD_LINES = f"{LISTING} {IDENTIFIED} WHERE {IN_VALUE_PERIOD}"
-
 RETAIL_PREVIEW = f"""
     SELECT (row_number() OVER (ORDER BY {COLUMNS}))::INT AS place, *
     FROM ({IDENTIFIED_LINES}) QUALIFY place <= 6"""

@@ -8,10 +8,12 @@ from tillscope.functions.dates import month_bucket
 from tillscope.operators.filters import line_status
 from tillscope.operators.sales import with_amount
 from tillscope.parallel import concurrently
+from tillscope.plans.retail.lines import CLEAN_LINES, QUARANTINE, UNREADABLE
 from tillscope.sources.catalog import RETAIL_LINES
 from tillscope.sources.delimited import RAW_TEXT
 from tillscope.sources.outputs import publish
 from tillscope.sources.tables import read_export
+from tillscope.sources.workspace import staged
 
 
 def validate(retail: DataFrame) -> DataFrame:
@@ -26,17 +28,18 @@ def retail_lines_load(
     """Load the retail export: clean lines go to a folder per month, the rest to a quarantine.
 
     A line with a value that does not fit its column is quarantined too, as 'unreadable' and with
-    its raw text. Returns the rows of both outputs, which together are the lines of the export.
+    its raw text. The export is parsed once, and every retail report runs on the output folder.
+    Returns the rows of both outputs, which together are the lines of the export.
     """
-    status = F.when(F.col(RAW_TEXT).isNull(), F.col("status")).otherwise("unreadable")
+    status = F.when(F.col(RAW_TEXT).isNull(), F.col("status")).otherwise(UNREADABLE)
     export = read_export(spark, input_dir, RETAIL_LINES, keep_unreadable=True)
-    lines = validate(export).withColumn("status", status)
     is_clean = F.col("status") == "ok"
-    by_month = lines.where(is_clean).withColumn("invoice_month", month_bucket("invoice_date"))
     with publish(spark, output_dir) as outputs:
+        lines = staged(validate(export).withColumn("status", status))
+        by_month = lines.where(is_clean).withColumn("invoice_month", month_bucket("invoice_date"))
         writes = [
-            lambda: outputs.write("clean_lines", by_month.drop(RAW_TEXT), "invoice_month"),
-            lambda: outputs.write("quarantine", lines.where(~is_clean)),
+            lambda: outputs.write(CLEAN_LINES, by_month.drop(RAW_TEXT), "invoice_month"),
+            lambda: outputs.write(QUARANTINE, lines.where(~is_clean)),
         ]
         clean, rejected = concurrently(spark, writes)
     return clean.drop("invoice_month").unionByName(rejected.drop(RAW_TEXT))

@@ -13,19 +13,14 @@ from pyspark.sql import functions as F
 from tillscope.commands import job, report
 from tillscope.operators.customers import RFM_FEATURES, net_spend, rfm
 from tillscope.operators.distributions import histogram
-from tillscope.operators.sales import transactions_by
+from tillscope.operators.sales import as_visits, transactions_by
 from tillscope.operators.scaling import Scaler, standardize
 from tillscope.operators.segments import ELBOW_KS, SegmentFits, fit_segments, segment_sizes
 from tillscope.parallel import concurrently
 from tillscope.plans.retail.activity import active_customers, headline_figures
-from tillscope.plans.retail.lines import (
-    VALUE_COUNTRIES,
-    VALUE_PERIOD,
-    read_clean,
-    read_identified,
-    select_times,
-)
+from tillscope.plans.retail.lines import read_clean, read_identified, select_times
 from tillscope.sources.outputs import Outputs, publish
+from tillscope.sources.workspace import staged
 
 SEGMENT_COUNTS = range(2, 11)
 
@@ -75,11 +70,11 @@ def rfm_segmentation_job(
     The time range and countries narrow the report only; segments always cover every line.
     """
     check_segment_count(k)
-    lines = read_identified(spark, input_dir)
+    visits = staged(as_visits(read_identified(spark, input_dir), "invoice_date", "country"))
     with publish(spark, output_dir) as outputs:
         steps = [
-            lambda: write_segments(outputs, by_orders(lines), k),
-            lambda: _write_activity(outputs, select_times(lines, start, end, countries)),
+            lambda: write_segments(outputs, by_orders(visits), k),
+            lambda: _write_activity(outputs, select_times(visits, start, end, countries)),
         ]
         segmented, _ = concurrently(spark, steps)
     return segmented.drop("k")
@@ -133,12 +128,6 @@ def historical_clv(
     return net_spend(select_times(read_identified(spark, input_dir), start, end, countries))
 
 
-@report
-def value_period_clv(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Net spend per retail customer in the standing period and countries of the value report."""
-    return historical_clv(spark, input_dir, *VALUE_PERIOD, VALUE_COUNTRIES)
-
-
 @report
 def clv_histogram(spark: SparkSession, input_dir: str, bins: int = 30) -> DataFrame:
     """How net lifetime spend is spread over the retail customers."""

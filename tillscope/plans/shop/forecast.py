@@ -1,6 +1,6 @@
 """What each shop customer is likely to spend next."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.commands import job
@@ -49,9 +49,12 @@ def _snapshots(
     sales: DataFrame, people: DataFrame, dates: DataFrame, days_back: list[int], horizon_days: int
 ) -> DataFrame:
     """Known customers at each cutoff. Customers are joined to aggregates only, never to lines."""
+
+    def now(visits: DataFrame) -> Column:
+        last_sales = visits.groupBy("customer_id").agg(F.max("sold_at").alias("sold_at"))
+        return latest_sale(only_known_customers(last_sales, people))
+
     lines = as_sales_lines(join_calendar(sales, dates))
-    last_sales = lines.groupBy("customer_id").agg(F.max("sold_at").alias("sold_at"))
-    now = latest_sale(only_known_customers(last_sales, people))
     snapshots = customer_snapshots(lines, days_back, horizon_days, now)
     outcome = F.when(F.col("days_back") != TODAY, F.col("future_spend")).alias("actual_spend")
     return only_known_customers(snapshots, people).select(

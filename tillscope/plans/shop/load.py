@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.commands import job
-from tillscope.operators.joins import lookup
+from tillscope.plans.shop.lines import SNOWFLAKE, join_dimension
+from tillscope.sources import files
 from tillscope.sources.catalog import DIM_CUSTOMER, INTERNET_SALES
 from tillscope.sources.delimited import RAW_TEXT
 from tillscope.sources.outputs import publish
-from tillscope.sources.tables import read_export
+from tillscope.sources.tables import export_path, read_export
+from tillscope.sources.workspace import staged
 
 
 @job
@@ -19,19 +21,23 @@ def internet_sales_load(
 
     All batches go into one table with their repeats. A line with a value that does not fit its
     column, such as a date that is no date, goes to the quarantine with its file and raw text.
-    Returns the loaded lines with their customer's names.
+    Each export is parsed once. The other dimensions are loaded too if their exports are there, so
+    the shop reports run on the output folder. Returns the loaded lines with their customer's names.
     """
-    customers = read_export(spark, input_dir, DIM_CUSTOMER)
-    batches = read_export(spark, input_dir, INTERNET_SALES, keep_unreadable=True)
+    dimensions = {
+        table.name: read_export(spark, input_dir, table)
+        for table in SNOWFLAKE[1:]
+        if table is DIM_CUSTOMER or files.exists(spark, export_path(input_dir, table))
+    }
+    export = read_export(spark, input_dir, INTERNET_SALES, keep_unreadable=True)
     readable = F.col(RAW_TEXT).isNull()
-    # Spark checks only the columns that a query reads, so the quarantine has to keep them all.
-    unreadable = batches.where(~readable).withColumn("file", F.input_file_name())
     with publish(spark, output_dir) as outputs:
+        batches = staged(export.withColumn("file", F.input_file_name()))
         written = outputs.write_all(
-            internet_sales=batches.where(readable).drop(RAW_TEXT),
-            internet_sales_quarantine=unreadable,
-            dim_customer=customers,
+            internet_sales=batches.where(readable).drop(RAW_TEXT, "file"),
+            internet_sales_quarantine=batches.where(~readable),
+            **dimensions,
         )
     sales, names = written["internet_sales"], written["dim_customer"].drop("geography_key")
-    named = lookup(sales, names, "customer_key", "left")
+    named = join_dimension(sales, names, "customer_key", "left")
     return named.select(*sales.columns, "first_name", "last_name")

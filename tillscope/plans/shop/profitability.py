@@ -8,7 +8,6 @@ from tillscope.functions.dates import month_bucket, month_label
 from tillscope.functions.money import money_total
 from tillscope.operators import profit
 from tillscope.operators.distributions import histogram
-from tillscope.operators.joins import lookup
 from tillscope.operators.sales import top_products
 from tillscope.operators.sections import Section, by_section
 from tillscope.plans.shop.lines import (
@@ -16,6 +15,7 @@ from tillscope.plans.shop.lines import (
     PRODUCT_AND_PLACE,
     SNOWFLAKE,
     as_sales_lines,
+    join_dimension,
     join_sales_snowflake,
 )
 from tillscope.sources.outputs import publish
@@ -43,7 +43,7 @@ def profitability_job(
     with publish(spark, output_dir) as outputs:
         lines = as_sales_lines(outputs.write("line_profit", line_profit(spark, input_dir)))
         written = outputs.write_all(
-            profit_report=lambda: by_section(lines, sections, profit.profit_measures()),
+            profit_report=lambda: profit.profit_by_section(lines, sections),
             margin_histogram=lambda: _margin_histogram(lines, 30),
             top_products=lambda: _most_profitable(lines, 10),
         )
@@ -107,7 +107,7 @@ def join_loss_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     }
     for name, dimension in checks.items():
         marked = dimension.withColumn(f"passed_{name}", F.lit(True))
-        sales = lookup(sales, marked, dimension.columns[0], "left")
+        sales = join_dimension(sales, marked, dimension.columns[0], "left")
     failures = (F.when(F.col(f"passed_{name}").isNull(), name) for name in checks)
     outcome = Section("outcome", F.coalesce(*failures, F.lit("kept")), always=[*checks, "kept"])
     measures = [

@@ -60,10 +60,3 @@ CUSTOMER_LIFETIME_HISTOGRAM = histogram(
 LINE_AMOUNT_BOX_STATS = box_stats(
     f"SELECT avg_line_amount AS v FROM {customers()}", "customer_count"
 )
-
-CUSTOMER_VALUE_FROM_EXTRACTS = f"""
-    SELECT * REPLACE (revenue::DOUBLE AS revenue) FROM (
-        SELECT customer_key, {FIGURES},
-            max(CASE WHEN load_date < '2024-07-01' THEN 1 WHEN load_date < '2024-10-01' THEN 2
-                ELSE 3 END) AS last_batch
-        FROM {STAR} GROUP BY ALL)"""

@@ -31,7 +31,11 @@ class Outputs:
             # Rebalancing gives each folder few files, yet splits a large one over many tasks.
             table = table.hint("rebalance", partition_by)
         table.write.parquet(path, partitionBy=partition_by)
-        return self.spark.read.schema(table.schema).parquet(path)
+        stored = self.spark.read.schema(table.schema).parquet(path)
+        if partition_by and not stored.inputFiles():
+            # Without rows there is no folder, and so no file to tell readers the columns.
+            table.limit(0).write.mode("append").parquet(path)
+        return stored
 
     def write_all(self, **results: Result) -> dict[str, DataFrame]:
         """Write independent tables side by side.

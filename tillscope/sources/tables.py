@@ -1,7 +1,7 @@
 """Declared input tables, read from Parquet or from their delimited exports."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +13,8 @@ from tillscope.parallel import concurrently
 from tillscope.sources import editions, files
 from tillscope.sources.delimited import RAW_TEXT, Dialect, read_declared, read_header
 
+MULTILINE_EXPORTS = "spark.tillscope.multilineExports"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -51,6 +53,17 @@ def find_parquet(spark: SparkSession, folder: str, name: str) -> str:
     return path if files.exists(spark, path) else parquet_path(folder, name)
 
 
+def has_parquet(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether a folder, or its current edition, has a table."""
+    return files.exists(spark, find_parquet(spark, folder, name))
+
+
+def match_headers(found: Iterable[str], names: Iterable[str]) -> dict[str, str]:
+    """The name that each header stands for, regardless of case, spaces and underscores."""
+    known = {_plain(name): name for name in names}
+    return {header: known[_plain(header)] for header in found if _plain(header) in known}
+
+
 def export_path(folder: str, table: Table) -> str:
     """Where a table's export lies in a folder, as one file or as a folder of batches."""
     return files.child(folder, f"{table.name}.{table.dialect.extension}")
@@ -81,15 +94,20 @@ def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFr
 def read_export(
     spark: SparkSession, folder: str, table: Table, keep_unreadable: bool = False
 ) -> DataFrame:
-    """The declared columns of a table's export; see `read_declared` for `keep_unreadable`."""
+    """The declared columns of a table's export; see `read_declared` for `keep_unreadable`.
+
+    If no field holds a line break, set `MULTILINE_EXPORTS` to false and Spark splits large files.
+    """
     path = export_path(folder, table)
     if not files.exists(spark, path):
         raise InputError(f"Table {table.name} is not in {folder}; last looked for {path}")
-    header = read_header(spark, path, table.dialect)
+    multiline = spark.conf.get(MULTILINE_EXPORTS, "true").lower() != "false"
+    dialect = replace(table.dialect, multiline=multiline and table.dialect.multiline)
+    header = read_header(spark, path, dialect)
     matched = table.match_columns(header, f"The header of {path}")
     types = dict.fromkeys(header, "string")
     types.update({found: table.columns[name] for name, found in matched.items()})
-    return read_declared(spark, path, table.dialect, types, keep_unreadable).select(
+    return read_declared(spark, path, dialect, types, keep_unreadable).select(
         *(_without_nan(found, types[found]).alias(name) for name, found in matched.items()),
         *([RAW_TEXT] if keep_unreadable else []),
     )
