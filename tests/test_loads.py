@@ -7,20 +7,34 @@ import pytest
 
 from tests.helpers import rows
 from tillscope.errors import InputError
+from tillscope.plans.churn.scenarios import account_scenario_scoring, churn_scenario_scoring
 from tillscope.plans.churn.scoring import churn_scoring_job
 from tillscope.plans.churn.uploads import churn_upload_check
 from tillscope.plans.menu.lines import menu_lines_load
+from tillscope.plans.menu.sales import sales_by_category
+from tillscope.plans.retail.activity import sales_by_month, transaction_kpis
+from tillscope.plans.retail.cohorts import cohort_refresh
 from tillscope.plans.retail.load import retail_lines_load
 from tillscope.plans.shop.load import internet_sales_load
+from tillscope.plans.shop.value import customer_value
 from tillscope.sources import editions
-from tillscope.sources.catalog import INTERNET_SALES, TABLES
-from tillscope.sources.tables import read_table
+from tillscope.sources.catalog import INTERNET_SALES, RETAIL_LINES, TABLES
+from tillscope.sources.tables import MULTILINE_EXPORTS, read_table
 
 SALES_HEADER = "\t".join(INTERNET_SALES.columns) + "\n"
 SALE = "SO1\t1\t1\t5\t20240310\t2024-03-10 02:30:00\t9.5\t\t0.5\t2024-03-11\n"
 UNDATED_SALE = "SO2\t1\t1\t5\t20240310\tunknown\t1.0\t1.0\t0.0\t2024-03-11\n"
 UNKNOWN_BUYER = "SO3\t1\t9\t5\t20240311\t2024-03-11\t2.0\t1.0\t0.0\t2024-03-12\n"
 
+RETAIL = """InvoiceNo,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country
+1,"CAFÉ, 7"" \\",3,1/31/2024 23:00,0.1,007,NA
+2, MUG ,1,3/10/2024 2:05,2.5,007,
+3,MUG,-1,3/10/2024 2:05,,,Côte
+4,MUG,,3/10/2024 2:05,0,7,Côte
+5,"",1,3/10/2024 2:05,0,7,Côte
+6,MUG,1,yesterday,2.5,7,Côte
+"""
+
 UPLOAD = """channel,note,occupation,tenure,monetary_value,frequency,recency,row_id
 web,"fine, really",Care,100,25.5,2,10,1
 kiosk,,,100,25.5,2,10,2
@@ -81,15 +95,7 @@ def test_a_wrong_header_in_any_batch_stops_the_load_and_keeps_the_last_one(
 
 
 def test_retail_lines_go_to_their_month_or_to_the_quarantine(spark, exports, outputs):
-    text = """InvoiceNo,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country
-1,"CAFÉ, 7"" \\",3,1/31/2024 23:00,0.1,007,NA
-2, MUG ,1,3/10/2024 2:05,2.5,007,
-3,MUG,-1,3/10/2024 2:05,,,Côte
-4,MUG,,3/10/2024 2:05,0,7,Côte
-5,"",1,3/10/2024 2:05,0,7,Côte
-6,MUG,1,yesterday,2.5,7,Côte
-"""
-    folder = exports({"retail_lines.csv": text}, "latin-1")
+    folder = exports({"retail_lines.csv": RETAIL}, "latin-1")
     for _ in range(2):
         loaded = retail_lines_load(spark, folder, outputs.folder)
     assert rows(loaded.drop("quantity", "invoice_date", "unit_price")) == [
@@ -106,15 +112,54 @@ def test_retail_lines_go_to_their_month_or_to_the_quarantine(spark, exports, out
     assert raw_texts == [("6,MUG,1,yesterday,2.5,7,Côte",)] + [(None,)] * 3
 
 
-def test_exports_with_nothing_but_a_header_load_as_empty_tables(spark, exports):
+def test_retail_reports_run_on_the_output_of_the_load(spark, exports, outputs):
+    retail_lines_load(spark, exports({"retail_lines.csv": RETAIL}, "latin-1"), outputs.folder)
+    months = rows(sales_by_month(spark, outputs.folder))
+    assert months == [(date(2024, 1, 1), 0.3), (date(2024, 3, 1), 2.5)]
+    kpis = transaction_kpis(spark, outputs.folder)
+    assert rows(kpis, "customer_count", "transaction_count") == [(2, 4)]
+
+
+def test_shop_reports_run_on_the_output_of_the_load(spark, shop_exports, exports, outputs):
+    exports({"dim_date.tsv": "DateKey\tFullDateAlternateKey\n20240310\t2024-03-10\n"})
+    internet_sales_load(spark, shop_exports, outputs.folder)
+    assert rows(customer_value(spark, outputs.folder), "customer_key", "revenue") == [(1, 19)]
+
+
+def test_cohorts_are_refreshed_from_an_export_without_load_dates(spark, exports, outputs):
+    folder = exports({"retail_lines.csv": RETAIL.replace("yesterday", "4/1/2024 9:00")}, "latin-1")
+    cells = cohort_refresh(spark, folder, outputs.folder, batch_id=1)
+    january, april = date(2024, 1, 1), date(2024, 4, 1)
+    assert rows(cells, "cohort_month", "cohort_index") == [(january, 0), (january, 2), (april, 0)]
+    with pytest.raises(InputError, match="load_date"):
+        cohort_refresh(spark, folder, outputs.folder, batch_id=2, first_load=april)
+
+
+def test_an_export_without_line_breaks_in_its_fields_can_be_split(spark, exports):
+    header, line = RETAIL.splitlines(keepends=True)[:2]
+    folder = exports({"retail_lines.csv": header + line * 1000}, "latin-1")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    assert read_table(session, folder, RETAIL_LINES).rdd.getNumPartitions() == 1
+    session.conf.set(MULTILINE_EXPORTS, "false")
+    split = read_table(session, folder, RETAIL_LINES)
+    assert split.rdd.getNumPartitions() > 1 and split.count() == 1000
+
+
+def test_exports_with_nothing_but_a_header_load_as_empty_tables(spark, exports, outputs):
     folder = exports(
         {
             f"{table.name}.{table.dialect.extension}": table.dialect.separator.join(table.columns)
             for table in TABLES
         }
     )
-    for load in (internet_sales_load, retail_lines_load, menu_lines_load):
-        assert rows(load(spark, folder)) == []
+    for load, report in [
+        (internet_sales_load, customer_value),
+        (retail_lines_load, sales_by_month),
+        (menu_lines_load, sales_by_category),
+    ]:
+        assert rows(load(spark, folder, outputs.folder)) == []
+        assert rows(report(spark, outputs.folder)) == []
 
 
 def test_menu_exports_are_read_each_in_its_own_encoding(spark, exports, outputs):
@@ -170,3 +215,32 @@ def test_an_upload_without_a_feature_is_refused_by_name(spark, awkward_dir, expo
     upload = exports({"batch.csv": UPLOAD.replace("tenure", "age")})
     with pytest.raises(InputError, match=r"lacks the column\(s\) tenure;"):
         churn_upload_check(spark, awkward_dir, upload)
+
+
+def test_upload_headers_match_in_any_spelling(spark, awkward_dir, exports):
+    respelt = UPLOAD.replace("recency", "Recency").replace("monetary_value", "MonetaryValue")
+    scored = churn_scoring_job(spark, awkward_dir, upload=exports({"batch.csv": respelt}))
+    assert rows(scored, "row_id") == [(1,)]
+
+
+def test_an_unreadable_id_is_reported_and_set_aside(spark, awkward_dir, exports, outputs):
+    header, sound = UPLOAD.splitlines()[:2]
+    upload = exports({"batch.csv": f"{header},account_id\n{sound},A-17\n{sound}0,\n{sound}1,8\n"})
+    problems = churn_upload_check(spark, awkward_dir, upload)
+    assert rows(problems) == [(1, "account_id", "unreadable", "A-17")]
+    scored = churn_scoring_job(spark, awkward_dir, outputs.folder, upload=upload)
+    assert rows(scored, "row_id", "account_id") == [(10, None), (11, 8)]
+    assert rows(outputs.read("quarantine"), "row_id", "reason") == [(1, "unreadable account_id")]
+
+
+def test_scenarios_from_a_file_are_completed_with_typical_values(spark, awkward_dir, exports):
+    text = "row_id,Recency,channel\n1,5,web\n2,900,\n3,,kiosk\n4,soon,web\n"
+    path = exports({"scenarios.csv": text})
+    scored = account_scenario_scoring(spark, awkward_dir, scenarios=path)
+    recent, lapsed, unseen, unreadable = rows(scored, "row_id", "in_range", "probability")
+    assert recent[2] < lapsed[2]
+    assert unseen[1:] == unreadable[1:] == (False, None)
+    assert scored.where("tenure IS NULL OR occupation IS NULL OR channel IS NULL").isEmpty()
+    retail = churn_scenario_scoring(spark, awkward_dir, scenarios=path)
+    given = retail.where("row_id != 3")
+    assert rows(given, "recency", "tenure") == [(5, 90), (900, 90), (None, 90)]

@@ -68,6 +68,12 @@ def test_a_reloaded_model_scores_exactly_the_same(spark, frame, model, tmp_path)
     assert rows(ChurnModel.load(spark, str(tmp_path)).score(batch)) == rows(model.score(batch))
 
 
+def test_importance_is_read_from_a_stored_model(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    stored = retail_churn.churn_feature_importance(spark, "no tables", model_dir=str(tmp_path))
+    assert rows(stored) == rows(churn.feature_importance(spark, model))
+
+
 def test_the_telling_feature_is_the_most_important(spark, model):
     first, *others = rows(churn.feature_importance(spark, model))
     # Later trees fit what is left over, which is noise, so they credit the other features more.

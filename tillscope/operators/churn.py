@@ -48,15 +48,20 @@ class ChurnModel(StoredModel):
         require_columns(batch.columns, self.features, "The batch")
         return self.encoder.transform(batch)
 
-    def can_score(self) -> Column:
-        """For encoded rows: whether every feature is present and, if text, known."""
-        return self.classifier.scaler.is_complete()
+    def can_score(self, encoded: DataFrame) -> Column:
+        """Whether every feature is present and, if text, known, and every other number was read."""
+        readable = (
+            F.col(name).isNotNull() | F.col(text_column(name)).isNull()
+            for name in self._other_numbers(encoded)
+        )
+        return reduce(and_, readable, self.classifier.scaler.is_complete())
 
     def problems(self, encoded: DataFrame) -> Column:
         """An array of the (`feature`, `problem`, `bad_value`) that keep a row from being scored.
 
         A value is 'missing', or text 'unseen' in training. Where the rows still have the text that
-        a number was read from (see `text_column`), it can also be 'unreadable'.
+        a number was read from (see `text_column`), it can also be 'unreadable'. That is the only
+        problem that a number other than a feature, such as an id, can have.
         """
 
         def problem(name: str) -> Column:
@@ -65,13 +70,14 @@ class ChurnModel(StoredModel):
             else:
                 given = F.col(text_column(name) if text_column(name) in encoded.columns else name)
                 fault = F.when(F.col(name).isNull(), "unreadable")
+            absent = "missing" if name in self.features else None
             return F.struct(
                 F.lit(name).alias("feature"),
-                F.when(given.isNull(), "missing").otherwise(fault).alias("problem"),
+                F.when(given.isNull(), absent).otherwise(fault).alias("problem"),
                 given.cast("string").alias("bad_value"),
             )
 
-        found = F.array(*map(problem, self.features))
+        found = F.array(*map(problem, [*self.features, *self._other_numbers(encoded)]))
         return F.filter(found, lambda entry: entry["problem"].isNotNull())
 
     def score(
@@ -87,9 +93,9 @@ class ChurnModel(StoredModel):
             means = dict(zip(self.classifier.scaler.features, self.classifier.scaler.means))
             codes = map(code_column, self.text_features)
             encoded = encoded.withColumns({c: F.coalesce(c, F.lit(means[c])) for c in codes})
-        scored = self.classifier.with_probability(encoded.where(self.can_score()))
+        scored = self.classifier.with_probability(encoded.where(self.can_score(encoded)))
         return with_prediction(scored, threshold).drop(
-            *map(code_column, self.text_features), *map(text_column, self.features)
+            *map(code_column, self.text_features), *map(text_column, batch.columns)
         )
 
     def rejected(self, batch: DataFrame) -> DataFrame:
@@ -98,7 +104,7 @@ class ChurnModel(StoredModel):
         reasons = F.transform(
             self.problems(encoded), lambda found: F.concat_ws(" ", found.problem, found.feature)
         )
-        return encoded.where(~self.can_score()).select(
+        return encoded.where(~self.can_score(encoded)).select(
             *map(as_column, batch.columns), F.array_join(reasons, ", ").alias("reason")
         )
 
@@ -121,10 +127,14 @@ class ChurnModel(StoredModel):
             LabelEncoder.restore(stored["encoder"], edition),
         )
 
+    def _other_numbers(self, batch: DataFrame) -> list[str]:
+        others = (name for name in batch.columns if name not in self.features)
+        return [name for name in others if text_column(name) in batch.columns]
+
 
-def text_column(feature: str) -> str:
-    """The name under which a batch may keep the text that a numeric feature was read from."""
-    return f"{feature}_text"
+def text_column(name: str) -> str:
+    """The name under which a batch may keep the text that a numeric column was read from."""
+    return f"{name}_as_given"
 
 
 def with_prediction(df: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -191,14 +201,21 @@ def score_scenarios(
 ) -> DataFrame:
     """What-if scoring: fill gaps with defaults and score the scenarios that are `in_range`.
 
-    Every scenario keeps its row; the others have a null probability and prediction.
+    A column that is left out is all gaps. Text that the model never saw is out of range, and so is
+    a value that could not be read. Every scenario keeps its row; those out of range have a null
+    probability and prediction.
     """
-    filled = scenarios.withColumns(
-        {name: F.coalesce(name, F.lit(value)) for name, value in defaults.items()}
-    )
+
+    def filled(name: str) -> Column:
+        if name not in scenarios.columns:
+            return F.lit(defaults[name])
+        given = text_column(name) if text_column(name) in scenarios.columns else name
+        return F.when(F.col(given).isNull(), F.lit(defaults[name])).otherwise(F.col(name))
+
+    encoded = model.encode(scenarios.withColumns({name: filled(name) for name in defaults}))
     checks = (F.col(name).between(low, high) for name, (low, high) in ranges.items())
-    in_range = F.coalesce(reduce(and_, checks, F.lit(True)), F.lit(False))
-    scored = model.classifier.with_probability(model.encode(filled))
+    in_range = F.coalesce(reduce(and_, checks, model.can_score(encoded)), F.lit(False))
+    scored = model.classifier.with_probability(encoded)
     checked = {"in_range": in_range, "probability": F.when(in_range, F.col("probability"))}
     return with_prediction(scored.withColumns(checked))
 

@@ -1,15 +1,21 @@
-"""What-if churn scoring on recency, frequency, monetary value and tenure."""
+"""What-if churn scoring: scenarios with gaps, which are filled with typical values.
+
+The scenarios are a comma-separated file with any of the model's features and, if wanted, a
+`row_id`. Without a file, every account snapshot is a scenario.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.commands import report
 from tillscope.functions.columns import cast_columns
-from tillscope.operators.churn import score_scenarios
+from tillscope.operators.churn import ChurnModel, score_scenarios
 from tillscope.operators.customers import rfm
 from tillscope.operators.distributions import quantiles
 from tillscope.operators.joins import with_summary
-from tillscope.plans.churn.features import read_snapshots
+from tillscope.plans.churn.features import churn_feature_defaults, read_snapshots
+from tillscope.plans.churn.model import load_batch_model
+from tillscope.plans.churn.uploads import read_partial_upload
 from tillscope.plans.retail.churn import FEATURES, load_what_if_model
 from tillscope.plans.retail.lines import read_identified
 
@@ -44,11 +50,39 @@ def scenario_defaults(spark: SparkSession, input_dir: str) -> DataFrame:
 
 @report
 def churn_scenario_scoring(
-    spark: SparkSession, input_dir: str, model_dir: str | None = None
+    spark: SparkSession, input_dir: str, model_dir: str | None = None, scenarios: str | None = None
 ) -> DataFrame:
-    """Score each snapshot as a scenario, with its gaps filled from the typical retail customer."""
+    """Score scenarios with the retail model, filling gaps from the typical retail customer."""
     model = load_what_if_model(spark, model_dir)
     defaults = scenario_defaults(spark, input_dir).first().asDict()
-    scenarios = as_scenarios(read_snapshots(spark, input_dir))
-    scored = score_scenarios(scenarios, model, defaults, VALID_RANGES)
-    return scored.select("row_id", *FEATURES, "in_range", "probability", "prediction")
+    rows = _read_scenarios(spark, input_dir, scenarios, model)
+    return _listing(score_scenarios(rows, model, defaults, VALID_RANGES), model)
+
+
+@report
+def account_scenario_scoring(
+    spark: SparkSession, input_dir: str, model_dir: str | None = None, scenarios: str | None = None
+) -> DataFrame:
+    """Score scenarios with the batch model, filling gaps with its typical training values."""
+    model = load_batch_model(spark, input_dir, model_dir)
+    defaults = {
+        row.feature: row.default_text if row.feature in model.text_features else row.default_number
+        for row in churn_feature_defaults(spark, input_dir).collect()
+    }
+    rows = _read_scenarios(spark, input_dir, scenarios, model)
+    numbers = {*model.features} & {*rows.columns} - {*model.text_features}
+    rows = cast_columns(rows, dict.fromkeys(numbers, "double"))
+    return _listing(score_scenarios(rows, model, defaults, ranges={}), model)
+
+
+def _read_scenarios(
+    spark: SparkSession, input_dir: str, path: str | None, model: ChurnModel
+) -> DataFrame:
+    if path:
+        return read_partial_upload(spark, path, model)
+    return as_scenarios(read_snapshots(spark, input_dir))
+
+
+def _listing(scored: DataFrame, model: ChurnModel) -> DataFrame:
+    keys = ["row_id"] if "row_id" in scored.columns else []
+    return scored.select(*keys, *model.features, "in_range", "probability", "prediction")

@@ -1,5 +1,6 @@
-"""What-if scoring with the standard model in DuckDB SQL."""
+"""What-if scoring with the standard models in DuckDB SQL."""
 
+from tillscope.plans.churn.features_sql import ENCODED, TRAINING, code_list
 from tillscope.plans.retail.churn_sql import STANDARD_PROBABILITY
 from tillscope.plans.retail.rfm_sql import CUSTOMERS
 
@@ -19,3 +20,38 @@ CHURN_SCENARIO_SCORING = f"""
             coalesce(s.monetary_value, d.monetary) AS monetary,
             coalesce(s.tenure, d.tenure) AS tenure
         FROM churn_features s, ({SCENARIO_DEFAULTS}) d)"""
+
+
+def filled_number(name: str) -> str:
+    """A numeric feature, with the training median in its gaps."""
+    return f"coalesce({name}::DOUBLE, (SELECT median({name}::DOUBLE) FROM {TRAINING})) AS {name}"
+
+
+def filled_text(name: str) -> str:
+    """A text feature, with the first training value in its gaps."""
+    first = f"SELECT arg_min({name}, row_id) FROM {TRAINING} WHERE {name} IS NOT NULL"
+    return f"coalesce({name}, ({first}), 'Unknown') AS {name}"
+
+
+def z_score(name: str) -> str:
+    """A scenario's z-score by the statistics of the labelled snapshots."""
+    labelled = f"FROM {ENCODED} WHERE churn IS NOT NULL"
+    return f"""({name} - (SELECT avg({name}) {labelled}))
+        / (SELECT coalesce(nullif(stddev_pop({name}), 0), 1) {labelled})"""
+
+
+ACCOUNT_SCENARIO_SCORING = f"""
+    SELECT row_id, recency, frequency, monetary_value, tenure, occupation, channel,
+        probability IS NOT NULL AS in_range, probability, (probability > 0.5)::INT AS prediction
+    FROM (
+        SELECT *, 1 / (1 + exp(-(0.5 + 2.4 * {z_score("recency")} - 0.3 * {z_score("frequency")}
+            - 0.1 * {z_score("monetary_value")} - 0.25 * {z_score("tenure")}
+            + 0.05 * {z_score("occupation_code")} + 0.2 * {z_score("channel_code")})))
+            AS probability
+        FROM (
+            SELECT row_id, {filled_number("recency")}, {filled_number("frequency")},
+                {filled_number("monetary_value")}, {filled_number("tenure")},
+                {filled_text("occupation")}, {filled_text("channel")}
+            FROM churn_features)
+        LEFT JOIN {code_list("occupation")} USING (occupation)
+        LEFT JOIN {code_list("channel")} USING (channel))"""

@@ -9,27 +9,32 @@ from tillscope.operators.churn import ChurnModel, text_column
 from tillscope.plans.churn.model import load_batch_model
 from tillscope.sources.delimited import read_delimited
 from tillscope.sources.outputs import publish
+from tillscope.sources.tables import match_headers
 
 ID_COLUMNS = ("row_id", "account_id")
 
 
 def read_upload(spark: SparkSession, path: str, model: ChurnModel) -> DataFrame:
-    """An upload with the model's features among any columns, in any order.
+    """An upload that must have all of the model's features; see `read_partial_upload`."""
+    upload = read_partial_upload(spark, path, model)
+    require_columns(upload.columns, model.features, f"The upload {path}")
+    return upload
+
+
+def read_partial_upload(spark: SparkSession, path: str, model: ChurnModel) -> DataFrame:
+    """An upload with the model's features among any columns, in any order and spelling.
 
     Everything is read as text and the model decides what is a number, as inferring types could
-    turn a category like '007' into 7. Text that is no finite number becomes null, and is kept
-    beside its feature so that the problem can be reported.
+    turn a category like '007' into 7. A feature that is no finite number, or an id that is no whole
+    one, becomes null. Its text is kept beside it so that the problem can be reported.
     """
     upload = read_delimited(spark, path)
-    require_columns(upload.columns, model.features, f"The upload {path}")
-    numbers = [name for name in model.features if name not in model.text_features]
-    return upload.withColumns(
-        {
-            **{name: F.col(name).cast("bigint") for name in ID_COLUMNS if name in upload.columns},
-            **{name: _finite_number(name) for name in numbers},
-            **{text_column(name): F.col(name) for name in numbers},
-        }
-    )
+    upload = upload.withColumnsRenamed(match_headers(upload.columns, ID_COLUMNS + model.features))
+    numbers = {name: F.col(name).try_cast("bigint") for name in ID_COLUMNS} | {
+        name: _finite_number(name) for name in model.features if name not in model.text_features
+    }
+    numbers = {name: number for name, number in numbers.items() if name in upload.columns}
+    return upload.withColumns(numbers | {text_column(name): F.col(name) for name in numbers})
 
 
 @job
@@ -44,8 +49,8 @@ def churn_upload_check(
     model = load_batch_model(spark, input_dir, model_dir)
     rows = model.encode(read_upload(spark, upload, model))
     require_columns(rows.columns, ["row_id"], f"The upload {upload}")
-    problems = rows.where(~model.can_score()).select("row_id", F.inline(model.problems(rows)))
-    sound = rows.where(model.can_score()).select("row_id", *model.features)
+    problems = rows.where(~model.can_score(rows)).select("row_id", F.inline(model.problems(rows)))
+    sound = rows.where(model.can_score(rows)).select("row_id", *model.features)
     with publish(spark, output_dir) as outputs:
         return outputs.write_all(problems=problems, sound_rows=sound)["problems"]
 

@@ -115,8 +115,11 @@ def churn_feature_importance(
     input_dir: str,
     algorithm: Algorithm = "logistic",
     horizon_days: int = CHURN_DAYS,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Recency, frequency, monetary and tenure ranked by their weight in the retail churn model."""
+    """The features of a stored churn model by weight, or else those of a new retail model."""
+    if model_dir:
+        return churn.feature_importance(spark, ChurnModel.load(spark, model_dir))
     training = checkpointed(_examples(spark, input_dir, [2 * horizon_days], horizon_days))
     return churn.feature_importance(spark, churn.train_churn_model(training, FEATURES, algorithm))
 
