@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import rows
+from tests.helpers import records_read, rows
 from tillscope.operators.cohorts import cohort_cells, restated_cells
 from tillscope.operators.customers import customer_value
 from tillscope.operators.incremental import CohortTable, CustomerValueTable
@@ -74,3 +74,18 @@ def test_the_upsert_job_continues_from_its_folder(spark, awkward_dir, tmp_path):
     value.customer_value_upsert(spark, *folders, batch_id=1, last_load=date(2023, 12, 31))
     stored = value.customer_value_upsert(spark, *folders, batch_id=2, first_load=date(2024, 1, 1))
     assert rows(stored.drop("last_batch")) == rows(value.customer_value(spark, awkward_dir))
+
+
+@pytest.mark.parametrize("stored_table", [CustomerValueTable, CohortTable])
+def test_a_small_batch_reads_a_small_part_of_a_long_history(spark, frame, state, stored_table):
+    number = F.format_string("%07d", "id")
+    history = spark.range(600_000).select(
+        number.alias("customer_id"),
+        number.alias("order_id"),
+        F.expr("TIMESTAMP_NTZ '2024-01-05'").alias("sold_at"),
+        F.lit(1.0).alias("amount"),
+    )
+    stored_table(state).apply(history, 1)
+    batch = frame([(key, key, datetime(2024, 2, 1), 2.0) for key in ("0000007", "0400000")], LINES)
+    assert 0 < sum(records_read(spark, lambda: stored_table(state).apply(batch, 2))) < 60_000
+    assert rows(stored_table(state).read().agg(F.sum("revenue"))) == [(600_004,)]

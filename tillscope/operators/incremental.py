@@ -21,6 +21,7 @@ ORDER_TOTALS = KeyedTable(
     add=("revenue", "priced_lines"),
     least=("first_purchase",),
     greatest=("last_purchase",),
+    sorted_by="order_id",
 )
 CUSTOMER_TOTALS = KeyedTable(
     "customer_totals",
@@ -30,7 +31,9 @@ CUSTOMER_TOTALS = KeyedTable(
     greatest=("last_purchase", "last_batch"),
 )
 
-CUSTOMER_MONTHS = KeyedTable("customer_months", keys=("customer_id", "period"), add=("revenue",))
+CUSTOMER_MONTHS = KeyedTable(
+    "customer_months", keys=("customer_id", "period"), add=("revenue",), sorted_by="customer_id"
+)
 COHORT_CELLS = KeyedTable(
     "cohort_cells",
     keys=("cohort_month", "cohort_index"),

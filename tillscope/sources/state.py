@@ -8,7 +8,8 @@ readable. A folder takes one writer at a time.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from tillscope.sources import editions, files
 from tillscope.sources.outputs import Outputs
 from tillscope.sources.tables import parquet_path
 
+KEY_RANGES = 32
+
 _SEQUENCE = "_sequence"
 
 
@@ -28,6 +31,7 @@ class KeyedTable:
     Columns in `add`, `least` and `greatest` combine that way; for the others the newer value wins.
     A row whose `drop_at_zero` column comes to 0 is deleted. The whole table is rewritten every
     `rewrite_every` batches; in between only changed rows are written and readers merge them.
+    A table that batches look rows up in is written in the order of its column `sorted_by`.
     """
 
     name: str
@@ -37,6 +41,14 @@ class KeyedTable:
     greatest: tuple[str, ...] = ()
     drop_at_zero: str | None = None
     rewrite_every: int = 16
+    sorted_by: str | None = None
+
+    def in_stored_order(self, rows: DataFrame) -> DataFrame:
+        """The rows arranged so that each file, and each part of it, has a narrow range of keys."""
+        if self.sorted_by is None:
+            return rows
+        order = dict.fromkeys([self.sorted_by, *self.keys])
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
     def merge(self, versions: DataFrame) -> DataFrame:
         """One row per key from any number of versions of it."""
@@ -93,23 +105,26 @@ class StateFolder:
     def versions(self, table: KeyedTable, batch: DataFrame, on: Sequence[str]) -> DataFrame:
         """The stored rows, not yet merged, that agree with a row of the batch on some columns.
 
-        They get the batch's columns. A batch that is known to be small is broadcast by Spark, and
-        the stored rows are then filtered without a shuffle.
+        They get the batch's columns. If the table is sorted by one of those columns, the scan skips
+        whatever lies outside the batch's ranges of it, so a small batch reads little of a long
+        history. Spark also broadcasts such a batch, and the stored rows are then not shuffled.
         """
         paths = self._live_paths(table)
         if not paths:
             return batch.limit(0)
         stored = batch.sparkSession.read.schema(batch.schema).parquet(*paths)
+        if table.sorted_by in on:
+            stored = stored.where(_in_ranges_of(batch, table.sorted_by))
         return stored.join(batch.select(*on), list(on), "left_semi")
 
     def _upsert(self, edition: str, sequence: int, table: KeyedTable, rows: DataFrame) -> DataFrame:
         outputs, paths = Outputs(rows.sparkSession, edition), self._live_paths(table)
         rows = rows.withColumn(_SEQUENCE, F.lit(sequence))
         if table.rewrite_every > 1:
-            rows = outputs.write(f"{table.name}.changes", rows)
+            rows = outputs.write(f"{table.name}.changes", table.in_stored_order(rows))
         if len(paths) >= table.rewrite_every:
             stored = rows.sparkSession.read.schema(rows.schema).parquet(*paths)
-            outputs.write(table.name, table.merge(rows.unionByName(stored)))
+            outputs.write(table.name, table.in_stored_order(table.merge(rows.unionByName(stored))))
         elif table.rewrite_every == 1:
             outputs.write(table.name, rows)
         return rows.drop(_SEQUENCE)
@@ -125,3 +140,11 @@ class StateFolder:
             if not files.exists(self.spark, live[-1]):
                 raise InputError(f"{table.name} cannot be read: its part in {edition} is missing")
         return live
+
+
+def _in_ranges_of(batch: DataFrame, column: str) -> Column:
+    """A condition that Parquet can skip by: `KEY_RANGES` ranges at most, with all of the values."""
+    parts = batch.select(column).distinct().repartitionByRange(KEY_RANGES, column)
+    bounds = parts.groupBy(F.spark_partition_id()).agg(F.min(column), F.max(column))
+    ranges = (F.col(column).between(low, high) for _, low, high in bounds.collect())
+    return reduce(or_, ranges, F.lit(False))
