@@ -1,6 +1,7 @@
 """Streams end up equal to one batch computation, through restarts and replayed batches."""
 
-from dataclasses import dataclass
+import shutil
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward_tables import awkward_tables, write_table
 from tests.helpers import assert_same_rows, rows
-from tillscope.errors import InputError
+from tillscope.errors import InputError, StateError
 from tillscope.functions.dates import at_hour, month_bucket
 from tillscope.functions.money import money_total, total
 from tillscope.operators.churn import train_churn_model
@@ -112,7 +113,10 @@ def test_retention_is_corrected_for_late_first_purchases(spark, awkward_dir, fee
     assert rows(cells) == rows(cohort_cells(read_clean(spark, awkward_dir)).drop("revenue"))
 
 
-def test_monthly_profit(spark, awkward_dir, feed):
+@pytest.mark.parametrize("large", [False, True])
+def test_monthly_profit(request, spark, awkward_dir, feed, large):
+    if large:
+        request.getfixturevalue("as_if_large")
     figures = feed.run_with_mishaps(
         shop.stream_monthly_profit, catalog.INTERNET_SALES, dimension_dir=awkward_dir
     )
@@ -177,6 +181,28 @@ def test_a_table_that_is_one_file_is_read_once(feed):
         assert rows(feed.catch_up(retail.stream_retail_intake).agg(F.sum("line_count"))) == [(9,)]
 
 
+@pytest.mark.parametrize(
+    "start", [retail.stream_monthly_active_customers, retail.stream_retail_intake]
+)
+def test_an_output_that_has_lost_its_checkpoint_is_refused(feed, tmp_path, start):
+    write_table(feed.landing, catalog.RETAIL_LINES, ROWS["retail_lines"][::2], "first")
+    feed.catch_up(start)
+    copy = shutil.copytree(feed.output, tmp_path / "copy", ignore=shutil.ignore_patterns("_check*"))
+    write_table(feed.landing, catalog.RETAIL_LINES, ROWS["retail_lines"][1::2], "second")
+    for _ in range(2):
+        with pytest.raises(StateError, match="is not the checkpoint"):
+            replace(feed, output=str(copy)).catch_up(start)
+
+
+def test_a_checkpoint_that_has_lost_its_output_is_refused(feed, tmp_path):
+    write_table(feed.landing, catalog.RETAIL_LINES, ROWS["retail_lines"][::2], "first")
+    feed.catch_up(retail.stream_cohort_retention)
+    copy = shutil.copytree(feed.output, tmp_path / "copy", ignore=shutil.ignore_patterns("_publ*"))
+    write_table(feed.landing, catalog.RETAIL_LINES, ROWS["retail_lines"][1::2], "second")
+    with pytest.raises(StreamingQueryException, match="lacks batches"):
+        replace(feed, output=str(copy)).catch_up(retail.stream_cohort_retention)
+
+
 def test_a_missing_table_is_named(feed):
     with pytest.raises(InputError, match="retail_lines is not in"):
         feed.catch_up(retail.stream_customer_rfm)

@@ -18,6 +18,10 @@ class ModelError(TillscopeError):
     """A stored model is absent, unreadable or of the wrong kind."""
 
 
+class StateError(TillscopeError):
+    """A stream's checkpoint and its stored output do not belong together."""
+
+
 class SetupError(TillscopeError):
     """The Spark session lacks a setting that the library needs."""
 

@@ -1,22 +1,24 @@
 """Streams over menu orders and their lines."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.commands import stream
 from tillscope.functions.dates import at_hour
-from tillscope.functions.money import money_total, total
-from tillscope.plans.menu.lines import join_prices, with_times
+from tillscope.functions.money import from_ticks, money_total, to_ticks, total
+from tillscope.operators.filters import drop_missing
+from tillscope.plans.menu.lines import with_times
 from tillscope.sources.catalog import PIZZA_ORDER_DETAILS, PIZZA_ORDERS, PIZZAS
-from tillscope.sources.state import KeyedTable, StateFolder, Upsert
+from tillscope.sources.state import KeyedTable, StateFolder
 from tillscope.sources.tables import read_table
-from tillscope.streaming.runner import CATCH_UP, Stream, StreamSettings
-
-ORDERS = KeyedTable(
-    "orders", keys=("order_id",), add=("lines", "units", "revenue"), greatest=("hour_start",)
+from tillscope.streaming.runner import (
+    CATCH_UP,
+    Stream,
+    StreamSettings,
+    first_sightings,
+    summed_where_read,
 )
+
 HOURLY_SALES = KeyedTable(
     "hourly_sales", keys=("hour_start",), add=("order_count", "units", "revenue"), rewrite_every=1
 )
@@ -32,19 +34,24 @@ def stream_menu_hourly_sales(
 ) -> Stream:
     """Match menu orders and lines as either arrives, and keep orders, units and revenue per hour.
 
-    A join of the two streams would have to keep every line for ever. Here an order is one stored
-    row, which holds its hour once that is known and the sums of the lines so far.
+    Either side waits for the other in Spark's state store, where a batch looks up its own orders
+    only. Lines are summed per order before the join, so it keeps sums and not every line.
     """
     job = Stream(spark, output_dir, settings, view=current_hourly_sales)
-    pizzas = read_table(spark, dimension_dir or input_dir, PIZZAS)
+    prices = read_table(spark, dimension_dir or input_dir, PIZZAS).select("pizza_id", "price")
     hour_start = at_hour("order_date", "order_hour").alias("hour_start")
     orders = with_times(job.read(input_dir, PIZZA_ORDERS)).select("order_id", hour_start)
-    lines = job.read(input_dir, PIZZA_ORDER_DETAILS).withColumn("is_line", F.lit(True))
-
-    def add_batch(events: DataFrame, batch_id: int) -> None:
-        job.state.apply(batch_id, partial(_match_orders, job.state, join_prices(events, pizzas)))
-
-    job.apply(lines.unionByName(orders, allowMissingColumns=True), HOURLY_SALES.name, add_batch)
+    lines = job.read(input_dir, PIZZA_ORDER_DETAILS)
+    priced = lines.join(prices, "pizza_id", "left").select(
+        "order_id", "quantity", (F.col("quantity") * to_ticks("price")).alias("ticks")
+    )
+    openings = first_sightings(lines.select("order_id")).withColumn("opens_order", F.lit(True))
+    matched = (
+        summed_where_read(priced, ["order_id"])
+        .unionByName(openings, allowMissingColumns=True)
+        .join(drop_missing(orders, ["hour_start"]), "order_id")
+    )
+    job.upsert(matched, HOURLY_SALES, _hourly_gains, output_mode="append")
     return job
 
 
@@ -53,43 +60,9 @@ def current_hourly_sales(state: StateFolder) -> DataFrame:
     return state.read(HOURLY_SALES)
 
 
-def _match_orders(state: StateFolder, events: DataFrame, upsert: Upsert) -> None:
-    by_order = events.groupBy("order_id").agg(
-        F.max("hour_start").alias("hour_start"),
-        F.count("is_line").alias("lines"),
+def _hourly_gains(matched: DataFrame) -> DataFrame:
+    return matched.groupBy("hour_start").agg(
+        F.count("opens_order").alias("order_count"),
         total("quantity").alias("units"),
-        money_total("amount").alias("revenue"),
-    )
-    arrived = upsert(ORDERS, by_order)
-    known = state.versions(ORDERS, arrived, on=["order_id"])
-    upsert(HOURLY_SALES, _hourly_gains(known, arrived))
-
-
-def _hourly_gains(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """What the batch adds to each hour.
-
-    An order counts once it has both an hour and a line. If it did before, only the new lines are
-    added; otherwise the order is, with all lines that were waiting for it.
-    """
-    is_new = F.col("is_new")
-    counted = F.bool_or(~is_new & F.col("hour_start").isNotNull()) & F.bool_or(
-        ~is_new & (F.col("lines") > 0)
-    )
-    gains = (
-        F.when(counted, F.sum(F.when(is_new, F.col(name)))).otherwise(F.sum(name)).alias(name)
-        for name in ("units", "revenue")
-    )
-    return (
-        known.withColumn("is_new", F.lit(False))
-        .unionByName(arrived.withColumn("is_new", F.lit(True)))
-        .groupBy("order_id")
-        .agg(
-            F.max("hour_start").alias("hour_start"),
-            F.sum("lines").alias("lines"),
-            (~counted).cast("int").alias("order_count"),
-            *gains,
-        )
-        .where(F.col("hour_start").isNotNull() & (F.col("lines") > 0))
-        .groupBy("hour_start")
-        .agg(*(F.sum(name).alias(name) for name in HOURLY_SALES.add))
+        money_total(from_ticks(F.col("ticks"))).alias("revenue"),
     )

@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.commands import stream
-from tillscope.functions.dates import elapsed_days, month_bucket
+from tillscope.functions.dates import elapsed_days, month_bucket, month_index
 from tillscope.functions.money import money_total
 from tillscope.operators.cohorts import with_retention
 from tillscope.operators.customers import churn_labels
 from tillscope.operators.filters import drop_missing
-from tillscope.operators.incremental import CohortTable
-from tillscope.plans.retail.lines import as_sales_lines, only_clean, only_identified
+from tillscope.plans.retail.lines import (
+    CLEAN_LINES,
+    QUARANTINE,
+    as_sales_lines,
+    only_clean,
+    only_identified,
+)
 from tillscope.plans.retail.load import validate
 from tillscope.sources.catalog import RETAIL_LINES
 from tillscope.sources.state import KeyedTable, StateFolder
@@ -19,6 +24,13 @@ from tillscope.streaming.runner import CATCH_UP, Stream, StreamSettings, first_s
 DAILY_TOTALS = KeyedTable("daily_totals", keys=("invoice_day", "status"), rewrite_every=1)
 ACTIVE_COUNTS = KeyedTable("active_customers", keys=("invoice_month", "country"), rewrite_every=1)
 CUSTOMERS = KeyedTable("customers", keys=("customer_id",))
+COHORT_COUNTS = KeyedTable(
+    "cohort_cells",
+    keys=("cohort_month", "cohort_index"),
+    add=("customer_count",),
+    drop_at_zero="customer_count",
+    rewrite_every=1,
+)
 
 # An extract normally arrives on the day after the sale.
 ON_TIME_DAYS = 1
@@ -32,8 +44,8 @@ def stream_retail_intake(
     job = Stream(spark, output_dir, settings, view=current_daily_totals)
     lines = validate(job.read(input_dir, RETAIL_LINES))
     is_clean = F.col("status") == "ok"
-    job.append(lines.where(is_clean).drop("status"), "clean_lines")
-    job.append(lines.where(~is_clean), "quarantine")
+    job.append(lines.where(is_clean).drop("status"), CLEAN_LINES)
+    job.append(lines.where(~is_clean), QUARANTINE)
 
     day = F.col("invoice_date").cast("date")
     totals = lines.groupBy(day.alias("invoice_day"), "status").agg(
@@ -89,11 +101,22 @@ def stream_customer_rfm(
 def stream_cohort_retention(
     spark: SparkSession, input_dir: str, output_dir: str, settings: StreamSettings = CATCH_UP
 ) -> Stream:
-    """Keep monthly retention current, moving customers when an earlier purchase turns up late."""
+    """Keep monthly retention current, moving customers when an earlier purchase turns up late.
+
+    Each customer's active months are in Spark's state store, so a batch costs what it changes.
+    """
     job = Stream(spark, output_dir, settings, view=current_retention)
     lines = only_clean(as_sales_lines(job.read(input_dir, RETAIL_LINES)))
-    cohorts = CohortTable(job.state)
-    job.apply(lines.select("customer_id", "sold_at", "amount"), "cohorts", cohorts.apply)
+    months = lines.select("customer_id", month_bucket("sold_at").alias("month"))
+    # In a stream, the current time is that of the batch, and so tells its months from older ones.
+    customers = (
+        first_sightings(drop_missing(months, ["month"]))
+        .withColumn("seen_at", F.current_timestamp())
+        .groupBy("customer_id")
+        .agg(F.collect_list(F.struct("month", "seen_at")).alias("after"))
+        .withColumn("batch_at", F.current_timestamp())
+    )
+    job.upsert(customers, COHORT_COUNTS, _cohort_moves)
     return job
 
 
@@ -122,4 +145,16 @@ def current_rfm(state: StateFolder) -> DataFrame:
 
 def current_retention(state: StateFolder) -> DataFrame:
     """The stored cohort cells with their retention."""
-    return with_retention(CohortTable(state).read().drop("revenue"))
+    return with_retention(state.read(COHORT_COUNTS))
+
+
+def _cohort_moves(customers: DataFrame) -> DataFrame:
+    """Take the customers who have new months out of their old cells and put them into new ones."""
+    before = F.filter("after", lambda month: month["seen_at"] != F.col("batch_at"))
+    versions = F.create_map(F.lit(-1), before["month"], F.lit(1), "after.month")
+    return (
+        customers.select(F.explode(versions).alias("change", "months"))
+        .select("change", F.array_min("months").alias("cohort_month"), F.explode("months"))
+        .groupBy("cohort_month", month_index("cohort_month", "col").alias("cohort_index"))
+        .agg(F.sum("change").alias("customer_count"))
+    )

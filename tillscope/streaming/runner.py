@@ -1,13 +1,14 @@
 """What all streams share: file sources, exactly-once sinks, checkpoints and triggers."""
 
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillscope.errors import InputError
+from tillscope.errors import InputError, StateError
 from tillscope.functions.money import money_as_doubles
 from tillscope.sources import files
 from tillscope.sources.state import KeyedTable, StateFolder
@@ -65,21 +66,28 @@ class Stream:
         path = parquet_path(self.output_dir, name)
         self._start(name, rows.writeStream.format("parquet").option("path", path))
 
-    def upsert(self, aggregates: DataFrame, table: KeyedTable) -> None:
-        """Keep a stored table equal to a streaming aggregation, by writing its changed rows."""
-
-        def write_changes(rows: DataFrame, batch_id: int) -> None:
-            if not self.state.apply(batch_id, lambda upsert: upsert(table, rows)):
+    def upsert(
+        self,
+        rows: DataFrame,
+        table: KeyedTable,
+        changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        output_mode: str = "update",
+    ) -> None:
+        """Merge the changes that each batch of rows makes, exactly once, into a stored table.
+
+        By default the rows are the changes, which keeps the table equal to a streaming aggregation.
+        """
+
+        def write_changes(batch: DataFrame, batch_id: int) -> None:
+            if batch_id > len(self.state.applied_batches()):
+                raise StateError(f"{self.output_dir} lacks batches that its checkpoint has passed")
+            if not self.state.apply(batch_id, lambda upsert: upsert(table, changes(batch))):
                 # A replayed batch is stored already, but Spark saves its state only if it is run.
-                rows.write.format("noop").mode("append").save()
+                batch.write.format("noop").mode("append").save()
 
-        writer = aggregates.writeStream.outputMode("update").foreachBatch(write_changes)
+        writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_changes)
         self._start(table.name, writer)
 
-    def apply(self, rows: DataFrame, name: str, step: Callable[[DataFrame, int], None]) -> None:
-        """Hand each batch and its id to a step, which must ignore an id that it has applied."""
-        self._start(name, rows.writeStream.foreachBatch(step))
-
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""
         try:
@@ -104,28 +112,52 @@ class Stream:
         else:
             writer = writer.trigger(processingTime=f"{self.settings.every_seconds} seconds")
         checkpoint = files.child(self.output_dir, "_checkpoints", name)
+        owner = files.child(self.output_dir, "_writers", name)
         # A query copies the session's settings as it starts, so the change can be undone at once.
         usual = self.spark.conf.get(_PARTITIONS)
         self.spark.conf.set(_PARTITIONS, self.settings.state_partitions or usual)
         try:
+            is_known = files.exists(self.spark, owner)
+            if is_known and not files.exists(self.spark, self._marker(owner, checkpoint)):
+                # A new checkpoint numbers its batches from 0, and they would pass for replays.
+                raise StateError(
+                    f"{checkpoint} is not the checkpoint with which {name} was written. "
+                    "Restore that one, or give the stream a new output folder."
+                )
             self.queries.append(writer.start(checkpointLocation=checkpoint))
+            if not is_known:
+                files.write_text(self.spark, self._marker(owner, checkpoint), "")
         except Exception:
             self.stop()
             raise
         finally:
             self.spark.conf.set(_PARTITIONS, usual)
 
+    def _marker(self, folder: str, checkpoint: str) -> str:
+        """The file in a folder that is named after the query to which a checkpoint belongs."""
+        metadata = files.child(checkpoint, "metadata")
+        if not files.exists(self.spark, metadata):
+            return files.child(folder, "none")
+        return files.child(folder, json.loads(files.read_text(self.spark, metadata))["id"])
+
 
 def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once, in the batch where it first appears.
+    """Each distinct row of a stream, once, in the batch where it first appears."""
+    return summed_where_read(rows, rows.columns).dropDuplicates()
+
+
+def summed_where_read(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partial sums of the other columns per key, which come first, without a shuffle.
 
-    Streaming de-duplication has no partial step of its own, so all copies of a row would be sent
-    to one task. They are thinned out where they are read.
+    Streaming joins and de-duplication have no partial step of their own, so all rows of a busy key
+    would be sent to one task.
     """
-    return rows.mapInArrow(_distinct_in_batches, rows.schema).dropDuplicates()
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(keys, use_threads=False)
+            sums = groups.aggregate([(name, "sum") for name in batch.schema.names[len(keys) :]])
+            yield from sums.rename_columns(batch.schema.names).to_batches()
 
-def _distinct_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-        yield from groups.aggregate([]).to_batches()
+    in_order = rows.select(*keys, *rows.drop(*keys).columns)
+    return in_order.mapInArrow(add_up, in_order.schema)

@@ -7,6 +7,7 @@ from tillscope.commands import stream
 from tillscope.functions.dates import month_bucket
 from tillscope.functions.money import money_total
 from tillscope.operators.filters import drop_missing
+from tillscope.operators.joins import needed_by
 from tillscope.plans.shop.lines import SNOWFLAKE
 from tillscope.plans.shop.profitability import profit_lines
 from tillscope.sources.state import KeyedTable, StateFolder
@@ -36,11 +37,12 @@ def stream_monthly_profit(
     """
     job = Stream(spark, output_dir, settings, view=current_profit)
     facts, *others = SNOWFLAKE
-    dimensions = read_tables(spark, dimension_dir or input_dir, *others)
+    customers, *dimensions = read_tables(spark, dimension_dir or input_dir, *others)
 
-    def add_batch(sales: DataFrame, batch_id: int) -> None:
-        sums = (
-            drop_missing(profit_lines(sales, *dimensions), ["sold_at", "country"])
+    def sums(sales: DataFrame) -> DataFrame:
+        return (
+            profit_lines(sales, needed_by(sales, customers, "customer_key"), *dimensions)
+            .transform(drop_missing, ["sold_at", "country"])
             .groupBy(month_bucket("sold_at").alias("order_month"), "country")
             .agg(
                 F.count("*").alias("line_count"),
@@ -50,9 +52,8 @@ def stream_monthly_profit(
                 F.count("margin").alias("margin_count"),
             )
         )
-        job.state.apply(batch_id, lambda upsert: upsert(MONTHLY_PROFIT, sums))
 
-    job.apply(job.read(input_dir, facts), MONTHLY_PROFIT.name, add_batch)
+    job.upsert(job.read(input_dir, facts), MONTHLY_PROFIT, sums)
     return job
 
 
