@@ -14,10 +14,10 @@ AWKWARD_TEXTS = [
     "one",
     "It's 12,345 o'clock   and\n\n\nthey'RE here.  ",
     "before<|endoftext|>after <|endoftext|>  <|startoftext|> <|ENDOFTEXT|> <|endoftext",
-    "no break   space　 wide  line\u0085 next\x1c \x00 nul​ zero",
-    "café ́accent ΟΔΟΣ İstanbul Straße ǅ",
+    "no\u00a0break\u00a0  space\u3000 wide\u2028 line\u0085 next\x1c \x00 nul\u200b zero",
+    "cafe\u0301 \u0301accent ΟΔΟΣ İstanbul Straße ǅ",
     "日本語のテキスト。 한국어 문장 हिन्दी पाठ",
-    "\U0001f600 \U0001f468‍\U0001f469‍\U0001f467 \U0010ffff",
+    "\U0001f600 \U0001f468\u200d\U0001f469\u200d\U0001f467 \U0010ffff",
     "x" * 5000,
     " " * 3000 + "end",
 ]

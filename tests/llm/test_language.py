@@ -33,7 +33,7 @@ def test_vectors_have_the_weights_of_plain_n_gram_counts():
     found = Vectors.of_grams(pa.array(texts), folding_table()).unit_tf_idf(np.ones(FEATURES))
     for text, (_, weights) in zip(texts, found, strict=True):
         plain = re.sub(r"[\W\d]+", " ", f" {text.lower()} ")
-        grams = Counter(plain[n : n + size] for size in (2, 3) for n in range(len(plain) - size + 1))
+        grams = Counter(plain[i : i + n] for n in (2, 3) for i in range(len(plain) - n + 1))
         expected = np.array(sorted(1 + math.log(count) for count in grams.values()))
         np.testing.assert_allclose(np.sort(weights), expected / np.linalg.norm(expected), rtol=1e-6)
 
@@ -75,7 +75,8 @@ def test_a_language_of_one_repeated_text_is_learnt_and_ties_go_to_the_first(fram
 
 def test_held_out_documents_are_identified(spark, larger_sample_dir):
     found = queries.document_languages(spark, larger_sample_dir)
-    assert all(held == (zlib.crc32(b"%d" % n) % 3 == 1) for n, held in rows(found, "doc_id", "held_out"))
+    for doc_id, held_out in rows(found, "doc_id", "held_out"):
+        assert held_out == (zlib.crc32(b"%d" % doc_id) % 3 == 1)
     tested = found.where("held_out").join(corpus.read(spark, larger_sample_dir), "doc_id")
     assert tested.where("lang = lang_pred").count() >= 0.98 * tested.count()
     assert tested.where("rejected").count() <= 0.05 * tested.count()

@@ -66,7 +66,8 @@ def families() -> list[str | None]:
 
 @pytest.mark.parametrize(("threshold", "block_nodes"), [("0.85", 1024), ("0.8", 16)])
 def test_components_are_those_of_all_pairs(numbered, families, threshold, block_nodes):
-    found = near_copies(numbered(families).repartition(4), Similarity(float(threshold)), block_nodes)
+    docs = numbered(families).repartition(4)
+    found = near_copies(docs, Similarity(float(threshold)), block_nodes)
     assert rows(found, *GROUPS) == all_pairs_groups(families, threshold)
 
 

@@ -67,7 +67,7 @@ def test_very_long_runs_and_very_many_matches(numbered):
 
 @pytest.fixture(scope="module")
 def letters(numbered):
-    """Of 100 documents, 4 hold the address. 'Quillon' is in those 4, and 'harbour' also in 4 more."""
+    """Of 100 documents, 4 hold the address. 'Quillon' is in those, and 'harbour' in 4 more."""
     about = [f"Quillon writes from the harbour, note{n}: q@example.org" for n in range(4)]
     others = [f"the harbour writes {n}" for n in range(4)] + ["writes from the"] * 92
     return numbered(about + others)
@@ -100,7 +100,8 @@ def test_an_entity_in_every_document_is_disclosed_by_nothing(numbered):
 
 
 def test_overlapping_entities_are_masked_as_one(numbered):
-    assert rows(sanitise(numbered(["\U0001f600 +1 10.20.30.40 99!"]))) == [(0, "\U0001f600 [phone]!")]
+    docs = numbered(["\U0001f600 +1 10.20.30.40 99!"])
+    assert rows(sanitise(docs)) == [(0, "\U0001f600 [phone]!")]
 
 
 def test_clean_and_odd_rows_stay_as_they_are(awkward, no_docs):

@@ -22,13 +22,13 @@ def test_every_row_comes_back_in_id_order(
     write_token_files(awkward, word_tokenizer, str(tmp_path), end_id=1)
     stored = rows(read_token_files(spark, str(tmp_path)), "start", "n_tokens", "doc_id", "ids")
     starts, sizes, doc_ids, ids = map(list, zip(*stored))
-    expected = [(doc_id, library_ids(word_tokenizer, text) + [1]) for doc_id, text in awkward_rows()]
+    expected = [(n, library_ids(word_tokenizer, text) + [1]) for n, text in awkward_rows()]
     assert in_order(zip(doc_ids, ids)) == in_order(expected)
     assert doc_ids == [doc_id for doc_id, _ in in_order(expected)]
     assert sizes == list(map(len, ids)) and starts == [0, *accumulate(sizes[:-1])]
 
 
-def test_a_rerun_replaces_the_files_even_with_none(spark, numbered, no_docs, word_tokenizer, tmp_path):
+def test_a_rerun_replaces_the_files(spark, numbered, no_docs, word_tokenizer, tmp_path):
     for docs, expected in [(numbered([""]), [(0, 0, 1, [7])]), (no_docs, [])]:
         write_token_files(docs, word_tokenizer, str(tmp_path), end_id=7)
         assert rows(read_token_files(spark, str(tmp_path))) == expected

@@ -29,7 +29,7 @@ class PerWorker(Generic[T]):
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about `size` bytes of `text`, which bounds a task's work arrays."""
+    """The same rows in slices of about `size` bytes of `text`, to bound a task's arrays."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
         costs = sizes + size // MAX_SLICE_ROWS + 1

@@ -91,7 +91,9 @@ def nearest_neighbours(
     routed = queries.mapInArrow(
         layout.route_queries, f"{VECTORS}, lists array<long>, shard long"
     ).withColumn("turn", F.pmod(F.hash("vec_id"), F.lit(turns)))
-    rotation = Rotation.random(dimensions, search.block_dimensions, search.significance, search.seed)
+    rotation = Rotation.random(
+        dimensions, search.block_dimensions, search.significance, search.seed
+    )
 
     def search_shard(its_vectors: pa.Table, its_queries: pa.Table) -> pa.Table:
         return _search_shard(its_vectors, its_queries, rotation, k)
@@ -144,11 +146,9 @@ class _Layout:
             order = np.lexsort([shard, query])
             shard, query = shard[order], query[order]
             starts = np.flatnonzero(starts_run(shard) | starts_run(query))
-            yield (
-                batch.take(query[starts])
-                .append_column("lists", as_lists(lists[probe[order]], np.append(starts, len(order))))
-                .append_column("shard", pa.array(shard[starts]))
-            )
+            in_shard = as_lists(lists[probe[order]], np.append(starts, len(order)))
+            routed = batch.take(query[starts]).append_column("lists", in_shard)
+            yield routed.append_column("shard", pa.array(shard[starts]))
 
 
 def _usable(rows: DataFrame) -> DataFrame:

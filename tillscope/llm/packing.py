@@ -32,7 +32,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int)
     """Each row's ids and `end_id`, in pieces of `capacity` ids of which the last may be shorter.
 
     Returns `doc_id`, `piece`, `start`, `length` and `ids`, the latter as little-endian unsigned
-    32-bit integers. A null or empty text is one piece, the end id. Repeated rows repeat their pieces.
+    32-bit integers. A null or empty text is one piece, the end id. Repeated rows all count.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
@@ -55,11 +55,12 @@ def pack(pieces: DataFrame, capacity: int, order: Sequence[str] = ("doc_id", "pi
     rows = pieces.select(F.struct("*").alias("row"))
     ranked = with_position(rows, [F.col("row")[name] for name in ("length", *order)], "position")
     schema = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    return ranked.mapInArrow(partial(_place, slots), schema).select("row.*", "sequence_id", "offset")
+    placed = ranked.mapInArrow(partial(_place, slots), schema)
+    return placed.select("row.*", "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """For each sequence of packed pieces: its `ids`, and the `doc_ids` and `offsets` of its parts."""
+    """For each packed sequence: its `ids`, and the `doc_ids` and `offsets` of its parts."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
     return (
@@ -114,4 +115,6 @@ def _place(slots: Broadcast, batches: Batches) -> Batches:
         position = batch["position"].to_numpy()
         run = np.searchsorted(first_positions, position, "right") - 1
         sequence = first_sequences[run] + position - first_positions[run]
-        yield pa.record_batch({"row": batch["row"], "sequence_id": sequence, "offset": offsets[run]})
+        yield pa.record_batch(
+            {"row": batch["row"], "sequence_id": sequence, "offset": offsets[run]}
+        )

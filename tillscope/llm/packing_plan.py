@@ -52,7 +52,7 @@ def solve_configuration_lp(demand: Mapping[int, int], capacity: int) -> dict[Con
             if anchor not in uncovered:
                 continue
             lengths = knapsack.best_with(anchor)
-            while all(prices[n] for n in lengths) and sum(prices[n] for n in lengths) >= good_enough:
+            while all(current := [prices[n] for n in lengths]) and sum(current) >= good_enough:
                 copies = Counter(lengths).items()
                 amount = min(min(max(STEP * demand[n], 1), uncovered[n]) / k for n, k in copies)
                 amounts[lengths] += amount

@@ -129,11 +129,12 @@ def _disclosures(together: DataFrame, docs: DataFrame) -> DataFrame:
     )
     information = -F.log(F.col("entity_docs") / docs.agg(F.count("*")).scalar())
     still_unknown = -F.log(F.col("shared_docs") / F.col("word_docs"))
+    disclosure = 1 - F.try_divide(still_unknown, information)
     # Both sides are stored tables, so adaptive execution can split the task of a common word.
     return (
         corpus.settled(together)
         .join(corpus.settled(word_docs), "word")
-        .select("entity", "word", (1 - F.try_divide(still_unknown, information)).alias("disclosure"))
+        .select("entity", "word", disclosure.alias("disclosure"))
     )
 
 

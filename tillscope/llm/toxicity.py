@@ -104,8 +104,9 @@ class ToxicityModel:
         )
         offsets = np.searchsorted(sentences.text[bad], np.arange(sentences.texts + 1))
         none_offends = np.exp(-np.bincount(sentences.text, hazards, sentences.texts))
+        noisy_or = 1 - (1 - self.leak) * none_offends
         return pa.StructArray.from_arrays(
-            [1 - (1 - self.leak) * none_offends, as_lists(offending, offsets)], ["score", "offending"]
+            [noisy_or, as_lists(offending, offsets)], ["score", "offending"]
         )
 
 
@@ -163,7 +164,8 @@ class Sentences:
         bounds = np.flatnonzero(opens)
         start, end = starts[bounds[:-1]], ends[bounds[1:] - 1]
         text = np.searchsorted(offsets, start, "right") - 1
-        return cls(len(texts), text, start - offsets[text], end - offsets[text], words, owners(bounds))
+        start, end = start - offsets[text], end - offsets[text]
+        return cls(len(texts), text, start, end, words, owners(bounds))
 
     def word_features(self) -> Iterator[pa.StringArray]:
         """For each kind of feature, that of every distinct word; too short a word has no stem."""
