@@ -51,7 +51,7 @@ def near_copies(
 
     A component is all that links lead to. `component_id` is its smallest id that is not null, and
     `first_key` the key of that row. A null, empty or blank text has no shingles and is a component
-    of its own; repeated rows share theirs. `block_nodes` bounds a task's work and changes no result.
+    of its own; repeated rows share theirs. `block_nodes` only bounds a task's work.
     """
     texts = corpus.texts(docs).select(corpus.row_key().alias("row_key"), "text")
     schema = f"""row_key {texts.schema["row_key"].dataType.simpleString()}, digest binary,
@@ -67,10 +67,11 @@ def near_copies(
     buckets = _buckets(nodes, similarity)
 
     tried = settled(_first_tries(buckets, nodes, similarity))
-    components = connected_components(_confirmed(tried, nodes, texts, similarity))
+    candidates = _candidate_texts(tried, buckets, nodes, texts)
+    components = connected_components(_confirmed(tried, candidates, similarity))
     tiles = _tiles_across_components(buckets, components, block_nodes)
     remaining = _near_pairs(tiles, nodes, similarity, one_each=False).subtract(tried)
-    links = _confirmed(settled(remaining), nodes, texts, similarity)
+    links = _confirmed(settled(remaining), candidates, similarity)
     components = connected_components(links.union(components))
 
     labelled = settled(_with_component(nodes, components).select("digest", "row_key", "component"))
@@ -175,16 +176,26 @@ def _near_pairs(
     )
 
 
-def _confirmed(
-    pairs: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity
+def _candidate_texts(
+    tried: DataFrame, buckets: DataFrame, nodes: DataFrame, texts: DataFrame
 ) -> DataFrame:
+    """The `text` of every `node` that either search can pair, so the corpus is joined only once.
+
+    In a bucket of one block, a node with any near signature has already been tried.
+    """
+    in_blocks = buckets.where(F.col("size") > FIRST_BLOCK_NODES).select("node")
+    wanted = tried.select(F.explode(F.array("a", "b")).alias("node")).union(in_blocks).distinct()
+    keys = settled(nodes.select("node", "row_key").join(wanted, "node"))
+    return settled(texts.dropDuplicates(["row_key"]).join(keys, "row_key").drop("row_key"))
+
+
+def _confirmed(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The stored pairs of nodes whose full texts are near copies."""
-    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
     return settled(
-        settled(ends.join(nodes.select("node", "row_key"), "node"))
-        .join(texts, "row_key")
+        pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
+        .join(candidates, "node")
         .groupBy("a", "b")
-        .agg(F.collect_set("text").alias("texts"))
+        .agg(F.collect_list("text").alias("texts"))
         .mapInArrow(partial(_verify, similarity), "a long, b long")
     )
 
