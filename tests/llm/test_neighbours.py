@@ -71,6 +71,14 @@ def test_a_query_far_from_all_others_still_gets_k_neighbours(frame):
     assert found.count() == 20 * len(vectors)
 
 
+def test_shards_that_no_query_probes_are_skipped(frame):
+    noise = np.random.default_rng(3).normal(0, 0.01, (400, 8))
+    vectors = np.repeat(np.eye(8), 50, axis=0) + noise
+    table = frame(list(enumerate(vectors.tolist())), VECTORS)
+    found = nearest_neighbours(table, table.where("vec_id = 0"), 5, Search(shard_rows=30))
+    assert recall(rows(found), vectors, range(1), 5) == 1
+
+
 def test_tables_of_no_or_one_vector(frame):
     one, none = frame([(0, [1.0])], VECTORS), frame([], VECTORS)
     for vectors, asked in [(none, none), (one, none), (none, one), (one, one)]:

@@ -82,15 +82,7 @@ def nearest_neighbours(
     layout = _Layout(centres, offsets_of(sizes), search.shard_rows, len(sizes), k + 1)
     layout = replace(layout, probes=_probes_needed(filed, queries, layout, k, search))
 
-    turns = math.ceil(query_count / search.task_queries)
-    stored = (
-        filed.withColumn("lot", F.xxhash64("vec_id", "embedding"))
-        .mapInArrow(layout.shard_vectors, f"{VECTORS}, list long, shard long")
-        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))))
-    )
-    routed = queries.mapInArrow(
-        layout.route_queries, f"{VECTORS}, lists array<long>, shard long"
-    ).withColumn("turn", F.pmod(F.hash("vec_id"), F.lit(turns)))
+    stored, routed = _tasks(filed, queries, layout, search.task_queries)
     rotation = Rotation.random(
         dimensions, search.block_dimensions, search.significance, search.seed
     )
@@ -211,6 +203,24 @@ def _probes_needed(
     return probes
 
 
+def _tasks(
+    filed: DataFrame, queries: DataFrame, layout: _Layout, task_queries: int
+) -> tuple[DataFrame, DataFrame]:
+    """The vectors and the queries of each `shard` and `turn`; a busy shard takes several turns."""
+    stored = filed.withColumn("lot", F.xxhash64("vec_id", "embedding")).mapInArrow(
+        layout.shard_vectors, f"{VECTORS}, list long, shard long"
+    )
+    routed = queries.mapInArrow(layout.route_queries, f"{VECTORS}, lists array<long>, shard long")
+    turns = settled(routed.groupBy("shard").agg(F.ceil(F.count("*") / task_queries).alias("turns")))
+    every_turn = F.explode(F.sequence(F.lit(0), F.col("turns") - 1))
+    return (
+        stored.join(turns, "shard").withColumn("turn", every_turn),
+        routed.join(turns.toDF("shard", "of"), "shard").withColumn(
+            "turn", F.pmod(F.xxhash64("vec_id"), "of")
+        ),
+    )
+
+
 def _matrix(embeddings: pa.Array, dimensions: int) -> np.ndarray:
     values, offsets = values_of(embeddings)
     matrix = np.zeros((len(embeddings), dimensions))
