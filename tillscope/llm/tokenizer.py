@@ -1,13 +1,14 @@
 """Tokenizer files of the `tokenizers` library, applied to each distinct word only once.
 
-The supported tokenizers never form a token across the end of a word that white space follows. A
-text's ids are thus those of its words in a row, and most words have been seen before. The library
-itself encodes every new word, so the ids are its own. With any other tokenizer, whole texts take
-the place of words, which is slower but just as exact.
+The supported tokenizers never form a token across the end of a word that white space, a comma or a
+full stop follows. A text's ids are thus those of its words in a row, and most words have been seen
+before. The library itself encodes every new word, so the ids are its own. With any other
+tokenizer, whole texts take the place of words, which is slower but just as exact.
 """
 
 import json
 import os
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -28,6 +29,7 @@ from tillscope.llm.batches import (
 )
 
 CACHED_WORDS = 1_000_000
+NEW_WORDS_AT_ONCE = 512
 
 # The steps of a tokenizer file that are known to treat each word on its own.
 WORDWISE_NORMALIZERS = (
@@ -81,20 +83,21 @@ def is_wordwise(definition: str) -> bool:
         all(step in WORDWISE_NORMALIZERS for step in normalizers)
         and any(known.items() <= first_splitter.items() for known in WORDWISE_SPLITTERS)
         and not any(
-            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+            token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]", token["content"])
             for token in spec["added_tokens"]
         )
     )
 
 
 class WordCache:
-    """Maps texts to lists word by word, and remembers the lists of recently used words."""
+    """Maps texts to lists word by word, and remembers the lists of the most used words."""
 
     def __init__(
         self, compute: Callable[[list[str]], list[list]], item: pa.DataType, wordwise: bool
     ) -> None:
         self._compute, self._wordwise = compute, wordwise
         self._words, self._lists = pa.array([], pa.string()), pa.array([], pa.list_(item))
+        self._uses = np.zeros(0, np.int32)
 
     def word_offsets(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Where words meet in UTF-8 texts. A word includes the white space before it."""
@@ -103,10 +106,13 @@ class WordCache:
         if self._wordwise:
             spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
             is_edge[spaces[_follows_visible_character(data, spaces)]] = True
+            marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+            lower_case = data[marks - 1] | 0x20
+            is_edge[marks[(lower_case >= ord("a")) & (lower_case <= ord("z"))]] = True
         return np.flatnonzero(is_edge)
 
     def split(self, texts: pa.Array) -> tuple[pa.ListArray, pa.Array, np.ndarray]:
-        """The list of each distinct word, the texts' words as indices to those, and text offsets."""
+        """Each distinct word's list, the texts' words as indices to those, and text offsets."""
         data, offsets = bytes_of(texts)
         edges = self.word_offsets(data, offsets)
         words = as_strings(data, edges).dictionary_encode()
@@ -120,14 +126,23 @@ class WordCache:
         places[asked_as[used]] = used
         new_words = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new_words))
-        new_lists = pa.array(self._compute(new_words.to_pylist()), self._lists.type)
+        firsts = range(0, len(new_words), NEW_WORDS_AT_ONCE)
+        groups = (new_words.slice(first, NEW_WORDS_AT_ONCE).to_pylist() for first in firsts)
+        new_lists = (pa.array(self._compute(group), self._lists.type) for group in groups)
+        self._lists = pa.concat_arrays([self._lists, *new_lists])
         self._words = pa.concat_arrays([self._words, new_words])
-        self._lists = pa.concat_arrays([self._lists, new_lists])
+        self._uses = np.pad(self._uses, (0, len(new_words)))
+        self._uses[places] += 1
         lists = self._lists.take(places)
-        if len(self._words) > CACHED_WORDS or self._words.nbytes > 32 * CACHED_WORDS:
-            self._words, self._lists = words, lists
+        while len(self._words) > CACHED_WORDS or self._words.nbytes > 32 * CACHED_WORDS:
+            self._forget_least_used()
         return lists
 
+    def _forget_least_used(self) -> None:
+        kept = np.sort(np.argsort(self._uses, kind="stable")[len(self._uses) // 4 + 1 :])
+        self._words, self._lists = self._words.take(kept), self._lists.take(kept)
+        self._uses = self._uses[kept]
+
 
 def concatenated(lists: pa.ListArray, indices: pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """For each run of indices between offsets, the indexed lists joined into one."""
@@ -180,7 +195,7 @@ def with_end_id(ids: pa.ListArray, end_id: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def ids_as_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
-    """Each list of ids as little-endian unsigned 32-bit integers, which Spark moves in one piece."""
+    """Each list of ids as little-endian unsigned 32-bit integers, which Spark moves whole."""
     return as_strings(values.astype("<u4"), 4 * offsets).view(pa.binary())
 
 
