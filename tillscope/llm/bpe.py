@@ -65,9 +65,9 @@ def encode(
         .agg(F.collect_list(F.struct("first.chunk", "fingerprint")).alias("wanted"))
     )
     shared = corpus.settled(
-        packed.join(corpus.settled(requests), "row_key").mapInArrow(
-            partial(_encode_shared, codec), "fingerprint binary, ids binary"
-        )
+        packed.dropDuplicates(["row_key"])
+        .join(corpus.settled(requests), "row_key")
+        .mapInArrow(partial(_encode_shared, codec), "fingerprint binary, ids binary")
     )
     deliveries = corpus.settled(
         uses.join(shared, "fingerprint")
