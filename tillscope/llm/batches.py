@@ -35,6 +35,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = 4 << 20) -> Itera
         costs = sizes + size // MAX_SLICE_ROWS + 1
         for first, last in runs_of_size(costs, size):
             yield batch.slice(first, last - first)
+            pa.default_memory_pool().release_unused()
 
 
 def runs_of_size(costs: np.ndarray, size: int) -> Iterator[tuple[int, int]]:

@@ -10,6 +10,7 @@ import json
 import os
 import re
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -155,7 +156,9 @@ class Codec:
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = load_tokenizer(definition)
-        self.words = WordCache(self._encode_words, pa.int32(), is_wordwise(definition))
+        # A bound method would make a cycle, and keep a finished job's cache in its worker.
+        encode_words = partial(_encode_words, self._tokenizer)
+        self.words = WordCache(encode_words, pa.int32(), is_wordwise(definition))
         highest = max(self._tokenizer.get_vocab().values())
         self._tokens = pa.array(map(self._tokenizer.id_to_token, range(highest + 1)), pa.string())
 
@@ -173,15 +176,6 @@ class Codec:
         decoded = [self._tokenizer.decode(row, skip_special_tokens=False) for row in rows]
         return pa.array(decoded, pa.string())
 
-    def _encode_words(self, words: list[str], step: int = 2048) -> list[list[int]]:
-        return [
-            encoding.ids
-            for first in range(0, len(words), step)
-            for encoding in self._tokenizer.encode_batch_fast(
-                words[first : first + step], add_special_tokens=False
-            )
-        ]
-
 
 def shared_codec(spark: SparkSession, path: str) -> PerWorker[Codec]:
     """The codec of a tokenizer file, for use inside tasks."""
@@ -205,6 +199,10 @@ def ids_from_bytes(packed: pa.BinaryArray) -> pa.ListArray:
     return as_lists(np.frombuffer(data, "<u4").astype(np.int32), offsets // 4)
 
 
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[list[int]]:
+    return [found.ids for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+
 def _follows_visible_character(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """Whether the character before each position is certain not to be white space."""
     one, two, three = (data[np.maximum(positions - back, 0)] for back in (1, 2, 3))
