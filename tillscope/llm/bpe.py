@@ -20,6 +20,8 @@ from tillscope.llm import corpus
 from tillscope.llm.batches import (
     PerWorker,
     as_lists,
+    as_strings,
+    bytes_of,
     list_offsets,
     offsets_of,
     owners,
@@ -28,11 +30,12 @@ from tillscope.llm.batches import (
     values_of,
 )
 from tillscope.llm.chunks import Chunks, stitch
-from tillscope.llm.tokenizer import Codec, ids_as_bytes, ids_from_bytes, shared_codec
+from tillscope.llm.tokenizer import Codec, shared_codec
 
 Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 4 << 20
+ESCAPE = 0xFFFF
 
 
 def encode(
@@ -128,6 +131,24 @@ def _unpack(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Chunks]]:
             yield part, Chunks(np.frombuffer(data, np.uint8), text_offsets, offsets)
 
 
+def _pack_ids(lists: pa.ListArray) -> pa.BinaryArray:
+    """Each list of ids as 16-bit units: `ESCAPE` as often as it fits into an id, then the rest."""
+    ids, offsets = values_of(lists)
+    escapes, rests = np.divmod(ids, ESCAPE)
+    ends = offsets_of(escapes + 1)
+    units = np.full(ends[-1], ESCAPE, "<u2")
+    units[ends[1:] - 1] = rests
+    return as_strings(units, 2 * ends[offsets]).view(pa.binary())
+
+
+def _unpack_ids(packed: pa.BinaryArray) -> pa.ListArray:
+    data, offsets = bytes_of(packed)
+    units = np.frombuffer(data, "<u2")
+    lasts = np.flatnonzero(units != ESCAPE)
+    ids = units[lasts] + ESCAPE * (np.diff(lasts, prepend=-1) - 1)
+    return as_lists(ids.astype(np.int32), np.searchsorted(lasts, offsets // 2))
+
+
 def _chunk_numbers(chunks: Chunks, entries: pa.ListArray) -> np.ndarray:
     """The chunks of a slice that its rows' lists of structs name in their field `chunk`."""
     within_text = entries.flatten().field("chunk").to_numpy()
@@ -140,7 +161,7 @@ def _encode_shared(codec: PerWorker[Codec], batches: Batches) -> Batches:
         yield pa.record_batch(
             {
                 "fingerprint": batch["wanted"].flatten().field("fingerprint"),
-                "ids": ids_as_bytes(*values_of(codec.get().encode(wanted))),
+                "ids": _pack_ids(codec.get().encode(wanted)),
             }
         )
 
@@ -152,7 +173,7 @@ def _assemble(shared: PerWorker[Codec], with_decoded: bool, batches: Batches) ->
         own = np.setdiff1d(np.arange(len(chunks.offsets) - 1), delivered)
         both = pa.concat_arrays(
             [
-                ids_from_bytes(batch["shared"].flatten().field("ids")),
+                _unpack_ids(batch["shared"].flatten().field("ids")),
                 codec.encode(chunks.strings.take(own)),
             ]
         )
