@@ -193,12 +193,6 @@ def ids_as_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return as_strings(values.astype("<u4"), 4 * offsets).view(pa.binary())
 
 
-def ids_from_bytes(packed: pa.BinaryArray) -> pa.ListArray:
-    """The lists of ids that `ids_as_bytes` packed."""
-    data, offsets = bytes_of(packed)
-    return as_lists(np.frombuffer(data, "<u4").astype(np.int32), offsets // 4)
-
-
 def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[list[int]]:
     return [found.ids for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
