@@ -136,7 +136,7 @@ def token_file_round_trip(
 
 
 def toxicity_scores(spark: SparkSession, input_dir: str, threshold: float = 0.3) -> DataFrame:
-    """Each document's toxicity, the verdict at the threshold, and its offending sentences."""
+    """Each document's toxicity, the prediction at the threshold, and its offending sentences."""
     docs = corpus.read(spark, input_dir)
     scores = toxicity_model(docs, corpus.read(spark, input_dir, "labels")).score(docs, threshold)
     return scores.select(
