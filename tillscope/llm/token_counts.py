@@ -10,8 +10,9 @@ of its hot keys. The long tail is joined in a shuffle.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tillscope.llm import corpus
 from tillscope.llm.batches import (
@@ -48,18 +50,15 @@ class PreTokenizer:
 
     def __init__(self, definition: str) -> None:
         tokenizer = load_tokenizer(definition)
-        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._model = tokenizer.model
         added = tokenizer.get_added_tokens_decoder().values()
         if any(t.lstrip or t.rstrip or t.single_word or t.normalized for t in added):
             raise ValueError("Counting needs a tokenizer whose added tokens are matched literally")
-        self._added = {token.content for token in added}
-        longest_first = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
-        self._around_added = re.compile(f"({longest_first or '(?!)'})").split
-        self._words = WordCache(self._split_words, pa.string(), is_wordwise(definition))
+        self._model, self._added = tokenizer.model, {token.content for token in added}
+        split_words = _word_splitter(tokenizer, self._added)
+        self._words = WordCache(split_words, pa.string(), is_wordwise(definition))
 
     def split(self, texts: pa.Array) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
-        """The distinct pre-tokens, the texts as indices to them, and the texts' offsets in those."""
+        """The distinct pre-tokens, the texts as indices to them, and the texts' offsets."""
         of_words, words, offsets = self._words.split(texts)
         coded = of_words.flatten().dictionary_encode()
         of_texts = concatenated(as_lists(coded.indices, list_offsets(of_words)), words, offsets)
@@ -69,21 +68,6 @@ class PreTokenizer:
         """Into how many tokens the model cuts a pre-token."""
         return 1 if pre_token in self._added else len(self._model.tokenize(pre_token))
 
-    def _split_words(self, words: list[str]) -> list[list[str]]:
-        return [
-            [found for part in self._around_added(word) for found in self._split_part(part)]
-            for word in words
-        ]
-
-    def _split_part(self, part: str) -> list[str]:
-        if part in self._added:
-            return [part]
-        if self._normalizer is not None:
-            part = self._normalizer.normalize_str(part)
-        if self._splitter is None or not part:
-            return [part]
-        return [pre_token for pre_token, _ in self._splitter.pre_tokenize_str(part)]
-
 
 def count_tokens(docs: DataFrame, tokenizer: str, broadcast_rows: int = 300_000) -> DataFrame:
     """For every row: `doc_id`, `n_bytes` in UTF-8 and `n_tokens`, without special tokens added.
@@ -101,12 +85,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, broadcast_rows: int = 300_000)
         .agg(F.sum("uses").alias("uses"))
         .mapInArrow(partial(_count_pieces, splitter), "pre_token string, uses long, pieces long")
     )
-    commonest = (
-        vocabulary.where(F.octet_length("pre_token") <= 64)
-        .orderBy(F.desc("uses"))
-        .limit(broadcast_rows)
-    )
-    common = spark.sparkContext.broadcast(corpus.settled(commonest).drop("uses").toArrow())
+    common = spark.sparkContext.broadcast(_commonest(vocabulary, broadcast_rows).toArrow())
     # Storing the frequencies fixes each row's number, whatever tasks are run again later.
     frequencies = corpus.settled(
         rows.mapInArrow(partial(_frequencies, splitter, common), FREQUENCIES).withColumn(
@@ -125,6 +104,37 @@ def count_tokens(docs: DataFrame, tokenizer: str, broadcast_rows: int = 300_000)
     )
 
 
+def _word_splitter(tokenizer: Tokenizer, added: set[str]) -> Callable[[list[str]], list[list[str]]]:
+    """A function from words to their pre-tokens, among which an added token is one."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
+    around_added = re.compile(f"({longest_first or '(?!)'})").split
+
+    def split(part: str) -> list[str]:
+        if part in added:
+            return [part]
+        if normalizer is not None:
+            part = normalizer.normalize_str(part)
+        if splitter is None or not part:
+            return [part]
+        return [pre_token for pre_token, _ in splitter.pre_tokenize_str(part)]
+
+    def split_words(words: list[str]) -> list[list[str]]:
+        return [[found for part in around_added(word) for found in split(part)] for word in words]
+
+    return split_words
+
+
+def _commonest(vocabulary: DataFrame, most: int) -> DataFrame:
+    """At most so many short pre-tokens, cut off by a histogram of their uses and not by a sort."""
+    short = vocabulary.where(F.octet_length("pre_token") <= 64)
+    short = short.withColumn("level", F.floor(8 * F.log2("uses")))
+    levels = sorted(short.groupBy("level").count().collect(), reverse=True)
+    totals = accumulate(count for _, count in levels)
+    too_rare = next((level for (level, _), total in zip(levels, totals) if total > most), -1)
+    return short.where(F.col("level") > too_rare).select("pre_token", "pieces")
+
+
 def _count_uses(splitter: PerWorker[PreTokenizer], batches: Batches) -> Batches:
     for batch in text_slices(batches):
         pre_tokens, indices, _ = splitter.get().split(batch["text"])
