@@ -4,14 +4,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.helpers import rows
+from tests.helpers import records_read, rows
 from tillscope.errors import InputError
 from tillscope.sources.state import KeyedTable, StateFolder
 
 SCHEMA = "key string, units bigint, low int, high int, note string"
 
 
-def totals(rewrite_every: int = 16) -> KeyedTable:
+def totals(max_parts: int = 16) -> KeyedTable:
     return KeyedTable(
         "totals",
         keys=("key",),
@@ -19,7 +19,7 @@ def totals(rewrite_every: int = 16) -> KeyedTable:
         least=("low",),
         greatest=("high",),
         drop_at_zero="units",
-        rewrite_every=rewrite_every,
+        max_parts=max_parts,
     )
 
 
@@ -32,9 +32,9 @@ def state(spark, tmp_path) -> StateFolder:
     return StateFolder(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("rewrite_every", [1, 2, 16])
-def test_rows_merge_by_key_however_often_the_table_is_rewritten(state, frame, rewrite_every):
-    table = totals(rewrite_every)
+@pytest.mark.parametrize("max_parts", [1, 2, 16])
+def test_rows_merge_by_key_however_often_the_table_is_rewritten(state, frame, max_parts):
+    table = totals(max_parts)
     batches = [
         [("a", 1, 5, 5, "old"), ("b", 2, 1, 1, "kept"), ("c", 4, 1, 1, "gone")],
         [("a", 2, 3, 4, "newer"), ("c", -4, 1, 1, "gone")],
@@ -50,6 +50,39 @@ def test_rows_merge_by_key_however_often_the_table_is_rewritten(state, frame, re
     ]
 
 
+def history(spark, keys: int):
+    return spark.range(keys).selectExpr(
+        "string(id) key", "1L units", "5 low", "5 high", "'old' note"
+    )
+
+
+def test_small_batches_are_merged_without_reading_a_long_history(spark, state, frame):
+    table = totals(max_parts=3)
+    upsert(state, 0, {table: history(spark, 50_000)})
+
+    def trickle() -> None:
+        # The units of key 7 cancel out within the changes, which must not lose its other values.
+        for number in range(1, 9):
+            changes = [("7", number % 3 - 1, number, number, f"{number}"), ("new", 1, 0, 0, "x")]
+            upsert(state, number, {table: frame(changes, SCHEMA)})
+
+    assert sum(records_read(spark, trickle)) < 100
+    upsert(state, 9, {table: frame([("8", -1, 0, 0, "gone")], SCHEMA)})
+    stored = state.read(table)
+    assert len({path.rsplit("/", 1)[0] for path in stored.inputFiles()}) <= 4
+    assert stored.count() == 50_000
+    assert rows(stored.where("note != 'old'")) == [("7", 2, 1, 8, "8"), ("new", 8, 0, 0, "x")]
+
+
+def test_a_history_is_rewritten_once_as_much_has_changed(spark, state):
+    table = totals(max_parts=2)
+    for number in range(3):
+        upsert(state, number, {table: history(spark, 5_000)})
+    stored = state.read(table)
+    assert all("/totals.parquet/" in path for path in stored.inputFiles())
+    assert rows(stored.groupBy("units").count()) == [(3, 5_000)]
+
+
 def test_a_batch_counts_once_and_ids_may_come_in_any_order(state, frame):
     for batch_id in (7, 3, 7, 3):
         upsert(state, batch_id, {totals(): frame([("a", 1, 0, 0, f"{batch_id}")], SCHEMA)})
@@ -71,7 +104,7 @@ def test_a_failed_batch_counts_in_no_table_and_can_be_repeated(state, frame):
 
 
 def test_a_reader_keeps_its_edition_while_batches_arrive(state, frame):
-    table, batch = totals(rewrite_every=1), frame([("a", 1, 0, 0, "x")], SCHEMA)
+    table, batch = totals(max_parts=1), frame([("a", 1, 0, 0, "x")], SCHEMA)
     upsert(state, 1, {table: batch})
     edition = state.read(table)
     upsert(state, 2, {table: batch})

@@ -39,7 +39,7 @@ COHORT_CELLS = KeyedTable(
     keys=("cohort_month", "cohort_index"),
     add=("customer_count", "revenue"),
     drop_at_zero="customer_count",
-    rewrite_every=1,
+    max_parts=1,
 )
 
 

@@ -1,15 +1,18 @@
 """Parquet tables that are kept current one batch at a time.
 
 Every batch is an edition of the folder (see `editions`). It holds TABLE.changes.parquet, the rows
-that the batch upserted, and now and then TABLE.parquet, the whole table; a small table is always
-written whole. A batch counts in all tables or in none, and a stopped run leaves the earlier tables
-readable. A folder takes one writer at a time.
+that the batch upserted. Now and then it also holds TABLE.afterN.parquet, all changes after the
+first N batches, or TABLE.parquet, the whole table; a small table is always written whole. A batch
+counts in all tables or in none, and a stopped run leaves the earlier tables readable. A folder
+takes one writer at a time.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +32,9 @@ class KeyedTable:
     """A stored table with one row per key, and how an upserted row merges with the stored one.
 
     Columns in `add`, `least` and `greatest` combine that way; for the others the newer value wins.
-    A row whose `drop_at_zero` column comes to 0 is deleted. The whole table is rewritten every
-    `rewrite_every` batches; in between only changed rows are written and readers merge them.
+    A row whose `drop_at_zero` column comes to 0 is deleted. Batches write only changed rows, which
+    readers merge. Beyond `max_parts` such parts the recent ones are merged into one, and an older
+    part joins them only once as much has changed since. A table of one part is always rewritten.
     A table that batches look rows up in is written in the order of its column `sorted_by`.
     """
 
@@ -40,7 +44,7 @@ class KeyedTable:
     least: tuple[str, ...] = ()
     greatest: tuple[str, ...] = ()
     drop_at_zero: str | None = None
-    rewrite_every: int = 16
+    max_parts: int = 16
     sorted_by: str | None = None
 
     def in_stored_order(self, rows: DataFrame) -> DataFrame:
@@ -53,9 +57,13 @@ class KeyedTable:
     def merge(self, versions: DataFrame) -> DataFrame:
         """One row per key from any number of versions of it."""
         values = [(name, kind) for name, kind in versions.dtypes if name not in self.keys]
-        merged = versions.groupBy(*self.keys).agg(
+        return versions.groupBy(*self.keys).agg(
             *(self._merged_value(name).cast(kind).alias(name) for name, kind in values)
         )
+
+    def current(self, versions: DataFrame) -> DataFrame:
+        """The rows that are not deleted, given all of their versions."""
+        merged = self.merge(versions)
         return merged.where(F.col(self.drop_at_zero) != 0) if self.drop_at_zero else merged
 
     def _merged_value(self, name: str) -> Column:
@@ -68,6 +76,13 @@ class KeyedTable:
 Upsert = Callable[[KeyedTable, DataFrame], DataFrame]
 
 
+class _Part(NamedTuple):
+    """Stored changes of consecutive batches, and the number of batches before the first of them."""
+
+    path: str
+    after: int
+
+
 @dataclass(frozen=True)
 class StateFolder:
     """The keyed tables of one incremental job, and the record of the batches applied to them."""
@@ -96,11 +111,11 @@ class StateFolder:
 
     def read(self, table: KeyedTable) -> DataFrame:
         """The table as of the last applied batch. Later batches do not change this DataFrame."""
-        paths = self._live_paths(table)
+        paths = [part.path for part in self._parts(table)]
         if not paths:
             raise InputError(f"No batch has been applied to {table.name} in {self.folder}")
         rows = self.spark.read.parquet(*paths)
-        return (table.merge(rows) if len(paths) > 1 else rows).drop(_SEQUENCE)
+        return (table.current(rows) if len(paths) > 1 else rows).drop(_SEQUENCE)
 
     def versions(self, table: KeyedTable, batch: DataFrame, on: Sequence[str]) -> DataFrame:
         """The stored rows, not yet merged, that agree with a row of the batch on some columns.
@@ -109,7 +124,7 @@ class StateFolder:
         whatever lies outside the batch's ranges of it, so a small batch reads little of a long
         history. Spark also broadcasts such a batch, and the stored rows are then not shuffled.
         """
-        paths = self._live_paths(table)
+        paths = [part.path for part in self._parts(table)]
         if not paths:
             return batch.limit(0)
         stored = batch.sparkSession.read.schema(batch.schema).parquet(*paths)
@@ -118,28 +133,64 @@ class StateFolder:
         return stored.join(batch.select(*on), list(on), "left_semi")
 
     def _upsert(self, edition: str, sequence: int, table: KeyedTable, rows: DataFrame) -> DataFrame:
-        outputs, paths = Outputs(rows.sparkSession, edition), self._live_paths(table)
+        outputs, parts = Outputs(rows.sparkSession, edition), self._parts(table)
         rows = rows.withColumn(_SEQUENCE, F.lit(sequence))
-        if table.rewrite_every > 1:
-            rows = outputs.write(f"{table.name}.changes", table.in_stored_order(rows))
-        if len(paths) >= table.rewrite_every:
-            stored = rows.sparkSession.read.schema(rows.schema).parquet(*paths)
-            outputs.write(table.name, table.in_stored_order(table.merge(rows.unionByName(stored))))
-        elif table.rewrite_every == 1:
+        if table.max_parts > 1:
+            changes = f"{table.name}.changes"
+            rows = outputs.write(changes, table.in_stored_order(rows))
+            is_due = len(parts) >= table.max_parts
+            parts = self._outgrown(parts, parquet_path(edition, changes)) if is_due else []
+        elif not parts:
             outputs.write(table.name, rows)
+        if parts:
+            _write_merged(outputs, table, rows, parts)
         return rows.drop(_SEQUENCE)
 
-    def _live_paths(self, table: KeyedTable) -> list[str]:
-        """The changes to a table, newest first, back to its last whole copy."""
-        live = []
-        for name in reversed(editions.published(self.spark, self.folder)):
-            edition = files.child(self.folder, name)
-            if files.exists(self.spark, whole := parquet_path(edition, table.name)):
-                return [*live, whole]
-            live.append(parquet_path(edition, f"{table.name}.changes"))
-            if not files.exists(self.spark, live[-1]):
-                raise InputError(f"{table.name} cannot be read: its part in {edition} is missing")
-        return live
+    def _outgrown(self, parts: list[_Part], newest: str) -> list[_Part]:
+        """The parts back to the oldest one that is no larger than everything written after it.
+
+        Each part that stays is larger than all later ones together, so few stay.
+        """
+        newer, count = files.size(self.spark, newest), 0
+        for number, part in enumerate(parts, 1):
+            size = files.size(self.spark, part.path)
+            if size <= newer:
+                count = number
+            newer += size
+        return parts[:count]
+
+    def _parts(self, table: KeyedTable) -> list[_Part]:
+        """The parts of a table, newest first, which between them hold every batch once."""
+        names, parts = editions.published(self.spark, self.folder), []
+        while names:
+            parts.append(self._widest_part(table, names[-1], len(names) - 1))
+            del names[parts[-1].after :]
+        return parts
+
+    def _widest_part(self, table: KeyedTable, name: str, sequence: int) -> _Part:
+        edition = files.child(self.folder, name)
+        stored = {entry.removesuffix(".parquet") for entry in files.list_names(self.spark, edition)}
+        if table.name in stored:
+            return _Part(parquet_path(edition, table.name), 0)
+        for entry in stored:
+            merged = re.fullmatch(rf"{re.escape(table.name)}\.after(\d+)", entry)
+            if merged and int(merged[1]) < sequence:
+                return _Part(parquet_path(edition, entry), int(merged[1]))
+            if merged:
+                raise InputError(f"{table.name} cannot be read: batches before {name} are missing")
+        if f"{table.name}.changes" not in stored:
+            raise InputError(f"{table.name} cannot be read: its part in {edition} is missing")
+        return _Part(parquet_path(edition, f"{table.name}.changes"), sequence)
+
+
+def _write_merged(outputs: Outputs, table: KeyedTable, rows: DataFrame, parts: list[_Part]) -> None:
+    """Write new rows and the latest parts as one. Only a whole table can tell what is deleted."""
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(*(part.path for part in parts))
+    versions = rows.unionByName(stored)
+    if after := parts[-1].after:
+        outputs.write(f"{table.name}.after{after}", table.in_stored_order(table.merge(versions)))
+    else:
+        outputs.write(table.name, table.in_stored_order(table.current(versions)))
 
 
 def _in_ranges_of(batch: DataFrame, column: str) -> Column:

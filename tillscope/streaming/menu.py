@@ -20,7 +20,7 @@ from tillscope.streaming.runner import (
 )
 
 HOURLY_SALES = KeyedTable(
-    "hourly_sales", keys=("hour_start",), add=("order_count", "units", "revenue"), rewrite_every=1
+    "hourly_sales", keys=("hour_start",), add=("order_count", "units", "revenue"), max_parts=1
 )
 
 

@@ -21,15 +21,15 @@ from tillscope.sources.catalog import RETAIL_LINES
 from tillscope.sources.state import KeyedTable, StateFolder
 from tillscope.streaming.runner import CATCH_UP, Stream, StreamSettings, first_sightings
 
-DAILY_TOTALS = KeyedTable("daily_totals", keys=("invoice_day", "status"), rewrite_every=1)
-ACTIVE_COUNTS = KeyedTable("active_customers", keys=("invoice_month", "country"), rewrite_every=1)
+DAILY_TOTALS = KeyedTable("daily_totals", keys=("invoice_day", "status"), max_parts=1)
+ACTIVE_COUNTS = KeyedTable("active_customers", keys=("invoice_month", "country"), max_parts=1)
 CUSTOMERS = KeyedTable("customers", keys=("customer_id",))
 COHORT_COUNTS = KeyedTable(
     "cohort_cells",
     keys=("cohort_month", "cohort_index"),
     add=("customer_count",),
     drop_at_zero="customer_count",
-    rewrite_every=1,
+    max_parts=1,
 )
 
 # An extract normally arrives on the day after the sale.

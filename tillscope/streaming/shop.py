@@ -18,7 +18,7 @@ MONTHLY_PROFIT = KeyedTable(
     "monthly_profit",
     keys=("order_month", "country"),
     add=("line_count", "revenue", "profit", "margin_sum", "margin_count"),
-    rewrite_every=1,
+    max_parts=1,
 )
 
 
