@@ -6,8 +6,9 @@ Copies are combined in three steps, each of which compares the full content besi
 2. tasks that share a salt merge their groups, so a common text is spread over all salts;
 3. the salts' winners, at most one per salt and text, are combined into the overall winner.
 
-The members of a group stay with their salt and only learn the outcome, so no task ever holds a
-whole group. Everything is a built-in Spark function.
+The members of a group stay with their salt and only learn the outcome. A salt is shared by
+`TASKS_PER_SALT` tasks at most, so a list of members does not grow with the corpus.
+Everything is a built-in Spark function.
 """
 
 from collections.abc import Callable
@@ -20,6 +21,7 @@ from tillscope.llm import corpus
 from tillscope.operators.joins import shuffle_tasks
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+TASKS_PER_SALT = 8
 
 
 def without_white_space(text: Column) -> Column:
@@ -32,6 +34,11 @@ def sha256(content: Column) -> Column:
     return F.sha2(content, 256)
 
 
+def salt_of(task: Column, spread: int) -> Column:
+    """Tasks take `spread` salts in turn, and move on to as many new ones when those are full."""
+    return task % spread + spread * F.floor(task / (spread * TASKS_PER_SALT)).cast("int")
+
+
 def exact_copies(
     docs: DataFrame,
     normalise: Callable[[Column], Column] = without_white_space,
@@ -48,7 +55,7 @@ def exact_copies(
         normalise(F.col("text")).alias("content"),
         F.struct((-F.length("text")).alias("rank"), corpus.row_key().alias("key")).alias("member"),
         # One salt per task lets the task send each of its texts only once.
-        (F.spark_partition_id() % shuffle_tasks(docs)).alias("salt"),
+        salt_of(F.spark_partition_id(), shuffle_tasks(docs)).alias("salt"),
     )
     salted = (
         rows.groupBy(digest(F.col("content")).alias("digest"), "salt", "content")
