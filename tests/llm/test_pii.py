@@ -4,12 +4,13 @@ All names, addresses and numbers here are made up for the tests.
 """
 
 import hashlib
+import math
 import random
 import re
 
 import pytest
 
-from tests.helpers import in_order, physical_plan, rows
+from tests.helpers import in_order, physical_plan, records_read, rows
 from tests.llm.corpora import awkward_rows
 from tillscope.llm import corpus, queries
 from tillscope.llm.pii import Thresholds, find_personal_data, sanitise
@@ -89,6 +90,50 @@ def test_words_are_generalised_or_removed_by_their_disclosure(letters, threshold
     assert sanitised[4:] == rows(letters)[4:]
 
 
+def plain_word_spans(texts: list[str], text: str, thresholds: Thresholds) -> list[tuple]:
+    """The telling words of a text that has words of the form `w1` and addresses between spaces."""
+
+    def holding(*terms: str) -> list[str]:
+        return [other for other in texts if set(terms) <= set(other.split())]
+
+    def disclosure(entity: str, word: str) -> float:
+        both, prior = holding(entity, word), len(holding(entity)) / len(texts)
+        if len(set(both)) < thresholds.min_texts:
+            return 0
+        return math.log(len(both) / len(holding(word)) / prior) / -math.log(prior)
+
+    entities, spans = [term for term in text.split() if "@" in term], []
+    for word in re.finditer(r"w\d+", text):
+        most = max((disclosure(entity, word[0]) for entity in entities), default=0)
+        if most >= thresholds.suggestive:
+            kind = "revealing" if most >= thresholds.revealing else "suggestive"
+            spans.append((kind, *word.span()))
+    return spans
+
+
+def test_telling_words_are_those_of_a_plain_count(numbered):
+    draw, thresholds = random.Random(1), Thresholds(0.57, 0.79)
+    # Some addresses always come together, and some have as many texts as others but not the same.
+    groups = ["a@x.org b@x.org", "c@x.org", "c@x.org d@x.org", *(f"e{n}@x.org" for n in range(9))]
+    words = [f"w{number}" for number in range(150)]
+    texts = [" ".join(draw.sample(words, 8) + draw.sample(groups, n % 3)) for n in range(60)]
+    texts += texts[:10]
+    found = spans_by_id(numbered(texts), thresholds)
+    for number, text in enumerate(texts):
+        assert found[number] == plain_spans(text) + plain_word_spans(texts, text, thresholds)
+    kinds = {span[0] for spans in found.values() for span in spans}
+    assert kinds == {"email", "revealing", "suggestive"}
+
+
+def test_a_recurring_list_of_addresses_costs_its_words_once(spark, numbered):
+    members = " ".join(f"Name{number} user{number}@example.com" for number in range(500))
+    docs = numbered([f"old {members}", f"new {members}", *["old and new"] * 8])
+    sanitised = []
+    stored = records_read(spark, lambda: sanitised.extend(rows(sanitise(docs))))
+    assert sanitised[0] == (0, "old" + "  [email]" * 500)
+    assert max(stored) < 5_000
+
+
 def test_copies_of_one_text_are_no_evidence(numbered):
     docs = numbered(["Quillon q@example.org"] * 5 + ["other"] * 20)
     assert rows(sanitise(docs))[0] == (0, "Quillon [email]")

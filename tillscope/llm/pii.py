@@ -86,12 +86,13 @@ def _telling_words(exposed: DataFrame, docs: DataFrame, thresholds: Thresholds)
     )
     mentions = distinct.select("text_id", "copies", F.explode("entities").alias("entity"))
     recurring = corpus.settled(
-        _with_evidence(mentions, ["entity"], "entity_docs", thresholds.min_texts)
+        _with_evidence(mentions, ["entity"], "entity_docs", thresholds.min_texts, _footprint())
     )
     held = (
         mentions.join(recurring, "entity")
+        .withColumn("entity", F.col("footprint"))
         .groupBy("text_id")
-        .agg(F.collect_list(F.struct("entity", "entity_docs")).alias("recurring"))
+        .agg(F.collect_set(F.struct("entity", "entity_docs")).alias("recurring"))
     )
     contexts = corpus.settled(
         distinct.join(held, "text_id").select("text_id", "copies", "recurring", _words())
@@ -113,9 +114,23 @@ def _telling_words(exposed: DataFrame, docs: DataFrame, thresholds: Thresholds)
     )
 
 
-def _with_evidence(rows: DataFrame, keys: list[str], name: str, min_texts: int) -> DataFrame:
+def _footprint() -> Column:
+    """An aggregate: 128 bits that stand for a set of texts.
+
+    Every word discloses as much of one entity as of another that is in just the same texts. Such
+    entities count as one, so a recurring list of addresses costs its words once, not once for each.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "text_id")).alias(half) for half in ("high", "low"))
+    return F.struct(*halves).alias("footprint")
+
+
+def _with_evidence(
+    rows: DataFrame, keys: list[str], name: str, min_texts: int, *more: Column
+) -> DataFrame:
     """The number of documents, as `name`, of the keys that enough different texts have."""
-    counts = rows.groupBy(*keys).agg(F.sum("copies").alias(name), F.count("*").alias("texts"))
+    counts = rows.groupBy(*keys).agg(
+        F.sum("copies").alias(name), F.count("*").alias("texts"), *more
+    )
     return counts.where(F.col("texts") >= min_texts).drop("texts")
 
 
