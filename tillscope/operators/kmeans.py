@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillscope.operators.scaling import Scaler
 from tillscope.parallel import concurrently
-from tillscope.sources.workspace import cached
+from tillscope.sources.workspace import cached, checkpointed
 
 MAX_ITERATIONS = 300
 ROWS_PER_TASK = 250_000
@@ -74,13 +74,14 @@ def fit_kmeans(
         if not tasks:
             return dict.fromkeys(ks, _assign(points, scaler, np.zeros((1, len(scaler.features)))))
         in_order = points.repartition(tasks, key).sortWithinPartitions(key)
-        with cached(in_order.select(scaler.vector().alias("features"))) as features:
-            estimators = [
-                KMeans(k=k, seed=seed + start, maxIter=max_iterations)
-                for k in ks
-                for start in range(starts)
-            ]
-            fits = concurrently(spark, (partial(_fit, each, features) for each in estimators))
+        # MLlib keeps the decoded vectors of an uncached input; a cached one it decodes every pass.
+        features = checkpointed(in_order.select(scaler.vector().alias("features")))
+        estimators = [
+            KMeans(k=k, seed=seed + start, maxIter=max_iterations)
+            for k in ks
+            for start in range(starts)
+        ]
+        fits = concurrently(spark, (partial(_fit, each, features) for each in estimators))
         cheapest = (
             min(fits[first : first + starts], key=lambda fit: fit[0])[1]
             for first in range(0, len(fits), starts)
