@@ -73,6 +73,22 @@ def test_a_language_of_one_repeated_text_is_learnt_and_ties_go_to_the_first(fram
     assert rows(model.predict(numbered(["Same text!"])), "lang") == [("aa",)]
 
 
+def test_a_rare_language_is_sampled_beside_a_common_one_however_rows_are_partitioned(frame):
+    (_, common), (_, rare), _ = STYLES
+    given = [(prose(10, seed, common), "aa") for seed in range(3000)] + [(prose(10, 0, rare), "bb")]
+    first, second = (
+        train_language_model(frame(given, LABELLED).repartition(tasks), Training(sample_rows=5))
+        for tasks in (1, 7)
+    )
+    assert first.languages == second.languages == ["aa", "bb"]
+    np.testing.assert_array_equal(first.centroids, second.centroids)
+
+
+def test_a_column_of_too_many_languages_is_refused(frame):
+    with pytest.raises(ValueError, match="languages at most"):
+        train_language_model(frame([("text", f"{number}") for number in range(300)], LABELLED))
+
+
 def test_held_out_documents_are_identified(spark, larger_sample_dir):
     found = queries.document_languages(spark, larger_sample_dir)
     for doc_id, held_out in rows(found, "doc_id", "held_out"):

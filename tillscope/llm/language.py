@@ -159,10 +159,16 @@ def _has_letter() -> Column:
 def _sample(labelled: DataFrame, most: int) -> DataFrame:
     """The distinct texts of each language that have the smallest hashes, `most` at most."""
     drawn = labelled.withColumn("lot", F.xxhash64("text"))
-    lots = corpus.settled(top_n(drawn.select("lang", "lot").distinct(), ["lot"], most, by=["lang"]))
-    if lots.where(F.col("place") == 1).count() > MAX_LANGUAGES:
+    lots = corpus.settled(drawn.select("lang", "lot").distinct())
+    sizes = corpus.settled(lots.groupBy("lang").agg(F.count("*").alias("texts")))
+    if sizes.count() > MAX_LANGUAGES:
         raise ValueError(f"A model holds {MAX_LANGUAGES} languages at most")
-    return drawn.join(F.broadcast(lots), ["lang", "lot"]).distinct()
+    # Hashes are uniform, so only those near the bottom of their range need ranking. With this
+    # margin the chance that too few are there is below 1e-20.
+    expected_place = (F.col("lot") / 2.0**64 + 0.5) * F.col("texts")
+    low = lots.join(F.broadcast(sizes), "lang").where(expected_place <= 2 * most + 64)
+    chosen = top_n(low.select("lang", "lot"), ["lot"], most, by=["lang"])
+    return drawn.join(F.broadcast(chosen), ["lang", "lot"]).distinct()
 
 
 def _cosines(vectors: list[tuple[np.ndarray, np.ndarray]], centroids: np.ndarray) -> np.ndarray:
