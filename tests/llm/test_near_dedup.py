@@ -120,6 +120,36 @@ def test_a_large_group_is_linked_by_few_confirmed_pairs(numbered, monkeypatch):
     assert sum(tried) < 3 * 3000
 
 
+def window(start: int, end: int) -> str:
+    return " ".join(f"w{number}" for number in range(start, end))
+
+
+def two_crowds(size: int) -> list[str]:
+    """Two groups of near copies, with a similarity of 352 / 442 between the groups."""
+    shared = [window(0, 400), window(44, 444)]
+    return [f"{shared[number // size]} copy{number}" for number in range(2 * size)]
+
+
+def test_two_crowds_that_just_miss_each_other_are_not_listed_in_pairs(numbered, monkeypatch):
+    docs, steps = numbered(two_crowds(200)), []
+    map_in_arrow = type(docs).mapInArrow
+
+    def noting(*arguments):
+        steps.append(map_in_arrow(*arguments))
+        return steps[-1]
+
+    monkeypatch.setattr(type(docs), "mapInArrow", noting)
+    assert rows(near_copies(docs).groupBy("component_id").count()) == [(0, 200), (200, 200)]
+    assert max(step.count() for step in steps) < 15 * 400
+
+
+def test_the_only_link_between_two_crowds_is_found(numbered):
+    texts = [*two_crowds(100), window(0, 400), window(44, 444)]
+    expected = all_pairs_groups(texts, "0.8")
+    assert {component for _, _, component in expected} == {0}
+    assert rows(near_copies(numbered(texts), block_nodes=64), *GROUPS) == expected
+
+
 def test_odd_rows_each_get_a_row(awkward, no_docs):
     expected = [(doc_id, len(shingles(text)), doc_id) for doc_id, text in awkward_rows()]
     assert rows(near_copies(awkward), *GROUPS) == in_order(expected)

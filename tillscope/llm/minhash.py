@@ -78,12 +78,19 @@ class Similarity:
 
     def are_near(self, first: bytes, second: bytes) -> bool:
         """Whether two UTF-8 texts reach the threshold on their full sets of shingles."""
-        least = Fraction(str(self.threshold))
-        a, b = self._shingles(first), self._shingles(second)
+        return self.sets_are_near(self.shingles(first), self.shingles(second))
+
+    def sets_are_near(self, a: set[tuple[bytes, ...]], b: set[tuple[bytes, ...]]) -> bool:
+        """Whether two full sets of shingles reach the threshold."""
         shared = len(a & b)
-        return shared > 0 and shared >= least * (len(a) + len(b) - shared)
+        return shared > 0 and shared >= self._least * (len(a) + len(b) - shared)
+
+    @cached_property
+    def _least(self) -> Fraction:
+        return Fraction(str(self.threshold))
 
-    def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
+    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
+        """The full set of shingles of a UTF-8 text."""
         words = text.lower().split()
         return set(zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words))))))
 

@@ -4,18 +4,21 @@ Documents with the same words are one node. Nodes that share a key meet in a buc
 between two of them is confirmed on their full sets of shingles. A bucket may hold a large part of
 the corpus, so its pairs are never listed. It is cut into blocks, and searched twice:
 
-1. Within each block, a node looks for near signatures and tries a few of them at random. That
-   takes linear time and leaves few links between different components (Holm et al., 2019).
+1. Within some of its blocks, a node looks for near signatures and tries a few of them at random.
+   That takes linear time and leaves few links between different components (Holm et al., 2019).
 2. Every node outside a bucket's largest component is compared with the whole bucket, block by
-   block, and all near signatures in other components are tried. So no link that matters is missed.
+   block. Nodes with a near signature in another component then meet again with their texts, and a
+   task tries each such pair unless it has already joined the two. So no link that matters is
+   missed, and only links that join components leave a task.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.llm import corpus, minhash
@@ -23,6 +26,7 @@ from tillscope.llm.batches import (
     as_lists,
     bytes_of,
     list_offsets,
+    offsets_of,
     owners,
     ranges,
     rows_as_bytes,
@@ -38,10 +42,15 @@ from tillscope.operators.ranking import top_n
 Batches = Iterator[pa.RecordBatch]
 
 FIRST_BLOCK_NODES = 64
+FIRST_BLOCKS = 8
 FIRST_TRIES = 2
+BYSTANDERS = -1
+RUN_NODES = 32
+RUN_SHINGLES = 1 << 18
 SKETCH_BYTES = 1 << 20
 PAIRS_AT_ONCE = 1 << 15
 MEMBERS_AT_ONCE = 1 << 13
+MEMBER = ("node", "component", "n_shingles", "signature", "parity")
 
 
 def near_copies(
@@ -70,8 +79,7 @@ def near_copies(
     candidates = _candidate_texts(tried, buckets, nodes, texts)
     components = connected_components(_confirmed(tried, candidates, similarity))
     tiles = _tiles_across_components(buckets, components, block_nodes)
-    remaining = _near_pairs(tiles, nodes, similarity, one_each=False).subtract(tried)
-    links = _confirmed(settled(remaining), candidates, similarity)
+    links = _joining_links(_sketched(tiles, nodes), candidates, similarity)
     components = connected_components(links.union(components))
 
     labelled = settled(_with_component(nodes, components).select("digest", "row_key", "component"))
@@ -104,15 +112,22 @@ def _buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _first_tries(buckets: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs `a` < `b` of near signatures, `FIRST_TRIES` at most for each node."""
+    """Pairs `a` < `b` of near signatures, `FIRST_TRIES` at most for each node.
+
+    A node looks in all its buckets of one block and in `FIRST_BLOCKS` larger ones. In the rest it
+    is one of the `BYSTANDERS`, who can be found but do not look.
+    """
+    is_whole = F.col("size") <= FIRST_BLOCK_NODES
+    at_random = Window.partitionBy("node", is_whole).orderBy(F.xxhash64("node", "key"))
+    looks = is_whole | (F.row_number().over(at_random) <= FIRST_BLOCKS)
     blocks = buckets.select(
         "key",
         _block(F.ceil(F.col("size") / FIRST_BLOCK_NODES)).alias("tile"),
         "node",
-        F.col("node").alias("component"),
+        F.when(looks, F.col("node")).otherwise(BYSTANDERS).alias("component"),
     )
-    found = _near_pairs(blocks, nodes, similarity, one_each=True).distinct()
-    chosen = top_n(found, [F.xxhash64("a", "b")], FIRST_TRIES, by=["a"])
+    found = _sketched(blocks, nodes).mapInArrow(partial(_one_each, similarity), "a long, b long")
+    chosen = top_n(found.distinct(), [F.xxhash64("a", "b")], FIRST_TRIES, by=["a"])
     return chosen.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -155,24 +170,33 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _near_pairs(
-    tiles: DataFrame, nodes: DataFrame, similarity: Similarity, one_each: bool
-) -> DataFrame:
-    """Pairs `a`, `b` of near signatures in a tile and in different components."""
+def _sketched(tiles: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The `key`, `tile` and `members` with their sketches, a row for each tile."""
     # Near copies share dozens of keys, and the same members need comparing only once.
     distinct = (
         tiles.groupBy("key", "tile")
         .agg(F.sort_array(F.collect_list(F.struct("node", "component"))).alias("members"))
-        .select("members")
-        .distinct()
+        .groupBy("members")
+        .agg(F.min("key").alias("key"))
     )
-    member = F.struct("node", "component", "n_shingles", "signature", "parity")
     return (
-        distinct.select(F.xxhash64("members").alias("tile"), F.inline("members"))
+        distinct.select("key", F.xxhash64("members").alias("tile"), F.inline("members"))
         .join(nodes, "node")
-        .groupBy("tile")
-        .agg(F.collect_list(member).alias("members"))
-        .mapInArrow(partial(_compare, similarity, one_each), "a long, b long")
+        .groupBy("key", "tile")
+        .agg(F.collect_list(F.struct(*MEMBER)).alias("members"))
+    )
+
+
+def _joining_links(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Stored links, confirmed on full texts, that join what all links within the tiles join."""
+    schema = """key long, tile long, low long, high long,
+        node long, component long, n_shingles long, signature binary, parity binary"""
+    return settled(
+        settled(tiles.mapInArrow(partial(_meetings, similarity), schema))
+        .join(candidates, "node")
+        .groupBy("key", "tile", "low", "high")
+        .agg(F.collect_list(F.struct(*MEMBER, "text")).alias("members"))
+        .mapInArrow(partial(_join_components, similarity), "a long, b long")
     )
 
 
@@ -226,37 +250,113 @@ def _keys(similarity: Similarity, batches: Batches) -> Batches:
         yield pa.record_batch({"node": batch["node"], "keys": as_lists(keys.ravel(), offsets)})
 
 
-def _compare(similarity: Similarity, one_each: bool, batches: Batches) -> Batches:
+class _Tiles:
+    """The members of some tiles, one after the other. Pairs are two rows of their indices."""
+
+    def __init__(self, rows: pa.RecordBatch, similarity: Similarity) -> None:
+        self.rows, self.similarity = rows, similarity
+        self.members, self.offsets = rows["members"].flatten(), list_offsets(rows["members"])
+        self.tile = owners(self.offsets)
+        self.node = self.members.field("node").to_numpy()
+        self.component = self.members.field("component").to_numpy().copy()
+        self.sketches = Sketches(
+            self.members.field("n_shingles").to_numpy(),
+            _matrix(self.members.field("signature"), "<u2"),
+            _matrix(self.members.field("parity"), "<u8"),
+        )
+
+    def near_pairs(self) -> Iterator[np.ndarray]:
+        """The pairs of near signatures in a tile and in different components, some at a time."""
+        starts = self.offsets[self.tile]
+        earlier = np.arange(len(self.node)) - starts
+        for first, last in runs_of_size(earlier, PAIRS_AT_ONCE):
+            a = np.repeat(np.arange(first, last), earlier[first:last])
+            pairs = np.stack([a, ranges(starts[first:last], earlier[first:last])])
+            pairs = pairs.compress(self.component[pairs[0]] != self.component[pairs[1]], axis=1)
+            yield pairs[:, self.sketches.may_be_near(*pairs, self.similarity)]
+
+    def own_pairs(self) -> Iterator[np.ndarray]:
+        """The near pairs, except those that also meet in the bucket of a smaller key."""
+        keys = np.ascontiguousarray(self.similarity.keys(self.sketches.signatures))
+        is_smaller = keys < self.rows["key"].to_numpy()[self.tile, None]
+        for pairs in self.near_pairs():
+            a, b = pairs
+            yield pairs[:, ~((keys[a] == keys[b]) & is_smaller[a]).any(axis=1)]
+
+
+def _some_tiles(batches: Batches, similarity: Similarity) -> Iterator[_Tiles]:
     for batch in batches:
         for first, last in runs_of_size(np.diff(list_offsets(batch["members"])), MEMBERS_AT_ONCE):
-            a, b = _near_members(batch["members"][first:last], similarity)
-            if one_each:
-                a, b = np.concatenate([a, b]), np.concatenate([b, a])
-                order = np.lexsort([minhash.mixed((a * 0x5851F42D4C957F2D + b).view(np.uint64)), a])
-                chosen = order[starts_run(a[order])]
-                a, b = a[chosen], b[chosen]
-            a, b = np.unique(np.stack([a, b]), axis=1)
-            yield pa.record_batch({"a": a, "b": b})
-
-
-def _near_members(tiles: pa.ListArray, similarity: Similarity) -> np.ndarray:
-    """The lower and the higher node of all pairs worth trying in some tiles, as two rows."""
-    members, offsets = tiles.flatten(), list_offsets(tiles)
-    node, component = members.field("node").to_numpy(), members.field("component").to_numpy()
-    sketches = Sketches(
-        members.field("n_shingles").to_numpy(),
-        _matrix(members.field("signature"), "<u2"),
-        _matrix(members.field("parity"), "<u8"),
-    )
-    tile_starts = offsets[owners(offsets)]
-    earlier = np.arange(len(members)) - tile_starts
-    found = []
-    for first, last in runs_of_size(earlier, PAIRS_AT_ONCE):
-        a = np.repeat(np.arange(first, last), earlier[first:last])
-        pairs = np.stack([a, ranges(tile_starts[first:last], earlier[first:last])])
-        pairs = pairs.compress(component[pairs[0]] != component[pairs[1]], axis=1)
-        found.append(node[pairs[:, sketches.may_be_near(*pairs, similarity)]])
-    return np.sort(np.hstack(found), axis=0)
+            yield _Tiles(batch[first:last], similarity)
+
+
+def _one_each(similarity: Similarity, batches: Batches) -> Batches:
+    for tiles in _some_tiles(batches, similarity):
+        pairs = np.hstack(list(tiles.near_pairs()))
+        pairs = np.hstack([pairs, pairs[::-1]])
+        a, b = tiles.node[pairs[:, tiles.component[pairs[0]] != BYSTANDERS]]
+        order = np.lexsort([minhash.mixed((a * 0x5851F42D4C957F2D + b).view(np.uint64)), a])
+        chosen = order[starts_run(a[order])]
+        yield pa.record_batch({"a": a[chosen], "b": b[chosen]})
+
+
+def _meetings(similarity: Similarity, batches: Batches) -> Batches:
+    """Each member once for every run it has a pair with; `low` and `high` are the two runs."""
+    for tiles in _some_tiles(batches, similarity):
+        found, count = list(tiles.own_pairs()), len(tiles.node)
+        run = _runs(tiles, sum(np.bincount(pairs.ravel(), minlength=count) for pairs in found))
+        met = [np.unique(pairs * count + run[pairs[::-1]]) for pairs in found]
+        member, other = np.divmod(np.unique(np.concatenate(met)), count)
+        yield pa.record_batch(
+            {
+                **{name: tiles.rows[name].take(tiles.tile[member]) for name in ("key", "tile")},
+                "low": tiles.node[np.minimum(run[member], other)],
+                "high": tiles.node[np.maximum(run[member], other)],
+                **{name: tiles.members.field(name).take(member) for name in MEMBER},
+            }
+        )
+
+
+def _runs(tiles: _Tiles, partners: np.ndarray) -> np.ndarray:
+    """For members with these numbers of partners, the first of the run their text travels in.
+
+    Short runs spread a tile over tasks. Where members have many partners, runs are as long as the
+    mean number, so that a text still meets few runs. `RUN_SHINGLES` bounds their memory.
+    """
+    order = np.lexsort([tiles.node, tiles.component, tiles.tile])
+    paired = order[partners[order] > 0]
+    tile = tiles.tile[paired]
+    mean = np.bincount(tile, partners[paired])[tile].astype(np.int64) // np.bincount(tile)[tile]
+    costs = np.maximum(tiles.sketches.sizes[paired], RUN_SHINGLES // np.maximum(mean, RUN_NODES))
+    before = offsets_of(costs)[:-1]
+    number = (before - before[np.searchsorted(tile, tile)]) // RUN_SHINGLES
+    is_first = starts_run(tile) | starts_run(number)
+    run = np.zeros(len(partners), np.int64)
+    run[paired] = paired[is_first][np.cumsum(is_first) - 1]
+    return run
+
+
+def _join_components(similarity: Similarity, batches: Batches) -> Batches:
+    for tiles in _some_tiles(batches, similarity):
+        a, b = np.array(list(_spanning_pairs(tiles)), np.int64).reshape(-1, 2).T
+        yield pa.record_batch({"a": tiles.node[a], "b": tiles.node[b]})
+
+
+def _spanning_pairs(tiles: _Tiles) -> Iterator[tuple[int, int]]:
+    """The pairs of near copies whose components no earlier such pair has joined."""
+    similarity, component, texts = tiles.similarity, tiles.component, tiles.members.field("text")
+    found = (pair for pairs in tiles.own_pairs() for pair in pairs.T.tolist())
+    for _, pairs in groupby(found, lambda pair: tiles.tile[pair[0]]):
+        shingles = {}
+        for a, b in pairs:
+            if component[a] == component[b]:
+                continue
+            for member in (a, b):
+                if member not in shingles:
+                    shingles[member] = similarity.shingles(texts[member].as_buffer().to_pybytes())
+            if similarity.sets_are_near(shingles[a], shingles[b]):
+                component[component == component[a]] = component[b]
+                yield a, b
 
 
 def _verify(similarity: Similarity, batches: Batches) -> Batches:
