@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.awkward_tables import TEXTS
 from tests.helpers import in_order, rows
@@ -38,6 +39,17 @@ def test_every_short_mix_of_troublesome_characters_survives_an_export(spark, fra
     assert rows(delimited.read_csv(spark, path, {"id": "int"})) == in_order(exported)
 
 
+def test_the_export_of_one_large_partition_is_read_by_several_tasks(spark, tmp_path):
+    path, count, text = str(tmp_path / "export"), 750_000, 'CAFÉ,\n7" SET'
+    lines = spark.range(0, count, numPartitions=1).withColumn("text", F.lit(text))
+    delimited.write_delimited(lines, path, Dialect(encoding=delimited.LATIN_1))
+    loaded = delimited.read_csv_encoded(spark, path, types=dict(lines.dtypes))
+    by_task = loaded.groupBy(F.spark_partition_id(), "text").agg(F.count("*"), F.sum("id"))
+    _, texts, counts, sums = zip(*by_task.collect())
+    assert (set(texts), sum(counts), sum(sums)) == ({text}, count, sum(range(count)))
+    assert max(counts) < count
+
+
 def test_types_are_inferred_unless_given(spark, tmp_path):
     path = tmp_path / "lines.csv"
     path.write_bytes("id,name,units,price\r\n007,CAFÉ,2,1.5\r\n".encode("latin-1"))
